@@ -125,8 +125,7 @@ def stranded_releases(messages: DataFrame, events: DataFrame) -> DataFrame:
 def lost_tasks(tasks: DataFrame, messages: DataFrame, events: DataFrame) -> DataFrame:
     """Unfinished tasks that no waiting or in-flight message carries, with their last message."""
     carriers = (
-        owners(messages)
-        .where("task_id IS NOT NULL")
+        messages.select("message_id", "envelope.task_id")
         .join(last_events(events), "message_id", "left")
         .fillna({"state": "waiting"})
         .groupBy(F.col("task_id").alias("id"))
