@@ -10,6 +10,14 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Members are read as variants, which tell the string "7" from the number 7.
 _MEMBERS = "repository variant, id variant, meta struct<track_id: variant>"
 
+# The layout in which payloads are written, without escapes. Nearly all are like this, and
+# splitting them at their quotes costs a fraction of parsing them.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*"'
+_PLAIN_PAYLOAD = (
+    rf'\A\{{"id": {_PLAIN_STRING}, "meta": \{{(?:"track_id": {_PLAIN_STRING})?\}}, '
+    rf'"repository": {_PLAIN_STRING}\}}\z'
+)
+
 # JSON's two-character escapes, except for the slash.
 _SHORT_ESCAPES = {
     '"': r"\"",
@@ -34,34 +42,37 @@ def _is_json(text: Column) -> Column:
     return F.get(F.from_json(wrapped, "array<string>", _STRICT_JSON), 1).eqNullSafe(seal)
 
 
-def payload_shape(text: Column) -> Column:
-    """`empty`, `malformed`, `not_object` or `object`."""
-    return (
-        F.when(text.isNull() | (text == ""), "empty")
-        .when(~_is_json(text), "malformed")
-        .when(text.rlike(r"\A\s*\{"), "object")
-        .otherwise("not_object")
-    )
-
-
 def with_payload(rows: DataFrame, text: Column) -> DataFrame:
     """Add the payload's `shape` and its string members `repository`, `ref_id` and `track_id`.
 
-    A member is null if it is absent or no string, or if the payload is no JSON object.
+    The shape is `empty`, `malformed`, `not_object` or `object`. A member is null if it is absent
+    or no string, or if the payload is no JSON object.
     """
+    is_plain = text.rlike(_PLAIN_PAYLOAD)
+    shape = (
+        F.when(is_plain, "object")
+        .when(text.isNull() | (text == ""), "empty")
+        .when(~_is_json(text), "malformed")
+        .when(text.rlike(r"\A\s*\{"), "object")
+        .otherwise("not_object")
+    )
+    parsed = {
+        "shape": shape,
+        "_pieces": F.when(is_plain, F.split(text, '"')),
+        "_members": F.when(~is_plain, F.from_json(text, _MEMBERS, _STRICT_JSON)),
+    }
 
-    def member(path: str) -> Column:
+    def member(path: str, piece: str) -> Column:
         value = f"_members.{path}"
-        is_string = f"shape = 'object' AND schema_of_variant({value}) = 'STRING'"
-        return F.expr(f"if({is_string}, CAST({value} AS STRING), NULL)")
+        is_string = f"schema_of_variant({value}) = 'STRING' AND shape = 'object'"
+        return F.expr(f"coalesce({piece}, if({is_string}, CAST({value} AS STRING), NULL))")
 
-    parsed = {"shape": payload_shape(text), "_members": F.from_json(text, _MEMBERS, _STRICT_JSON)}
     members = {
-        "repository": member("repository"),
-        "ref_id": member("id"),
-        "track_id": member("meta.track_id"),
+        "repository": member("repository", "element_at(_pieces, -2)"),
+        "ref_id": member("id", "_pieces[3]"),
+        "track_id": member("meta.track_id", "if(_pieces[7] = 'track_id', _pieces[9], NULL)"),
     }
-    return rows.withColumns(parsed).withColumns(members).drop("_members")
+    return rows.withColumns(parsed).withColumns(members).drop("_pieces", "_members")
 
 
 def _json_string(text: Column) -> Column:

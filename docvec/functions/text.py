@@ -14,12 +14,18 @@ from pyspark.sql import types as T
 
 ID_BYTES = 16
 
-_TOKEN = r"[^\p{IsWhite_Space}\x1c-\x1f]+"
 
+def folded(text: str) -> str:
+    """A text after Unicode NFC and full case folding."""
+    return unicodedata.normalize("NFC", text).casefold()
 
-def tokens_of(text: str) -> list[str]:
-    """The pieces between white space (Unicode's, and U+001C to U+001F) after NFC and folding."""
-    return unicodedata.normalize("NFC", text).casefold().split()
+
+def flat(text: str) -> str:
+    """The folded text's tokens, joined by single spaces.
+
+    Tokens lie between white space, which is Unicode's set plus U+001C to U+001F.
+    """
+    return " ".join(folded(text).split())
 
 
 def _per_distinct(texts: pa.Array, compute: Callable, result: pa.DataType) -> pa.Array:
@@ -33,7 +39,7 @@ def normalized(text: Column | str) -> Column:
 
     @F.arrow_udf(T.StringType())
     def flatten(texts: pa.Array) -> pa.Array:
-        return _per_distinct(texts, lambda value: " ".join(tokens_of(value)), pa.string())
+        return _per_distinct(texts, flat, pa.string())
 
     return flatten(text)
 
@@ -42,7 +48,7 @@ def content_id(text: Column | str, key: bytes, size: int = ID_BYTES) -> Column:
     """The keyed BLAKE2b digest of a text's flat form, as bytes."""
 
     def digest(value: str) -> bytes:
-        return blake2b(" ".join(tokens_of(value)).encode(), key=key, digest_size=size).digest()
+        return blake2b(flat(value).encode(), key=key, digest_size=size).digest()
 
     @F.arrow_udf(T.BinaryType())
     def identify(texts: pa.Array) -> pa.Array:
@@ -58,4 +64,9 @@ def spelling_id(text: Column | str) -> Column:
 
 def token_count(text: Column | str) -> Column:
     """How many tokens a text has; 0 for null. Folding never moves white space, so it is skipped."""
-    return F.coalesce(F.regexp_count(text, F.lit(_TOKEN)), F.lit(0)).cast("long")
+
+    @F.arrow_udf(T.LongType())
+    def count_tokens(texts: pa.Array) -> pa.Array:
+        return _per_distinct(texts, lambda value: len(value.split()), pa.int64()).fill_null(0)
+
+    return count_tokens(text)

@@ -13,6 +13,7 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 _OFFSET = r"Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _ISO_TIME = f"{_DATE}(?:{_TIME}(?:{_OFFSET})?)?"
+_UTC_TIME = f"{_DATE}(?:{_TIME}(?:Z|[+]00:00)?)?"
 
 
 def time_literal(moment: datetime) -> Column:
@@ -29,11 +30,10 @@ def read_iso(text: str) -> datetime:
 
 def parse_iso(text: Column) -> Column:
     """An ISO time converted to UTC; null if it is unreadable. No offset means UTC."""
-    local = F.regexp_extract(text, r"\A.{10}[^Z+-]*", 0).try_cast("timestamp_ntz")
-    offset = F.regexp_extract(F.substring(text, -6, 6), "[+-]..:..", 0)
-    shift = F.when(offset.isin("", "+00:00"), None).otherwise(offset)
-    in_utc = F.coalesce(local - shift.try_cast("interval hour to minute"), local)
-    return F.when(text.rlike(rf"\A{_ISO_TIME}\z"), in_utc)
+    local = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
+    offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
+    in_utc = F.when(text.rlike(rf"\A{_UTC_TIME}\z"), text.try_cast("timestamp_ntz"))
+    return in_utc.when(text.rlike(rf"\A{_ISO_TIME}\z"), local - offset)
 
 
 def format_iso(time: Column) -> Column:

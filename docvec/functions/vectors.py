@@ -8,10 +8,14 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SCORE_DECIMALS = 6
+POINTS_PER_UNIT = 10**SCORE_DECIMALS
 
 
 def has_null_element(vector: Column) -> Column:
@@ -64,15 +68,41 @@ def vector_literal(values: Sequence[float]) -> Column:
     return F.split(F.lit(listed), ",").cast("array<float>")
 
 
-def dot(left: Column, right: Column) -> Column:
-    """The dot product in double precision; null if the lengths differ or an element is null."""
-    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of one length as unit rows, and which of them have no direction (and become 0)."""
+    flat = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
+    rows = flat.astype(np.float64).reshape(len(vectors), -1)
+    lengths = np.sqrt(np.einsum("ij,ij->i", rows, rows))
+    undefined = ~np.isfinite(lengths) | (lengths == 0)
+    rows[undefined], lengths[undefined] = 0, 1
+    rows /= lengths[:, None]
+    return rows, undefined
+
+
+def score_points(scores: np.ndarray) -> np.ndarray:
+    """Scores in units of their last decimal, rounded half away from zero.
+
+    The nudge keeps exact halves safe from floating-point noise.
+    """
+    return np.trunc(scores * POINTS_PER_UNIT + np.copysign(0.5 + 1e-9, scores))
 
 
 def cosine_to(vector: Column, query: Sequence[float]) -> Column:
-    """The rounded cosine similarity with one query vector; null where it is undefined."""
-    query_length = math.hypot(*as_floats(query))
-    lengths = F.sqrt(dot(vector, vector)) * query_length
-    similarity = F.try_divide(dot(vector, vector_literal(query)), lengths)
-    return F.round(F.nanvl(similarity, F.lit(None).cast("double")), SCORE_DECIMALS)
+    """The rounded cosine similarity with one query vector, computed in double precision.
+
+    It is null for vectors of another length, with a null element, or without a direction. Spark's
+    array lambdas are interpreted element by element; a product per Arrow batch is far faster.
+    """
+    size = len(query)
+    (direction,), (query_undefined,) = unit_rows(pa.array([as_floats(query)]))
+
+    @F.arrow_udf(T.DoubleType())
+    def cosine(vectors: pa.Array) -> pa.Array:
+        scores = np.full(len(vectors), np.nan)
+        rows = np.flatnonzero(pc.list_value_length(vectors).fill_null(0).to_numpy() == size)
+        if len(rows) and not query_undefined:
+            units, undefined = unit_rows(vectors.take(rows))
+            scores[rows[~undefined]] = score_points(units @ direction)[~undefined]
+        return pa.array(scores / POINTS_PER_UNIT + 0.0, mask=np.isnan(scores))
+
+    return cosine(vector)

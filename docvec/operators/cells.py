@@ -1,47 +1,106 @@
-"""Dividing vectors into cells of similar direction, by spherical k-means."""
+"""Dividing vectors into cells of similar direction, by spherical k-means.
+
+MLlib's k-means compares vectors with centres one pair at a time under the cosine measure. With
+thousands of cells a matrix product per block is many times faster, so its steps are done here:
+tasks sum the vectors of each cell, and Spark adds the sums up.
+"""
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docvec.functions.vectors import unit_rows
 from docvec.operators.nearest import GROUPS_PER_SHARD
-from docvec.operators.scoring import tiles, unit_rows
+from docvec.operators.scoring import tiles
+from docvec.sources.scratch import materialize
 
 # Bounds the centres, which every task holds: 64 MiB for vectors of 64 elements.
 MAX_CELLS = 2**18
 
 # Centres are learned from about this many vectors each. All vectors are then assigned.
 _TRAINING_VECTORS_PER_CELL = 256
-_ITERATIONS = 5
+_TRAINING_VECTORS_PER_TASK = 10_000
+_ITERATIONS = 4
+
+# Up to this many cells, the starting centres are the most varied of several candidates each.
+_CAREFULLY_SEEDED_CELLS = 1_024
+_CANDIDATES_PER_CELL = 4
+
+_TRIAL_QUERIES = 256
+
 
-# k-means|| finishes its seeding on one machine, which is too slow for more cells than this.
-_CAREFUL_SEEDING_CELLS = 1_000
+class Cells(NamedTuple):
+    """Unit `centres`, and some stored vectors that seeded none, to try the index with."""
 
+    centres: np.ndarray
+    trial_queries: np.ndarray
 
-def learn_centres(vectors: DataFrame, count: int, size: int) -> np.ndarray:
-    """About the square root of `count` unit centres for the searchable column `embedding`."""
+
+def learn_cells(vectors: DataFrame, size: int) -> Cells:
+    """About as many cells as the square root of the number of searchable `embedding`s."""
+    count = vectors.count()
     if count == 0:
-        return np.empty((0, size), np.float32)
-    cells = min(max(math.isqrt(count - 1) + 1, 2), MAX_CELLS)
+        return Cells(np.empty((0, size), np.float32), np.empty((0, size)))
+    cells = min(math.isqrt(count - 1) + 1, MAX_CELLS)
+    wanted = cells * (_CANDIDATES_PER_CELL if cells <= _CAREFULLY_SEEDED_CELLS else 1)
     share = min(cells * _TRAINING_VECTORS_PER_CELL / count, 1.0)
-    training = vectors.sample(share, seed=0).select(array_to_vector("embedding").alias("features"))
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    model = KMeans(
-        k=cells,
-        distanceMeasure="cosine",
-        initMode="k-means||" if cells <= _CAREFUL_SEEDING_CELLS else "random",
-        maxIter=_ITERATIONS,
-        seed=0,
-    ).fit(training.repartition(min(cores, math.ceil(count * share / 2_000))))
-    centres = np.array(model.clusterCenters())
-    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
-    return _similar_together(centres).astype(np.float32)
+    tasks = min(math.ceil(count * share / _TRAINING_VECTORS_PER_TASK), cores)
+    training = materialize(vectors.select("embedding").sample(share, seed=0).repartition(tasks))
+
+    drawn = _draw_distinct(training, wanted + _TRIAL_QUERIES)
+    if len(drawn) < cells and share < 1:
+        drawn = _draw_distinct(vectors, wanted + _TRIAL_QUERIES)
+    centres = _most_varied(drawn[:wanted], cells) if wanted > cells else drawn[:cells]
+    for _ in range(_ITERATIONS):
+        centres = _recentred(training, centres.astype(np.float32))
+    return Cells(_similar_together(centres).astype(np.float32), drawn[-_TRIAL_QUERIES:])
+
+
+def _draw_distinct(vectors: DataFrame, count: int) -> np.ndarray:
+    """Some different vectors, in an order that is arbitrary but repeatable, as unit rows."""
+    keyed = vectors.select("embedding", F.xxhash64("embedding").alias("lot"))
+    drawn = keyed.dropDuplicates(["lot"]).orderBy("lot").limit(count).toArrow()
+    return unit_rows(drawn["embedding"])[0]
+
+
+def _most_varied(candidates: np.ndarray, count: int) -> np.ndarray:
+    """The candidates that are least like any before them, and no direction twice."""
+    earlier = np.tri(len(candidates), k=-1, dtype=bool)
+    likeness = np.where(earlier, candidates @ candidates.T, -1).max(axis=1)
+    chosen = np.argsort(likeness, kind="stable")[:count]
+    return candidates[chosen[likeness[chosen] < 1 - 1e-9]]
+
+
+def _closest(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    # Comparing in single precision hides rounding noise, so equal vectors share a cell.
+    scored = ((tile @ centres.T).astype(np.float32) for tile in tiles(units, len(centres)))
+    return np.concatenate([scores.argmax(axis=1) for scores in scored])
+
+
+def _recentred(training: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Move each centre to the mean direction of its vectors. One without any stays."""
+
+    def partial_sums(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(centres.shape)
+        for block in blocks:
+            units, _ = unit_rows(block["embedding"])
+            np.add.at(sums, _closest(units.astype(np.float32), centres), units)
+        entries = np.flatnonzero(sums)
+        yield pa.record_batch({"entry": entries, "value": sums.flat[entries]})
+
+    partial = training.mapInArrow(partial_sums, "entry long, value double")
+    totals = partial.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
+    sums = np.zeros(centres.shape)
+    sums.flat[totals["entry"].to_numpy()] = totals["value"].to_numpy()
+    lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+    return np.divide(sums, lengths, out=centres.astype(np.float64), where=lengths > 0)
 
 
 def _similar_together(centres: np.ndarray) -> np.ndarray:
@@ -62,10 +121,8 @@ def nearest_cell(centres: np.ndarray) -> Column:
     def assign(vectors: pa.Array) -> pa.Array:
         directions = centres / np.linalg.norm(centres.astype(np.float64), axis=1, keepdims=True)
         units, _ = unit_rows(vectors)
-        # Comparing in single precision hides rounding noise, so equal vectors share a cell.
-        scored = ((tile @ directions.T).astype(np.float32) for tile in tiles(units, len(centres)))
-        cells = np.concatenate([scores.argmax(axis=1) for scores in scored]).astype(np.int32)
-        similarities = np.einsum("ij,ij->i", units, directions[cells])
+        cells = _closest(units, directions).astype(np.int32)
+        similarities = np.einsum("ij,ij->i", units, directions[cells]).clip(-1, 1)
         return pa.StructArray.from_arrays([cells, similarities], names=["cell", "similarity"])
 
     return assign("embedding")

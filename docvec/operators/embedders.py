@@ -13,10 +13,11 @@ from urllib.error import HTTPError
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docvec.functions.text import spelling_id, tokens_of
+from docvec.functions.text import folded, spelling_id
 from docvec.operators.joins import lookup
 from docvec.sources.tables import STRING, VECTOR, columns
 
@@ -93,22 +94,9 @@ class ModelEmbedder(Embedder):
         return self._answers(texts[:half]) + self._answers(texts[half:])
 
 
-class _Buckets(dict):
-    """Token to bucket, hashed on first use."""
-
-    def __init__(self, size: int) -> None:
-        super().__init__()
-        self.size = size
-
-    def __missing__(self, token: str) -> int:
-        digest = md5(token.encode(), usedforsecurity=False).digest()
-        self[token] = bucket = int.from_bytes(digest[:2]) % self.size
-        return bucket
-
-
 @dataclass(frozen=True)
 class TokenHashEmbedder(ModelEmbedder):
-    """Counts a text's tokens in buckets chosen by MD5. It needs no model.
+    """Counts a text's tokens in buckets chosen by the first two bytes of their MD5. Needs no model.
 
     Attributes:
         unit_length: Scale the counts to length 1. Unscaled counts are exact in single precision.
@@ -116,16 +104,21 @@ class TokenHashEmbedder(ModelEmbedder):
 
     size: int = 64
     unit_length: bool = True
+    batch_size: int = 4096
 
     def encode(self, texts: list[str]) -> list[Vector]:
-        bucket_of = _Buckets(self.size).__getitem__
-        vectors = []
-        for tokens in map(tokens_of, texts):
-            buckets = np.fromiter(map(bucket_of, tokens), np.intp, len(tokens))
-            counts = np.bincount(buckets, minlength=self.size)
-            length = np.linalg.norm(counts) if self.unit_length else 1
-            vectors.append(counts / length if tokens else None)
-        return vectors
+        pieces = pc.utf8_split_whitespace(pa.array(map(folded, texts), pa.string()))
+        tokens = pieces.values.cast(pa.binary()).dictionary_encode()
+        digests = [md5(token).digest() for token in tokens.dictionary.to_numpy(False)]
+        buckets = np.frombuffer(b"".join(digests), ">u2")[::8].astype(np.int64) % self.size
+        counts = np.bincount(
+            pieces.value_parent_indices().to_numpy() * self.size + buckets[tokens.indices],
+            weights=pc.binary_length(pieces.values).to_numpy() > 0,
+            minlength=len(texts) * self.size,
+        ).reshape(len(texts), self.size)
+        lengths = np.linalg.norm(counts, axis=1)
+        vectors = counts / np.maximum(lengths, 1)[:, None] if self.unit_length else counts
+        return [vector if length else None for vector, length in zip(vectors, lengths, strict=True)]
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from docvec.operators.views import selected_columns
 from docvec.sources.literals import local_table
 from docvec.sources.scratch import materialize
 from docvec.sources.sizes import MIB, estimated_bytes
-from docvec.sources.tables import DOCUMENT_COLUMNS, INT, LONG, STRING, STRINGS, columns
+from docvec.sources.tables import BOOLEAN, DOCUMENT_COLUMNS, INT, LONG, STRING, STRINGS, columns
 
 # Saved requests become expressions of a plan. This many share one scan of the store.
 REQUESTS_PER_SCAN = 128
@@ -139,7 +139,7 @@ def find_many(
 
     groups = list(batched(pages, REQUESTS_PER_SCAN)) or [()]
     ids = reduce(DataFrame.union, [_page_ids(documents, group) for group in groups])
-    found = lookup(ids, documents, "id", "inner", row_id="request_id")
+    found = lookup(ids, documents, "id", "inner", row_id="request_id", costly=True)
     return (
         found.select("request_id", "position", *selected_columns("shown")),
         local_table(documents.sparkSession, rejected, columns(request_id=LONG, reason=STRING)),
@@ -216,29 +216,24 @@ def count_matches(
 
 
 def _count_group(documents: DataFrame, group: Sequence[Row], size: int | None) -> DataFrame:
-    truths, slots = [], []
+    counts, invalid = [], []
     for request_id, where in group:
         try:
             is_true, is_false = matches(where, size), matches(where, size, negate=True)
+            counts.append(F.struct(F.lit(request_id), F.count_if(is_true), F.count_if(is_false)))
         except InvalidRequest:
-            slots.append((request_id, None))
-        else:
-            slots.append((request_id, len(truths)))
-            truths.append(F.when(is_true, True).when(is_false, False))
-
-    each_truth = F.posexplode(F.array(*truths).cast("array<boolean>")).alias("slot", "truth")
-    counts = documents.select(each_truth).groupBy("slot", "truth").count()
-    totals = [
-        F.expr(f"sum(CASE WHEN truth IS {state} AND count > 0 THEN count WHEN valid THEN 0 END)")
-        .alias(f"n_{state}")
-        for state in ("true", "false", "unknown")
-    ]
+            invalid.append((request_id, False))
+
+    counted = "struct<request_id: long, n_true: long, n_false: long>"
+    listed = F.array(*[count.cast(counted) for count in counts]).cast(f"array<{counted}>")
+    rows = local_table(documents.sparkSession, invalid, columns(request_id=LONG, valid=BOOLEAN))
     return (
-        local_table(documents.sparkSession, slots, columns(request_id=LONG, slot=INT))
-        .join(F.broadcast(counts), "slot", "left")
-        .withColumn("valid", F.isnotnull("slot"))
-        .groupBy("request_id", "valid")
-        .agg(*totals)
+        documents.agg(listed.alias("counts"), F.count("*").alias("total"))
+        .selectExpr("inline(counts)", "total")
+        .selectExpr(
+            "request_id", "true valid", "n_true", "n_false", "total - n_true - n_false n_unknown"
+        )
+        .unionByName(rows, allowMissingColumns=True)
     )
 
 

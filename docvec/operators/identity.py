@@ -62,7 +62,8 @@ def flag_duplicates(submissions: DataFrame, documents: DataFrame, key: bytes) ->
 
 
 def _with_first_text(contents: DataFrame, corpus: DataFrame) -> DataFrame:
-    return contents.join(corpus.selectExpr("doc_id AS first_doc_id", "text"), "first_doc_id")
+    texts = corpus.selectExpr("doc_id AS first_doc_id", "text")
+    return lookup(contents, texts, "first_doc_id", "inner", costly=True)
 
 
 def distinct_contents(corpus: DataFrame, key: bytes) -> DataFrame:

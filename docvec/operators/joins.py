@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docvec.sources.literals import local_table
 from docvec.sources.scratch import materialize, materialize_measured
-from docvec.sources.sizes import fits_broadcast, shuffle_partitions
+from docvec.sources.sizes import are_few_keys, estimated_bytes, fits_broadcast, shuffle_partitions
+from docvec.sources.tables import LONG, columns
 
 # A key with more rows than this is split over several tasks.
 ROWS_PER_SALT = 2_000
@@ -15,6 +17,9 @@ ROWS_PER_SALT = 2_000
 # joined as it is.
 MAX_HOT_KEYS = 1_000
 
+# Filtering a table by the wanted keys pays if it is this many times their size.
+MUCH_LARGER = 4
+
 
 def lookup(
     rows: DataFrame,
@@ -29,13 +34,14 @@ def lookup(
 
     The result is that of `rows.join(table, on, how)` for inner, left, semi and anti joins.
 
-    - A small table is left to Spark to broadcast.
-    - Otherwise the keys are counted. If they are few, they filter the table where it lies, so a
-      small batch never shuffles a large store.
+    - A small table, or small rows of an inner join, are left to Spark to broadcast.
+    - A table much larger than the rows is filtered by their keys where it lies, if a count shows
+      that they are few. So a small batch never shuffles a large store.
     - Hot keys are salted: their rows are spread by a hash of `row_id`, which a retried task
       repeats, and only their table rows are copied.
 
     Args:
+        on: Key columns: ids or digests, not long values.
         row_id: A column that tells the rows of one key apart. None if keys do not repeat.
         costly: Write `rows` to scratch storage rather than compute them a second time.
     """
@@ -44,23 +50,18 @@ def lookup(
         return rows.join(table, on, how)
     if costly:
         rows = materialize(rows)
+    if how == "inner" and fits_broadcast(rows):
+        return rows.join(table, on, how)
 
-    counted = rows.groupBy(*on).count() if row_id else rows.selectExpr(*on, "1L AS count")
-    keys, measured = materialize_measured(counted, hottest=F.max("count"))
-    if fits_broadcast(keys):
-        table = table.join(F.broadcast(keys), on, "left_semi")
-    if (measured["hottest"] or 0) <= ROWS_PER_SALT:
+    keys = rows.groupBy(*on).count() if row_id else rows.select(*on)
+    if estimated_bytes(keys) * MUCH_LARGER < estimated_bytes(table):
+        keys, measured = materialize_measured(keys, keys=F.count("*"))
+        if are_few_keys(rows.sparkSession, measured["keys"]):
+            table = table.join(F.broadcast(keys), on, "left_semi")
+    hot = _hot_keys(keys, on) if row_id else None
+    if hot is None:
         return rows.join(table, on, how)
 
-    ways = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(8 * shuffle_partitions(rows)))
-    hot = F.broadcast(
-        keys.where(F.col("count") > ROWS_PER_SALT)
-        .groupBy(F.xxhash64(*on).alias("_hot"))
-        .agg(F.max(ways).alias("_ways"), F.max("count").alias("count"))
-        .orderBy(F.desc("count"), "_hot")
-        .limit(MAX_HOT_KEYS)
-        .drop("count")
-    )
     is_hot, salts = F.xxhash64(*on) == F.col("_hot"), F.coalesce("_ways", F.lit(1))
     salted = rows.join(hot, is_hot, "left").withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))
     copied = table.join(hot, is_hot, "left").withColumn(
@@ -68,3 +69,17 @@ def lookup(
     )
     joined = salted.drop("_hot", "_ways").join(copied.drop("_hot", "_ways"), [*on, "_salt"], how)
     return joined.drop("_salt")
+
+
+def _hot_keys(counted: DataFrame, on: list[str]) -> DataFrame | None:
+    """The hashes of the hottest keys, each with the number of ways to split it."""
+    ways = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(8 * shuffle_partitions(counted)))
+    hottest = (
+        counted.where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
+        .select(F.xxhash64(*on), ways)
+    )
+    hot = dict(hottest.collect())
+    schema = columns(_hot=LONG, _ways=LONG)
+    return F.broadcast(local_table(counted.sparkSession, hot.items(), schema)) if hot else None

@@ -41,17 +41,20 @@ def field(name: str) -> Column:
     return F.expr(f"nullif(try_element_at(envelope, '{name}'), '') AS {name}")
 
 
+def due_at() -> Column:
+    """The envelope's `available_at` in UTC; null if it is absent, empty or unreadable."""
+    return parse_iso(F.col("envelope.available_at"))
+
+
 def is_due(now: datetime) -> Column:
     """Whether a message may be taken: it names no time, or a readable one that has come."""
-    available_at = field("available_at")
-    return available_at.isNull() | (parse_iso(available_at) <= time_literal(now))
+    return F.coalesce(due_at() <= time_literal(now), field("available_at").isNull())
 
 
 def decoded(messages: DataFrame) -> DataFrame:
     """Messages as typed columns. Those with a `problem` keep only their id and `envelope`."""
-    parsed = with_payload(messages, field("payload_ref"))
-    parsed = parsed.withColumn("due_at", parse_iso(field("available_at")))
-    complete = " AND ".join(f"map_contains_key(envelope, '{key}')" for key in REQUIRED_KEYS)
+    parsed = with_payload(messages, F.col("envelope.payload_ref")).withColumn("due_at", due_at())
+    complete = " AND ".join(f"envelope.{key} IS NOT NULL" for key in REQUIRED_KEYS)
     problem = (
         F.when(~F.expr(complete), "missing_field")
         .when(F.col("shape") == "malformed", "bad_payload")

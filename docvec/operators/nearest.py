@@ -11,17 +11,19 @@ one group with it, which is how filters and index cells narrow a search.
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docvec.operators.joins import lookup
 from docvec.operators.ordering import sum_before, with_running
 from docvec.operators.scoring import best_matches
+from docvec.sources.literals import arrow_table
 from docvec.sources.scratch import materialize_measured
 from docvec.sources.sizes import MIB, shuffle_partitions
-from docvec.sources.tables import INT, columns
+from docvec.sources.tables import INT, VECTOR, columns
 
 # Queries are broadcast if they and the hits they ask for fit in this much memory.
 BROADCAST_BYTES = 32 * MIB
@@ -49,6 +51,13 @@ class QuerySet:
     largest_k: int
     local: pa.Table | None
 
+    @classmethod
+    def of_vectors(cls, spark: SparkSession, vectors: np.ndarray, k: int) -> "QuerySet":
+        """A few vectors that are in memory already, keyed by their row numbers."""
+        schema = columns(query=INT, embedding=VECTOR, k=INT, groups=T.ArrayType(INT))
+        local = arrow_table([(row, vector, k, [0]) for row, vector in enumerate(vectors)], schema)
+        return cls(spark.createDataFrame(local, schema), k, local)
+
 
 def _grouped(rows: DataFrame) -> DataFrame:
     return rows if "groups" in rows.columns else rows.withColumn("groups", F.expr("array(0)"))
@@ -116,7 +125,7 @@ def _in_blocks(queries: DataFrame, vectors: DataFrame, schema: T.StructType) ->
     partitions = min(max(measured["squares"] or 1, 1) * 2, 16 * shuffle_partitions(vectors))
     square = ("shard", "query_block", "vector_block")
 
-    def placed(rows: DataFrame, key: str, own: str, other: str):
+    def placed(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
         rows = lookup(rows, grid, "shard", "inner", row_id=key).selectExpr(
             "* EXCEPT (query_blocks, vector_blocks)",
             f"pmod(xxhash64({key}), {own}_blocks) AS {own}_block",

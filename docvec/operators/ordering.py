@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docvec.sources.scratch import materialize
+from docvec.sources.scratch import materialize, materialize_measured
 
 # `monotonically_increasing_id` counts a partition's rows in its low 33 bits.
 _ROW_BITS = 33
@@ -75,7 +75,8 @@ def with_running(
         return running.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    ranged, stretch = materialize(ranged), [*group, "_range"]
+    ranged, measured = materialize_measured(ranged, last_range=F.max("_range"))
+    stretch = [*group, "_range"]
 
     totals = [running.aggregate(running.value).alias(name) for name, running in columns.items()]
     carries = [over(run, F.col(name), group, ["_range"]).alias(name) for name, run in columns.items()]
@@ -94,5 +95,7 @@ def with_running(
         name: run.combine(F.col(f"_carried.{name}"), over(run, run.value, stretch, order))
         for name, run in columns.items()
     }
-    joined = ranged.join(carried, same_stretch, "left")
+    # One task per range; hashing the ranges instead would let several of them collide.
+    by_range = ranged.repartitionById((measured["last_range"] or 0) + 1, "_range")
+    joined = by_range.join(carried, same_stretch, "left")
     return joined.withColumns(results).drop("_range", "_carried", "_ranges")

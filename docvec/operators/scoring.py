@@ -6,27 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from docvec.functions.vectors import SCORE_DECIMALS
+from docvec.functions.vectors import POINTS_PER_UNIT, score_points, unit_rows
 
-# Scores are ranked as whole multiples of their last decimal. Undefined ones rank below all others.
-_SCALE = 10**SCORE_DECIMALS
+# Stands for an undefined score, which ranks below all others.
 _UNDEFINED = -2.0
 
 # How many scores are in memory at a time.
 _TILE = 1 << 20
 
 
-def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors of one length as unit rows, and which of them have no direction (and become 0)."""
-    flat = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
-    rows = flat.astype(np.float64).reshape(len(vectors), -1)
-    lengths = np.sqrt(np.einsum("ij,ij->i", rows, rows))
-    undefined = ~np.isfinite(lengths) | (lengths == 0)
-    rows[undefined], lengths[undefined] = 0, 1
-    rows /= lengths[:, None]
-    return rows, undefined
-
-
 def tiles(rows: np.ndarray, width: int) -> Iterator[np.ndarray]:
     """Slices of `rows` small enough to be scored against `width` vectors at once."""
     step = max(_TILE // width, 1)
@@ -71,7 +59,7 @@ class _Leaders:
                 scores = self.units[asking] @ candidates
                 scores[self.undefined[asking]] = scores[:, undefined[rows]] = _UNDEFINED
                 line, column = np.nonzero(self._contenders(asking, scores))
-                ids, points = block["id"].take(rows[column]), _points(scores[line, column])
+                ids, points = block["id"].take(rows[column]), score_points(scores[line, column])
                 self.entries.append(pa.table({"row": asking[line], "points": points, "id": ids}))
             if sum(map(len, self.entries)) > 4 * self.k.sum():
                 self._trim()
@@ -84,14 +72,14 @@ class _Leaders:
         for wanted in np.unique(k[crowded]):
             lines = np.flatnonzero(crowded & (k == wanted))
             # Columns are in id order, so subtracting the column number breaks ties by id.
-            merit = _points(scores[lines]) * width - np.arange(width)
+            merit = score_points(scores[lines]) * width - np.arange(width)
             last = np.partition(merit, -wanted, axis=1)[:, -wanted]
             keep[lines] = merit >= last[:, None]
             self._raise_floor(asking[lines], np.ceil(last / width))
         return keep
 
     def _raise_floor(self, rows: np.ndarray, points: np.ndarray) -> None:
-        self.floor[rows] = np.maximum(self.floor[rows], (points - 1) / _SCALE)
+        self.floor[rows] = np.maximum(self.floor[rows], (points - 1) / POINTS_PER_UNIT)
 
     def _trim(self) -> None:
         order = [("row", "ascending"), ("points", "descending"), ("id", "ascending")]
@@ -106,17 +94,12 @@ class _Leaders:
             return []
         self._trim()
         best = self.entries[0]
-        scores = best["points"].to_numpy() / _SCALE + 0.0
+        scores = best["points"].to_numpy() / POINTS_PER_UNIT + 0.0
         hits = self.queries.select(["query", "k"]).take(best["row"])
         hits = hits.append_column("id", best["id"])
         return hits.append_column("score", pa.array(scores, mask=scores == _UNDEFINED)).to_batches()
 
 
-def _points(scores: np.ndarray) -> np.ndarray:
-    """Round half away from zero. The nudge keeps exact halves safe from floating-point noise."""
-    return np.trunc(scores * _SCALE + np.copysign(0.5 + 1e-9, scores))
-
-
 def best_matches(queries: pa.Table, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows `query, k, id, score`: each query's best `k` among a stream of vector blocks."""
     leaders = {length: _Leaders(rows) for length, rows in _by_length(queries)}

@@ -1,7 +1,7 @@
 """Task trees: roots, roll-ups and depth-first listings, from parent links alone.
 
-Everything here doubles its reach with each pass, so a chain of depth d takes about log2(d)
-passes, and rows drop out of the passes as soon as they are settled. Parent links are not
+Everything here at least doubles its reach with each pass, so a chain of depth d takes no more than
+log2(d) passes, and rows drop out of the passes as soon as they are settled. Parent links are not
 trusted: they may lead to unknown tasks or run in a loop.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from docvec.operators.joins import lookup
 from docvec.operators.ordering import sum_after, sum_before, with_running
 from docvec.sources.scratch import materialize, materialize_measured
+from docvec.sources.sizes import fits_broadcast
 
 STATUSES = ("pending", "reserved", "completed", "failed", "retry_scheduled")
 
@@ -35,6 +36,11 @@ def children(tasks: DataFrame) -> DataFrame:
     )
 
 
+def _hops(table: DataFrame) -> int:
+    """How often a pass follows a table's links. Against a broadcast, a hop costs no shuffle."""
+    return 3 if fits_broadcast(table) else 1
+
+
 def climb(links: DataFrame) -> DataFrame:
     """Follow `above` from each `id` to the end of its chain and fetch the `top` value there.
 
@@ -44,23 +50,28 @@ def climb(links: DataFrame) -> DataFrame:
     state = links.selectExpr(
         "id", "above", "top", "0 AS depth", "if(above IS NULL, 'rooted', NULL) AS chain"
     )
-    settled, still_open = [], None
+    settled = []
     while True:
         known = reduce(DataFrame.union, [*settled, state])
-        settled.append(state.where("chain IS NOT NULL"))
         uppers = known.selectExpr("id AS above", "struct(above, top, depth, chain) AS upper")
-        doubled = lookup(state.where("chain IS NULL"), uppers, "above", row_id="id").selectExpr(
-            "id",
-            "upper.above",
-            "if(upper IS NULL, top, upper.top) AS top",
-            "depth + coalesce(upper.depth + 1, 0) AS depth",
-            "if(upper IS NULL, 'broken', upper.chain) AS chain",
+        settled.append(state.where("chain IS NOT NULL"))
+        state = state.where("chain IS NULL")
+        for _ in range(_hops(uppers)):
+            state = lookup(state, uppers, "above", row_id="id").selectExpr(
+                "id",
+                "upper.above",
+                "if(upper IS NULL, top, upper.top) AS top",
+                "depth + coalesce(upper.depth + 1, 0) AS depth",
+                "coalesce(chain, if(upper IS NULL, 'broken', upper.chain)) AS chain",
+                "chain IS NULL AS was_open",
+            )
+        state, measured = materialize_measured(
+            state, open=F.expr("count_if(chain IS NULL)"), was_open=F.count_if("was_open")
         )
-        state, measured = materialize_measured(doubled, open=F.expr("count_if(chain IS NULL)"))
-        # Each pass settles at least the shallowest open row of every chain that has an end.
-        if measured["open"] in (0, still_open):
+        state = state.drop("was_open")
+        # A hop settles at least the shallowest open row of every chain that has an end.
+        if measured["open"] in (0, measured["was_open"]):
             break
-        still_open = measured["open"]
     return reduce(DataFrame.union, [*settled, state]).selectExpr(
         "id",
         "coalesce(chain, 'loop') AS chain",
@@ -82,60 +93,78 @@ def true_roots(tasks: DataFrame) -> DataFrame:
     )
 
 
+def _send_sums_up(state: DataFrame, values: Sequence[str]) -> DataFrame:
+    """One pass of `_subtree_sums`. `unsteady` marks the nodes whose last hop changed something."""
+    uppers = state.selectExpr("id AS jump", "jump AS next_jump", "least AS next_least")
+    walks, hops = state.selectExpr("*", "array(id) AS stops"), _hops(uppers)
+    for _ in range(hops):
+        walks = lookup(walks, uppers, "jump", row_id="id").selectExpr(
+            "id",
+            *values,
+            "concat(stops, array(jump)) AS stops",
+            "next_jump AS jump",
+            "least(least, next_least) AS least",
+            "jump IS NOT NULL AND next_jump IS NULL AS landed",
+            "next_least < least AS relabelled",
+        )
+    own = "max(if(hop = 0, struct(jump, least, landed, relabelled), NULL)) AS own"
+    return (
+        walks.selectExpr("* EXCEPT (id, stops)", "posexplode(concat(stops, array(jump))) (hop, id)")
+        .where("id IS NOT NULL")
+        .groupBy("id")
+        .agg(
+            F.expr(own),
+            F.max("hop").alias("furthest"),
+            *[F.expr(f"sum(if(hop <= {hops}, {name}, 0)) AS {name}") for name in values],
+        )
+        .where("own IS NOT NULL")
+        .selectExpr(
+            "id",
+            "own.jump",
+            "own.least",
+            *values,
+            f"furthest > {hops} AS awaited",
+            f"""own.landed OR own.jump IS NOT NULL
+                AND (furthest = {hops} OR furthest > {hops} AND own.relabelled) AS unsteady""",
+        )
+    )
+
+
 def _subtree_sums(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
     """Sum `values` over each node (`id`, `parent`) and everything beneath it.
 
-    Before a pass with reach r, a node holds the sum over those fewer than r steps beneath it,
-    and `jump` is r steps above it. Sending its sum there doubles the reach; no pair of ancestor
-    and descendant is ever listed.
+    At reach r, a node holds the sum over those fewer than r steps beneath it, and `jump` is r
+    steps above it. Sending its sum there doubles the reach; no pair of ancestor and descendant is
+    ever listed.
 
     Nodes that lie on a loop get its least id as `loop`. Their sums leave out the other nodes of
     the loop and what hangs from those, so that they add up to the loop's total.
     """
-    sums = [F.sum(name).alias(name) for name in values]
-    state = nodes.selectExpr("id", "parent AS jump", "id AS least", *values)
-    settled, previous = [], None
+    state, settled = nodes.selectExpr("id", "parent AS jump", "id AS least", *values), []
     while True:
-        inflow = state.where("jump IS NOT NULL").groupBy("jump").agg(F.struct(*sums).alias("inflow"))
-        uppers = state.selectExpr("id AS jump", "jump AS next_jump", "least AS next_least")
-        doubled = (
-            lookup(state, uppers, "jump", row_id="id")
-            .join(inflow.withColumnRenamed("jump", "id"), "id", "left")
-            .selectExpr(
-                "id",
-                "next_jump AS jump",
-                "least(least, next_least) AS least",
-                *[f"{name} + coalesce(inflow.{name}, 0) AS {name}" for name in values],
-                "inflow IS NOT NULL AS reached",
-                "next_least < least AS relabelled",
-            )
-        )
         state, measured = materialize_measured(
-            doubled,
-            jumping=F.count("jump"),
-            circling=F.expr("count_if(jump IS NOT NULL AND reached)"),
-            relabelled=F.expr("count_if(jump IS NOT NULL AND reached AND relabelled)"),
+            _send_sums_up(state, values), jumping=F.count("jump"), unsteady=F.count_if("unsteady")
         )
-        # When nothing changes any more, the nodes that both jump and are reached form the loops.
-        if not measured["jumping"] or measured == previous:
+        # Once all is steady, the nodes that both jump and are jumped to are those on loops.
+        if not (measured["jumping"] and measured["unsteady"]):
             break
-        previous = measured | {"relabelled": 0}
-        settled.append(state.where("jump IS NULL AND NOT reached"))
-        state = state.where("jump IS NOT NULL OR reached")
+        settled.append(state.where("jump IS NULL AND NOT awaited"))
+        state = state.where("jump IS NOT NULL OR awaited")
 
     result = reduce(DataFrame.union, [*settled, state]).selectExpr(
-        "id", "if(jump IS NOT NULL AND reached, least, NULL) AS loop", *values
+        "id", "if(jump IS NOT NULL AND awaited, least, NULL) AS loop", *values
     )
-    if not measured["circling"]:
+    if not measured["jumping"]:
         return result
     near_loops = state.where("jump IS NOT NULL").selectExpr(
-        "id", "if(reached, least, NULL) AS loop", f"struct({', '.join(values)}) AS beneath"
+        "id", "if(awaited, least, NULL) AS loop", f"struct({', '.join(values)}) AS beneath"
     )
     shares = lookup(near_loops, nodes, "id", "inner").selectExpr(
         "if(loop IS NULL, parent, id) AS id",
         "loop",
         *[f"if(loop IS NULL, beneath.{name}, {name}) AS {name}" for name in values],
     )
+    sums = [F.sum(name).alias(name) for name in values]
     on_loops = shares.groupBy("id").agg(F.max("loop").alias("loop"), *sums)
     return result.where("loop IS NULL").union(materialize(on_loops.where("loop IS NOT NULL")))
 
@@ -188,31 +217,39 @@ def descendants(tasks: DataFrame) -> DataFrame:
     in and `used` how many of them a path has passed, which ends paths before they repeat. A path
     that leaves the loop `late`, after the loop's next task, comes after the rest of the circuit.
     """
-    paths = [materialize(_child_steps(tasks))]
-    reach = 1
+    paths, reach = [materialize(_child_steps(tasks))], 1
     while True:
-        lower = paths[-1].where(F.col("depth") == reach).withColumnRenamed("task_id", "via")
-        upper = reduce(DataFrame.union, paths).selectExpr(
+        uppers = reduce(DataFrame.union, paths).selectExpr(
             "descendant_id AS via", "struct(task_id, depth, steps, used, room, late) AS upper"
         )
-        longer = lookup(lower, upper, "via", "inner", row_id="descendant_id").selectExpr(
-            "upper.task_id",
-            "descendant_id",
-            "status",
-            "depth + upper.depth AS depth",
-            "steps + upper.steps AS steps",
-            "used + upper.used AS used",
-            "upper.room",
-            "late OR upper.late AS late",
-        )
-        longer, measured = materialize_measured(longer.where("used <= room"), depth=F.max("depth"))
-        paths.append(longer)
-        reach *= 2
+        longest, longer = paths[-1], []
+        for hop in range(1, _hops(uppers) + 1):
+            longest = _extended(longest.where(F.col("depth") == hop * reach), uppers)
+            longer.append(longest)
+        found, measured = materialize_measured(reduce(DataFrame.union, longer), depth=F.max("depth"))
+        paths.append(found)
+        reach *= len(longer) + 1
         if measured["depth"] != reach:
             break
-    return reduce(DataFrame.union, paths).selectExpr(
-        "task_id", "descendant_id", "depth", "steps + if(late, room - used, 0) AS position", "status"
+    position = "steps + if(late, room - used, 0) AS position"
+    listed = reduce(DataFrame.union, paths)
+    return listed.selectExpr("task_id", "descendant_id", "depth", position, "status")
+
+
+def _extended(paths: DataFrame, uppers: DataFrame) -> DataFrame:
+    """Continue paths upward with every path that starts where they end."""
+    lower = paths.withColumnRenamed("task_id", "via")
+    joined = lookup(lower, uppers, "via", "inner", row_id="descendant_id").selectExpr(
+        "upper.task_id",
+        "descendant_id",
+        "status",
+        "depth + upper.depth AS depth",
+        "steps + upper.steps AS steps",
+        "used + upper.used AS used",
+        "upper.room",
+        "late OR upper.late AS late",
     )
+    return joined.where("used <= room")
 
 
 def _child_steps(tasks: DataFrame) -> DataFrame:

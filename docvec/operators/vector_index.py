@@ -20,14 +20,11 @@ from docvec.operators.cells import nearest_cell, probed_groups, probing_order
 from docvec.operators.find import passed_slots
 from docvec.operators.joins import lookup
 from docvec.operators.nearest import GROUPS_PER_SHARD, QuerySet, nearest, query_set
-from docvec.operators.scoring import unit_rows
 from docvec.operators.search import DEFAULT_TOP_K, by_filter
 from docvec.sources.scratch import materialize
 from docvec.sources.tables import DELETED, DOCUMENT_COLUMNS
 
-# The default effort is the least at which this many stored vectors, used as queries, find this
-# share of their true neighbours.
-_CALIBRATION_QUERIES = 256
+# The default effort is the least at which trial queries find this share of their true neighbours.
 _CALIBRATION_RECALL = 0.98
 
 
@@ -129,18 +126,16 @@ class VectorIndex:
         listed = [", ".join(map(str, numbers)) for numbers in (shards, cells)]
         return self.rows.where("shard IN ({}) AND cell IN ({})".format(*listed))
 
-    def calibrated(self) -> "VectorIndex":
+    def calibrated(self, trial_queries: np.ndarray) -> "VectorIndex":
         """Measure how much effort these vectors need, since that depends on how they cluster."""
-        trial = self.rows.orderBy(F.xxhash64("id")).limit(_CALIBRATION_QUERIES)
-        queries = query_set(trial.selectExpr("id query", "embedding", f"{DEFAULT_TOP_K + 1} k"))
-        vectors = self.rows.selectExpr("id", "embedding")
-        hits = nearest(queries, vectors, self.rows.select("id", "cell")).where("id != query")
-        hits = hits.select("query", "cell").toArrow()
-        if not len(hits):
+        if len(trial_queries) < 2:
             return self
-        order = probing_order(unit_rows(queries.local["embedding"])[0], self.centres)
-        asker = pc.index_in(hits["query"], queries.local["query"].combine_chunks()).to_numpy()
-        needed = np.argsort(order, axis=1)[asker, hits["cell"].to_numpy()] + 1
+        queries = QuerySet.of_vectors(self.rows.sparkSession, trial_queries, DEFAULT_TOP_K + 1)
+        # Only the cells of the true neighbours matter. The first hit is the stored vector itself.
+        hits = nearest(queries, self.rows.selectExpr("cell AS id", "embedding"))
+        hits = hits.where("rank > 1").toArrow()
+        places = np.argsort(probing_order(trial_queries, self.centres), axis=1)
+        needed = places[hits["query"].to_numpy(), hits["id"].to_numpy()] + 1
         enough = np.quantile(needed, _CALIBRATION_RECALL, method="higher")
         return replace(self, effort=float(enough / len(self.centres)))
 

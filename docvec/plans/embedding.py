@@ -162,8 +162,9 @@ def embed_documents(
     """Embed a whole corpus with the configured embedder, by default the token-hashing one."""
     corpus, size = open_tables(spark, source, target).read(CORPUS), settings.embedding_size
     embedder = settings.embedder or TokenHashEmbedder(size or TokenHashEmbedder.size)
-    embedded = embedding.embed(spread(corpus), embedder, size, "doc_id")
-    return embedded.select("doc_id", token_count("text").alias("n_tokens"), "embedding")
+    counted = spread(corpus).withColumn("n_tokens", token_count("text"))
+    embedded = embedding.embed(counted, embedder, size, "doc_id")
+    return embedded.select("doc_id", "n_tokens", "embedding")
 
 
 def embedding_validate(

@@ -36,7 +36,7 @@ def _embed_and_settle(tables: Snapshot, settings: Settings) -> None:
     tried = embed_pending(tables.read(DOCUMENTS), embedder, settings.embedding_size)
     results = tried.select(
         F.col("flux_task_id").alias("task_id"),
-        document_payload(to_hex("id"), settings.repository).alias("payload_ref"),
+        document_payload(to_hex("id"), settings.repository).alias("own_payload"),
         F.expr("if(outcome = 'embedded', 'completed', 'failed') AS task_status"),
         F.col("id").alias("turn"),
         "error",
@@ -46,7 +46,8 @@ def _embed_and_settle(tables: Snapshot, settings: Settings) -> None:
         .where((F.col("status") == "pending") & (F.col("hook") == settings.embed_hook))
         .selectExpr("id AS task_id", "payload_ref", "queue_ref AS message_id")
     )
-    items = numbered(lookup(results, untried, ["task_id", "payload_ref"], "inner"), "item")
+    linked = lookup(results, untried, "task_id", "inner", row_id="turn")
+    items = numbered(linked.where("payload_ref = own_payload"), "item")
     tables.commit(
         DOCUMENTS.update(tried.where("embedding IS NOT NULL")),
         finish_tasks(tables, items, now),

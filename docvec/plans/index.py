@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from dataclasses import replace
 from hashlib import sha256
 
-import numpy as np
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docvec.operators import retrieval, vector_index
-from docvec.operators.cells import learn_centres
+from docvec.operators.cells import learn_cells
 from docvec.operators.joins import lookup
 from docvec.operators.search import DEFAULT_TOP_K
 from docvec.operators.vector_index import ExactSearch, VectorIndex, cell_totals, searchable
@@ -66,22 +65,23 @@ def ensure_index(tables: Snapshot, settings: Settings, *, rebuild: bool = False)
     centres = pc.list_flatten(cells["centre"]).to_numpy().reshape(-1, size)
     sizes = cells["size"].to_numpy()
     index = VectorIndex(tables.read(INDEX_ROWS), centres, sizes, mark.value["effort"])
-    is_current = mark.value["covers"] == _store_signature(tables)
+    is_current = mark.value["covers"] == _store_state(tables)
     return index if is_current else _refresh(tables, index, documents)
 
 
-def _store_signature(tables: Snapshot) -> str:
+def _store_state(tables: Snapshot) -> str:
     return sha256(" ".join(part.folder for part in tables.parts_of(DOCUMENTS)).encode()).hexdigest()
 
 
 def _build(tables: Snapshot, documents: DataFrame, size: int) -> VectorIndex:
-    centres = learn_centres(documents, documents.count(), size)
+    centres, trial_queries = learn_cells(documents, size)
     rows = vector_index.placed_in_cells(documents, centres, added=F.expr("false AS added"))
     # Rebalancing splits an oversized shard over several tasks and files.
     clustered = rows.hint("rebalance", "shard").sortWithinPartitions("shard", "cell")
     staged = tables.stage(INDEX_ROWS.replace(clustered, partition_by="shard"))
     sizes = cell_totals(staged.rows.selectExpr("0 AS slot", "cell", "1 AS weight"), len(centres))
-    return _commit(tables, VectorIndex(staged.rows, centres, sizes[0]).calibrated(), staged)
+    index = VectorIndex(staged.rows, centres, sizes[0])
+    return _commit(tables, index.calibrated(trial_queries), staged)
 
 
 def _refresh(tables: Snapshot, index: VectorIndex, documents: DataFrame) -> VectorIndex:
@@ -94,9 +94,9 @@ def _refresh(tables: Snapshot, index: VectorIndex, documents: DataFrame) -> Vect
 def _commit(tables: Snapshot, index: VectorIndex, rows: Write) -> VectorIndex:
     count, size = index.centres.shape
     cells = zip(range(count), index.centres, index.sizes, strict=True)
-    cells = INDEX_CELLS.replace(local_table(tables.warehouse.spark, cells, INDEX_CELLS.schema))
-    note = {"size": size, "cells": count, "effort": index.effort, "covers": _store_signature(tables)}
-    after = tables.commit(rows, cells, marks={INDEX_ROWS.name: note})
+    cells = local_table(tables.warehouse.spark, cells, INDEX_CELLS.schema).coalesce(1)
+    note = {"size": size, "cells": count, "effort": index.effort, "covers": _store_state(tables)}
+    after = tables.commit(rows, INDEX_CELLS.replace(cells), marks={INDEX_ROWS.name: note})
     return replace(index, rows=after.read(INDEX_ROWS))
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docvec.functions.payloads import payload_json
-from docvec.functions.times import parse_iso, time_literal
+from docvec.functions.times import time_literal
 from docvec.operators import deliveries
 from docvec.operators.messages import (
     ENVELOPE_KEYS,
     at_tail,
     decoded,
+    due_at,
     field,
     new_envelope,
     new_events,
@@ -82,7 +83,7 @@ def ready_backlog(
     """List the messages that workers could take now, in the order they would get them."""
     tables = open_tables(spark, source, target)
     ready = deliveries.ready(tables.read(MESSAGES), tables.read(QUEUE_EVENTS), settings.clock())
-    available_at = parse_iso(field("available_at")).alias("available_at")
+    available_at = due_at().alias("available_at")
     ready = ready.select("message_id", field("task_id"), field("hook"), available_at)
     listed = numbered(ready.orderBy(queue_order()))
     return listed.select("message_id", "position", "task_id", "hook", "available_at")

@@ -8,7 +8,12 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:
-    """Rows as part of the plan. Going through Arrow spares each use a trip to a Python worker."""
+def arrow_table(rows: Iterable[Sequence], schema: T.StructType) -> pa.Table:
+    """Tuples as an Arrow table."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:
+    """Tuples as part of the plan. Going through Arrow spares each use a trip to a Python worker."""
+    return spark.createDataFrame(arrow_table(rows, schema), schema)

@@ -15,6 +15,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from docvec.sources.files import TemporaryFolder
 
+# The elements of vectors neither repeat nor help to skip row groups, so Parquet need not try.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary#embedding.list.element": "false",
+    "parquet.column.statistics.enabled#embedding.list.element": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _application_folders: dict[str, TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch", default=None)
 
@@ -56,8 +63,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write rows to a new folder and return them as read from there."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(path, partitionBy=partition_by)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,6 +1,6 @@
 """Size checks that choose between a plan for small inputs and one for large inputs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 MIB = 1024 * 1024
 _WORTH_SPREADING_BYTES = 4 * MIB
@@ -17,6 +17,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def are_few_keys(spark: SparkSession, count: int) -> bool:
+    """Whether so many ids may be broadcast to spare a large table its shuffle.
+
+    The limit follows `spark.sql.autoBroadcastJoinThreshold`: 1.3 million at its default.
+    """
+    return count <= spark._jconf.autoBroadcastJoinThreshold() // 8
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many partitions a shuffle of these rows is cut."""
     return rows.sparkSession._jconf.numShufflePartitions()
@@ -26,4 +34,4 @@ def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input that has too few row groups, before costly row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     mid_sized = _WORTH_SPREADING_BYTES < estimated_bytes(rows) < cores * _ROW_GROUP_BYTES
-    return rows.repartition(cores) if mid_sized and len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if mid_sized and 2 * len(rows.inputFiles()) <= cores else rows

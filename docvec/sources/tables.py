@@ -22,14 +22,22 @@ def columns(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
 
 
+class Part(NamedTuple):
+    """One folder of a table, the kind of write that made it, and its number of rows if known."""
+
+    kind: str
+    folder: str
+    size: int | None = None
+
+
 class Write(NamedTuple):
-    """Rows on their way into a table. `folder` is set once they are on disk."""
+    """Rows on their way into a table. `part` is set once they are on disk."""
 
     table: Table
     kind: Literal["append", "update", "merge", "replace"]
     rows: DataFrame
     partition_by: str | None = None
-    folder: str | None = None
+    part: Part | None = None
 
 
 @dataclass(frozen=True)

@@ -19,13 +19,14 @@ from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docvec.sources.files import Location
 from docvec.sources.scratch import scratch_path, write_parquet
-from docvec.sources.tables import BOOLEAN, DELETED, LONG, Table, Write
+from docvec.sources.sizes import are_few_keys
+from docvec.sources.tables import BOOLEAN, DELETED, LONG, Part, Table, Write
 
 _VERSION = "_version"
 _CHANGES = ("update", "merge")
@@ -38,13 +39,6 @@ class ConcurrentCommit(RuntimeError):
     """Another job changed the same table first. Nothing was committed; run the job again."""
 
 
-class Part(NamedTuple):
-    """One folder of a table, and the kind of write that made it."""
-
-    kind: str
-    folder: str
-
-
 class Mark(NamedTuple):
     """A job's note of its progress, and the version that was committed together with it."""
 
@@ -134,25 +128,29 @@ class Snapshot:
         stored = T.StructType([*schema]).add(_VERSION, LONG).add(DELETED, BOOLEAN)
         rows = self.warehouse.scan([part for part in parts if part.kind not in _CHANGES], stored)
         changes = self.warehouse.scan(changed, stored)
-        if len(changed) > 1:
-            latest = F.max_by(F.struct(*stored.names), _VERSION)
-            changes = changes.groupBy(table.key).agg(latest.alias("latest")).select("latest.*")
         newer = changes.selectExpr(f"{table.key} AS _key", f"{_VERSION} AS _newer")
+        if are_few_keys(self.warehouse.spark, sum(part.size for part in changed)):
+            newer = F.broadcast(newer)
         outdated = F.expr(f"{table.key} = _key AND coalesce({_VERSION}, 0) < _newer")
         kept = rows.join(newer, outdated, "left_anti")
+        if len(changed) > 1:
+            latest = F.max_by(F.struct(*stored.names), _VERSION)
+            changes = changes.groupBy(table.key).agg(latest.alias("latest")).select("latest.*")
         return kept.unionByName(changes.where(f"{DELETED} IS NOT TRUE")).drop(_VERSION, DELETED)
 
     def stage(self, write: Write) -> Write:
         """Put rows on disk without committing them, so that a job can read them back first."""
-        if write.folder:
+        if write.part:
             return write
         schema = write.table.schema or write.rows.schema
         if write.kind in _CHANGES:
             schema = T.StructType([*schema]).add(DELETED, BOOLEAN)
         rows = write.rows.to(schema).selectExpr("*", f"{self.version + 1}L AS {_VERSION}")
         part = Part(write.kind, f"data/{write.table.name}/{uuid4().hex}")
+        counter = Observation()
+        rows = rows.observe(counter, F.count("*").alias("size"))
         written = write_parquet(rows, self.warehouse.path(part), write.partition_by)
-        return write._replace(rows=written.drop(_VERSION), folder=part.folder)
+        return write._replace(rows=written.drop(_VERSION), part=part._replace(**counter.get))
 
     def commit(self, *writes: Write, marks: dict[str, Any] | None = None) -> Snapshot:
         """Apply at most one write per table and record marks, all of it or none."""
@@ -161,7 +159,7 @@ class Snapshot:
         stage = inheritable_thread_target(self.warehouse.spark)(self.stage)
         with ThreadPoolExecutor() as pool:
             staged = list(pool.map(stage, writes) if len(writes) > 1 else map(self.stage, writes))
-        added = [{"table": w.table.name, "kind": w.kind, "folder": w.folder} for w in staged]
+        added = [{"table": write.table.name, **write.part._asdict()} for write in staged]
 
         with _PUBLISHING:
             latest = self.warehouse.snapshot()
@@ -191,7 +189,7 @@ class Snapshot:
         for write in staged:
             table = write.table
             earlier = [] if write.kind == "replace" else self.parts_of(table)
-            parts[table.name] = [*earlier, Part(write.kind, write.folder)]
+            parts[table.name] = [*earlier, write.part] if write.part.size or not earlier else earlier
             schema = table.schema or write.rows.drop(DELETED).schema
             layouts[table.name] = {"schema": schema.jsonValue(), "key": table.key}
         noted = {name: Mark(value, version) for name, value in marks.items()}

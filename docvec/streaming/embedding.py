@@ -7,11 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docvec.functions.times import parse_iso, time_literal
+from docvec.functions.times import time_literal
 from docvec.operators.deliveries import waiting
 from docvec.operators.embedding import work_off
-from docvec.operators.joins import lookup
-from docvec.operators.messages import at_tail, field, new_events, retry_envelope
+from docvec.operators.messages import at_tail, due_at, field, new_events, retry_envelope
 from docvec.operators.views import with_hex_id
 from docvec.plans.common import embedder_for, finish_tasks
 from docvec.plans.embedding import as_work_items, embedding_messages
@@ -103,7 +102,7 @@ class _RetryingWorker:
     def __call__(self, tables: Snapshot, arrived: DataFrame) -> list[Write]:
         settings, now, events = self.settings, self.settings.clock(), tables.read(QUEUE_EVENTS)
         held = materialize(waiting(arrived.union(tables.read(DELAYED_MESSAGES)), events))
-        is_early = F.coalesce(parse_iso(field("available_at")) > time_literal(now), F.lit(False))
+        is_early = F.coalesce(due_at() > time_literal(now), F.lit(False))
         items = as_work_items(held.where(~is_early), "envelope")
         done = work_off(items, tables.read(DOCUMENTS), embedder_for(tables, settings), settings)
         tries = self._with_retries(done.items, now)
@@ -177,5 +176,5 @@ def stream_embed_with_retries(
 
 def _due_times(warehouse: Warehouse) -> tuple[datetime | None, datetime | None]:
     """When the first and the last of the delayed messages may be taken."""
-    due_at = parse_iso(field("available_at"))
-    return warehouse.snapshot().read(DELAYED_MESSAGES).agg(F.min(due_at), F.max(due_at)).first()
+    delayed = warehouse.snapshot().read(DELAYED_MESSAGES)
+    return delayed.agg(F.min(due_at()), F.max(due_at())).first()

@@ -14,8 +14,18 @@ from docvec.plans.ingest import store_arrivals
 from docvec.settings import EXAMPLE, Settings
 from docvec.sources.files import Location
 from docvec.sources.scratch import materialize
-from docvec.sources.tables import BINARY, DOCUMENTS, LONG, SUBMISSIONS, TASKS, Table, Write, columns
-from docvec.sources.warehouse import Part, Snapshot, Warehouse
+from docvec.sources.tables import (
+    BINARY,
+    DOCUMENTS,
+    LONG,
+    SUBMISSIONS,
+    TASKS,
+    Part,
+    Table,
+    Write,
+    columns,
+)
+from docvec.sources.warehouse import Snapshot, Warehouse
 from docvec.streaming.runner import UNTIL_CAUGHT_UP, Feed, read_log, run_together, start
 
 # Which submission each document that the stream stored came from.

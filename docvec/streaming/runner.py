@@ -20,8 +20,14 @@ Step = Callable[[Snapshot, DataFrame], Sequence[Write]]
 _COMMIT_ATTEMPTS = 5
 _REPLAY_FILE_BYTES = 4 * MIB
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Late rows are never dropped, so state grows with the log and cannot live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -47,6 +53,8 @@ def read_log(warehouse: Warehouse, table: Table, feed: Feed) -> DataFrame:
     pieces once and replayed in the order of its first column.
     """
     spark, folder = warehouse.spark, warehouse.input_path(table)
+    if not warehouse.input_parts(table):
+        raise FileNotFoundError(f"there is no table {folder}")
     if not Location(spark, folder).is_folder():
         folder = _replay_folder(warehouse, table, feed.batches)
     reader = spark.readStream.schema(table.schema)
@@ -118,24 +126,23 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(feed.every_seconds * 1000)} milliseconds")
-    with _state_on_disk(warehouse.spark):
+    with _stream_defaults(warehouse.spark):
         return writer.start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB state, unless the session names a state store itself.
-
-    Late rows are never dropped, so state grows with the log and cannot live on the heap.
-    """
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Start a stream with RocksDB state and a partition per core, where the session sets neither."""
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = _STATE_ON_DISK | partitions
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def run_together(*queries: StreamingQuery, follower: StreamingQuery | None = None) -> None:
