@@ -42,12 +42,13 @@ _BATCH_MODULES = (
 )
 _STREAM_MODULES = (live_ingest, live_embedding, live_documents, live_search, live_state)
 
+_JOB_ARGUMENTS = {"spark", "source", "target", "settings"}
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
+    name: job
     for module in (*_BATCH_MODULES, *_STREAM_MODULES)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and list(inspect.signature(function).parameters)[:4] == ["spark", "source", "target", "settings"]
+    for name, job in vars(module).items()
+    if inspect.isfunction(job) and _JOB_ARGUMENTS <= inspect.signature(job).parameters.keys()
 }
 
 

@@ -54,20 +54,28 @@ def learn_cells(vectors: DataFrame, size: int) -> Cells:
     tasks = min(math.ceil(count * share / _TRAINING_VECTORS_PER_TASK), cores)
     training = materialize(vectors.select("embedding").sample(share, seed=0).repartition(tasks))
 
-    drawn = _draw_distinct(training, wanted + _TRIAL_QUERIES)
+    drawn = _draw_distinct(training, count * share, wanted + _TRIAL_QUERIES)
     if len(drawn) < cells and share < 1:
-        drawn = _draw_distinct(vectors, wanted + _TRIAL_QUERIES)
+        drawn = _draw_distinct(vectors, count, wanted + _TRIAL_QUERIES)
     centres = _most_varied(drawn[:wanted], cells) if wanted > cells else drawn[:cells]
     for _ in range(_ITERATIONS):
         centres = _recentred(training, centres.astype(np.float32))
     return Cells(_similar_together(centres).astype(np.float32), drawn[-_TRIAL_QUERIES:])
 
 
-def _draw_distinct(vectors: DataFrame, count: int) -> np.ndarray:
-    """Some different vectors, in an order that is arbitrary but repeatable, as unit rows."""
-    keyed = vectors.select("embedding", F.xxhash64("embedding").alias("lot"))
-    drawn = keyed.dropDuplicates(["lot"]).orderBy("lot").limit(count).toArrow()
-    return unit_rows(drawn["embedding"])[0]
+def _draw_distinct(vectors: DataFrame, total: float, count: int) -> np.ndarray:
+    """The `count` different vectors with the lowest hashes among about `total`, as unit rows.
+
+    A limit on the hash keeps the final merge small. It is widened while copies leave too few.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64("embedding"), 1) / 2.0**63
+    keyed, limit = vectors.select("embedding", lot.alias("lot")), count / total
+    while True:
+        limit *= 4
+        lowest = keyed.where(F.col("lot") <= limit).dropDuplicates(["lot"]).orderBy("lot")
+        drawn = lowest.limit(count).toArrow()
+        if len(drawn) == count or limit >= 1:
+            return unit_rows(drawn["embedding"])[0]
 
 
 def _most_varied(candidates: np.ndarray, count: int) -> np.ndarray:

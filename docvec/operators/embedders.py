@@ -130,6 +130,7 @@ class RemoteEmbedder(ModelEmbedder):
     Attributes:
         token_variable: Environment variable of the executors that holds a bearer token, so that
             the token is never part of a plan or a settings file.
+        concurrency: How many requests may be under way at once, however large the cluster.
         attempts: Tries per request while the service is down or busy, with doubling pauses.
     """
 
@@ -137,10 +138,14 @@ class RemoteEmbedder(ModelEmbedder):
     model: str
     token_variable: str | None = None
     batch_size: int = 64
+    concurrency: int = 8
     timeout_seconds: float = 60.0
     attempts: int = 4
     pause_seconds: float = 1.0
 
+    def with_replies(self, rows: DataFrame, row_id: str) -> DataFrame:
+        return super().with_replies(rows.repartition(self.concurrency, row_id), row_id)
+
     def encode(self, texts: list[str]) -> list[Vector]:
         body = json.dumps({"model": self.model, "input": texts}).encode()
         items = json.loads(self._post_patiently(body))["data"]

@@ -52,7 +52,8 @@ def embed_misshapen(documents: DataFrame, embedder: Embedder, size: int | None)
     """The documents whose stored vector is not valid, with a new one or with none."""
     vector = F.col("embedding")
     misshapen = documents.where(vector.isNotNull() & ~is_valid(vector, size))
-    return materialize(embed(misshapen.withColumn("old_size", F.size(vector)), embedder, size, "id"))
+    measured = misshapen.withColumn("old_size", F.size(vector))
+    return materialize(embed(measured, embedder, size, "id"))
 
 
 def shape_counts(documents: DataFrame, size: int | None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Filter, sort, page and project requests against the document store."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
@@ -98,9 +98,9 @@ def find(documents: DataFrame, request: FindRequest, embedding_size: int | None)
     return page.select((position - skipped).alias("position"), *request.shown())
 
 
-def scan_groups(requests: DataFrame, size: int = REQUESTS_PER_SCAN) -> Iterator[tuple[Row, ...]]:
-    """The rows of a table of saved requests, in groups that each share a scan."""
-    return batched(requests.toLocalIterator(), size)
+def scan_groups(requests: DataFrame) -> list[tuple[Row, ...]]:
+    """Saved requests in groups that each share a scan; one empty group if there are none."""
+    return list(batched(requests.toLocalIterator(), REQUESTS_PER_SCAN)) or [()]
 
 
 def passed_slots(tests: Sequence[Column]) -> Column:
@@ -109,7 +109,9 @@ def passed_slots(tests: Sequence[Column]) -> Column:
     return F.array_compact(slots).cast("array<int>")
 
 
-class _Page(NamedTuple):
+class Page(NamedTuple):
+    """A saved request that has passed its checks."""
+
     request_id: int
     test: Column
     keys: list[SortKey]
@@ -121,32 +123,31 @@ class _Page(NamedTuple):
 _PAGE_COLUMNS = columns(slot=INT, request_id=LONG, skipped=LONG, last=LONG, shown=STRINGS)
 
 
-def find_many(
-    documents: DataFrame, requests: DataFrame, embedding_size: int | None
-) -> tuple[DataFrame, DataFrame]:
-    """Run a table of requests. Returns their pages, and the rejected requests with a `reason`."""
+def check_requests(requests: DataFrame, embedding_size: int | None) -> tuple[list[Page], DataFrame]:
+    """Sort saved requests into pages to fetch and rejected ones with a `reason`."""
     pages, rejected = [], []
-    for group in scan_groups(requests):
-        for row in group:
-            request = FindRequest(
-                row.select_fields, row.where_json, row.order_fields, row.row_limit, row.row_offset
-            )
-            try:
-                test, keys = matches(request.where, embedding_size), request.sort_keys()
-                pages.append(_Page(row.request_id, test, keys, *request.span(), request.shown()))
-            except InvalidRequest as error:
-                rejected.append((row.request_id, str(error)))
+    for row in requests.toLocalIterator():
+        request = FindRequest(
+            row.select_fields, row.where_json, row.order_fields, row.row_limit, row.row_offset
+        )
+        try:
+            test, keys = matches(request.where, embedding_size), request.sort_keys()
+            pages.append(Page(row.request_id, test, keys, *request.span(), request.shown()))
+        except InvalidRequest as error:
+            rejected.append((row.request_id, str(error)))
+    schema = columns(request_id=LONG, reason=STRING)
+    return pages, local_table(requests.sparkSession, rejected, schema).coalesce(1)
 
+
+def find_many(documents: DataFrame, pages: Sequence[Page]) -> DataFrame:
+    """Rows of `request_id`, `position` and the document columns, null where not selected."""
     groups = list(batched(pages, REQUESTS_PER_SCAN)) or [()]
     ids = reduce(DataFrame.union, [_page_ids(documents, group) for group in groups])
     found = lookup(ids, documents, "id", "inner", row_id="request_id", costly=True)
-    return (
-        found.select("request_id", "position", *selected_columns("shown")),
-        local_table(documents.sparkSession, rejected, columns(request_id=LONG, reason=STRING)),
-    )
+    return found.select("request_id", "position", *selected_columns("shown"))
 
 
-def _page_ids(documents: DataFrame, pages: Sequence[_Page]) -> DataFrame:
+def _page_ids(documents: DataFrame, pages: Sequence[Page]) -> DataFrame:
     """The ids on each page, from one scan and one range sort that carries only sort keys.
 
     Pages differ in order, so every (depth, key) in use gets a column of its own. It is null, and
@@ -211,7 +212,7 @@ def count_matches(
     documents: DataFrame, requests: DataFrame, embedding_size: int | None
 ) -> DataFrame:
     """For each request's filter: for how many documents it is true, false and unknown."""
-    groups = list(scan_groups(requests.select("request_id", "where_json"))) or [()]
+    groups = scan_groups(requests.select("request_id", "where_json"))
     return reduce(DataFrame.union, [_count_group(documents, g, embedding_size) for g in groups])
 
 

@@ -96,7 +96,7 @@ def retry_envelope(available_at: Column, **extra: Column) -> Column:
         **extra,
     }
     kept = F.map_filter("envelope", lambda key, _: ~key.isin(*changes))
-    changed = F.create_map(*[part for key, value in changes.items() for part in (F.lit(key), value)])
+    changed = F.map_from_arrays(F.lit(list(changes)), F.array(*changes.values()))
     return F.map_concat(kept, changed).alias("envelope")
 
 
@@ -109,8 +109,8 @@ def at_tail(
     once the rows are written.
     """
     now_millis = (now - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
-    millis = queue.selectExpr(f"greatest(max({_MILLIS}) + 1, {now_millis}L)").first()[0]
-    message_id = F.concat(F.lit(f"{millis}-"), F.monotonically_increasing_id().cast("string"))
+    millis = queue.selectExpr(f"greatest(max({_MILLIS}) + 1, {now_millis}L)").scalar()
+    message_id = F.concat_ws("-", millis, F.monotonically_increasing_id())
     return rows.orderBy(*order).withColumn("message_id", message_id)
 
 
@@ -122,10 +122,10 @@ def new_events(
     `item` numbers the items from 1; the event ids continue those of `log`. A release takes the
     item's `retry_at`.
     """
-    last_id = log.selectExpr("coalesce(max(event_id), 0)").first()[0]
+    last_id = log.selectExpr("coalesce(max(event_id), 0)").scalar()
     retry_at = "retry_at" if "retry_at" in items.columns else "NULL"
     return items.select("*", F.posexplode(F.array(*kinds)).alias("step", "kind")).select(
-        F.expr(f"{last_id}L + (item - 1) * {len(kinds)} + step + 1 AS event_id"),
+        (last_id + (F.col("item") - 1) * len(kinds) + F.col("step") + 1).alias("event_id"),
         time_literal(now).alias("occurred_at"),
         "message_id",
         "kind",

@@ -78,8 +78,10 @@ def with_running(
     ranged, measured = materialize_measured(ranged, last_range=F.max("_range"))
     stretch = [*group, "_range"]
 
-    totals = [running.aggregate(running.value).alias(name) for name, running in columns.items()]
-    carries = [over(run, F.col(name), group, ["_range"]).alias(name) for name, run in columns.items()]
+    totals = [run.aggregate(run.value).alias(name) for name, run in columns.items()]
+    carries = [
+        over(run, F.col(name), group, ["_range"]).alias(name) for name, run in columns.items()
+    ]
     # Only the first and the last group of a range can reach into another: two rows per range.
     carried = F.broadcast(
         ranged.groupBy(*stretch)

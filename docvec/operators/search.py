@@ -72,7 +72,7 @@ def by_filter(queries: DataFrame, size: int | None) -> Iterator[tuple[DataFrame,
     if the query's `where_json` is invalid.
     """
     queries = queries.withColumn("where_json", F.expr("coalesce(where_json, '[]')"))
-    for group in list(scan_groups(queries.select("where_json").distinct())) or [()]:
+    for group in scan_groups(queries.select("where_json").distinct()):
         tests, slots = [], []
         for (where,) in group:
             try:

@@ -226,7 +226,8 @@ def descendants(tasks: DataFrame) -> DataFrame:
         for hop in range(1, _hops(uppers) + 1):
             longest = _extended(longest.where(F.col("depth") == hop * reach), uppers)
             longer.append(longest)
-        found, measured = materialize_measured(reduce(DataFrame.union, longer), depth=F.max("depth"))
+        found = reduce(DataFrame.union, longer)
+        found, measured = materialize_measured(found, depth=F.max("depth"))
         paths.append(found)
         reach *= len(longer) + 1
         if measured["depth"] != reach:

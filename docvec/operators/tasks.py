@@ -72,7 +72,11 @@ def requested_tasks(requests: DataFrame, tasks: DataFrame) -> DataFrame:
     first = F.min_by(F.struct(turn, *[c for c in requests.columns if c != "task_id"]), turn)
     firsts = requests.groupBy(F.col("task_id").alias("id")).agg(first.alias("first"))
     absent = lookup(firsts, tasks.select("id"), "id", "left_anti").select("id", "first.*")
-    new = materialize(absent.withColumn("payload_ref", payload_json(F.col("payload"))))
+    filled_in = {
+        "payload_ref": payload_json(F.col("payload")),
+        "available_at": F.coalesce("available_at", "created_at"),
+    }
+    new = materialize(absent.withColumns(filled_in).drop("payload"))
 
     parents = tasks.selectExpr("id AS parent_id", "struct(root_id) AS stored").unionByName(
         new.selectExpr("id AS parent_id", "turn AS parent_turn"), allowMissingColumns=True
@@ -86,7 +90,14 @@ def requested_tasks(requests: DataFrame, tasks: DataFrame) -> DataFrame:
                 ELSE root_id END AS top""",
     )
     roots = climb(materialize(links)).selectExpr("id", "top AS root_id")
-    return new.drop("root_id", "payload").join(roots, "id")
+    return new.drop("root_id").join(roots, "id")
+
+
+def enqueue_outcomes(requests: DataFrame, created: DataFrame) -> DataFrame:
+    """Per request: whether it `created` its task, and under which root, or the task `exists`."""
+    winners = created.selectExpr("request_id", "'created' AS outcome", "root_id")
+    asked = requests.select("request_id", "task_id", "parent_id").distinct()
+    return asked.join(winners, "request_id", "left").fillna({"outcome": "exists"})
 
 
 def known_transitions(transitions: DataFrame) -> DataFrame:
@@ -135,10 +146,10 @@ def changed_tasks(tasks: DataFrame, summaries: DataFrame) -> DataFrame:
 
 def summarize_work(items: DataFrame, now: datetime) -> DataFrame:
     """Transition summaries for worked-off items: an attempt each, and the last one decides."""
-    kind = "CASE task_status WHEN 'completed' THEN 'complete' WHEN 'failed' THEN 'fail' ELSE 'retry' END"
+    kinds = " ".join(f"WHEN '{status}' THEN '{kind}'" for kind, status in STATUS_AFTER.items())
     last = F.struct(
         time_literal(now).alias("occurred_at"),
-        F.expr(f"{kind} AS kind"),
+        F.expr(f"CASE task_status {kinds} END AS kind"),
         F.expr("CAST(NULL AS STRING) AS worker_id"),
         F.expr("CAST(NULL AS STRING) AS reservation_ref"),
         F.expr("error AS error_msg"),

@@ -102,10 +102,12 @@ class VectorIndex:
         slots, candidates = F.expr("array(0)"), self.sizes[None]
         if tests:
             slots = passed_slots(tests)
-            passing = self.rows.select(F.explode(slots).alias("slot"), "cell", F.expr("1 AS weight"))
+            passing = self.rows.withColumns({"slot": F.explode(slots), "weight": F.lit(1)})
             candidates = cell_totals(passing, cells, len(tests))
-        defaults = {"slot": F.lit(0), "effort": F.lit(self.effort)}
-        queries = queries.withColumns({n: v for n, v in defaults.items() if n not in queries.columns})
+        else:
+            queries = queries.withColumn("slot", F.lit(0))
+        if "effort" not in queries.columns:
+            queries = queries.withColumn("effort", F.lit(self.effort))
         queries = queries.withColumn("groups", probed_groups(self.centres, candidates, total))
         prepared = query_set(queries, may_broadcast=may_broadcast)
 

@@ -37,7 +37,7 @@ def iso_time(text: str) -> str:
     )
     local = f"try_cast(regexp_extract({text}, '^.{{10}}[^Z+-]*') AS TIMESTAMP)"
     minutes = f"try_cast({text}[-5:-4] AS INT) * 60 + try_cast({text}[-2:] AS INT)"
-    sign = f"CASE WHEN length({text}) < 25 THEN 0 WHEN {text}[-6] = '+' THEN 1 WHEN {text}[-6] = '-' THEN -1 END"
+    sign = f"CASE {text}[-6] || {text}[-3] WHEN '+:' THEN 1 WHEN '-:' THEN -1 END"
     return f"""CASE WHEN regexp_full_match({text}, '{pattern}') AND {text} >= '0001'
         THEN {local} - to_minutes(coalesce(({sign}) * ({minutes}), 0)) END"""
 

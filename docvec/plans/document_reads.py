@@ -9,7 +9,14 @@ from docvec.operators.find import FindRequest
 from docvec.operators.views import rendered, with_hex_id
 from docvec.settings import EXAMPLE, Settings
 from docvec.sources.scratch import scratch_path, write_parquet
-from docvec.sources.tables import DOCUMENT_REQUESTS, DOCUMENTS, FIND_REQUESTS, TASKS, Table
+from docvec.sources.tables import (
+    DOCUMENT_COLUMNS,
+    DOCUMENT_REQUESTS,
+    DOCUMENTS,
+    FIND_REQUESTS,
+    TASKS,
+    Table,
+)
 from docvec.sources.warehouse import open_tables
 
 REJECTED_FINDS = Table("rejected_find_requests")
@@ -45,15 +52,12 @@ def find_documents(
     A bad request gives one `rejected` row; the reason goes to `rejected_find_requests`.
     """
     tables = open_tables(spark, source, target)
-    documents, requests = tables.read(DOCUMENTS), tables.read(FIND_REQUESTS)
-    pages, rejected = find.find_many(documents, requests, settings.embedding_size)
-    rejected = tables.save(REJECTED_FINDS, rejected)
-    return pages.selectExpr(
-        "request_id", "position", "'ok' AS status", *documents.columns
-    ).unionByName(
-        rejected.selectExpr("request_id", "0L AS position", "'rejected' AS status"),
-        allowMissingColumns=True,
-    )
+    pages, rejected = find.check_requests(tables.read(FIND_REQUESTS), settings.embedding_size)
+    tables.commit(REJECTED_FINDS.replace(rejected))
+    found = find.find_many(tables.read(DOCUMENTS), pages)
+    found = found.selectExpr("request_id", "position", "'ok' AS status", *DOCUMENT_COLUMNS)
+    refusals = rejected.selectExpr("request_id", "0L AS position", "'rejected' AS status")
+    return found.unionByName(refusals, allowMissingColumns=True)
 
 
 def find_single_page(

@@ -86,7 +86,8 @@ SELECT count(*) AS n_documents,
     count(*) FILTER (verdict = 'null_element') AS n_null_element,
     count(*) FILTER (verdict = 'ok') AS n_ok,
     count(*) FILTER (verdict = 'ok' AND (
-        list_bool_and([x = 0 FOR x IN embedding]) OR list_bool_or([NOT isfinite(x) FOR x IN embedding])
+        list_bool_and([x = 0 FOR x IN embedding])
+        OR list_bool_or([NOT isfinite(x) FOR x IN embedding])
     )) AS n_unscorable
 FROM (SELECT embedding, {_VERDICT} AS verdict FROM raw_inputs)
 """

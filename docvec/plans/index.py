@@ -6,6 +6,8 @@ from dataclasses import replace
 from hashlib import sha256
 
 import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -199,7 +201,7 @@ def retrieve_indexed(
     tables, size = open_tables(spark, source, target), settings.embedding_size
     try:
         searcher = ensure_index(tables, settings).with_effort(effort)
-    except (IndexUnavailable, ConcurrentCommit) as obstacle:
+    except (IndexUnavailable, ConcurrentCommit, PySparkException, Py4JJavaError) as obstacle:
         logger.warning("Searching exactly, without an index: %s", obstacle)
         searcher = ExactSearch(tables.read(DOCUMENTS), size)
     requests, embedder = tables.read(SEARCH_REQUESTS), embedder_for(tables, settings)

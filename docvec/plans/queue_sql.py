@@ -32,8 +32,8 @@ SELECT * FROM (SELECT message_id, problem FROM judged) LEFT JOIN readable USING
 STATES = f"""
 WITH {MESSAGE_STATES}
 SELECT message_id, task_id, state, coalesce(occurred_at, published_at) AS since,
-    (SELECT count(*) FROM consumer_events e WHERE e.message_id = s.message_id AND e.kind = 'deliver')
-        AS deliveries,
+    (SELECT count(*) FROM consumer_events e
+        WHERE e.message_id = s.message_id AND e.kind = 'deliver') AS deliveries,
     if(state = 'in_flight', worker_id, NULL) AS worker_id
 FROM states s
 """

@@ -21,7 +21,8 @@ SELECT {HEX_ID} AS id, score, round(1 - score, 6) AS distance FROM scored
 
 NEAREST_TO_ONE_VECTOR = f"""
 WITH {_SCORED_AGAINST_FIRST_QUERY}
-SELECT row_number() OVER (ORDER BY score DESC NULLS LAST, id)::INT AS rank, {HEX_ID} AS id, text, score
+SELECT row_number() OVER (ORDER BY score DESC NULLS LAST, id)::INT AS rank,
+    {HEX_ID} AS id, text, score
 FROM scored WHERE comparable QUALIFY rank <= 10
 """
 
@@ -72,7 +73,8 @@ scored AS (
     FROM query_vectors JOIN raw_inputs ON len(asked) = len(embedding) WHERE {valid("embedding")}
 ),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY query_text ORDER BY score DESC NULLS LAST, id) AS place
+    SELECT *,
+        row_number() OVER (PARTITION BY query_text ORDER BY score DESC NULLS LAST, id) AS place
     FROM scored
 ),
 sources AS (

@@ -28,14 +28,8 @@ def enqueue_tasks(
     """
     tables = open_tables(spark, source, target)
     requests = tables.read(TASK_REQUESTS)
-    created = task_ops.requested_tasks(requests, tables.read(TASKS))
-    created = materialize(created.withColumn("available_at", F.coalesce("available_at", "created_at")))
-    outcomes = (
-        requests.select("request_id", "task_id", "parent_id")
-        .distinct()
-        .join(created.selectExpr("request_id", "'created' outcome", "root_id"), "request_id", "left")
-        .fillna({"outcome": "exists"})
-    )
+    created = materialize(task_ops.requested_tasks(requests, tables.read(TASKS)))
+    outcomes = task_ops.enqueue_outcomes(requests, created)
     writes = create_tasks(tables, created, settings.clock())
     return tables.commit(*writes, ENQUEUE_OUTCOMES.replace(outcomes)).read(ENQUEUE_OUTCOMES)
 
@@ -145,7 +139,8 @@ def task_document_link(
 ) -> DataFrame:
     """Trace each document to its task's state, and flag the unembedded ones that have no task."""
     tables = open_tables(spark, source, target)
-    links = tables.read(DOCUMENTS).selectExpr("id", "flux_task_id", "embedding IS NOT NULL embedded")
+    documents = tables.read(DOCUMENTS)
+    links = documents.selectExpr("id", "flux_task_id", "embedding IS NOT NULL AS embedded")
     traced = task_ops.with_linked_task(links, tables.read(TASKS)).selectExpr(
         *links.columns,
         *["task_status", "attempts", "last_error"],

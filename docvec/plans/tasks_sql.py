@@ -113,8 +113,10 @@ FROM counts LEFT JOIN flux_tasks ON id = task_id
 
 TRUE_ROOTS = """
 WITH RECURSIVE chains AS (
-    SELECT id, if(coalesce(parent_id, '') = '', 'rooted', 'broken') AS chain, id AS top_id, 0 AS depth
-    FROM flux_tasks WHERE coalesce(parent_id, '') = '' OR parent_id NOT IN (SELECT id FROM flux_tasks)
+    SELECT id, if(coalesce(parent_id, '') = '', 'rooted', 'broken') AS chain,
+        id AS top_id, 0 AS depth
+    FROM flux_tasks
+    WHERE coalesce(parent_id, '') = '' OR parent_id NOT IN (SELECT id FROM flux_tasks)
     UNION ALL
     SELECT child.id, chain, top_id, depth + 1
     FROM chains JOIN flux_tasks child ON nullif(child.parent_id, '') = chains.id
@@ -138,7 +140,8 @@ SELECT {HEX_ID} AS id, flux_task_id, embedding IS NOT NULL AS embedded,
     CASE WHEN flux_task_id IS NULL THEN 'none' ELSE coalesce(status, 'missing') END AS task_status,
     attempts, last_error, embedding IS NULL AND status IS NULL AS orphan
 FROM raw_inputs
-LEFT JOIN (SELECT id AS flux_task_id, status, attempts, last_error FROM flux_tasks) USING (flux_task_id)
+LEFT JOIN (SELECT id AS flux_task_id, status, attempts, last_error FROM flux_tasks)
+    USING (flux_task_id)
 """
 
 PARSED_PAYLOADS = f"""

@@ -93,6 +93,7 @@ def compact_tables(
     """
     tables = open_tables(spark, source, target)
     chosen = [_STORES.get(name) or tables.table(name) for name in names]
-    after = tables.commit(*[table.replace(tables.read(table).hint("rebalance")) for table in chosen])
+    rewrites = [table.replace(tables.read(table).hint("rebalance")) for table in chosen]
+    after = tables.commit(*rewrites)
     report = [(t.name, len(tables.parts_of(t)), after.read(t).count()) for t in chosen]
     return local_table(spark, report, columns(table_name=STRING, folders_before=INT, n_rows=LONG))

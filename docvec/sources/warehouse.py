@@ -189,7 +189,8 @@ class Snapshot:
         for write in staged:
             table = write.table
             earlier = [] if write.kind == "replace" else self.parts_of(table)
-            parts[table.name] = [*earlier, write.part] if write.part.size or not earlier else earlier
+            adds_nothing = earlier and write.part.size == 0
+            parts[table.name] = earlier if adds_nothing else [*earlier, write.part]
             schema = table.schema or write.rows.drop(DELETED).schema
             layouts[table.name] = {"schema": schema.jsonValue(), "key": table.key}
         noted = {name: Mark(value, version) for name, value in marks.items()}

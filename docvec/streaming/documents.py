@@ -28,7 +28,8 @@ def stream_document_requests(
     some came: the documents that a batch names are worked out again from the journal.
     """
     warehouse = Warehouse(spark, source, target)
-    requests = mutations.checked(read_log(warehouse, DOCUMENT_REQUESTS, feed), settings.embedding_size)
+    log = read_log(warehouse, DOCUMENT_REQUESTS, feed)
+    requests = mutations.checked(log, settings.embedding_size)
     writes = mutations.accepted(requests, "insert", "update", "delete")
     run_together(start(warehouse, "document_requests", writes, _apply_batch, feed))
     return with_hex_id(warehouse.snapshot().read(DOCUMENTS))

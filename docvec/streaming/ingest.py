@@ -114,16 +114,19 @@ def stream_ingest_embed(
     settings: Settings = EXAMPLE,
     *,
     feed: Feed = UNTIL_CAUGHT_UP,
+    embed_only: bool = False,
 ) -> DataFrame:
     """Run ingest and embedding side by side, so that ingest never waits for the embedder.
 
-    Returns the ingested documents with their vectors and task states.
+    Each stage has its own checkpoint and can run alone: ingest as `stream_ingest`, embedding with
+    `embed_only`. Returns the ingested documents with their vectors and task states.
     """
     warehouse = Warehouse(spark, source, target)
-    run_together(
-        start_ingest(warehouse, settings, feed),
-        follower=start_task_embedding(warehouse, settings, following(feed)),
-    )
+    if embed_only:
+        run_together(start_task_embedding(warehouse, settings, feed))
+    else:
+        ingest = start_ingest(warehouse, settings, feed)
+        run_together(ingest, follower=start_task_embedding(warehouse, settings, following(feed)))
     tables = warehouse.snapshot()
     linked = with_linked_task(_ingested_documents(tables), tables.read(TASKS))
     return with_hex_id(linked.select("id", "text", "embedding", "task_status"))

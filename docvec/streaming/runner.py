@@ -19,6 +19,7 @@ Step = Callable[[Snapshot, DataFrame], Sequence[Write]]
 
 _COMMIT_ATTEMPTS = 5
 _REPLAY_FILE_BYTES = 4 * MIB
+_NEVER_TOO_OLD = "36500d"
 
 # Late rows are never dropped, so state grows with the log and cannot live on the heap.
 _STATE_ON_DISK = {
@@ -35,8 +36,8 @@ class Feed:
     """How a stream takes its input.
 
     Attributes:
-        batches: The backlog found at the start is worked off in this many micro-batches.
-        every_seconds: Keep running and look for new files this often. None stops at the end.
+        batches: In how many micro-batches a stream that stops at the end works off its backlog.
+        every_seconds: Keep running instead, and take all new files this often.
     """
 
     batches: int = 3
@@ -50,31 +51,38 @@ def read_log(warehouse: Warehouse, table: Table, feed: Feed) -> DataFrame:
     """An input log as a stream.
 
     A folder is followed as files arrive in it. A single file is a closed archive: it is cut into
-    pieces once and replayed in the order of its first column.
+    pieces once and replayed in the order of its first column. Checkpoints only make sense for one
+    input, so a warehouse refuses to take the same log from a second place.
     """
-    spark, folder = warehouse.spark, warehouse.input_path(table)
-    if not warehouse.input_parts(table):
-        raise FileNotFoundError(f"there is no table {folder}")
-    if not Location(spark, folder).is_folder():
-        folder = _replay_folder(warehouse, table, feed.batches)
-    reader = spark.readStream.schema(table.schema)
+    spark, tables, inputs = warehouse.spark, warehouse.snapshot(), warehouse.input_parts(table)
+    if not inputs:
+        raise FileNotFoundError(f"there is no table {warehouse.input_path(table)}")
+    folder, label = inputs[0].folder, f"log/{table.name}"
+    pieces = Table(f"{table.name}_replay", table.schema)
+    if label not in tables.marks:
+        is_archive = not Location(spark, folder).is_folder()
+        log = warehouse.scan(inputs, table.schema)
+        writes = [_in_pieces(tables, pieces, log, feed.batches)] if is_archive else []
+        tables = tables.commit(*writes, marks={label: folder})
+    if (followed := tables.marks[label].value) != folder:
+        raise ValueError(f"the streams of this warehouse follow {followed}, not {folder}")
+    if tables.has(pieces):
+        folder = warehouse.path(tables.parts_of(pieces)[0])
+
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", _NEVER_TOO_OLD)
     backlog = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     if backlog and feed.every_seconds is None:
         reader = reader.option("maxFilesPerTrigger", math.ceil(backlog / feed.batches))
     return reader.parquet(folder)
 
 
-def _replay_folder(warehouse: Warehouse, table: Table, batches: int) -> str:
-    tables, pieces = warehouse.snapshot(), Table(f"{table.name}_replay", table.schema)
-    if not tables.has(pieces):
-        log = warehouse.scan(warehouse.input_parts(table), table.schema)
-        files = batches * math.ceil(estimated_bytes(log) / batches / _REPLAY_FILE_BYTES)
-        staged = tables.stage(pieces.replace(log.repartitionByRange(files, log.columns[0])))
-        # The file source takes files by modification time.
-        for second, path in enumerate(sorted(staged.rows.inputFiles()), start=1):
-            Location(warehouse.spark, path).set_modified(second * 1000)
-        tables = tables.commit(staged)
-    return warehouse.path(tables.parts[pieces.name][0])
+def _in_pieces(tables: Snapshot, pieces: Table, log: DataFrame, batches: int) -> Write:
+    files = batches * math.ceil(estimated_bytes(log) / batches / _REPLAY_FILE_BYTES)
+    staged = tables.stage(pieces.replace(log.repartitionByRange(files, log.columns[0])))
+    # The file source takes files by modification time.
+    for second, path in enumerate(sorted(staged.rows.inputFiles()), start=1):
+        Location(log.sparkSession, path).set_modified(second * 1000)
+    return staged
 
 
 def commit_step(
@@ -132,7 +140,7 @@ def start(
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Start a stream with RocksDB state and a partition per core, where the session sets neither."""
+    """Start a stream with RocksDB state and a partition per core, unless the session chooses."""
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     defaults = _STATE_ON_DISK | partitions
     unset = [name for name in defaults if spark.conf.get(name, None) is None]

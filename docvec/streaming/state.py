@@ -72,7 +72,8 @@ def stream_tree_progress(
     """Keep each task tree's counts and completion flag current as transitions arrive."""
     warehouse = Warehouse(spark, source, target)
     tables = warehouse.snapshot()
-    tables.save(TREE_PROGRESS, task_ops.tree_progress(tables.read(TASKS), tables.read(LIVE_STATUSES)))
+    progress = task_ops.tree_progress(tables.read(TASKS), tables.read(LIVE_STATUSES))
+    tables.commit(TREE_PROGRESS.replace(progress))
     statuses = task_ops.latest_statuses(read_log(warehouse, TRANSITIONS, feed))
     run_together(start(warehouse, "tree_progress", statuses, _recount_trees, feed, stateful=True))
     return warehouse.snapshot().read(TREE_PROGRESS)

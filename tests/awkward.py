@@ -7,17 +7,19 @@ import json
 import math
 import random
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 import numpy as np
 
-from tests.sequential import content_id
+from tests.sequential import COLUMNS, content_id
 
 NOW = datetime(2025, 4, 1)
 HOOK, REPOSITORY = "raw_input_embedder", "corpus_raw_inputs"
 
 SPELLINGS = [
     *["Straße\r\n X", "STRASSE x", "strasse\u00a0x ", "caf\u00e9", "cafe\u0301", "a\x1cb", "a b"],
-    *["", " \t\n", "a\u200bb", "\ufeffa b", "\uff41 b", "ΟΔΟΣ", "οδος", "\ufb01n", "FIN", "😀 \uffff"],
+    *["", " \t\n", "a\u200bb", "\ufeffa b", "\uff41 b"],
+    *["ΟΔΟΣ", "οδος", "\ufb01n", "FIN", "😀 \uffff"],
     "long " * 3000 + "tail one",
     "long " * 3000 + "tail two",
 ]
@@ -66,7 +68,7 @@ class _Builder:
         return values[0] if self.random.random() < 1 / 3 else self.pick(*values)
 
     def time(self, start=datetime(2025, 3, 9, 2, 30)):
-        return start + timedelta(hours=7 * self.pick(0, 1, 2, 3, 4), microseconds=self.pick(0, 0, 120))
+        return start + timedelta(hours=7 * self.pick(*range(5)), microseconds=self.pick(0, 0, 120))
 
     def vector(self):
         usual = (self.pick(*self.topics) + self.normal(size=64)).astype(np.float32).tolist()
@@ -87,7 +89,7 @@ class _Builder:
 
     def _documents(self):
         texts = self.texts[::3] + self.texts[19::3] + [self.skewed(self.texts) for _ in range(90)]
-        documents = {}
+        documents, links = {}, ["t0", None, "", "gone", *[f"t{n}" for n in range(16)]]
         for text in texts:
             own = content_id(text)
             key = self.random.randbytes(self.pick(1, 6, 16)) if own in documents else own
@@ -96,13 +98,13 @@ class _Builder:
                 "text": text,
                 "created": self.time() + timedelta(days=self.pick(0, 5)),
                 "embedding": self.pick(None, self.vector(), self.vector()),
-                "flux_task_id": self.skewed(["t0", None, "", "gone", *[f"t{n}" for n in range(16)]]),
+                "flux_task_id": self.skewed(links),
             }
         return list(documents.values())
 
     def hex_id(self):
         ids = [row["id"].hex() for row in self.documents[:70]]
-        chosen = self.pick(self.skewed(ids), self.skewed(ids), self.skewed(["aa", "ab", "ac", "ad"]))
+        chosen = self.pick(*map(self.skewed, [ids, ids, ["aa", "ab", "ac", "ad"]]))
         return self.pick(*[chosen] * 12, chosen.upper(), None, "", "abc", "0xab", f"{chosen}\n")
 
     def payload(self):
@@ -121,12 +123,15 @@ class _Builder:
         value = self.pick(*self.documents)[column]
         if column == "embedding":
             return self.pick(self.topics[0].tolist(), [0] * 64, None)
-        return value.hex() if column == "id" else value.isoformat() if column == "created" else value
+        if column == "created":
+            return value.isoformat()
+        return value.hex() if column == "id" else value
 
     def where_json(self):
         invalid = [
             *["", "null", "{}", '["eq", "id"', '["like", "text", "a"]', '["not"]', "[[]]"],
-            *['["eq", "Text", "a"]', '["eq", "text", 1]', '["in", "text", "a"]', '["eq", "id", ""]'],
+            *['["eq", "Text", "a"]', '["eq", "text", 1]', '["in", "text", "a"]'],
+            '["eq", "id", ""]',
             *['["lt", "created", "2025-02-30"]', '["eq", "embedding", [1]]', '["or", [], null]'],
             json.dumps(["eq", "embedding", [True] * 64]),
             json.dumps(["eq", "embedding", [math.nan] * 64]),
@@ -177,12 +182,12 @@ class _Builder:
                 "available_at": self.pick(self.pick(*TIMES), self.pick(*TIMES[:6])),
                 "trace": "kept",
             }
-            envelope = {key: value for key, value in envelope.items() if self.random.random() > 0.03}
+            envelope = {key: envelope[key] for key in envelope if self.random.random() > 0.03}
             messages.append({"message_id": f"{self.pick(*stamps)}-{number}", "envelope": envelope})
         return messages
 
     def _document_request(self):
-        fields = self.random.sample(["text", "created", "embedding", "flux_task_id"], self.pick(1, 2))
+        fields = self.random.sample(COLUMNS[1:], self.pick(1, 2))
         return {
             "requested_at": self.time(NOW),
             "op": self.pick("get", "insert", "insert", "update", "update", "delete", "GET"),
@@ -196,7 +201,8 @@ class _Builder:
 
     def _task_requests(self):
         new_ids = [f"n{number}" for number in range(60)]
-        meta = {"z": 'q"\\/\b\f\n\r\t\x00\x7f', "é": "😀\u2028", "\uffff": None, "😀": "", "A": "%s$0"}
+        meta = {"z": 'q"\\/\b\f\n\r\t\x00\x7f', "é": "😀\u2028", "\uffff": None}
+        meta |= {"😀": "", "A": "%s$0"}
         requests = [
             {
                 "created_at": self.time(),
@@ -207,11 +213,12 @@ class _Builder:
         ]
         chain = ["t1", *[f"c{number}" for number in range(20)]]
         requests += [
-            {"created_at": NOW + timedelta(seconds=n), "task_id": chain[n + 1], "parent_id": chain[n]}
-            for n in range(20)
+            {"created_at": NOW + timedelta(seconds=n), "task_id": child, "parent_id": parent}
+            for n, (parent, child) in enumerate(pairwise(chain))
         ]
         for request in requests:
-            payload = {"repository": self.pick(None, "ü"), "id": "a", "meta": self.pick(None, {}, meta)}
+            payload = {"repository": self.pick(None, "ü"), "id": "a"}
+            payload["meta"] = self.pick(None, {}, meta)
             request |= {
                 "root_id": self.pick(None, "", f"suggested-{self.random.random()}"),
                 "plugin_id": "corpus",
@@ -266,7 +273,9 @@ class _Builder:
                 for text in self.texts
                 if self.random.random() < 0.9
             ],
-            "document_requests": self.log("request_id", [self._document_request() for _ in range(500)]),
+            "document_requests": self.log(
+                "request_id", [self._document_request() for _ in range(500)]
+            ),
             "search_requests": self.log("request_id", searches),
             "find_requests": [self._find_request(number) for number in range(40)],
             "vector_queries": [self._vector_query(number) for number in range(45)],
@@ -285,8 +294,8 @@ class _Builder:
         return self.skewed([SPELLINGS[0], None, self.pick(*SPELLINGS), words, words, words])
 
     def _find_request(self, number):
-        columns = ["id", "text", "created", "embedding", "flux_task_id"]
-        order = [self.pick("", "-") + name for name in self.random.choices(columns, k=self.pick(1, 3))]
+        columns = self.random.choices(COLUMNS, k=self.pick(1, 3))
+        order = [self.pick("", "-") + name for name in columns]
         return {
             "request_id": number,
             "select_fields": self.pick(*FIELD_LISTS),

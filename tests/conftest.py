@@ -8,8 +8,9 @@ from docvec.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import INPUT_TABLES, Dataset, write_tables
 
-# `awkward` is built by the tests, `awkward-large` is the same under the plans for large inputs,
-# and `empty` has no rows. Any other name is a folder in TEST_DATA_DIR.
+# `awkward` is built by the tests, `awkward7` is the same with another seed, and `empty` has no
+# rows. Any other name is a folder in TEST_DATA_DIR. The ending `-large` runs a dataset under the
+# plans for large inputs.
 DEFAULT_DATASETS = "awkward"
 
 
@@ -74,6 +75,8 @@ def dataset(request, tmp_path):
         name = name.removesuffix("-large")
     if name == "awkward":
         return request.getfixturevalue("awkward")
+    if name.startswith("awkward"):
+        return write_tables(tmp_path / name, **awkward_tables(int(name.removeprefix("awkward"))))
     if name == "empty":
         return write_tables(tmp_path / "empty", **dict.fromkeys(INPUT_TABLES, ()))
     return Dataset(Path(os.environ["TEST_DATA_DIR"]) / name)

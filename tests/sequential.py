@@ -198,13 +198,15 @@ def find(documents, request):
 def cosine(left, right):
     if not all(map(math.isfinite, left + right)) or not any(left) or not any(right):
         return None
-    exact = math.sumprod(left, right) / math.sqrt(math.sumprod(left, left) * math.sumprod(right, right))
+    lengths = math.sqrt(math.sumprod(left, left) * math.sumprod(right, right))
+    exact = math.sumprod(left, right) / lengths
     return float(Decimal(repr(exact)).quantize(Decimal("0.000001"), ROUND_HALF_UP))
 
 
 def ranking(vector, documents):
     """The documents with a valid vector, each with its `score`, from the best to the worst."""
-    scored = [d | {"score": cosine(vector, d["embedding"])} for d in documents if is_valid(d["embedding"])]
+    comparable = (row for row in documents if is_valid(row["embedding"]))
+    scored = [row | {"score": cosine(vector, row["embedding"])} for row in comparable]
     return sorted(scored, key=lambda d: (d["score"] is None, -(d["score"] or 0), d["id"]))
 
 

@@ -23,7 +23,8 @@ def test_batches_from_different_folders_build_up_one_store(spark, tmp_path, targ
     settings.write_text(json.dumps({"id_key": [1, 2], "embedding_size": 8, "embedder": embedder}))
 
     def run(job, data, *options):
-        main([job, "--source", data.path, "--target", target, "--settings", str(settings), *options])
+        locations = ["--source", data.path, "--target", target]
+        main([job, *locations, "--settings", str(settings), *options])
 
     def batch(name, *texts):
         rows = [{"submission_id": n, "received_at": NOW, "text": t} for n, t in enumerate(texts)]

@@ -67,9 +67,13 @@ def test_backfill_and_reembedding_leave_only_valid_vectors(spark, dataset, targe
     embedding.backfill_embedding(spark, dataset.path, target)
     assert_same(committed(spark, dataset, target, DOCUMENTS), filled)
 
-    cleared = [d if sequential.is_valid(d["embedding"]) else d | {"embedding": None} for d in filled]
+    cleared = [
+        row if sequential.is_valid(row["embedding"]) else row | {"embedding": None}
+        for row in filled
+    ]
+    redone = sequential.backfilled(cleared, vectors)
     embedding.reembed_store(spark, dataset.path, target)
-    assert_same(committed(spark, dataset, target, DOCUMENTS), sequential.backfilled(cleared, vectors))
+    assert_same(committed(spark, dataset, target, DOCUMENTS), redone)
 
 
 def test_orphans_get_one_new_task(spark, dataset, target):
@@ -98,7 +102,8 @@ def test_token_hashing_counts_every_token_of_the_whole_text(spark, dataset):
     expected = []
     for row in dataset.rows("documents"):
         counts = sequential.token_counts(row["text"])
-        vector = np.float32(np.divide(counts, math.hypot(*counts))).tolist() if any(counts) else None
+        length = math.hypot(*counts)
+        vector = np.float32(np.divide(counts, length)).tolist() if length else None
         expected.append({"doc_id": row["doc_id"], "n_tokens": sum(counts), "embedding": vector})
     assert_same(embedding.embed_documents(spark, dataset.path), expected)
 
@@ -159,12 +164,14 @@ def test_pending_documents_are_embedded_by_the_service(spark, awkward, target):
     class Service(RemoteEmbedder):
         def post(self, body):
             texts = enumerate(json.loads(body)["input"])
-            return json.dumps({"data": [{"index": n, "embedding": [len(t)] * 64} for n, t in texts]})
+            data = [{"index": index, "embedding": [len(text)] * 64} for index, text in texts]
+            return json.dumps({"data": data})
 
     with pytest.raises(ValueError, match="no model service"):
         embedding.embed_with_remote_model(spark, awkward.path, target)
     settings = replace(EXAMPLE, embedder=Service("https://model.invalid", "m", batch_size=8))
     embedding.embed_with_remote_model(spark, awkward.path, target, settings)
     stored = awkward.rows("raw_inputs")
-    expected = sequential.backfilled(stored, {d["text"]: [float(len(d["text"]))] * 64 for d in stored})
+    replies = {row["text"]: [float(len(row["text"]))] * 64 for row in stored}
+    expected = sequential.backfilled(stored, replies)
     assert_same(committed(spark, awkward, target, DOCUMENTS), expected)

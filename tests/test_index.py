@@ -2,6 +2,7 @@ import math
 from collections import defaultdict
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -82,7 +83,7 @@ def test_every_vector_lies_in_the_cell_of_its_nearest_centre(dataset, shared):
 
 
 @pytest.mark.parametrize(("effort", "recall"), [(None, 0.9), (1, 1), (1e-9, 0)])
-def test_search_reaches_the_recall_of_its_effort_and_is_never_short(dataset, shared, effort, recall):
+def test_search_has_the_recall_of_its_effort_and_is_never_short(dataset, shared, effort, recall):
     searches = saved_searches(dataset, searchable(dataset.rows("raw_inputs")))
     found = rows_of(index.vector_ann_search(*shared, effort=effort))
     assert recall_of(found, "query_id", searches) >= recall
@@ -104,7 +105,8 @@ def test_recall_rises_with_effort_up_to_the_exact_result(dataset, shared):
     for query_id, (vector, documents, count) in searches.items():
         exact = [row["id"].hex() for row in sequential.ranking(vector, documents)[:count]]
         trials = [report[query_id, effort] for effort in (5, 10, 25, 100)]
-        shares = [len(set(exact) & set(t["found_ids"])) / len(exact) if exact else 1 for t in trials]
+        common = [set(exact) & set(trial["found_ids"]) for trial in trials]
+        shares = [len(ids) / len(exact) if exact else 1 for ids in common]
         assert all(trial["exact_ids"] == exact for trial in trials)
         assert [trial["recall"] for trial in trials] == shares == sorted(shares)
         assert trials[-1]["found_ids"] == exact
@@ -130,7 +132,8 @@ def text_searches(dataset):
 
 
 def test_text_queries_are_served_from_the_index(dataset, shared):
-    found, documents = rows_of(index.retrieve_indexed(*shared)), by("id", dataset.rows("raw_inputs"))
+    documents = by("id", dataset.rows("raw_inputs"))
+    found = rows_of(index.retrieve_indexed(*shared))
     assert recall_of(found, "request_id", text_searches(dataset)) >= 0.9
     assert all(row["text"] == documents[bytes.fromhex(row["id"])]["text"] for row in found)
 
@@ -143,6 +146,15 @@ def test_without_an_index_text_queries_are_served_exactly(spark, awkward, caplog
     assert "without an index" in caplog.text
 
 
+def test_an_unreadable_index_falls_back_to_exact_search(spark, awkward, target, caplog):
+    index.vector_index_build(spark, awkward.path, target)
+    for file in Path(target).glob("data/vector_index_cells/*/*.parquet"):
+        file.write_text("damaged for the test")
+    found = rows_of(index.retrieve_indexed(spark, awkward.path, target))
+    assert recall_of(found, "request_id", text_searches(awkward)) == 1
+    assert "without an index" in caplog.text
+
+
 def test_refresh_adds_and_removes_without_new_centres(spark, dataset, target):
     stored, requests = dataset.rows("raw_inputs"), dataset.rows("document_requests")
     deleted = {sequential.id_bytes(row["doc_id"]) for row in requests if row["op"] == "delete"}

@@ -6,6 +6,7 @@ from tests import sequential
 from tests.support import assert_same, by, committed, rows_of
 
 NOW = "2025-04-01T00:00:00+00:00"
+ROUTING = ("root_id", "parent_id", "plugin_id", "hook")
 
 
 def in_queue_order(messages):
@@ -31,14 +32,17 @@ def test_requests_are_published_once_as_canonical_strings(spark, dataset, target
     requests = sequential.in_order(dataset.rows("task_requests"))
     envelopes = [
         {
-            **{key: row[key] or "" for key in ("task_id", "root_id", "parent_id", "plugin_id", "hook")},
+            **{key: row[key] or "" for key in ("task_id", *ROUTING)},
             "payload_ref": json.dumps(row["payload"], sort_keys=True) if row["payload"] else "",
             "queue_ref": "",
             "available_at": f"{(row['available_at'] or row['created_at']).isoformat()}+00:00",
         }
         for row in requests
     ]
-    expected = [e | {"request_id": r["request_id"]} for e, r in zip(envelopes, requests, strict=True)]
+    expected = [
+        envelope | {"request_id": request["request_id"]}
+        for envelope, request in zip(envelopes, requests, strict=True)
+    ]
     for _ in range(2):
         assert_same(queue.delivery_publish(spark, dataset.path, target), expected)
     assert appended_envelopes(spark, dataset, target) == envelopes
@@ -47,7 +51,8 @@ def test_requests_are_published_once_as_canonical_strings(spark, dataset, target
 def test_unreadable_messages_are_set_aside_with_their_fields(spark, dataset, target):
     messages = by("message_id", dataset.rows("queue_messages"))
     decoded = rows_of(queue.delivery_log_decode(spark, dataset.path, target))
-    expected = [messages[r["message_id"]] | {"problem": r["problem"]} for r in decoded if r["problem"]]
+    unreadable = [row for row in decoded if row["problem"]]
+    expected = [messages[row["message_id"]] | {"problem": row["problem"]} for row in unreadable]
     assert_same(committed(spark, dataset, target, queue.UNREADABLE_MESSAGES), expected)
 
 
@@ -56,21 +61,23 @@ def test_released_messages_return_at_the_tail_with_their_other_fields(spark, dat
     released = run_twice(queue.delivery_release, spark, dataset, target)
     assert appended_envelopes(spark, dataset, target) == [
         messages[row["released_id"]]["envelope"]
-        | {"queue_ref": row["queue_ref"], "available_at": f"{row['available_at'].isoformat()}+00:00"}
+        | {"queue_ref": row["queue_ref"]}
+        | {"available_at": f"{row['available_at'].isoformat()}+00:00"}
         for row in sorted(released, key=lambda row: row["position"])
     ]
 
 
 def test_stale_messages_of_open_tasks_are_republished(spark, dataset, target):
     stale = in_queue_order(run_twice(queue.reclaim_stale_deliveries, spark, dataset, target))
-    published = [(e["task_id"], e["available_at"]) for e in appended_envelopes(spark, dataset, target)]
+    envelopes = appended_envelopes(spark, dataset, target)
+    published = [(envelope["task_id"], envelope["available_at"]) for envelope in envelopes]
     assert published == [(row["task_id"], NOW) for row in stale if row["action"] == "republish"]
 
 
 def test_lost_tasks_get_a_message_built_from_the_stored_task(spark, dataset, target):
     stored = by("id", dataset.rows("flux_tasks"))
     lost = run_twice(queue.recover_lost_tasks, spark, dataset, target)
-    copied = ("root_id", "parent_id", "plugin_id", "hook", "payload_ref", "queue_ref")
+    copied = (*ROUTING, "payload_ref", "queue_ref")
     assert appended_envelopes(spark, dataset, target) == [
         {key: stored[row["task_id"]][key] or "" for key in copied}
         | {"task_id": row["task_id"], "available_at": NOW}

@@ -64,7 +64,8 @@ def test_a_task_keeps_the_exact_best_across_blocks_full_of_ties(seed):
             if row["groups"] != [1]
         ]
         scored.sort(key=lambda hit: (hit["score"] is None, -(hit["score"] or 0), hit["id"]))
-        expected += [hit | {"query": query["query"], "k": query["k"]} for hit in scored[: query["k"]]]
+        asked = {"query": query["query"], "k": query["k"]}
+        expected += [hit | asked for hit in scored[: query["k"]]]
     blocks = pa.Table.from_pylist(stored).to_batches(max_chunksize=70)
     found = pa.Table.from_batches(best_matches(pa.Table.from_pylist(queries), blocks))
     assert_same(found.to_pylist(), expected)
@@ -74,7 +75,8 @@ def test_corpus_retrieval_ranks_each_content_once(spark, dataset):
     contents = {}
     for row in sorted(dataset.rows("documents"), key=lambda row: row["doc_id"]):
         if any(counts := sequential.token_counts(row["text"])):
-            contents.setdefault(sequential.flat(row["text"]), {"id": row["doc_id"], "embedding": counts})
+            content = {"id": row["doc_id"], "embedding": counts}
+            contents.setdefault(sequential.flat(row["text"]), content)
     expected = [
         {"item_id": question["item_id"], "rank": rank, "doc_id": hit["id"], "score": hit["score"]}
         for question in dataset.rows("benchmark")
@@ -118,7 +120,7 @@ def test_from_an_empty_store_to_an_answer_with_three_dimensions(spark, tmp_path,
     assert rows_of(search.search_answers(*arguments))[0]["status"] == "NO_RESULTS"
     assert [row["outcome"] for row in rows_of(embed_worker_drain(*arguments))] == ["embedded"] * 2
 
-    answers = search.search_answers(*arguments, respond=lambda hits: F.array_join(hits["text"], "+"))
+    answers = search.search_answers(*arguments, respond=lambda hits: F.array_join(hits.text, "+"))
     assert rows_of(answers)[0]["response"] == "north+east"
     filtered = search.vector_topk(*arguments, vector=[9, 1, 0], where=["ne", "text", "north"])
     assert [(row["rank"], row["text"]) for row in rows_of(filtered)] == [(1, "east")]

@@ -51,9 +51,8 @@ def test_running_values_equal_those_of_a_window_and_are_balanced(skewed):
             "low": F.min(value).over(window.rowsBetween(1, Window.unboundedFollowing)),
         }
     )
-    running = with_running(
-        skewed, ["key"], ["row"], total=sum_before(value), high=max_before(value), low=min_after(value)
-    )
+    wanted = {"total": sum_before(value), "high": max_before(value), "low": min_after(value)}
+    running = with_running(skewed, ["key"], ["row"], **wanted)
     assert_same(running, rows_of(expected))
     assert largest_share(running) < 0.35
 
@@ -61,7 +60,8 @@ def test_running_values_equal_those_of_a_window_and_are_balanced(skewed):
 @pytest.mark.usefixtures("large_plans")
 def test_numbers_follow_the_order_across_ranges(skewed):
     rows = rows_of(numbered(skewed.orderBy(F.desc("row"))))
-    assert sorted((row["position"], row["row"]) for row in rows) == list(enumerate(range(1200)[::-1], 1))
+    pairs = sorted((row["position"], row["row"]) for row in rows)
+    assert pairs == list(enumerate(reversed(range(1200)), start=1))
 
 
 @pytest.mark.usefixtures("large_plans")

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from docvec import EXAMPLE
-from docvec.operators.embedders import ModelEmbedder, ServiceUnavailable
+from docvec.operators.embedders import ModelEmbedder, ServiceUnavailable, TokenHashEmbedder
 from docvec.plans import queue, queue_sql, tasks_sql
 from docvec.sources.tables import DOCUMENTS, TASKS
 from docvec.sources.warehouse import Warehouse
@@ -93,9 +93,8 @@ def test_embedding_follows_ingest_until_no_task_is_pending(spark, dataset, targe
 
 
 def test_streamed_queries_are_answered_once(spark, dataset, target):
-    expected = sequential.answers(
-        dataset.rows("search_requests"), dataset.rows("raw_inputs"), sequential.known_vectors(dataset)
-    )
+    requests, store = dataset.rows("search_requests"), dataset.rows("raw_inputs")
+    expected = sequential.answers(requests, store, sequential.known_vectors(dataset))
     assert_same(run_with_a_stop(search.stream_search, spark, dataset, target, after=True), expected)
 
 
@@ -130,6 +129,20 @@ def test_a_followed_folder_takes_late_rows_and_far_apart_copies(spark, tmp_path,
         assert task["started_at"] == NOW + timedelta(minutes=10)
 
 
+def test_ingest_and_embedding_can_each_run_alone(spark, tmp_path, target):
+    submissions = [{"submission_id": 1, "received_at": NOW, "text": "one"}]
+    data = write_tables(tmp_path / "first", incoming_texts=submissions)
+    arguments = (spark, data.path, target, replace(EXAMPLE, embedder=TokenHashEmbedder()))
+    ingest.stream_ingest(*arguments, feed=Feed(batches=1))
+    assert [task["status"] for task in committed(spark, data, target, TASKS)] == ["pending"]
+    (document,) = rows_of(ingest.stream_ingest_embed(*arguments, embed_only=True))
+    assert (document["task_status"], len(document["embedding"])) == ("completed", 64)
+
+    elsewhere = write_tables(tmp_path / "second", incoming_texts=submissions)
+    with pytest.raises(ValueError, match="follow"):
+        ingest.stream_ingest(spark, elsewhere.path, target)
+
+
 def test_the_retrying_worker_leaves_no_embedding_message_waiting(spark, dataset, target):
     job = embedding.stream_embed_with_retries
     tries = rows_of(job(spark, dataset.path, target, feed=Feed(batches=2), max_tries=2))
@@ -140,7 +153,8 @@ def test_the_retrying_worker_leaves_no_embedding_message_waiting(spark, dataset,
         assert row["retry_at"] == (row["tried_at"] + timedelta(minutes=1) if retried else None)
     second_tries = sum(row["try_number"] == 2 for row in tries)
     assert second_tries == sum(row["task_status"] == "retry_scheduled" for row in tries)
-    hooks = {row["message_id"]: row["envelope"].get("hook") for row in dataset.rows("queue_messages")}
+    messages = dataset.rows("queue_messages")
+    hooks = {row["message_id"]: row["envelope"].get("hook") for row in messages}
     waiting = [message_id for message_id, row in states.items() if row["state"] == "waiting"]
     assert all(hooks[message_id] != "raw_input_embedder" for message_id in waiting)
 
@@ -164,7 +178,8 @@ def test_a_message_is_embedded_once_an_outage_is_over(spark, tmp_path, target):
         queue_messages=[{"message_id": "1-0", "envelope": envelope}],
     )
     settings = replace(EXAMPLE, embedder=DownOnce(), now=None)
-    tries = embedding.stream_embed_with_retries(spark, data.path, target, settings, retry_seconds=0.5)
+    job = embedding.stream_embed_with_retries
+    tries = job(spark, data.path, target, settings, retry_seconds=0.5)
     first, second = rows_of(tries.orderBy("try_number"))
     assert (first["task_status"], second["outcome"]) == ("retry_scheduled", "embedded")
     assert second["tried_at"] >= first["retry_at"]

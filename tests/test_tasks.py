@@ -39,7 +39,8 @@ def test_enqueued_tasks_inherit_roots_and_are_published_once(spark, dataset, tar
         assert task["payload_ref"] == (payload and json.dumps(payload, sort_keys=True))
         envelope = messages[task["queue_ref"]]["envelope"]
         due = request["available_at"] or request["created_at"]
-        assert (envelope["task_id"], envelope["available_at"]) == (task["id"], f"{due.isoformat()}+00:00")
+        assert envelope["task_id"] == task["id"]
+        assert envelope["available_at"] == f"{due.isoformat()}+00:00"
 
 
 def test_a_transition_log_counts_once_however_often_the_job_runs(spark, dataset, target):

@@ -10,7 +10,16 @@ from docvec.plans import document_writes, upkeep
 from docvec.sources.literals import local_table
 from docvec.sources.scratch import materialize, scratch_scope, shared_folder
 from docvec.sources.store_files import IncompatibleStore
-from docvec.sources.tables import BOOLEAN, DELETED, DOCUMENTS, INT, STRING, SUBMISSIONS, Table, columns
+from docvec.sources.tables import (
+    BOOLEAN,
+    DELETED,
+    DOCUMENTS,
+    INT,
+    STRING,
+    SUBMISSIONS,
+    Table,
+    columns,
+)
 from docvec.sources.warehouse import ConcurrentCommit, open_tables
 from tests.sequential import with_hex_id
 from tests.support import assert_same, by, committed, plan_of, rows_of, write_rows
@@ -76,7 +85,7 @@ def test_missing_inputs_are_errors_but_missing_stores_are_empty(spark, tmp_path)
         open_tables(spark, str(tmp_path / "misspelt")).read(DOCUMENTS)
 
 
-def test_changes_are_laid_over_the_store_without_shuffling_it_until_compacted(spark, sample, target):
+def test_changes_are_read_without_a_shuffle_and_compacted_away(spark, sample, target):
     document_writes.apply_document_requests(spark, sample.path, target)
     layered = open_tables(spark, sample.path, target).read(DOCUMENTS)
     assert "Exchange hashpartitioning" not in plan_of(layered)
@@ -116,8 +125,9 @@ def test_folders_of_both_layouts_open_as_one_store(spark, awkward, tmp_path, tar
     pq.write_table(pq.read_table(old).drop_columns("flux_task_id"), old)
     write_rows(current, "raw_inputs", [row for row in documents if row["flux_task_id"] is not None])
 
+    folders = [old.parent, current.parent]
     for _ in range(2):
-        opened = upkeep.open_document_store(spark, None, target, folders=[old.parent, current.parent])
+        opened = upkeep.open_document_store(spark, None, target, folders=folders)
         assert_same(opened, with_hex_id(documents))
     assert_same(committed(spark, awkward, target, DOCUMENTS), documents)
     assert open_tables(spark, None, target).version == 1
