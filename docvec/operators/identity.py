@@ -20,27 +20,36 @@ def identify(rows: DataFrame, key: bytes, name: str = "id") -> DataFrame:
     return spread(rows).withColumn(name, content_id("text", key))
 
 
-def first_arrivals(identified: DataFrame, documents: DataFrame) -> DataFrame:
-    """The first submission of each content: `id, submission_id, is_new, created, text`.
+def submitted_ids(submissions: DataFrame, key: bytes) -> DataFrame:
+    """Submissions with their content `id` in place of their text."""
+    return identify(submissions, key).drop("text")
 
-    `created` is that of the document that holds or will hold the id. Only new contents keep
-    their text.
+
+def first_arrivals(submitted: DataFrame, documents: DataFrame) -> DataFrame:
+    """The first submission of each content: `id, submission_id, is_new, created`.
+
+    `created` is that of the document that holds or will hold the id.
     """
-    first = F.min(F.struct("received_at", "submission_id", "text"))
-    firsts = identified.where("text IS NOT NULL").groupBy("id").agg(first.alias("first"))
+    first = F.min(F.struct("received_at", "submission_id"))
+    firsts = submitted.groupBy("id").agg(first.alias("first"))
     stored = documents.selectExpr("id", "created AS stored_at")
     return lookup(firsts, stored, "id", costly=True).selectExpr(
         "id",
         "first.submission_id",
-        "stored_at IS NULL AS is_new",
+        "id IS NOT NULL AND stored_at IS NULL AS is_new",
         "coalesce(stored_at, first.received_at) AS created",
-        "if(stored_at IS NULL, first.text, NULL) AS text",
     )
 
 
-def receipts(identified: DataFrame, arrivals: DataFrame) -> DataFrame:
+def with_submitted_text(arrivals: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Fetch the texts of some arrivals. This is the only time that ingest moves a text."""
+    texts = submissions.select("submission_id", "text").dropDuplicates(["submission_id"])
+    return arrivals.join(texts, "submission_id")
+
+
+def receipts(submitted: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Per submission: its `track_id`, and whether it was `stored`, a `duplicate` or `invalid`."""
-    submissions = identified.select("submission_id", "id").distinct()
+    submissions = submitted.select("submission_id", "id").distinct()
     holders = arrivals.selectExpr("id", "created", "if(is_new, submission_id, NULL) AS stored_by")
     outcome = (
         F.when(F.col("id").isNull(), "invalid")

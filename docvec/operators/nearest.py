@@ -114,11 +114,14 @@ def _by_shard(rows: DataFrame) -> DataFrame:
 def _in_blocks(queries: DataFrame, vectors: DataFrame, schema: T.StructType) -> DataFrame:
     """Cut each shard into a grid of query blocks by vector blocks, so that none is too big."""
     queries, vectors = _by_shard(queries), _by_shard(vectors)
-    blocks = F.ceil(F.count("*") / BLOCK_ROWS)
+    # A query that asks for very many hits counts as several, which bounds a block's output too.
+    weight = F.greatest(F.least("k", F.lit(BLOCK_ROWS)) / 100, F.lit(1))
+    query_blocks = F.ceil(F.sum(weight) / BLOCK_ROWS).alias("query_blocks")
+    vector_blocks = F.ceil(F.count("*") / BLOCK_ROWS).alias("vector_blocks")
     grid, measured = materialize_measured(
         queries.groupBy("shard")
-        .agg(blocks.alias("query_blocks"))
-        .join(vectors.groupBy("shard").agg(blocks.alias("vector_blocks")), "shard"),
+        .agg(query_blocks)
+        .join(vectors.groupBy("shard").agg(vector_blocks), "shard"),
         squares=F.expr("sum(query_blocks * vector_blocks)"),
     )
     # A block is little data and much work, so the partitions are not left to be merged by size.

@@ -213,7 +213,7 @@ def descendants(tasks: DataFrame) -> DataFrame:
     A child comes one place after its parent and everything under its older siblings. Positions
     are sums of those steps along the path, so no tree is sorted or walked in one task.
 
-    A walk that starts on a loop goes round it once. `room` is how many tasks that circuit takes
+    A walk that starts on a loop circles it once. `room` is how many tasks that circuit takes
     in and `used` how many of them a path has passed, which ends paths before they repeat. A path
     that leaves the loop `late`, after the loop's next task, comes after the rest of the circuit.
     """

@@ -35,6 +35,8 @@ STATE_COLUMNS = (
     "last_error",
 )
 
+_TREE_COMPLETED = "completed = tasks AS tree_completed"
+
 
 def unfinished(tasks: DataFrame) -> DataFrame:
     """The tasks that are not final. Unknown statuses count as unfinished."""
@@ -171,15 +173,26 @@ def latest_statuses(transitions: DataFrame) -> DataFrame:
     )
 
 
-def tree_progress(tasks: DataFrame, statuses: DataFrame | None = None) -> DataFrame:
-    """Per stored `root_id`: its tasks counted by status, after `statuses` where there are any."""
-    members = tasks.where("root_id IS NOT NULL").select("id", "root_id", "status")
-    if statuses is not None:
-        members = members.join(statuses, "id", "left")
-        members = members.withColumn("status", F.coalesce("new_status", "status"))
+def with_statuses(tasks: DataFrame, statuses: DataFrame, how: str = "left") -> DataFrame:
+    """Each task's `id`, `root_id` and `status`, which is its `new_status` where it has one."""
+    joined = tasks.select("id", "root_id", "status").join(statuses, "id", how)
+    return joined.withColumn("status", F.coalesce("new_status", "status"))
+
+
+def tree_progress(tasks: DataFrame) -> DataFrame:
+    """Per stored `root_id`: its tasks counted by status, and whether all are completed."""
     counts = [F.expr(f"count_if(status = '{status}') AS {status}") for status in STATUSES]
-    progress = members.groupBy("root_id").agg(F.count("*").alias("tasks"), *counts)
-    return progress.selectExpr("*", "completed = tasks AS tree_completed")
+    trees = tasks.where("root_id IS NOT NULL").groupBy("root_id")
+    return trees.agg(F.count("*").alias("tasks"), *counts).selectExpr("*", _TREE_COMPLETED)
+
+
+def moved_progress(progress: DataFrame, moves: DataFrame) -> DataFrame:
+    """The new progress rows of the trees in which tasks move from `status` to `new_status`."""
+    gains = [f"count_if(new_status = '{s}') - count_if(status = '{s}') AS {s}" for s in STATUSES]
+    per_tree = moves.groupBy("root_id").agg(F.expr(f"struct({', '.join(gains)}) AS gain"))
+    counts = [f"{status} + gain.{status} AS {status}" for status in STATUSES]
+    moved = lookup(per_tree, progress, "root_id", "inner", costly=True)
+    return moved.selectExpr("root_id", "tasks", *counts).selectExpr("*", _TREE_COMPLETED)
 
 
 def attempts(tasks: DataFrame, transitions: DataFrame) -> DataFrame:

@@ -17,11 +17,14 @@ from docvec.sources.warehouse import Snapshot, open_tables
 RECEIPTS = Table("ingest_receipts")
 
 
-def store_arrivals(tables: Snapshot, arrivals: DataFrame, settings: Settings) -> list[Write]:
+def store_arrivals(
+    tables: Snapshot, arrivals: DataFrame, submissions: DataFrame, settings: Settings
+) -> list[Write]:
     """Writes that store new contents without a vector, each with a linked task and its message."""
     now = settings.clock()
-    documents = with_new_task_id(arrivals.where("is_new"), task_id_seed(tables, now))
-    tasks = embedding_tasks(documents, settings, now)
+    linked = with_new_task_id(arrivals.where("is_new"), task_id_seed(tables, now))
+    documents = identity.with_submitted_text(linked, submissions)
+    tasks = embedding_tasks(linked, settings, now)
     return [DOCUMENTS.append(documents), *create_tasks(tables, tasks, now)]
 
 
@@ -34,10 +37,12 @@ def ingest_texts(
     are one commit, so a rerun either does everything or finds every text stored.
     """
     tables = open_tables(spark, source, target)
-    identified = materialize(identity.identify(tables.read(SUBMISSIONS), settings.id_key))
-    arrivals = materialize(identity.first_arrivals(identified, tables.read(DOCUMENTS)))
-    receipts = RECEIPTS.replace(identity.receipts(identified, arrivals))
-    return tables.commit(*store_arrivals(tables, arrivals, settings), receipts).read(RECEIPTS)
+    submissions = tables.read(SUBMISSIONS)
+    submitted = materialize(identity.submitted_ids(submissions, settings.id_key))
+    arrivals = materialize(identity.first_arrivals(submitted, tables.read(DOCUMENTS)))
+    writes = store_arrivals(tables, arrivals, submissions, settings)
+    receipts = identity.receipts(submitted, arrivals)
+    return tables.commit(*writes, RECEIPTS.replace(receipts)).read(RECEIPTS)
 
 
 def duplicate_check(

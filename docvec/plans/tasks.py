@@ -109,7 +109,7 @@ def task_tree_progress(
     """Show how far each task tree has come once the transition log is taken into account."""
     tables = open_tables(spark, source, target)
     statuses = task_ops.latest_statuses(tables.read(TRANSITIONS))
-    return task_ops.tree_progress(tables.read(TASKS), statuses)
+    return task_ops.tree_progress(task_ops.with_statuses(tables.read(TASKS), statuses))
 
 
 def task_attempt_history(

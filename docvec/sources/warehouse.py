@@ -134,8 +134,9 @@ class Snapshot:
         outdated = F.expr(f"{table.key} = _key AND coalesce({_VERSION}, 0) < _newer")
         kept = rows.join(newer, outdated, "left_anti")
         if len(changed) > 1:
-            latest = F.max_by(F.struct(*stored.names), _VERSION)
-            changes = changes.groupBy(table.key).agg(latest.alias("latest")).select("latest.*")
+            values = F.struct(*[name for name in stored.names if name != table.key])
+            latest = changes.groupBy(table.key).agg(F.max_by(values, _VERSION).alias("latest"))
+            changes = latest.select(table.key, "latest.*")
         return kept.unionByName(changes.where(f"{DELETED} IS NOT TRUE")).drop(_VERSION, DELETED)
 
     def stage(self, write: Write) -> Write:

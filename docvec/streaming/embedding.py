@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from docvec.functions.times import time_literal
 from docvec.operators.deliveries import waiting
 from docvec.operators.embedding import work_off
-from docvec.operators.messages import at_tail, due_at, field, new_events, retry_envelope
+from docvec.operators.messages import at_tail, due_at, field, is_due, new_events, retry_envelope
 from docvec.operators.views import with_hex_id
 from docvec.plans.common import embedder_for, finish_tasks
 from docvec.plans.embedding import as_work_items, embedding_messages
@@ -149,7 +149,8 @@ def stream_embed_with_retries(
 
     A message that gets no reply is released and republished with a delay that doubles each time,
     and fails after `max_tries`. Bad payloads and bad replies fail at once. The job waits for
-    delayed messages before it ends; a pinned clock is moved forward instead.
+    its own retries before it ends, or moves a pinned clock forward. Messages that were published
+    for a later time stay in `delayed_messages` for a later run.
     """
     warehouse = Warehouse(spark, source, target)
     worker = _RetryingWorker(settings, max_tries, retry_seconds)
@@ -157,24 +158,25 @@ def stream_embed_with_retries(
     messages = embedding_messages(read_log(warehouse, MESSAGES, catch_up), settings)
     nothing_new = warehouse.scan([], MESSAGES.schema)
 
-    run_together(start(warehouse, "embed_with_retries", messages, worker, catch_up))
+    def take_new_messages() -> None:
+        run_together(start(warehouse, "embed_with_retries", messages, worker, catch_up))
+
+    def delayed() -> DataFrame:
+        return warehouse.snapshot().read(DELAYED_MESSAGES)
+
+    # A delay can run out while no file arrives, so the clock has to drive the worker as well.
+    take_new_messages()
     while feed.every_seconds is not None:
         time.sleep(feed.every_seconds)
-        first_due, _ = _due_times(warehouse)
-        if first_due and first_due <= settings.clock():
+        take_new_messages()
+        if not delayed().where(is_due(settings.clock())).isEmpty():
             commit_step(warehouse, worker, nothing_new)
-        run_together(start(warehouse, "embed_with_retries", messages, worker, catch_up))
 
-    while last_due := _due_times(warehouse)[1]:
+    last_retry = F.max(F.when(field("try_number").isNotNull(), due_at()))
+    while retry_at := delayed().agg(last_retry).first()[0]:
         if settings.now is None:
-            time.sleep(max((last_due - settings.clock()).total_seconds(), 0))
+            time.sleep(max((retry_at - settings.clock()).total_seconds(), 0))
         else:
-            worker = replace(worker, settings=replace(settings, now=last_due))
+            worker = replace(worker, settings=replace(settings, now=retry_at))
         commit_step(warehouse, worker, nothing_new)
     return warehouse.snapshot().read(EMBEDDING_TRIES)
-
-
-def _due_times(warehouse: Warehouse) -> tuple[datetime | None, datetime | None]:
-    """When the first and the last of the delayed messages may be taken."""
-    delayed = warehouse.snapshot().read(DELAYED_MESSAGES)
-    return delayed.agg(F.min(due_at()), F.max(due_at())).first()

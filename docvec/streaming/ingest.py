@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docvec.operators.embedding import work_off
-from docvec.operators.identity import first_arrivals, identify
+from docvec.operators.identity import first_arrivals, submitted_ids
 from docvec.operators.joins import lookup
 from docvec.operators.tasks import unfinished, with_linked_task
 from docvec.operators.views import with_hex_id
@@ -40,9 +40,9 @@ def start_ingest(warehouse: Warehouse, settings: Settings, feed: Feed) -> Stream
     """
 
     def step(tables: Snapshot, batch: DataFrame) -> list[Write]:
-        identified = identify(batch, settings.id_key)
-        arrivals = materialize(first_arrivals(identified, tables.read(DOCUMENTS)).where("is_new"))
-        return [*store_arrivals(tables, arrivals, settings), INGESTED.append(arrivals)]
+        arrivals = first_arrivals(submitted_ids(batch, settings.id_key), tables.read(DOCUMENTS))
+        new = materialize(arrivals).where("is_new")
+        return [*store_arrivals(tables, new, batch, settings), INGESTED.append(new)]
 
     return start(warehouse, "ingest", read_log(warehouse, SUBMISSIONS, feed), step, feed)
 

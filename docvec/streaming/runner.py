@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -81,7 +82,7 @@ def _in_pieces(tables: Snapshot, pieces: Table, log: DataFrame, batches: int) ->
     staged = tables.stage(pieces.replace(log.repartitionByRange(files, log.columns[0])))
     # The file source takes files by modification time.
     for second, path in enumerate(sorted(staged.rows.inputFiles()), start=1):
-        Location(log.sparkSession, path).set_modified(second * 1000)
+        Location(log.sparkSession, unquote(path)).set_modified(second * 1000)
     return staged
 
 

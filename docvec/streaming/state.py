@@ -11,7 +11,6 @@ from docvec.operators import deliveries
 from docvec.operators import tasks as task_ops
 from docvec.operators.joins import lookup
 from docvec.settings import EXAMPLE, Settings
-from docvec.sources.scratch import materialize
 from docvec.sources.tables import (
     LONG,
     MESSAGES,
@@ -30,8 +29,12 @@ from docvec.streaming.runner import UNTIL_CAUGHT_UP, Feed, read_log, run_togethe
 COUNTED_RESERVES = Table(
     "counted_reserves", columns(id=STRING, reserves=LONG), key="id", starts_empty=True
 )
-LIVE_STATUSES = Table(
-    "live_task_statuses", columns(id=STRING, new_status=STRING), key="id", starts_empty=True
+# Each task's tree and the status under which it is counted; `new_status` if the stream set that.
+TREE_MEMBERS = Table(
+    "tree_members",
+    columns(id=STRING, root_id=STRING, status=STRING, new_status=STRING),
+    key="id",
+    starts_empty=True,
 )
 TREE_PROGRESS = Table("tree_progress", key="root_id")
 MESSAGE_STATES = Table("message_states", key="message_id")
@@ -69,23 +72,28 @@ def stream_tree_progress(
     *,
     feed: Feed = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
-    """Keep each task tree's counts and completion flag current as transitions arrive."""
+    """Keep each task tree's counts and completion flag current as transitions arrive.
+
+    Each start counts the stored trees afresh. A batch then only moves the tasks that it changes
+    from one count to another, however large their trees are.
+    """
     warehouse = Warehouse(spark, source, target)
     tables = warehouse.snapshot()
-    progress = task_ops.tree_progress(tables.read(TASKS), tables.read(LIVE_STATUSES))
-    tables.commit(TREE_PROGRESS.replace(progress))
+    streamed = tables.read(TREE_MEMBERS).where("new_status IS NOT NULL").select("id", "new_status")
+    members = task_ops.with_statuses(tables.read(TASKS), streamed, "full")
+    progress = task_ops.tree_progress(members)
+    tables.commit(TREE_MEMBERS.replace(members), TREE_PROGRESS.replace(progress))
+
     statuses = task_ops.latest_statuses(read_log(warehouse, TRANSITIONS, feed))
-    run_together(start(warehouse, "tree_progress", statuses, _recount_trees, feed, stateful=True))
+    run_together(start(warehouse, "tree_progress", statuses, _move_counts, feed, stateful=True))
     return warehouse.snapshot().read(TREE_PROGRESS)
 
 
-def _recount_trees(tables: Snapshot, changed: DataFrame) -> list[Write]:
-    tasks = tables.read(TASKS).select("id", "root_id", "status")
-    roots = materialize(lookup(changed, tasks, "id", "inner").select("root_id").distinct())
-    members = lookup(tasks, roots, "root_id", "left_semi", row_id="id")
-    statuses = tables.read(LIVE_STATUSES).join(changed, "id", "left_anti").union(changed)
-    progress = task_ops.tree_progress(members, statuses)
-    return [TREE_PROGRESS.merge(progress), LIVE_STATUSES.merge(changed)]
+def _move_counts(tables: Snapshot, statuses: DataFrame) -> list[Write]:
+    before = lookup(statuses, tables.read(TREE_MEMBERS).drop("new_status"), "id")
+    after = before.withColumn("status", F.col("new_status"))
+    progress = task_ops.moved_progress(tables.read(TREE_PROGRESS), before)
+    return [TREE_MEMBERS.merge(after), TREE_PROGRESS.update(progress)]
 
 
 def stream_delivery_state(

@@ -53,7 +53,7 @@ def awkward_tables(seed):
 
 class _Builder:
     def __init__(self, seed):
-        self.random = random.Random(seed)
+        self.seed, self.random = seed, random.Random(seed)
         self.normal = np.random.default_rng(seed).normal
         self.topics = self.normal(size=(6, 64))
         self.texts = SPELLINGS + [f"Text {number}" for number in range(130)]
@@ -239,7 +239,7 @@ class _Builder:
             {
                 "requested_at": self.time(NOW),
                 "query_text": self.skewed([*self.texts[:40], None, "unknown"]),
-                "top_k": self.pick(None, -1, 0, 1, 3, 3, 20, 500),
+                "top_k": self.pick(None, -1, 0, 1, 3, 3, 20, 500 if self.seed % 2 else 2**31 - 1),
                 "return_mode": self.pick(None, "MINIMAL", "WITH_ITEMS", "with_items"),
             }
             for _ in range(70)

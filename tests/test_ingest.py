@@ -11,7 +11,7 @@ from tests.support import assert_same, by, committed, rows_of, stopping_at_commi
 
 
 def assert_one_task_and_message_each(spark, dataset, target, documents):
-    """Exactly these documents have gained a pending task and a message, linked all round."""
+    """Exactly these documents have gained a pending task and a message, all linked together."""
     tasks = by("id", committed(spark, dataset, target, TASKS))
     messages = by("message_id", committed(spark, dataset, target, MESSAGES))
     assert len(tasks) == len(dataset.rows("flux_tasks")) + len(documents)

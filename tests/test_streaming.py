@@ -10,7 +10,7 @@ import pytest
 from docvec import EXAMPLE
 from docvec.operators.embedders import ModelEmbedder, ServiceUnavailable, TokenHashEmbedder
 from docvec.plans import queue, queue_sql, tasks_sql
-from docvec.sources.tables import DOCUMENTS, TASKS
+from docvec.sources.tables import DOCUMENTS, MESSAGES, TASKS
 from docvec.sources.warehouse import Warehouse
 from docvec.streaming import documents, embedding, embedding_sql, ingest, search, state
 from docvec.streaming.runner import Feed
@@ -143,7 +143,7 @@ def test_ingest_and_embedding_can_each_run_alone(spark, tmp_path, target):
         ingest.stream_ingest(spark, elsewhere.path, target)
 
 
-def test_the_retrying_worker_leaves_no_embedding_message_waiting(spark, dataset, target):
+def test_the_retrying_worker_leaves_only_messages_meant_for_later(spark, dataset, target):
     job = embedding.stream_embed_with_retries
     tries = rows_of(job(spark, dataset.path, target, feed=Feed(batches=2), max_tries=2))
     states = by("message_id", rows_of(queue.delivery_state_fold(spark, dataset.path, target)))
@@ -153,10 +153,16 @@ def test_the_retrying_worker_leaves_no_embedding_message_waiting(spark, dataset,
         assert row["retry_at"] == (row["tried_at"] + timedelta(minutes=1) if retried else None)
     second_tries = sum(row["try_number"] == 2 for row in tries)
     assert second_tries == sum(row["task_status"] == "retry_scheduled" for row in tries)
-    messages = dataset.rows("queue_messages")
-    hooks = {row["message_id"]: row["envelope"].get("hook") for row in messages}
-    waiting = [message_id for message_id, row in states.items() if row["state"] == "waiting"]
-    assert all(hooks[message_id] != "raw_input_embedder" for message_id in waiting)
+    ready = rows_of(queue.ready_backlog(spark, dataset.path, target))
+    assert all(row["hook"] != "raw_input_embedder" for row in ready)
+    waiting = [
+        row
+        for row in committed(spark, dataset, target, MESSAGES)
+        if states[row["message_id"]]["state"] == "waiting"
+        and row["envelope"].get("hook") == "raw_input_embedder"
+    ]
+    assert_same(committed(spark, dataset, target, embedding.DELAYED_MESSAGES), waiting)
+    assert all("try_number" not in row["envelope"] for row in waiting)
 
 
 def test_a_message_is_embedded_once_an_outage_is_over(spark, tmp_path, target):
