@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from docvec.sources.literals import local_table
 from docvec.sources.scratch import materialize, materialize_measured
-from docvec.sources.sizes import are_few_keys, estimated_bytes, fits_broadcast, shuffle_partitions
+from docvec.sources.sizes import (
+    MIB,
+    are_few_keys,
+    estimated_bytes,
+    fits_broadcast,
+    shuffle_partitions,
+)
 from docvec.sources.tables import LONG, columns
 
 # A key with more rows than this is split over several tasks.
@@ -17,7 +23,8 @@ ROWS_PER_SALT = 2_000
 # joined as it is.
 MAX_HOT_KEYS = 1_000
 
-# Filtering a table by the wanted keys pays if it is this many times their size.
+# Filtering a table by the wanted keys pays if it is this large, and this many times their size.
+LARGE_TABLE_BYTES = 128 * MIB
 MUCH_LARGER = 4
 
 
@@ -48,13 +55,16 @@ def lookup(
     on = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(table, on, how)
+    table_bytes = estimated_bytes(table)
+    if row_id is None and table_bytes <= LARGE_TABLE_BYTES:
+        return rows.join(table, on, how)
     if costly:
         rows = materialize(rows)
     if how == "inner" and fits_broadcast(rows):
         return rows.join(table, on, how)
 
     keys = rows.groupBy(*on).count() if row_id else rows.select(*on)
-    if estimated_bytes(keys) * MUCH_LARGER < estimated_bytes(table):
+    if table_bytes > max(LARGE_TABLE_BYTES, estimated_bytes(keys) * MUCH_LARGER):
         keys, measured = materialize_measured(keys, keys=F.count("*"))
         if are_few_keys(rows.sparkSession, measured["keys"]):
             table = table.join(F.broadcast(keys), on, "left_semi")

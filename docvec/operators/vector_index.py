@@ -24,7 +24,7 @@ from docvec.operators.search import DEFAULT_TOP_K, by_filter
 from docvec.sources.scratch import materialize
 from docvec.sources.tables import DELETED, DOCUMENT_COLUMNS
 
-# The default effort is the least at which trial queries find this share of their true neighbours.
+# The measured effort is the least at which trial queries find this share of their neighbours.
 _CALIBRATION_RECALL = 0.98
 
 
@@ -70,19 +70,30 @@ class VectorIndex:
         rows: The documents with their `cell`, `similarity`, `added` and `shard`.
         centres: One unit vector per cell.
         sizes: The number of rows in each cell.
-        effort: The share of the index that a search examines unless told otherwise.
+        measured_effort: The share of the index in which stored vectors find their neighbours.
+        effort: The share that searches examine, if the caller has chosen one.
     """
 
     rows: DataFrame
     centres: np.ndarray
     sizes: np.ndarray
-    effort: float = 1.0
+    measured_effort: float = 1.0
+    effort: float | None = None
 
     def with_effort(self, effort: float | None) -> "VectorIndex":
-        """The same index with another default effort; 1 makes every search exact."""
+        """The same index, searched with this effort; 1 is exact and None the default."""
         if effort is not None and not 0 < effort <= 1:
             raise ValueError(f"effort is a share above 0 and at most 1, not {effort!r}")
-        return self if effort is None else replace(self, effort=effort)
+        return replace(self, effort=effort)
+
+    def _default_effort(self) -> Column:
+        """The measured effort, and more for queries that ask for many hits.
+
+        Where stored vectors have near copies, they find them far more easily than an outside query
+        finds its matches. So at least the square root of the number of cells is probed.
+        """
+        least = max(self.measured_effort, max(len(self.centres), 1) ** -0.5)
+        return F.sqrt(F.greatest(F.col("k") / DEFAULT_TOP_K, F.lit(1))) * least
 
     def search(
         self,
@@ -107,7 +118,8 @@ class VectorIndex:
         else:
             queries = queries.withColumn("slot", F.lit(0))
         if "effort" not in queries.columns:
-            queries = queries.withColumn("effort", F.lit(self.effort))
+            effort = F.lit(self.effort) if self.effort else self._default_effort()
+            queries = queries.withColumn("effort", effort)
         queries = queries.withColumn("groups", probed_groups(self.centres, candidates, total))
         prepared = query_set(queries, may_broadcast=may_broadcast)
 
@@ -139,7 +151,7 @@ class VectorIndex:
         places = np.argsort(probing_order(trial_queries, self.centres), axis=1)
         needed = places[hits["query"].to_numpy(), hits["id"].to_numpy()] + 1
         enough = np.quantile(needed, _CALIBRATION_RECALL, method="higher")
-        return replace(self, effort=float(enough / len(self.centres)))
+        return replace(self, measured_effort=float(enough / len(self.centres)))
 
     def changes(self, documents: DataFrame) -> DataFrame:
         """The index rows to merge so that the index holds exactly these searchable documents.
@@ -226,7 +238,8 @@ def related(index: VectorIndex, top_k: int) -> DataFrame:
     leading = materialize(leading.where(F.col("copy") <= top_k + 1))
 
     asking = leading.where("copy = 1").withColumn("k", F.lit(top_k + 1))
-    hits = replace(index, rows=leading).search(asking, may_broadcast=False)
+    reduced = replace(index, rows=leading, effort=index.effort or index.measured_effort)
+    hits = reduced.search(asking, may_broadcast=False)
     listed = F.sort_array(F.collect_list(F.struct("rank", "id", "score")))
     neighbours = materialize(hits.groupBy("query").agg(listed.alias("hits")))
     others = F.expr(f"slice(filter(hits, hit -> hit.id != id), 1, {top_k:d})")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docvec.operators.embedders import Embedder, TableEmbedder
+from docvec.operators.joins import lookup
 from docvec.operators.messages import at_tail, new_envelope, new_events
 from docvec.operators.tasks import changed_tasks, summarize_work
 from docvec.settings import Settings
 from docvec.sources.scratch import materialize
-from docvec.sources.tables import MESSAGES, QUEUE_EVENTS, TASKS, TEXT_VECTORS, Write
+from docvec.sources.tables import MESSAGES, QUEUE_EVENTS, TASKS, TEXT_VECTORS, Table, Write
 from docvec.sources.warehouse import Snapshot
 
 
@@ -19,6 +20,26 @@ def embedder_for(tables: Snapshot, settings: Settings) -> Embedder:
     return settings.embedder or TableEmbedder(tables.read(TEXT_VECTORS))
 
 
+def _ledger(log: Table) -> Table:
+    """The numbers and times of the rows of a log that have taken effect."""
+    return Table(f"applied_{log.name}", log.schema[:2])
+
+
+def unapplied(tables: Snapshot, log: Table) -> DataFrame:
+    """The rows of a log that no earlier commit has recorded as applied."""
+    rows, ledger = tables.read(log), _ledger(log)
+    if not tables.has(ledger):
+        return rows
+    identity = ledger.schema.names
+    return lookup(rows.dropDuplicates(identity), tables.read(ledger), identity, "left_anti")
+
+
+def record_applied(log: Table, rows: DataFrame) -> Write:
+    """The write that keeps these rows from being applied again, even as part of a longer log."""
+    ledger = _ledger(log)
+    return ledger.append(rows.select(*ledger.schema.names).distinct())
+
+
 def task_id_seed(tables: Snapshot, now: datetime) -> str:
     """What sets the task ids of this commit apart from those of every other."""
     return f"{tables.version}/{now.isoformat()}"

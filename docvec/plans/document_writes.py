@@ -9,28 +9,30 @@ from pyspark.sql import functions as F
 from docvec.functions.times import time_literal
 from docvec.operators import mutations
 from docvec.operators.views import with_hex_id
+from docvec.plans.common import record_applied, unapplied
 from docvec.settings import EXAMPLE, Settings
 from docvec.sources.scratch import materialize
-from docvec.sources.tables import DOCUMENT_REQUESTS, DOCUMENTS, Table
-from docvec.sources.warehouse import Snapshot, batch_label, open_tables
+from docvec.sources.tables import DOCUMENT_REQUESTS, DOCUMENTS, Table, Write
+from docvec.sources.warehouse import Snapshot, open_tables
 
 REFUSED_REQUESTS = Table("refused_requests")
 REQUEST_OUTCOMES = Table("request_outcomes")
 
+_DAILY = "daily/"
+
 
 def _checked_requests(tables: Snapshot, settings: Settings) -> DataFrame:
     return mutations.checked(tables.read(DOCUMENT_REQUESTS), settings.embedding_size)
 
 
-def _apply_once(tables: Snapshot, requests: DataFrame, label: str) -> Snapshot:
-    """Commit the effect of checked requests, unless a commit with this label has done so."""
-    if label in tables.marks:
-        return tables
-    return tables.commit(
+def _apply(tables: Snapshot, log: DataFrame, settings: Settings) -> list[Write]:
+    """The writes that give some requests their effect, report the refused, and note them all."""
+    requests = mutations.checked(log, settings.embedding_size)
+    return [
         DOCUMENTS.merge(mutations.net_changes(requests, tables.read(DOCUMENTS))),
         REFUSED_REQUESTS.append(mutations.refusals(requests)),
-        marks={label: "applied"},
-    )
+        record_applied(DOCUMENT_REQUESTS, log),
+    ]
 
 
 def apply_document_requests(
@@ -38,12 +40,11 @@ def apply_document_requests(
 ) -> DataFrame:
     """Merge a mixed log of inserts, partial updates and deletes into the store, and return it.
 
-    Refused requests go to `refused_requests`. A log that has been applied is not applied again.
+    Refused requests go to `refused_requests`. Requests that an earlier run applied are skipped.
     """
     tables = open_tables(spark, source, target)
-    label = batch_label("apply_document_requests", tables.read(DOCUMENT_REQUESTS))
-    applied = _apply_once(tables, _checked_requests(tables, settings), label)
-    return with_hex_id(applied.read(DOCUMENTS))
+    writes = _apply(tables, unapplied(tables, DOCUMENT_REQUESTS), settings)
+    return with_hex_id(tables.commit(*writes).read(DOCUMENTS))
 
 
 def document_request_outcomes(
@@ -109,18 +110,17 @@ def snapshot_commit(
     Version 0 is the store before the first day. A restart skips the days that are committed.
     """
     tables = open_tables(spark, source, target)
-    log, requests = tables.read(DOCUMENT_REQUESTS), _checked_requests(tables, settings)
+    log = unapplied(tables, DOCUMENT_REQUESTS)
     days = log.select(F.col("requested_at").cast("date")).distinct().collect()
-    batch, versions = batch_label("snapshot_commit", log), {}
     for (day,) in sorted(days):
-        label = f"{batch}/{day}"
-        tables = _apply_once(tables, _requests_of(day, requests), label)
-        versions[day] = tables.marks[label].version
+        note = {f"{_DAILY}{tables.version}": day.isoformat()}
+        tables = tables.commit(*_apply(tables, _requests_of(day, log), settings), marks=note)
 
-    before = min(versions.values(), default=tables.version + 1) - 1
+    daily = [mark for name, mark in tables.marks.items() if name.startswith(_DAILY)]
+    before = daily[0].version - 1 if daily else tables.version
     summaries = [
         _store_summary(tables.warehouse.snapshot(version).read(DOCUMENTS), number, day)
-        for number, (day, version) in enumerate([(None, before), *versions.items()])
+        for number, (day, version) in enumerate([(None, before), *daily])
     ]
     return reduce(DataFrame.union, summaries)
 
@@ -131,10 +131,10 @@ def _requests_of(day: date, requests: DataFrame) -> DataFrame:
     return requests.where((moment >= time_literal(start)) & (moment < time_literal(end)))
 
 
-def _store_summary(documents: DataFrame, number: int, day: date | None) -> DataFrame:
+def _store_summary(documents: DataFrame, number: int, day: str | None) -> DataFrame:
     return documents.agg(
         F.lit(number).alias("version"),
-        F.lit(day and day.isoformat()).cast("date").alias("batch_date"),
+        F.lit(day).cast("date").alias("batch_date"),
         F.count("*").alias("n_documents"),
         F.count("embedding").alias("n_embedded"),
         F.expr("coalesce(sum(char_length(text)), 0) AS n_chars"),

@@ -97,7 +97,12 @@ def _commit(tables: Snapshot, index: VectorIndex, rows: Write) -> VectorIndex:
     count, size = index.centres.shape
     cells = zip(range(count), index.centres, index.sizes, strict=True)
     cells = local_table(tables.warehouse.spark, cells, INDEX_CELLS.schema).coalesce(1)
-    note = {"size": size, "cells": count, "effort": index.effort, "covers": _store_state(tables)}
+    note = {
+        "size": size,
+        "cells": count,
+        "effort": index.measured_effort,
+        "covers": _store_state(tables),
+    }
     after = tables.commit(rows, INDEX_CELLS.replace(cells), marks={INDEX_ROWS.name: note})
     return replace(index, rows=after.read(INDEX_ROWS))
 
@@ -132,7 +137,7 @@ def vector_ann_search(
 ) -> DataFrame:
     """Answer the saved query vectors from the index. Scores are exact; a few hits may be missed.
 
-    `effort` is the share of the index to examine: 1 is exact, None what the build measured.
+    `effort` is the share of the index to examine: 1 is exact, None leaves it to the index.
     """
     tables = open_tables(spark, source, target)
     index = ensure_index(tables, settings).with_effort(effort)

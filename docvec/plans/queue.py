@@ -21,10 +21,11 @@ from docvec.operators.messages import (
     retry_envelope,
 )
 from docvec.operators.ordering import numbered
+from docvec.plans.common import record_applied, unapplied
 from docvec.settings import EXAMPLE, Settings
 from docvec.sources.scratch import materialize
 from docvec.sources.tables import MESSAGES, QUEUE_EVENTS, TASK_REQUESTS, TASKS, Table
-from docvec.sources.warehouse import batch_label, open_tables
+from docvec.sources.warehouse import open_tables
 
 UNREADABLE_MESSAGES = Table("unreadable_messages")
 
@@ -51,21 +52,19 @@ def delivery_publish(
 ) -> DataFrame:
     """Append one message per task request, unchecked, and return the fields of each.
 
-    A log that has been published is not published again.
+    Requests that an earlier run published are skipped.
     """
     tables = open_tables(spark, source, target)
-    requests = tables.read(TASK_REQUESTS)
+    requests = unapplied(tables, TASK_REQUESTS)
     envelope = new_envelope("task_id", F.coalesce("available_at", "created_at"))
     encoded = materialize(
         requests.dropDuplicates(["request_id"])
         .withColumn("payload_ref", payload_json(F.col("payload")))
         .select("request_id", "created_at", envelope)
     )
-    label = batch_label("delivery_publish", requests)
-    if label not in tables.marks:
-        order = ["created_at", "request_id"]
-        messages = at_tail(encoded, order, tables.read(MESSAGES), settings.clock())
-        tables.commit(MESSAGES.append(messages), marks={label: "published"})
+    order = ["created_at", "request_id"]
+    messages = at_tail(encoded, order, tables.read(MESSAGES), settings.clock())
+    tables.commit(MESSAGES.append(messages), record_applied(TASK_REQUESTS, encoded))
     return encoded.select("request_id", *[f"envelope.{key}" for key in ENVELOPE_KEYS])
 
 

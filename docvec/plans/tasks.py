@@ -9,11 +9,11 @@ from docvec.operators import tasks as task_ops
 from docvec.operators.joins import lookup
 from docvec.operators.ordering import numbered
 from docvec.operators.views import with_hex_id
-from docvec.plans.common import create_tasks
+from docvec.plans.common import create_tasks, record_applied, unapplied
 from docvec.settings import EXAMPLE, Settings
 from docvec.sources.scratch import materialize
 from docvec.sources.tables import DOCUMENTS, TASK_REQUESTS, TASKS, TRANSITIONS, Table
-from docvec.sources.warehouse import batch_label, open_tables
+from docvec.sources.warehouse import open_tables
 
 ENQUEUE_OUTCOMES = Table("enqueue_outcomes")
 
@@ -39,16 +39,14 @@ def apply_task_transitions(
 ) -> DataFrame:
     """Bring the task store up to date from a transition log, and return every task's state.
 
-    A log that has been applied is not applied again, so no attempt counts twice.
+    Transitions that an earlier run applied are skipped, so no attempt counts twice.
     """
     tables = open_tables(spark, source, target)
-    transitions = tables.read(TRANSITIONS)
-    label = batch_label("apply_task_transitions", transitions)
-    if label not in tables.marks:
-        summaries = task_ops.summarize_transitions(transitions)
-        changed = task_ops.changed_tasks(tables.read(TASKS), summaries)
-        tables = tables.commit(TASKS.update(changed), marks={label: "applied"})
-    return tables.read(TASKS).select("id", *task_ops.STATE_COLUMNS)
+    transitions = unapplied(tables, TRANSITIONS)
+    summaries = task_ops.summarize_transitions(transitions)
+    changed = task_ops.changed_tasks(tables.read(TASKS), summaries)
+    after = tables.commit(TASKS.update(changed), record_applied(TRANSITIONS, transitions))
+    return after.read(TASKS).select("id", *task_ops.STATE_COLUMNS)
 
 
 def task_get(

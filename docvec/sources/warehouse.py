@@ -159,7 +159,8 @@ class Snapshot:
             raise ValueError("a commit writes to each table at most once")
         stage = inheritable_thread_target(self.warehouse.spark)(self.stage)
         with ThreadPoolExecutor() as pool:
-            staged = list(pool.map(stage, writes) if len(writes) > 1 else map(self.stage, writes))
+            others = pool.map(stage, writes[1:])
+            staged = [*map(self.stage, writes[:1]), *others]
         added = [{"table": write.table.name, **write.part._asdict()} for write in staged]
 
         with _PUBLISHING:
@@ -201,10 +202,3 @@ class Snapshot:
 def open_tables(spark: SparkSession, source: str | None, target: str | None = None) -> Snapshot:
     """The latest version of the tables under `target`, on top of the inputs in `source`."""
     return Warehouse(spark, source, target).snapshot()
-
-
-def batch_label(job: str, log: DataFrame) -> str:
-    """Name a batch by its rows' numbers and times, so that a job can mark it as applied."""
-    number, time = log.columns[:2]
-    checksum = f"sum(CAST(xxhash64({number}, {time}) AS DECIMAL(38, 0)))"
-    return f"{job}/{log.selectExpr(checksum).first()[0]}"

@@ -49,6 +49,7 @@ def large_plans(spark, monkeypatch):
     for name, value in settings.items():
         spark.conf.set(name, value)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    monkeypatch.setattr(joins, "LARGE_TABLE_BYTES", 0)
     monkeypatch.setattr(nearest, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(nearest, "BLOCK_ROWS", 40)
     monkeypatch.setattr(find, "PROBE_BYTES", 12_000)

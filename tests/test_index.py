@@ -184,6 +184,21 @@ def test_a_half_built_index_is_ignored_and_a_whole_one_reused(spark, sample, tar
     assert recall_of(rows_of(hits), "query_id", searches) >= 0.9
 
 
+def test_near_copies_do_not_talk_the_default_effort_down(spark, tmp_path):
+    normal = np.random.default_rng(0).normal
+    topics = normal(size=(12, 64))
+    originals = np.repeat(topics, 15, axis=0) + normal(size=(180, 64))
+    copies = np.repeat(originals, 14, axis=0) + normal(size=(2520, 64)) / 20
+    queries = np.repeat(topics, 3, axis=0) + normal(size=(36, 64))
+    data = write_tables(
+        tmp_path,
+        raw_inputs=[{"id": n.to_bytes(2), "embedding": vector} for n, vector in enumerate(copies)],
+        vector_queries=[{"query_id": n, "embedding": vector} for n, vector in enumerate(queries)],
+    )
+    found = rows_of(index.vector_ann_search(spark, data.path))
+    assert recall_of(found, "query_id", saved_searches(data, data.rows("raw_inputs"))) >= 0.9
+
+
 @pytest.mark.parametrize(
     "vectors",
     [[[1, 0]], [[1, 0], [2, 0], [3, 0]] * 4, [[1, 0], [-1, 0], [0, 1], [0, -1]]],

@@ -22,7 +22,7 @@ def appended_envelopes(spark, dataset, target):
 
 
 def run_twice(job, spark, dataset, target):
-    """The rows of a repair job, which must find nothing to do a second time."""
+    """The rows of a job, which must find nothing to do a second time."""
     rows = rows_of(job(spark, dataset.path, target))
     assert rows_of(job(spark, dataset.path, target)) == []
     return rows
@@ -43,8 +43,7 @@ def test_requests_are_published_once_as_canonical_strings(spark, dataset, target
         envelope | {"request_id": request["request_id"]}
         for envelope, request in zip(envelopes, requests, strict=True)
     ]
-    for _ in range(2):
-        assert_same(queue.delivery_publish(spark, dataset.path, target), expected)
+    assert_same(run_twice(queue.delivery_publish, spark, dataset, target), expected)
     assert appended_envelopes(spark, dataset, target) == envelopes
 
 

@@ -34,7 +34,7 @@ def test_a_salted_lookup_equals_a_join_and_is_balanced(spark, skewed, how):
 
 
 def test_a_small_batch_filters_a_large_table_before_any_shuffle(spark):
-    table = spark.range(5_000_000).selectExpr("id AS key", "-id AS detail")
+    table = spark.range(20_000_000).selectExpr("id AS key", "-id AS detail")
     found = lookup(materialize(spark.range(-1, 2).toDF("key")), table, "key")
     assert "LeftSemi, BuildRight" in plan_of(found)
     assert dict(found.collect()) == {-1: None, 0: 0, 1: -1}

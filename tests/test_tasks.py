@@ -53,6 +53,16 @@ def test_a_transition_log_counts_once_however_often_the_job_runs(spark, dataset,
     assert_same(committed(spark, dataset, target, TASKS), whole_rows)
 
 
+def test_a_log_that_has_grown_adds_only_its_new_attempts(spark, tmp_path, target):
+    stored = [{"id": "t", "status": "pending", "attempts": 0}]
+    reserve = {"occurred_at": datetime(2025, 4, 1), "task_id": "t", "kind": "reserve"}
+    for length in (2, 5):
+        log = [reserve | {"transition_id": number} for number in range(length)]
+        data = write_tables(tmp_path / str(length), flux_tasks=stored, task_transitions=log)
+        (task,) = rows_of(tasks.apply_task_transitions(spark, data.path, target))
+        assert task["attempts"] == length
+
+
 def test_latency_percentiles_are_latencies_near_their_rank(spark, dataset):
     groups = defaultdict(list)
     for task in dataset.rows("flux_tasks"):
