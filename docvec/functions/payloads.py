@@ -48,7 +48,8 @@ def with_payload(rows: DataFrame, text: Column) -> DataFrame:
     The shape is `empty`, `malformed`, `not_object` or `object`. A member is null if it is absent
     or no string, or if the payload is no JSON object.
     """
-    is_plain = text.rlike(_PLAIN_PAYLOAD)
+    rows = rows.withColumn("_pieces", F.when(text.rlike(_PLAIN_PAYLOAD), F.split(text, '"')))
+    is_plain = F.isnotnull("_pieces")
     shape = (
         F.when(is_plain, "object")
         .when(text.isNull() | (text == ""), "empty")
@@ -56,11 +57,8 @@ def with_payload(rows: DataFrame, text: Column) -> DataFrame:
         .when(text.rlike(r"\A\s*\{"), "object")
         .otherwise("not_object")
     )
-    parsed = {
-        "shape": shape,
-        "_pieces": F.when(is_plain, F.split(text, '"')),
-        "_members": F.when(~is_plain, F.from_json(text, _MEMBERS, _STRICT_JSON)),
-    }
+    parsed = F.when(~is_plain, F.from_json(text, _MEMBERS, _STRICT_JSON))
+    rows = rows.withColumns({"shape": shape, "_members": parsed})
 
     def member(path: str, piece: str) -> Column:
         value = f"_members.{path}"
@@ -72,7 +70,7 @@ def with_payload(rows: DataFrame, text: Column) -> DataFrame:
         "ref_id": member("id", "_pieces[3]"),
         "track_id": member("meta.track_id", "if(_pieces[7] = 'track_id', _pieces[9], NULL)"),
     }
-    return rows.withColumns(parsed).withColumns(members).drop("_pieces", "_members")
+    return rows.withColumns(members).drop("_pieces", "_members")
 
 
 def _json_string(text: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from docvec.functions.times import from_epoch_millis, micros_between, seconds_between, time_literal
 from docvec.operators.joins import lookup
-from docvec.operators.messages import field, is_due, published_at, queue_order
+from docvec.operators.messages import due_at, field, is_due, published_at, queue_order
 from docvec.operators.ordering import numbered, sum_before, with_running
 from docvec.operators.tasks import FINAL_STATUSES, unfinished
 
@@ -69,9 +69,15 @@ def waiting(messages: DataFrame, events: DataFrame) -> DataFrame:
     return lookup(messages, touched, "message_id", "left_anti")
 
 
-def ready(messages: DataFrame, events: DataFrame, now: datetime) -> DataFrame:
-    """The messages that a worker could take now. A delayed one blocks no other."""
-    return waiting(messages.where(is_due(now)), events)
+def backlog(messages: DataFrame, events: DataFrame, now: datetime) -> DataFrame:
+    """The messages that a worker could take now, each with its `position` in the queue.
+
+    A delayed message blocks no other. Fields are taken out first, so no envelope is shuffled.
+    """
+    fields = [field("task_id"), field("hook"), due_at().alias("available_at")]
+    ready = waiting(messages.where(is_due(now)).select("message_id", *fields), events)
+    listed = numbered(ready.orderBy(queue_order()))
+    return listed.select("message_id", "position", "task_id", "hook", "available_at")
 
 
 def _in_flight(messages: DataFrame, events: DataFrame) -> DataFrame:

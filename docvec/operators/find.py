@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 from itertools import batched
 from typing import NamedTuple
@@ -10,13 +11,23 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from docvec.functions.filters import Filter, InvalidRequest, matches
+from docvec.functions.times import time_literal
 from docvec.operators.joins import lookup
 from docvec.operators.ordering import numbered
 from docvec.operators.views import selected_columns
 from docvec.sources.literals import local_table
 from docvec.sources.scratch import materialize
 from docvec.sources.sizes import MIB, estimated_bytes
-from docvec.sources.tables import BOOLEAN, DOCUMENT_COLUMNS, INT, LONG, STRING, STRINGS, columns
+from docvec.sources.tables import (
+    BOOLEAN,
+    DOCUMENT_COLUMNS,
+    DOCUMENTS,
+    INT,
+    LONG,
+    STRING,
+    STRINGS,
+    columns,
+)
 
 # Saved requests become expressions of a plan. This many share one scan of the store.
 REQUESTS_PER_SCAN = 128
@@ -34,10 +45,12 @@ class SortKey(NamedTuple):
     column: str
     descending: bool
 
-    def value(self) -> Column:
+    def value(self, stored: Column | None = None) -> Column:
+        """What is compared: the column or a value of it, with null vector elements ranking last."""
+        stored = F.col(self.column) if stored is None else stored
         if self.column == "embedding":
-            return F.expr("transform(embedding, x -> struct(x IS NULL, x))")
-        return F.col(self.column)
+            return F.transform(stored, lambda x: F.struct(x.isNull().alias("null"), x.alias("x")))
+        return stored
 
     def order(self) -> Column:
         value = self.value()
@@ -141,17 +154,55 @@ def check_requests(requests: DataFrame, embedding_size: int | None) -> tuple[lis
 
 def find_many(documents: DataFrame, pages: Sequence[Page]) -> DataFrame:
     """Rows of `request_id`, `position` and the document columns, null where not selected."""
-    groups = list(batched(pages, REQUESTS_PER_SCAN)) or [()]
-    ids = reduce(DataFrame.union, [_page_ids(documents, group) for group in groups])
+    groups = list(batched((p for p in pages if p.last != p.skipped), REQUESTS_PER_SCAN)) or [()]
+    if _is_large(documents):
+        probe = materialize(documents.sample(PROBE_BYTES / estimated_bytes(documents), seed=0))
+        groups = [_bounded(group, probe) for group in groups]
+    ids = [_page_ids(documents, group, scan_once=_is_large(documents)) for group in groups]
+    ids = reduce(DataFrame.union, ids)
     found = lookup(ids, documents, "id", "inner", row_id="request_id", costly=True)
     return found.select("request_id", "position", *selected_columns("shown"))
 
 
-def _page_ids(documents: DataFrame, pages: Sequence[Page]) -> DataFrame:
+def _is_large(documents: DataFrame) -> bool:
+    return estimated_bytes(documents) > 4 * PROBE_BYTES
+
+
+def _bounded(pages: Sequence[Page], probe: DataFrame) -> list[Page]:
+    """Narrow the tests of pages with a limit, so that few of their matches reach the sort.
+
+    The bound is the last row of the same page among the `probe` documents. More documents can only
+    push that row back, so nothing after it is on the real page and the result stays exact.
+    """
+    last_rows = [page._replace(skipped=page.last - 1) for page in pages if page.last]
+    edges = probe.join(F.broadcast(_page_ids(probe, last_rows)), "id").collect()
+    edges = {edge.request_id: edge for edge in edges}
+    return [
+        page._replace(test=page.test & _not_after(edges[page.request_id], page.keys))
+        if page.request_id in edges
+        else page
+        for page in pages
+    ]
+
+
+def _not_after(edge: Row, keys: list[SortKey]) -> Column:
+    within = F.lit(True)
+    for key in reversed(keys):
+        stored = edge[key.column]
+        literal = time_literal(stored) if isinstance(stored, datetime) else F.lit(stored)
+        own, bound = key.value(), key.value(literal.cast(DOCUMENTS.schema[key.column].dataType))
+        before = F.coalesce(own > bound if key.descending else own < bound, own.isNotNull())
+        within = before | (own.eqNullSafe(bound) & within)
+    return within
+
+
+def _page_ids(documents: DataFrame, pages: Sequence[Page], *, scan_once: bool = False) -> DataFrame:
     """The ids on each page, from one scan and one range sort that carries only sort keys.
 
     Pages differ in order, so every (depth, key) in use gets a column of its own. It is null, and
     so without effect, on the rows of pages that do not sort that way.
+
+    A range sort reads its input twice; with `scan_once` that input is a written table.
     """
     users: dict[tuple[int, SortKey], list[int]] = {}
     for slot, page in enumerate(pages):
@@ -167,47 +218,21 @@ def _page_ids(documents: DataFrame, pages: Sequence[Page]) -> DataFrame:
     details = [(slot, p.request_id, p.skipped, p.last, p.shown) for slot, p in enumerate(pages)]
     details = F.broadcast(local_table(documents.sparkSession, details, _PAGE_COLUMNS))
     slot = F.explode(passed_slots([page.test for page in pages]))
-
-    def matches_in(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("slot", slot).select("slot", "id", *values)
-
-    candidates = matches_in(documents)
-    share = PROBE_BYTES / max(estimated_bytes(documents), 1)
-    if share < 0.25:
-        probe = _ranked(matches_in(documents.sample(share, seed=0)), keys, keep_keys=True)
-        bounds = probe.join(details, "slot").where("rank = last")
-        candidates = materialize(_not_after(candidates, bounds, keys))
+    candidates = documents.withColumn("slot", slot).select("slot", "id", *values)
+    if scan_once:
+        candidates = materialize(candidates)
+    ordered = candidates.orderBy("slot", *[key.order() for key in keys])
+    rows = numbered(ordered.select("slot", "id"), "number")
+    starts = F.broadcast(rows.groupBy("slot").agg(F.min("number").alias("start")))
     return (
-        _ranked(candidates, keys, keep_keys=False)
+        rows.join(starts, "slot")
         .join(details, "slot")
+        .withColumn("rank", F.expr("number - start + 1"))
         .where("rank > skipped AND (last IS NULL OR rank <= last)")
         .selectExpr("request_id", "rank - skipped AS position", "shown", "id")
     )
 
 
-def _ranked(candidates: DataFrame, keys: list[SortKey], *, keep_keys: bool) -> DataFrame:
-    ordered = candidates.orderBy("slot", *[key.order() for key in keys])
-    rows = numbered(ordered if keep_keys else ordered.select("slot", "id"), "rank")
-    starts = F.broadcast(rows.groupBy("slot").agg(F.min("rank").alias("start")))
-    return rows.join(starts, "slot").withColumn("rank", F.expr("rank - start + 1"))
-
-
-def _not_after(candidates: DataFrame, bounds: DataFrame, keys: list[SortKey]) -> DataFrame:
-    """Leave out matches that sort after their page's bound, of which there is at most one.
-
-    The bound is the last row of the same page within a sample. More rows can only push it
-    back, so nothing after it is on the real page and the result stays exact.
-    """
-    bounds = bounds.select("slot", F.struct(*[key.column for key in keys]).alias("bound"))
-    within = F.lit(True)
-    for key in reversed(keys):
-        own, bound = F.col(key.column), F.col(f"bound.{key.column}")
-        before = F.coalesce(own > bound if key.descending else own < bound, own.isNotNull())
-        within = before | (own.eqNullSafe(bound) & within)
-    joined = candidates.join(F.broadcast(bounds), "slot", "left")
-    return joined.where(F.isnull("bound") | within).drop("bound")
-
-
 def count_matches(
     documents: DataFrame, requests: DataFrame, embedding_size: int | None
 ) -> DataFrame:

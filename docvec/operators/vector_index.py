@@ -27,6 +27,13 @@ from docvec.sources.tables import DELETED, DOCUMENT_COLUMNS
 # The measured effort is the least at which trial queries find this share of their neighbours.
 _CALIBRATION_RECALL = 0.98
 
+# A longer list of cells would cost Parquet more to check than it saves.
+_LISTED_CELLS = 1_000
+
+
+def _is_among(column: str, numbers: np.ndarray) -> Column:
+    return F.expr(f"{column} IN ({', '.join(map(str, numbers))})")
+
 
 def searchable(rows: DataFrame, size: int | None) -> DataFrame:
     """The rows whose `embedding` an index can hold or be asked for."""
@@ -136,9 +143,8 @@ class VectorIndex:
         cells = np.unique(groups % max(len(self.centres), 1))
         if not len(cells):
             return self.rows.limit(0)
-        shards = np.unique(cells // GROUPS_PER_SHARD)
-        listed = [", ".join(map(str, numbers)) for numbers in (shards, cells)]
-        return self.rows.where("shard IN ({}) AND cell IN ({})".format(*listed))
+        rows = self.rows.where(_is_among("shard", np.unique(cells // GROUPS_PER_SHARD)))
+        return rows.where(_is_among("cell", cells)) if len(cells) <= _LISTED_CELLS else rows
 
     def calibrated(self, trial_queries: np.ndarray) -> "VectorIndex":
         """Measure how much effort these vectors need, since that depends on how they cluster."""

@@ -8,7 +8,7 @@ from docvec.functions.text import token_count
 from docvec.functions.vectors import is_valid, verdict
 from docvec.operators import deliveries, embedding
 from docvec.operators.embedders import Embedder, RemoteEmbedder, TokenHashEmbedder
-from docvec.operators.messages import field, queue_order
+from docvec.operators.messages import field, is_due, queue_order
 from docvec.operators.tasks import embedding_tasks, orphans, unfinished, with_new_task_id
 from docvec.operators.views import with_hex_id
 from docvec.plans.common import acknowledge, create_tasks, embedder_for, finish_tasks, task_id_seed
@@ -50,7 +50,8 @@ def embed_worker_drain(
     """
     tables, now = open_tables(spark, source, target), settings.clock()
     messages = embedding_messages(tables.read(MESSAGES), settings)
-    items = as_work_items(deliveries.ready(messages, tables.read(QUEUE_EVENTS), now))
+    due = as_work_items(messages.where(is_due(now)))
+    items = deliveries.waiting(due, tables.read(QUEUE_EVENTS))
     embedder = embedder_for(tables, settings)
     done = embedding.work_off(items, tables.read(DOCUMENTS), embedder, settings)
     outcomes = done.items.select("message_id", "task_id", "outcome", "task_status", "embedding")

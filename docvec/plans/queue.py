@@ -13,8 +13,6 @@ from docvec.operators.messages import (
     ENVELOPE_KEYS,
     at_tail,
     decoded,
-    due_at,
-    field,
     new_envelope,
     new_events,
     queue_order,
@@ -81,11 +79,8 @@ def ready_backlog(
 ) -> DataFrame:
     """List the messages that workers could take now, in the order they would get them."""
     tables = open_tables(spark, source, target)
-    ready = deliveries.ready(tables.read(MESSAGES), tables.read(QUEUE_EVENTS), settings.clock())
-    available_at = due_at().alias("available_at")
-    ready = ready.select("message_id", field("task_id"), field("hook"), available_at)
-    listed = numbered(ready.orderBy(queue_order()))
-    return listed.select("message_id", "position", "task_id", "hook", "available_at")
+    messages, events = tables.read(MESSAGES), tables.read(QUEUE_EVENTS)
+    return deliveries.backlog(messages, events, settings.clock())
 
 
 def in_flight_age(

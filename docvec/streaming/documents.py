@@ -8,7 +8,7 @@ from docvec.operators.views import with_hex_id
 from docvec.settings import EXAMPLE, Settings
 from docvec.sources.tables import DOCUMENT_REQUESTS, DOCUMENTS, Table, Write
 from docvec.sources.warehouse import Snapshot, Warehouse
-from docvec.streaming.runner import UNTIL_CAUGHT_UP, Feed, read_log, run_together, start
+from docvec.streaming.runner import UNTIL_CAUGHT_UP, Feed, batch_writer, read_log, run
 
 # Every accepted write so far. A late request may change what any earlier one amounts to.
 JOURNAL = Table("document_request_journal")
@@ -31,7 +31,7 @@ def stream_document_requests(
     log = read_log(warehouse, DOCUMENT_REQUESTS, feed)
     requests = mutations.checked(log, settings.embedding_size)
     writes = mutations.accepted(requests, "insert", "update", "delete")
-    run_together(start(warehouse, "document_requests", writes, _apply_batch, feed))
+    run(spark, batch_writer(warehouse, "document_requests", writes, _apply_batch, feed))
     return with_hex_id(warehouse.snapshot().read(DOCUMENTS))
 
 

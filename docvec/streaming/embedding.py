@@ -29,14 +29,7 @@ from docvec.sources.tables import (
     columns,
 )
 from docvec.sources.warehouse import Snapshot, Warehouse
-from docvec.streaming.runner import (
-    UNTIL_CAUGHT_UP,
-    Feed,
-    commit_step,
-    read_log,
-    run_together,
-    start,
-)
+from docvec.streaming.runner import UNTIL_CAUGHT_UP, Feed, batch_writer, commit_step, read_log, run
 
 MESSAGE_OUTCOMES = Table(
     "message_outcomes",
@@ -84,7 +77,7 @@ def stream_embed(
         return [DOCUMENTS.update(done.documents), MESSAGE_OUTCOMES.append(done.items)]
 
     messages = embedding_messages(read_log(warehouse, MESSAGES, feed), settings)
-    run_together(start(warehouse, "embed", messages, step, feed))
+    run(spark, batch_writer(warehouse, "embed", messages, step, feed))
     tables = warehouse.snapshot()
     embedded = tables.read(MESSAGE_OUTCOMES).where("outcome = 'embedded'").select("id")
     vectors = tables.read(DOCUMENTS).select("id", "embedding")
@@ -159,7 +152,7 @@ def stream_embed_with_retries(
     nothing_new = warehouse.scan([], MESSAGES.schema)
 
     def take_new_messages() -> None:
-        run_together(start(warehouse, "embed_with_retries", messages, worker, catch_up))
+        run(spark, batch_writer(warehouse, "embed_with_retries", messages, worker, catch_up))
 
     def delayed() -> DataFrame:
         return warehouse.snapshot().read(DELAYED_MESSAGES)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from docvec.operators.embedding import work_off
 from docvec.operators.identity import first_arrivals, submitted_ids
@@ -26,13 +26,13 @@ from docvec.sources.tables import (
     columns,
 )
 from docvec.sources.warehouse import Snapshot, Warehouse
-from docvec.streaming.runner import UNTIL_CAUGHT_UP, Feed, read_log, run_together, start
+from docvec.streaming.runner import UNTIL_CAUGHT_UP, Feed, batch_writer, read_log, run
 
 # Which submission each document that the stream stored came from.
 INGESTED = Table("ingested_submissions", columns(id=BINARY, submission_id=LONG), starts_empty=True)
 
 
-def start_ingest(warehouse: Warehouse, settings: Settings, feed: Feed) -> StreamingQuery:
+def ingest_writer(warehouse: Warehouse, settings: Settings, feed: Feed) -> DataStreamWriter:
     """Store new contents as they arrive.
 
     The store itself is the memory of what has been seen, so the stream keeps no state, needs no
@@ -44,10 +44,10 @@ def start_ingest(warehouse: Warehouse, settings: Settings, feed: Feed) -> Stream
         new = materialize(arrivals).where("is_new")
         return [*store_arrivals(tables, new, batch, settings), INGESTED.append(new)]
 
-    return start(warehouse, "ingest", read_log(warehouse, SUBMISSIONS, feed), step, feed)
+    return batch_writer(warehouse, "ingest", read_log(warehouse, SUBMISSIONS, feed), step, feed)
 
 
-def start_task_embedding(warehouse: Warehouse, settings: Settings, feed: Feed) -> StreamingQuery:
+def embedding_writer(warehouse: Warehouse, settings: Settings, feed: Feed) -> DataStreamWriter:
     """Embed the documents of new tasks.
 
     The stream reads the warehouse's commit files, so it sees tasks once they are committed and
@@ -77,7 +77,7 @@ def start_task_embedding(warehouse: Warehouse, settings: Settings, feed: Feed) -
     )
     added = commits.selectExpr("inline(added)")
     added = added.where((F.col("table") == TASKS.name) & (F.col("kind") == "append"))
-    return start(warehouse, "task_embedding", added, step, feed)
+    return batch_writer(warehouse, "task_embedding", added, step, feed)
 
 
 def following(feed: Feed) -> Feed:
@@ -102,7 +102,7 @@ def stream_ingest(
     Returns the documents that the stream has stored, with the submission that each came from.
     """
     warehouse = Warehouse(spark, source, target)
-    run_together(start_ingest(warehouse, settings, feed))
+    run(spark, ingest_writer(warehouse, settings, feed))
     documents = _ingested_documents(warehouse.snapshot())
     return with_hex_id(documents.select("id", "submission_id", "text", "created"))
 
@@ -123,10 +123,10 @@ def stream_ingest_embed(
     """
     warehouse = Warehouse(spark, source, target)
     if embed_only:
-        run_together(start_task_embedding(warehouse, settings, feed))
+        run(spark, embedding_writer(warehouse, settings, feed))
     else:
-        ingest = start_ingest(warehouse, settings, feed)
-        run_together(ingest, follower=start_task_embedding(warehouse, settings, following(feed)))
+        ingest = ingest_writer(warehouse, settings, feed)
+        run(spark, ingest, follower=embedding_writer(warehouse, settings, following(feed)))
     tables = warehouse.snapshot()
     linked = with_linked_task(_ingested_documents(tables), tables.read(TASKS))
     return with_hex_id(linked.select("id", "text", "embedding", "task_status"))

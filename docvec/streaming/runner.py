@@ -2,12 +2,12 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from docvec.sources.files import Location
 from docvec.sources.scratch import materialize, scratch_scope
@@ -102,7 +102,7 @@ def commit_step(
                 raise
 
 
-def start(
+def batch_writer(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
@@ -110,8 +110,8 @@ def start(
     feed: Feed,
     *,
     stateful: bool = False,
-) -> StreamingQuery:
-    """Run `step` on each micro-batch of a stream.
+) -> DataStreamWriter:
+    """A stream, ready to start, that commits what `step` makes of each micro-batch.
 
     The batch number is committed together with the step's writes. Spark repeats a batch that was
     in progress at a stop, and that number tells whether it had been committed.
@@ -132,11 +132,8 @@ def start(
     writer = stream.writeStream.foreachBatch(on_batch).outputMode("update")
     writer = writer.option("checkpointLocation", f"{warehouse.target}/streams/{name}")
     if feed.every_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{int(feed.every_seconds * 1000)} milliseconds")
-    with _stream_defaults(warehouse.spark):
-        return writer.start()
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=f"{int(feed.every_seconds * 1000)} milliseconds")
 
 
 @contextmanager
@@ -154,16 +151,26 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def run_together(*queries: StreamingQuery, follower: StreamingQuery | None = None) -> None:
-    """Wait for streams to end and for a `follower` to catch up. A failure stops them all."""
-    running = [*queries, follower] if follower else list(queries)
+@contextmanager
+def running(spark: SparkSession, writer: DataStreamWriter) -> Iterator[StreamingQuery]:
+    """Keep a stream running for the length of the block."""
+    with _stream_defaults(spark):
+        query = writer.start()
     try:
-        for query in queries:
+        yield query
+    finally:
+        query.stop()
+
+
+def run(
+    spark: SparkSession, *writers: DataStreamWriter, follower: DataStreamWriter | None = None
+) -> None:
+    """Run streams until they end and a `follower` has caught up. A failure stops them all."""
+    with ExitStack() as stack:
+        queries = [stack.enter_context(running(spark, w)) for w in (*writers, follower) if w]
+        for query in queries[: len(writers)]:
             while not query.awaitTermination(1):
-                if failure := next(filter(None, (other.exception() for other in running)), None):
+                if failure := next(filter(None, (other.exception() for other in queries)), None):
                     raise failure
         if follower:
-            follower.processAllAvailable()
-    finally:
-        for query in running:
-            query.stop()
+            queries[-1].processAllAvailable()

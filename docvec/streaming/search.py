@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from docvec.operators.joins import lookup
 from docvec.operators.retrieval import answer
@@ -20,8 +20,8 @@ from docvec.sources.tables import (
     columns,
 )
 from docvec.sources.warehouse import Snapshot, Warehouse
-from docvec.streaming.ingest import following, start_ingest, start_task_embedding
-from docvec.streaming.runner import UNTIL_CAUGHT_UP, Feed, read_log, run_together, start
+from docvec.streaming.ingest import embedding_writer, following, ingest_writer
+from docvec.streaming.runner import UNTIL_CAUGHT_UP, Feed, batch_writer, read_log, run
 
 LIVE_ANSWERS = Table(
     "live_answers",
@@ -32,7 +32,7 @@ LIVE_ANSWERS = Table(
 )
 
 
-def start_search(warehouse: Warehouse, settings: Settings, feed: Feed) -> StreamingQuery:
+def search_writer(warehouse: Warehouse, settings: Settings, feed: Feed) -> DataStreamWriter:
     """Answer each new request from the latest version of the store, and note that version."""
 
     def step(tables: Snapshot, requests: DataFrame) -> list[Write]:
@@ -43,7 +43,7 @@ def start_search(warehouse: Warehouse, settings: Settings, feed: Feed) -> Stream
         answers = answer(new, tables.read(DOCUMENTS), embedder, settings.embedding_size)
         return [LIVE_ANSWERS.append(answers.withColumn("store_version", F.lit(tables.version)))]
 
-    return start(warehouse, "search", read_log(warehouse, SEARCH_REQUESTS, feed), step, feed)
+    return batch_writer(warehouse, "search", read_log(warehouse, SEARCH_REQUESTS, feed), step, feed)
 
 
 def stream_search(
@@ -56,7 +56,7 @@ def stream_search(
 ) -> DataFrame:
     """Answer a stream of text queries, each request once however far apart its copies arrive."""
     warehouse = Warehouse(spark, source, target)
-    run_together(start_search(warehouse, settings, feed))
+    run(spark, search_writer(warehouse, settings, feed))
     return warehouse.snapshot().read(LIVE_ANSWERS).drop("store_version")
 
 
@@ -74,9 +74,10 @@ def stream_search_live_store(
     which stays readable.
     """
     warehouse = Warehouse(spark, source, target)
-    run_together(
-        start_ingest(warehouse, settings, feed),
-        start_search(warehouse, settings, feed),
-        follower=start_task_embedding(warehouse, settings, following(feed)),
+    run(
+        spark,
+        ingest_writer(warehouse, settings, feed),
+        search_writer(warehouse, settings, feed),
+        follower=embedding_writer(warehouse, settings, following(feed)),
     )
     return warehouse.snapshot().read(LIVE_ANSWERS)

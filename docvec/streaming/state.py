@@ -23,7 +23,7 @@ from docvec.sources.tables import (
     columns,
 )
 from docvec.sources.warehouse import Snapshot, Warehouse
-from docvec.streaming.runner import UNTIL_CAUGHT_UP, Feed, read_log, run_together, start
+from docvec.streaming.runner import UNTIL_CAUGHT_UP, Feed, batch_writer, read_log, run
 
 # How many of each task's reservations the task table already includes.
 COUNTED_RESERVES = Table(
@@ -51,7 +51,7 @@ def stream_task_state(
     """Keep the task table current from the stream of transitions, and return every task's state."""
     warehouse = Warehouse(spark, source, target)
     summaries = task_ops.summarize_transitions(read_log(warehouse, TRANSITIONS, feed))
-    run_together(start(warehouse, "task_state", summaries, _update_tasks, feed, stateful=True))
+    run(spark, batch_writer(warehouse, "task_state", summaries, _update_tasks, feed, stateful=True))
     return warehouse.snapshot().read(TASKS).select("id", *task_ops.STATE_COLUMNS)
 
 
@@ -85,7 +85,8 @@ def stream_tree_progress(
     tables.commit(TREE_MEMBERS.replace(members), TREE_PROGRESS.replace(progress))
 
     statuses = task_ops.latest_statuses(read_log(warehouse, TRANSITIONS, feed))
-    run_together(start(warehouse, "tree_progress", statuses, _move_counts, feed, stateful=True))
+    writer = batch_writer(warehouse, "tree_progress", statuses, _move_counts, feed, stateful=True)
+    run(spark, writer)
     return warehouse.snapshot().read(TREE_PROGRESS)
 
 
@@ -117,7 +118,8 @@ def stream_delivery_state(
     tables.commit(MESSAGE_STATES.append(deliveries.message_states(unknown, no_events)))
 
     summaries = deliveries.summarize_events(read_log(warehouse, QUEUE_EVENTS, feed))
-    run_together(start(warehouse, "delivery_state", summaries, _update_states, feed, stateful=True))
+    writer = batch_writer(warehouse, "delivery_state", summaries, _update_states, feed, stateful=True)
+    run(spark, writer)
     return warehouse.snapshot().read(MESSAGE_STATES)
 
 

@@ -52,7 +52,7 @@ def large_plans(spark, monkeypatch):
     monkeypatch.setattr(joins, "LARGE_TABLE_BYTES", 0)
     monkeypatch.setattr(nearest, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(nearest, "BLOCK_ROWS", 40)
-    monkeypatch.setattr(find, "PROBE_BYTES", 12_000)
+    monkeypatch.setattr(find, "PROBE_BYTES", 6_000)
     yield
     for name in settings:
         spark.conf.unset(name)

@@ -1,6 +1,7 @@
 import json
 import re
 from collections import Counter
+from unittest import mock
 
 import pytest
 
@@ -42,7 +43,9 @@ def test_saved_requests_match_one_by_one_evaluation(spark, dataset, target):
 @pytest.mark.usefixtures("large_plans")
 def test_pages_stay_exact_with_bounds_and_several_scans(spark, awkward, monkeypatch):
     monkeypatch.setattr(find_operators, "REQUESTS_PER_SCAN", 20)
-    assert_same(document_reads.find_documents(spark, awkward.path), expected_pages(awkward))
+    with mock.patch.object(find_operators, "_not_after", wraps=find_operators._not_after) as bound:
+        assert_same(document_reads.find_documents(spark, awkward.path), expected_pages(awkward))
+    assert bound.call_count > 2
 
 
 def test_filters_count_true_false_and_unknown(spark, dataset):

@@ -1,5 +1,6 @@
 """Each stream is stopped in mid-run and started again; its result must not show it."""
 
+import os
 from collections import defaultdict
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -10,10 +11,10 @@ import pytest
 from docvec import EXAMPLE
 from docvec.operators.embedders import ModelEmbedder, ServiceUnavailable, TokenHashEmbedder
 from docvec.plans import queue, queue_sql, tasks_sql
-from docvec.sources.tables import DOCUMENTS, MESSAGES, TASKS
+from docvec.sources.tables import DOCUMENTS, MESSAGES, TASKS, Table
 from docvec.sources.warehouse import Warehouse
 from docvec.streaming import documents, embedding, embedding_sql, ingest, search, state
-from docvec.streaming.runner import Feed
+from docvec.streaming.runner import Feed, commit_step, running
 from tests import sequential
 from tests.support import (
     assert_same,
@@ -129,6 +130,36 @@ def test_a_followed_folder_takes_late_rows_and_far_apart_copies(spark, tmp_path,
         assert task["started_at"] == NOW + timedelta(minutes=10)
 
 
+def test_a_running_stream_takes_new_files_however_old_they_look(spark, tmp_path, target):
+    def arrive(number, text):
+        row = {"submission_id": number, "received_at": NOW, "text": text}
+        write_rows(draft := tmp_path / "draft", "incoming_texts", [row])
+        os.utime(draft, times=(0, 10**9 // number))
+        draft.rename(folder / f"{number}.parquet")
+
+    folder, warehouse = tmp_path / "incoming_texts.parquet", Warehouse(spark, tmp_path, target)
+    folder.mkdir()
+    with running(spark, ingest.ingest_writer(warehouse, EXAMPLE, Feed(every_seconds=0.1))) as query:
+        for number, text in enumerate(["one", "ONE", "two"], start=1):
+            arrive(number, text)
+            query.processAllAvailable()
+    assert by("text", rows_of(warehouse.snapshot().read(DOCUMENTS))).keys() == {"one", "two"}
+
+
+def test_a_batch_starts_over_when_another_job_commits_first(spark, target):
+    warehouse, table, seen = Warehouse(spark, None, target), Table("numbers"), []
+
+    def step(tables, batch):
+        seen.append(tables.version)
+        if len(seen) == 1:
+            tables.commit(table.append(spark.range(1)))
+        return [table.append(batch)]
+
+    commit_step(warehouse, step, spark.range(1, 2))
+    assert seen == [0, 1]
+    assert_same(warehouse.snapshot().read(table), [{"id": 0}, {"id": 1}])
+
+
 def test_ingest_and_embedding_can_each_run_alone(spark, tmp_path, target):
     submissions = [{"submission_id": 1, "received_at": NOW, "text": "one"}]
     data = write_tables(tmp_path / "first", incoming_texts=submissions)
