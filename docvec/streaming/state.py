@@ -117,8 +117,8 @@ def stream_delivery_state(
     no_events = warehouse.scan([], QUEUE_EVENTS.schema)
     tables.commit(MESSAGE_STATES.append(deliveries.message_states(unknown, no_events)))
 
-    summaries = deliveries.summarize_events(read_log(warehouse, QUEUE_EVENTS, feed))
-    writer = batch_writer(warehouse, "delivery_state", summaries, _update_states, feed, stateful=True)
+    folded = deliveries.summarize_events(read_log(warehouse, QUEUE_EVENTS, feed))
+    writer = batch_writer(warehouse, "delivery_state", folded, _update_states, feed, stateful=True)
     run(spark, writer)
     return warehouse.snapshot().read(MESSAGE_STATES)
 

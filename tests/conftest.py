@@ -60,7 +60,7 @@ def large_plans(spark, monkeypatch):
 
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+    return write_tables(tmp_path_factory.mktemp("awkward"), files=3, **awkward_tables(seed=1))
 
 
 @pytest.fixture(scope="session")
@@ -77,7 +77,8 @@ def dataset(request, tmp_path):
     if name == "awkward":
         return request.getfixturevalue("awkward")
     if name.startswith("awkward"):
-        return write_tables(tmp_path / name, **awkward_tables(int(name.removeprefix("awkward"))))
+        seed = int(name.removeprefix("awkward"))
+        return write_tables(tmp_path / name, files=3, **awkward_tables(seed))
     if name == "empty":
         return write_tables(tmp_path / "empty", **dict.fromkeys(INPUT_TABLES, ()))
     return Dataset(Path(os.environ["TEST_DATA_DIR"]) / name)

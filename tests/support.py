@@ -44,11 +44,18 @@ def write_rows(file, name, rows):
     pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
 
 
-def write_tables(folder, **contents):
-    """An input folder from lists of dicts; columns that a dict leaves out are null."""
+def write_tables(folder, files=None, **contents):
+    """An input folder from lists of dicts; columns that a dict leaves out are null.
+
+    Each table is one file, or a folder of that many `files`.
+    """
     folder.mkdir(parents=True, exist_ok=True)
     for name, rows in contents.items():
-        write_rows(folder / f"{name}.parquet", name, rows)
+        path = folder / f"{name}.parquet"
+        if files is None:
+            write_rows(path, name, rows)
+        for number in range(files or 0):
+            write_rows(path / f"{number}.parquet", name, rows[number::files])
     return Dataset(folder)
 
 
