@@ -37,8 +37,16 @@ from docvec.streaming.runner import Feed
 logger = logging.getLogger(__name__)
 
 _BATCH_MODULES = (
-    *(ingest, document_writes, document_reads, upkeep, embedding),
-    *(search, index, full_flow, tasks, queue),
+    ingest,
+    document_writes,
+    document_reads,
+    upkeep,
+    embedding,
+    search,
+    index,
+    full_flow,
+    tasks,
+    queue,
 )
 _STREAM_MODULES = (live_ingest, live_embedding, live_documents, live_search, live_state)
 

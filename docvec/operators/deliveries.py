@@ -7,7 +7,7 @@ endlessly retried task or message therefore adds rows to a scan but not to any o
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docvec.functions.times import from_epoch_millis, micros_between, seconds_between, time_literal
@@ -23,7 +23,7 @@ def _consumer_events(events: DataFrame) -> DataFrame:
     return events.where("kind IN ('deliver', 'ack', 'release') AND message_id IS NOT NULL")
 
 
-def _last_event() -> list:
+def _last_event() -> list[Column]:
     last = "max(struct(occurred_at, event_id, kind, worker_id, retry_at))"
     state = "WHEN 'deliver' THEN 'in_flight' WHEN 'ack' THEN 'acked' ELSE 'released'"
     return [F.expr(f"{last} AS last"), F.expr(f"CASE {last}.kind {state} END AS state")]
@@ -109,7 +109,10 @@ def stale(messages: DataFrame, events: DataFrame, tasks: DataFrame, cutoff: date
     is_open = ~F.col("status").isin(*FINAL_STATUSES)
     held = held.select("*", field("task_id"))
     return lookup(held, statuses, "task_id", row_id="message_id", costly=True).select(
-        *["message_id", "task_id", "worker_id", "delivered_at"],
+        "message_id",
+        "task_id",
+        "worker_id",
+        "delivered_at",
         F.expr("coalesce(status, 'missing') AS task_status"),
         F.when(is_open, "republish").otherwise("ack").alias("action"),
         "envelope",

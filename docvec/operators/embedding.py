@@ -10,6 +10,7 @@ from docvec.functions.payloads import with_payload
 from docvec.functions.vectors import has_direction, is_valid, verdict
 from docvec.operators.embedders import Embedder
 from docvec.operators.joins import lookup
+from docvec.operators.messages import field, queue_order
 from docvec.operators.ordering import numbered
 from docvec.settings import Settings
 from docvec.sources.scratch import materialize
@@ -72,6 +73,28 @@ def shape_counts(documents: DataFrame, size: int | None) -> DataFrame:
     )
 
 
+def embedding_messages(messages: DataFrame, settings: Settings) -> DataFrame:
+    """The messages that ask for an embedding."""
+    return messages.where(F.col("envelope.hook") == settings.embed_hook)
+
+
+def message_items(messages: DataFrame, *carried: str) -> DataFrame:
+    """Messages as items for `work_off`, in queue order."""
+    turn = queue_order().alias("turn")
+    return messages.select("message_id", field("task_id"), "envelope.payload_ref", turn, *carried)
+
+
+def task_items(tasks: DataFrame, settings: Settings) -> DataFrame:
+    """The embedding tasks as items for `work_off`, oldest first, each with its first message."""
+    return tasks.where(F.col("hook") == settings.embed_hook).selectExpr(
+        "id AS task_id",
+        "queue_ref AS message_id",
+        "payload_ref",
+        "attempts",
+        "struct(created_at, id) AS turn",
+    )
+
+
 class WorkDone(NamedTuple):
     """The result of `work_off`.
 

@@ -257,7 +257,11 @@ def _count_group(documents: DataFrame, group: Sequence[Row], size: int | None) -
         documents.agg(listed.alias("counts"), F.count("*").alias("total"))
         .selectExpr("inline(counts)", "total")
         .selectExpr(
-            "request_id", "true valid", "n_true", "n_false", "total - n_true - n_false n_unknown"
+            "request_id",
+            "true AS valid",
+            "n_true",
+            "n_false",
+            "total - n_true - n_false AS n_unknown",
         )
         .unionByName(rows, allowMissingColumns=True)
     )

@@ -107,7 +107,8 @@ def nearest(queries: QuerySet, vectors: DataFrame, details: DataFrame | None = N
 def _by_shard(rows: DataFrame) -> DataFrame:
     """One copy of each row per shard that it has groups in, listing only those groups."""
     shard = f"g DIV {GROUPS_PER_SHARD}"
-    copies = rows.selectExpr("*", f"explode(array_distinct(transform(groups, g -> {shard}))) shard")
+    shards = F.expr(f"array_distinct(transform(groups, g -> {shard}))")
+    copies = rows.withColumn("shard", F.explode(shards))
     return copies.withColumn("groups", F.expr(f"filter(groups, g -> {shard} = shard)"))
 
 

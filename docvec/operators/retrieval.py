@@ -85,12 +85,14 @@ def retrieve(
 ) -> DataFrame:
     """One row per request and source. A request without sources gets one row that says why."""
     sources = materialize(_sources(requests, documents, embedder, size).fillna({"rank": 0}))
+    status = "CASE WHEN rank > 0 THEN 'ok' WHEN rank = 0 THEN 'NO_RESULTS' ELSE 'INVALID' END"
     return lookup(_asked(requests), sources, ["query", "k"], row_id="request_id").select(
         "request_id",
         F.expr("coalesce(rank, 0) AS rank"),
-        F.expr("CASE WHEN rank > 0 THEN 'ok' WHEN rank = 0 THEN 'NO_RESULTS' ELSE 'INVALID' END")
-        .alias("status"),
-        *["id", "text", "created"],
+        F.expr(status).alias("status"),
+        "id",
+        "text",
+        "created",
         F.when(F.col("rank") > 0, repository).alias("repository_id"),
         "score",
     )
@@ -107,11 +109,11 @@ def answer(
 
     `respond` makes the response from the array of sources (`id, text, created, score`).
     """
-    source = "struct(rank, struct(id, text, created, score) AS source)"
+    hit = F.expr("if(rank > 0, struct(rank, struct(id, text, created, score) AS source), NULL)")
     answers = (
         _sources(requests, documents, embedder, size)
         .groupBy("query", "k")
-        .agg(F.expr(f"sort_array(collect_list({source}) FILTER (WHERE rank > 0)).source sources"))
+        .agg(F.sort_array(F.collect_list(hit))["source"].alias("sources"))
         .withColumn("response", F.when(F.size("sources") > 0, respond(F.col("sources"))))
     )
     status = """CASE WHEN sources IS NULL THEN 'INVALID'
@@ -157,4 +159,4 @@ def retrieve_from_corpus(
     )
     asking = embed(questions, embedder, None, "item_id").where("embedding IS NOT NULL")
     queries = query_set(asking.selectExpr("item_id AS query", "embedding", f"{top_k:d} AS k"))
-    return nearest(queries, contents).selectExpr("query item_id", "rank", "id doc_id", "score")
+    return nearest(queries, contents).withColumnsRenamed({"query": "item_id", "id": "doc_id"})

@@ -106,6 +106,8 @@ def search_requests(queries: DataFrame, documents: DataFrame, size: int | None)
             "score",
             *selected_columns("query.select_fields"),
         )
-        rejected = slotted.where(~runnable).selectExpr("query_id", "0 rank", "'rejected' status")
+        rejected = slotted.where(~runnable).selectExpr(
+            "query_id", "0 AS rank", "'rejected' AS status"
+        )
         results.append(found.unionByName(rejected, allowMissingColumns=True))
     return reduce(DataFrame.union, results)

@@ -170,7 +170,7 @@ class VectorIndex:
         differing = materialize(
             indexed.join(documents.selectExpr("id", f"{digest} AS new"), "id", "full")
             .where("NOT old <=> new")
-            .selectExpr("id", "old_cell", "added IS NOT FALSE AS added", f"new IS NULL {DELETED}")
+            .selectExpr("id", "old_cell", "nvl(added, true) AS added", f"isnull(new) AS {DELETED}")
         )
         current = lookup(differing.where(f"NOT {DELETED}"), documents, "id", "inner")
         placed = placed_in_cells(current, self.centres, added=F.col("added"))

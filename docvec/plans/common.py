@@ -48,7 +48,9 @@ def task_id_seed(tables: Snapshot, now: datetime) -> str:
 def create_tasks(tables: Snapshot, tasks: DataFrame, now: datetime) -> list[Write]:
     """Writes that store new tasks as pending and publish one message each, in `turn` order."""
     queued = materialize(at_tail(tasks, ["turn"], tables.read(MESSAGES), now))
-    stored = queued.selectExpr("*", "'pending' AS status", "0 attempts", "message_id AS queue_ref")
+    stored = queued.selectExpr(
+        "*", "'pending' AS status", "0 AS attempts", "message_id AS queue_ref"
+    )
     messages = queued.select("message_id", new_envelope("id", F.col("available_at")))
     return [TASKS.append(stored), MESSAGES.append(messages)]
 

@@ -8,7 +8,7 @@ from docvec.functions.text import token_count
 from docvec.functions.vectors import is_valid, verdict
 from docvec.operators import deliveries, embedding
 from docvec.operators.embedders import Embedder, RemoteEmbedder, TokenHashEmbedder
-from docvec.operators.messages import field, is_due, queue_order
+from docvec.operators.messages import is_due
 from docvec.operators.tasks import embedding_tasks, orphans, unfinished, with_new_task_id
 from docvec.operators.views import with_hex_id
 from docvec.plans.common import acknowledge, create_tasks, embedder_for, finish_tasks, task_id_seed
@@ -29,17 +29,6 @@ from docvec.sources.warehouse import Snapshot, open_tables
 DRAIN_OUTCOMES = Table("drain_outcomes")
 
 
-def embedding_messages(messages: DataFrame, settings: Settings) -> DataFrame:
-    """The messages that ask for an embedding."""
-    return messages.where(field("hook") == settings.embed_hook)
-
-
-def as_work_items(messages: DataFrame, *carried: str) -> DataFrame:
-    """Messages as items for `work_off`, in queue order."""
-    turn = queue_order().alias("turn")
-    return messages.select("message_id", field("task_id"), field("payload_ref"), turn, *carried)
-
-
 def embed_worker_drain(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = EXAMPLE
 ) -> DataFrame:
@@ -49,8 +38,8 @@ def embed_worker_drain(
     are still unacknowledged. A bad message fails its own task and nothing else.
     """
     tables, now = open_tables(spark, source, target), settings.clock()
-    messages = embedding_messages(tables.read(MESSAGES), settings)
-    due = as_work_items(messages.where(is_due(now)))
+    messages = embedding.embedding_messages(tables.read(MESSAGES), settings)
+    due = embedding.message_items(messages.where(is_due(now)))
     items = deliveries.waiting(due, tables.read(QUEUE_EVENTS))
     embedder = embedder_for(tables, settings)
     done = embedding.work_off(items, tables.read(DOCUMENTS), embedder, settings)
@@ -68,8 +57,7 @@ def embed_unfinished_tasks(
 ) -> DataFrame:
     """Finish the open embedding tasks straight from the task store, as after losing the queue."""
     tables = open_tables(spark, source, target)
-    tasks = unfinished(tables.read(TASKS)).where(F.col("hook") == settings.embed_hook)
-    items = tasks.selectExpr("id task_id", "payload_ref", "attempts", "struct(created_at, id) turn")
+    items = embedding.task_items(unfinished(tables.read(TASKS)), settings)
     embedder = embedder_for(tables, settings)
     done = embedding.work_off(items, tables.read(DOCUMENTS), embedder, settings)
     finished = finish_tasks(tables, done.items, settings.clock())

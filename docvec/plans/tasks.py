@@ -141,7 +141,9 @@ def task_document_link(
     links = documents.selectExpr("id", "flux_task_id", "embedding IS NOT NULL AS embedded")
     traced = task_ops.with_linked_task(links, tables.read(TASKS)).selectExpr(
         *links.columns,
-        *["task_status", "attempts", "last_error"],
+        "task_status",
+        "attempts",
+        "last_error",
         "NOT embedded AND NOT has_task AS orphan",
     )
     return with_hex_id(traced)

@@ -66,6 +66,14 @@ class Warehouse:
         marks = {name: Mark(*mark) for name, mark in record["marks"].items()}
         return Snapshot(self, version, parts, record["layouts"], marks)
 
+    def appends(self, table: Table) -> DataFrame:
+        """A stream of the parts that commits append to a table, from the first commit on."""
+        Location(self.spark, self.commit_folder).make_folder()
+        schema = "added array<struct<table: string, kind: string, folder: string, size: long>>"
+        added = self.spark.readStream.json(self.commit_folder, schema).selectExpr("inline(added)")
+        of_table = added.where(F.col("table") == table.name)
+        return of_table.where("kind = 'append' AND size > 0").select(*Part._fields)
+
     def commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.commit_folder}/{version:012d}.json")
 

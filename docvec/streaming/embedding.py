@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from docvec.functions.times import time_literal
 from docvec.operators.deliveries import waiting
-from docvec.operators.embedding import work_off
+from docvec.operators.embedding import embedding_messages, message_items, work_off
 from docvec.operators.messages import at_tail, due_at, field, is_due, new_events, retry_envelope
 from docvec.operators.views import with_hex_id
 from docvec.plans.common import embedder_for, finish_tasks
-from docvec.plans.embedding import as_work_items, embedding_messages
 from docvec.settings import EXAMPLE, Settings
-from docvec.sources.scratch import materialize
+from docvec.sources.scratch import materialize, materialize_measured
 from docvec.sources.tables import (
     BINARY,
     DOCUMENTS,
@@ -72,7 +71,7 @@ def stream_embed(
     warehouse = Warehouse(spark, source, target)
 
     def step(tables: Snapshot, messages: DataFrame) -> list[Write]:
-        items, embedder = as_work_items(messages), embedder_for(tables, settings)
+        items, embedder = message_items(messages), embedder_for(tables, settings)
         done = work_off(items, tables.read(DOCUMENTS), embedder, settings)
         return [DOCUMENTS.update(done.documents), MESSAGE_OUTCOMES.append(done.items)]
 
@@ -94,9 +93,13 @@ class _RetryingWorker:
 
     def __call__(self, tables: Snapshot, arrived: DataFrame) -> list[Write]:
         settings, now, events = self.settings, self.settings.clock(), tables.read(QUEUE_EVENTS)
-        held = materialize(waiting(arrived.union(tables.read(DELAYED_MESSAGES)), events))
+        held = waiting(arrived.union(tables.read(DELAYED_MESSAGES)), events)
         is_early = F.coalesce(due_at() > time_literal(now), F.lit(False))
-        items = as_work_items(held.where(~is_early), "envelope")
+        held, measured = materialize_measured(held, due=F.count_if(~is_early))
+        if not measured["due"]:
+            return [DELAYED_MESSAGES.replace(held)]
+
+        items = message_items(held.where(~is_early), "envelope")
         done = work_off(items, tables.read(DOCUMENTS), embedder_for(tables, settings), settings)
         tries = self._with_retries(done.items, now)
 

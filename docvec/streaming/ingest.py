@@ -1,10 +1,9 @@
 """Continuous ingest, and continuous embedding of what it stores."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from docvec.operators.embedding import work_off
+from docvec.operators.embedding import task_items, work_off
 from docvec.operators.identity import first_arrivals, submitted_ids
 from docvec.operators.joins import lookup
 from docvec.operators.tasks import unfinished, with_linked_task
@@ -12,7 +11,6 @@ from docvec.operators.views import with_hex_id
 from docvec.plans.common import acknowledge, embedder_for, finish_tasks
 from docvec.plans.ingest import store_arrivals
 from docvec.settings import EXAMPLE, Settings
-from docvec.sources.files import Location
 from docvec.sources.scratch import materialize
 from docvec.sources.tables import (
     BINARY,
@@ -55,14 +53,12 @@ def embedding_writer(warehouse: Warehouse, settings: Settings, feed: Feed) -> Da
     """
 
     def step(tables: Snapshot, added: DataFrame) -> list[Write]:
-        parts = [Part(row.kind, row.folder) for row in added.collect()]
+        parts = [Part(*row) for row in added.collect()]
         if not parts:
             return []
-        new_tasks = warehouse.scan(parts, TASKS.schema).where(F.col("hook") == settings.embed_hook)
-        items = lookup(new_tasks, unfinished(tables.read(TASKS)).select("id"), "id", "left_semi")
-        items = items.selectExpr(
-            "id AS task_id", "queue_ref AS message_id", "payload_ref", "struct(created_at, id) turn"
-        )
+        still_open = unfinished(tables.read(TASKS)).select("id")
+        new_tasks = lookup(warehouse.scan(parts, TASKS.schema), still_open, "id", "left_semi")
+        items = task_items(new_tasks, settings)
         done = work_off(items, tables.read(DOCUMENTS), embedder_for(tables, settings), settings)
         now = settings.clock()
         return [
@@ -71,13 +67,7 @@ def embedding_writer(warehouse: Warehouse, settings: Settings, feed: Feed) -> Da
             acknowledge(tables, done.items, settings, now),
         ]
 
-    Location(warehouse.spark, warehouse.commit_folder).make_folder()
-    commits = warehouse.spark.readStream.json(
-        warehouse.commit_folder, "added array<struct<table: string, kind: string, folder: string>>"
-    )
-    added = commits.selectExpr("inline(added)")
-    added = added.where((F.col("table") == TASKS.name) & (F.col("kind") == "append"))
-    return batch_writer(warehouse, "task_embedding", added, step, feed)
+    return batch_writer(warehouse, "task_embedding", warehouse.appends(TASKS), step, feed)
 
 
 def following(feed: Feed) -> Feed:
