@@ -17,7 +17,7 @@ from docvec.operators.ordering import numbered
 from docvec.operators.views import selected_columns
 from docvec.sources.literals import local_table
 from docvec.sources.scratch import materialize
-from docvec.sources.sizes import MIB, estimated_bytes
+from docvec.sources.sizes import MIB, estimated_bytes, in_long_tasks
 from docvec.sources.tables import (
     BOOLEAN,
     DOCUMENT_COLUMNS,
@@ -100,7 +100,7 @@ def find(documents: DataFrame, request: FindRequest, embedding_size: int | None)
     """One page: `position` from 1 and the selected columns. Raises InvalidRequest."""
     order = [key.order() for key in request.sort_keys()]
     skipped, last = request.span()
-    ranked = documents.where(matches(request.where, embedding_size)).orderBy(*order)
+    ranked = in_long_tasks(documents).where(matches(request.where, embedding_size)).orderBy(*order)
     if last is not None and last <= _SHALLOW_PAGE_ROWS:
         number = F.row_number().over(Window.orderBy(*order))
         page = ranked.limit(last).offset(skipped)

@@ -22,7 +22,7 @@ from docvec.operators.ordering import sum_before, with_running
 from docvec.operators.scoring import best_matches
 from docvec.sources.literals import arrow_table
 from docvec.sources.scratch import materialize_measured
-from docvec.sources.sizes import MIB, shuffle_partitions
+from docvec.sources.sizes import MIB, in_long_tasks, shuffle_partitions
 from docvec.sources.tables import INT, VECTOR, columns
 
 # Queries are broadcast if they and the hits they ask for fit in this much memory.
@@ -100,7 +100,7 @@ def nearest(queries: QuerySet, vectors: DataFrame, details: DataFrame | None = N
     def search(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return best_matches(shared.value, blocks)
 
-    hits = _ranked(vectors.mapInArrow(search, schema), queries.largest_k)
+    hits = _ranked(in_long_tasks(vectors).mapInArrow(search, schema), queries.largest_k)
     return hits if details is None else F.broadcast(hits).join(details, "id")
 
 

@@ -12,6 +12,7 @@ from docvec.operators.find import FindRequest, passed_slots, scan_groups
 from docvec.operators.nearest import nearest, query_set
 from docvec.operators.views import selected_columns
 from docvec.sources.literals import local_table
+from docvec.sources.sizes import in_long_tasks
 from docvec.sources.tables import INT, STRING, columns
 
 DEFAULT_TOP_K = 10
@@ -44,7 +45,7 @@ def search(
         raise InvalidRequest("the query vector is missing, incomplete or of the wrong size")
     order = [F.desc_nulls_last("score"), F.asc("id")]
     best = (
-        with_valid_vector(documents.where(matches(where, size)), len(vector))
+        with_valid_vector(in_long_tasks(documents).where(matches(where, size)), len(vector))
         .withColumn("score", cosine_to(F.col("embedding"), vector))
         .orderBy(*order)
         .limit(max(top_k, 0))

@@ -68,7 +68,8 @@ def rekey_documents(
 ) -> DataFrame:
     """Move the store to a new id key, merging documents of equal content. Returns the id map.
 
-    Open tasks still name old ids and will fail; `requeue_orphan_documents` then replaces them.
+    The default `new_key` is an example; give your own, and use it as `id_key` from then on. Open
+    tasks still name old ids and will fail; `requeue_orphan_documents` then replaces them.
     """
     tables = open_tables(spark, source, target)
     documents = tables.read(DOCUMENTS)

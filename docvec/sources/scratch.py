@@ -6,8 +6,10 @@ and has a true size, so Spark can tell whether it may be broadcast.
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from queue import Empty, SimpleQueue
+from threading import Thread
 from typing import Any
 from uuid import uuid4
 
@@ -22,6 +24,8 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+_LISTENER_PATIENCE_SECONDS = 2
+
 _application_folders: dict[str, TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch", default=None)
 
@@ -67,6 +71,24 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_measured(
+    rows: DataFrame, path: str, partition_by: str | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `write_parquet`, and evaluate aggregates over the rows in the same pass.
+
+    Their values come by Spark's listener bus, which drops events under load. If they do not
+    arrive, they are computed from the written rows instead.
+    """
+    observation, observed = Observation(), SimpleQueue()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    written = write_parquet(rows.observe(observation, *named), path, partition_by)
+    Thread(target=lambda: observed.put(observation.get), daemon=True).start()
+    with suppress(Empty):
+        if values := observed.get(timeout=_LISTENER_PATIENCE_SECONDS):
+            return written, values
+    return written, written.agg(*named).first().asDict()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and cut their lineage."""
     return write_parquet(rows, scratch_path(rows.sparkSession))
@@ -74,6 +96,4 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate aggregates over the rows in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return write_measured(rows, scratch_path(rows.sparkSession), **measures)

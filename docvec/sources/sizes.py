@@ -6,6 +6,9 @@ MIB = 1024 * 1024
 _WORTH_SPREADING_BYTES = 4 * MIB
 _ROW_GROUP_BYTES = 128 * MIB
 
+# Enough for several waves on a large cluster.
+_MAX_RANKING_TASKS = 32_768
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate, from file sizes. It starts no job."""
@@ -35,3 +38,12 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     mid_sized = _WORTH_SPREADING_BYTES < estimated_bytes(rows) < cores * _ROW_GROUP_BYTES
     return rows.repartition(cores) if mid_sized and 2 * len(rows.inputFiles()) <= cores else rows
+
+
+def in_long_tasks(rows: DataFrame) -> DataFrame:
+    """Let each task of a huge scan read several splits, without a shuffle, before a top-k.
+
+    Every task sends its best k on to be merged, so this bounds what the merge receives.
+    """
+    is_huge = estimated_bytes(rows) > _MAX_RANKING_TASKS * _ROW_GROUP_BYTES
+    return rows.coalesce(_MAX_RANKING_TASKS) if is_huge else rows

@@ -19,12 +19,12 @@ from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docvec.sources.files import Location
-from docvec.sources.scratch import scratch_path, write_parquet
+from docvec.sources.scratch import scratch_path, write_measured
 from docvec.sources.sizes import are_few_keys
 from docvec.sources.tables import BOOLEAN, DELETED, LONG, Part, Table, Write
 
@@ -156,10 +156,9 @@ class Snapshot:
             schema = T.StructType([*schema]).add(DELETED, BOOLEAN)
         rows = write.rows.to(schema).selectExpr("*", f"{self.version + 1}L AS {_VERSION}")
         part = Part(write.kind, f"data/{write.table.name}/{uuid4().hex}")
-        counter = Observation()
-        rows = rows.observe(counter, F.count("*").alias("size"))
-        written = write_parquet(rows, self.warehouse.path(part), write.partition_by)
-        return write._replace(rows=written.drop(_VERSION), part=part._replace(**counter.get))
+        path = self.warehouse.path(part)
+        written, measured = write_measured(rows, path, write.partition_by, size=F.count("*"))
+        return write._replace(rows=written.drop(_VERSION), part=part._replace(**measured))
 
     def commit(self, *writes: Write, marks: dict[str, Any] | None = None) -> Snapshot:
         """Apply at most one write per table and record marks, all of it or none."""

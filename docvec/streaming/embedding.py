@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docvec.functions.times import time_literal
 from docvec.operators.deliveries import waiting
 from docvec.operators.embedding import embedding_messages, message_items, work_off
+from docvec.operators.joins import lookup
 from docvec.operators.messages import at_tail, due_at, field, is_due, new_events, retry_envelope
 from docvec.operators.views import with_hex_id
 from docvec.plans.common import embedder_for, finish_tasks
@@ -80,7 +81,7 @@ def stream_embed(
     tables = warehouse.snapshot()
     embedded = tables.read(MESSAGE_OUTCOMES).where("outcome = 'embedded'").select("id")
     vectors = tables.read(DOCUMENTS).select("id", "embedding")
-    return with_hex_id(vectors.join(embedded, "id", "left_semi"))
+    return with_hex_id(lookup(embedded, vectors, "id", "inner"))
 
 
 @dataclass(frozen=True)

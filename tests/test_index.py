@@ -2,6 +2,7 @@ import math
 from collections import defaultdict
 from dataclasses import replace
 from datetime import datetime
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -35,18 +36,22 @@ def recall_of(found, key, searches, hit_id="id"):
 
     `searches` gives each key's vector, candidates and number of hits wanted.
     """
-    hits, good = defaultdict(list), []
+    hits, good, rankings = defaultdict(list), [], {}
     for row in sorted(found, key=lambda row: row["rank"]):
         hits[row[key]].append(row)
     assert hits.keys() <= searches.keys()
     for name, (vector, candidates, count) in searches.items():
-        ranking = sequential.ranking(vector, candidates)
-        scores, exact = {row["id"].hex(): row["score"] for row in ranking}, ranking[:count]
+        question = id(vector), id(candidates)
+        if question not in rankings:
+            ranking = sequential.ranking(vector, candidates)
+            rankings[question] = {row["id"].hex(): row["score"] for row in ranking}
+        scores = rankings[question]
+        exact = list(islice(scores.values(), count))
         ordered = [(-hit["score"], hit[hit_id]) for hit in hits[name]]
         assert [hit["rank"] for hit in hits[name]] == list(range(1, len(exact) + 1))
         assert ordered == sorted(set(ordered))
         assert all(hit["score"] == scores[hit[hit_id]] for hit in hits[name])
-        good += [hit["score"] >= exact[-1]["score"] for hit in hits[name]]
+        good += [hit["score"] >= exact[-1] for hit in hits[name]]
     return sum(good) / len(good) if good else 1
 
 

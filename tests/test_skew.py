@@ -8,6 +8,7 @@ from docvec.operators.joins import lookup
 from docvec.operators.ordering import max_before, min_after, numbered, sum_before, with_running
 from docvec.plans import document_writes, embedding, tasks
 from docvec.sources.scratch import materialize
+from docvec.sources.sizes import in_long_tasks
 from tests.support import assert_same, plan_of, rows_of
 from tests.test_against_sql import RESTATED
 
@@ -40,6 +41,11 @@ def test_a_small_batch_filters_a_large_table_before_any_shuffle(spark):
     assert dict(found.collect()) == {-1: None, 0: 0, 1: -1}
 
 
+def test_only_a_huge_scan_is_cut_into_fewer_tasks_before_a_top_k(spark):
+    assert "Coalesce" in plan_of(in_long_tasks(spark.range(10**13, numPartitions=10**6)))
+    assert "Coalesce" not in plan_of(in_long_tasks(spark.range(10**9)))
+
+
 @pytest.mark.usefixtures("large_plans")
 def test_running_values_equal_those_of_a_window_and_are_balanced(skewed):
     value, window = F.col("value"), Window.partitionBy("key").orderBy("row")

@@ -1,3 +1,4 @@
+import threading
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -5,10 +6,12 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from docvec.plans import document_writes, upkeep
 from docvec.sources.literals import local_table
-from docvec.sources.scratch import materialize, scratch_scope, shared_folder
+from docvec.sources.scratch import materialize, materialize_measured, scratch_scope, shared_folder
 from docvec.sources.store_files import IncompatibleStore
 from docvec.sources.tables import (
     BOOLEAN,
@@ -110,6 +113,14 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_frees_its_own(spark):
     assert not passing.exists()
 
 
+def test_measures_are_recomputed_if_their_event_is_lost(spark):
+    never = threading.Event()
+    with mock.patch.object(Observation, "get", property(lambda _: never.wait(30))):
+        _, measured = materialize_measured(spark.range(3), total=F.sum("id"))
+    never.set()
+    assert measured == {"total": 3}
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
