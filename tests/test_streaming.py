@@ -4,7 +4,9 @@ import os
 from collections import defaultdict
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -196,7 +198,8 @@ def test_the_retrying_worker_leaves_only_messages_meant_for_later(spark, dataset
     assert all("try_number" not in row["envelope"] for row in waiting)
 
 
-def test_a_message_is_embedded_once_an_outage_is_over(spark, tmp_path, target):
+@pytest.mark.parametrize("endless", [False, True])
+def test_a_message_is_embedded_once_an_outage_is_over(spark, tmp_path, target, endless):
     outage_over = str(tmp_path / "outage-over")
 
     class DownOnce(ModelEmbedder):
@@ -215,9 +218,15 @@ def test_a_message_is_embedded_once_an_outage_is_over(spark, tmp_path, target):
         queue_messages=[{"message_id": "1-0", "envelope": envelope}],
     )
     settings = replace(EXAMPLE, embedder=DownOnce(), now=None)
-    job = embedding.stream_embed_with_retries
-    tries = job(spark, data.path, target, settings, retry_seconds=0.5)
-    first, second = rows_of(tries.orderBy("try_number"))
+    job = partial(embedding.stream_embed_with_retries, spark, data.path, target, settings)
+    if endless:
+        interrupted = mock.Mock(**{"sleep.side_effect": [None, InterruptedError]})
+        with mock.patch.object(embedding, "time", interrupted), pytest.raises(InterruptedError):
+            job(retry_seconds=0.01, feed=Feed(every_seconds=1))
+    else:
+        job(retry_seconds=0.5)
+    tries = committed(spark, data, target, embedding.EMBEDDING_TRIES)
+    first, second = sorted(tries, key=lambda row: row["try_number"])
     assert (first["task_status"], second["outcome"]) == ("retry_scheduled", "embedded")
     assert second["tried_at"] >= first["retry_at"]
     (task,) = committed(spark, data, target, TASKS)
