@@ -9,20 +9,19 @@ from docvec.sources.literals import local_table
 from docvec.sources.scratch import materialize, materialize_measured
 from docvec.sources.sizes import (
     MIB,
-    are_few_keys,
     estimated_bytes,
     fits_broadcast,
+    key_bytes,
+    keys_fit_broadcast,
     shuffle_partitions,
 )
 from docvec.sources.tables import LONG, columns
 
-# A key with more rows than this is split over several tasks.
+# Every key is split into pieces of at most one in this many of a task's even share of the rows,
+# though into none smaller than ROWS_PER_SALT.
+SALTS_PER_TASK = 8
 ROWS_PER_SALT = 2_000
 
-# At most this many keys are salted. Each of the others holds under 0.1% of the rows and is
-# joined as it is.
-MAX_HOT_KEYS = 1_000
-
 # Filtering a table by the wanted keys pays if it is this large, and this many times their size.
 LARGE_TABLE_BYTES = 128 * MIB
 MUCH_LARGER = 4
@@ -65,8 +64,8 @@ def lookup(
 
     keys = rows.groupBy(*on).count() if row_id else rows.select(*on)
     if table_bytes > max(LARGE_TABLE_BYTES, estimated_bytes(keys) * MUCH_LARGER):
-        keys, measured = materialize_measured(keys, keys=F.count("*"))
-        if are_few_keys(rows.sparkSession, measured["keys"]):
+        keys, measured = materialize_measured(keys, bytes=key_bytes(*on))
+        if keys_fit_broadcast(rows.sparkSession, measured["bytes"]):
             table = table.join(F.broadcast(keys), on, "left_semi")
     hot = _hot_keys(keys, on) if row_id else None
     if hot is None:
@@ -82,14 +81,13 @@ def lookup(
 
 
 def _hot_keys(counted: DataFrame, on: list[str]) -> DataFrame | None:
-    """The hashes of the hottest keys, each with the number of ways to split it."""
-    ways = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(8 * shuffle_partitions(counted)))
-    hottest = (
-        counted.where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .select(F.xxhash64(*on), ways)
-    )
-    hot = dict(hottest.collect())
+    """The hashes of all hot keys, each with the number of ways to split it.
+
+    Each holds a fixed share of the rows, so there are at most SALTS_PER_TASK for every task.
+    """
+    pieces = SALTS_PER_TASK * shuffle_partitions(counted)
+    piece = F.greatest(counted.agg(F.sum("count")).scalar() / pieces, F.lit(ROWS_PER_SALT))
+    split = counted.select(F.xxhash64(*on), F.ceil(F.col("count") / piece).alias("ways"))
+    hot = dict(split.where("ways > 1").collect())
     schema = columns(_hot=LONG, _ways=LONG)
     return F.broadcast(local_table(counted.sparkSession, hot.items(), schema)) if hot else None

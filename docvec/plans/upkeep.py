@@ -1,4 +1,4 @@
-"""Looking after the store: opening it, auditing and rotating its ids, and compacting tables."""
+"""Looking after the store: opening it, and auditing and rotating its ids."""
 
 from collections.abc import Sequence
 
@@ -8,26 +8,13 @@ from docvec.functions.ids import to_hex
 from docvec.operators import identity
 from docvec.operators.views import with_hex_id
 from docvec.settings import EXAMPLE, KeySetting, Settings, key_bytes
-from docvec.sources.literals import local_table
 from docvec.sources.scratch import materialize
 from docvec.sources.store_files import read_store_folders
-from docvec.sources.tables import (
-    DOCUMENTS,
-    INT,
-    LONG,
-    MESSAGES,
-    QUEUE_EVENTS,
-    STRING,
-    TASKS,
-    Table,
-    columns,
-)
+from docvec.sources.tables import DOCUMENTS, Table
 from docvec.sources.warehouse import open_tables
 
 ID_MAP = Table("rekeyed_ids")
 
-_STORES = {table.name: table for table in (DOCUMENTS, TASKS, MESSAGES, QUEUE_EVENTS)}
-
 
 def open_document_store(
     spark: SparkSession,
@@ -77,24 +64,3 @@ def rekey_documents(
     shown = id_map.withColumns({name: to_hex(name) for name in ("old_id", "new_id", "vector_from")})
     store = DOCUMENTS.replace(identity.rekeyed(documents, id_map))
     return tables.commit(store, ID_MAP.replace(shown)).read(ID_MAP)
-
-
-def compact_tables(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    settings: Settings = EXAMPLE,
-    *,
-    names: Sequence[str] = tuple(_STORES),
-) -> DataFrame:
-    """Rewrite tables as one folder of evenly sized files, with all their changes folded in.
-
-    Reads slow down as small commits pile up, so schedule this beside streams. Returns each
-    table's number of folders before, and its rows.
-    """
-    tables = open_tables(spark, source, target)
-    chosen = [_STORES.get(name) or tables.table(name) for name in names]
-    rewrites = [table.replace(tables.read(table).hint("rebalance")) for table in chosen]
-    after = tables.commit(*rewrites)
-    report = [(t.name, len(tables.parts_of(t)), after.read(t).count()) for t in chosen]
-    return local_table(spark, report, columns(table_name=STRING, folders_before=INT, n_rows=LONG))

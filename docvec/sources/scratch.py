@@ -5,9 +5,10 @@ and has a true size, so Spark can tell whether it may be broadcast.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from functools import reduce
 from queue import Empty, SimpleQueue
 from threading import Thread
 from typing import Any
@@ -97,3 +98,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate aggregates over the rows in the same pass."""
     return write_measured(rows, scratch_path(rows.sparkSession), **measures)
+
+
+def union_in_turn(results: Iterable[DataFrame]) -> DataFrame:
+    """Unite one or more results, writing each as the next arrives so that plans never pile up."""
+    parts: list[DataFrame] = []
+    for result in results:
+        parts = [*parts[:-1], *map(materialize, parts[-1:]), result]
+    return reduce(DataFrame.union, parts)

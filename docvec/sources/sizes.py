@@ -1,10 +1,13 @@
 """Size checks that choose between a plan for small inputs and one for large inputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MIB = 1024 * 1024
 _WORTH_SPREADING_BYTES = 4 * MIB
 _ROW_GROUP_BYTES = 128 * MIB
+_KEY_OVERHEAD_BYTES = 32
+_KEY_BROADCAST_FACTOR = 16
 
 # Enough for several waves on a large cluster.
 _MAX_RANKING_TASKS = 32_768
@@ -20,12 +23,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def are_few_keys(spark: SparkSession, count: int) -> bool:
-    """Whether so many ids may be broadcast to spare a large table its shuffle.
+def key_bytes(*keys: str) -> Column:
+    """Aggregate: about how much memory a hash table of these key columns takes."""
+    lengths = [F.coalesce(F.octet_length(F.col(key).cast("string")), F.lit(0)) for key in keys]
+    return F.coalesce(F.sum(sum(lengths) + _KEY_OVERHEAD_BYTES), F.lit(0))
 
-    The limit follows `spark.sql.autoBroadcastJoinThreshold`: 1.3 million at its default.
+
+def keys_fit_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether keys of so many bytes may be broadcast to spare a large table its shuffle.
+
+    That is worth several times `spark.sql.autoBroadcastJoinThreshold`: 160 MiB at its default.
     """
-    return count <= spark._jconf.autoBroadcastJoinThreshold() // 8
+    return size <= _KEY_BROADCAST_FACTOR * spark._jconf.autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Literal, NamedTuple
+from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -23,11 +23,24 @@ def columns(**types: T.DataType) -> T.StructType:
 
 
 class Part(NamedTuple):
-    """One folder of a table, the kind of write that made it, and its number of rows if known."""
+    """One folder of a table and the kind of write that made it.
+
+    Attributes:
+        size: Its number of rows, if known.
+        key_bytes: The size of its keys, if it holds changes.
+        folded: It holds the whole table with that write applied, rather than the write's rows.
+    """
 
     kind: str
     folder: str
     size: int | None = None
+    key_bytes: int = 0
+    folded: bool = False
+
+    @property
+    def is_change(self) -> bool:
+        """Whether its rows take the place of older rows with the same key."""
+        return self.kind in ("update", "merge") and not self.folded
 
 
 class Write(NamedTuple):
@@ -36,9 +49,13 @@ class Write(NamedTuple):
     table: Table
     kind: Literal["append", "update", "merge", "replace"]
     rows: DataFrame
-    partition_by: str | None = None
+    marks: dict[str, Any] | None = None
     part: Part | None = None
 
+    def marking(self, marks: dict[str, Any]) -> Write:
+        """The same write, whose commit also records these marks."""
+        return self._replace(marks=marks)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -48,12 +65,14 @@ class Table:
         schema: None for results, which keep the schema they were written with.
         key: The column that identifies a row. Only tables with a key can be updated.
         starts_empty: Whether a missing table reads as empty. Missing inputs are errors.
+        clustering: Columns by which the whole table is sorted; the first also names its folders.
     """
 
     name: str
     schema: T.StructType | None = None
     key: str | None = None
     starts_empty: bool = False
+    clustering: tuple[str, ...] = ()
 
     def append(self, rows: DataFrame) -> Write:
         """Add rows whose keys the table does not hold."""
@@ -67,9 +86,9 @@ class Table:
         """Add, change or delete rows, one row per key."""
         return Write(self, "merge", rows)
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None) -> Write:
+    def replace(self, rows: DataFrame) -> Write:
         """Make these rows the whole table."""
-        return Write(self, "replace", rows, partition_by)
+        return Write(self, "replace", rows)
 
 
 DOCUMENTS = Table(
@@ -189,6 +208,13 @@ TRANSITIONS = Table(
 
 TEXT_VECTORS = Table("text_vectors", columns(text=STRING, embedding=VECTOR))
 
+# Periods in which the model service answers no call.
+OUTAGES = Table(
+    "model_outages",
+    columns(outage_id=LONG, started_at=TIME, ended_at=TIME, error=STRING),
+    starts_empty=True,
+)
+
 # A plain corpus from outside the store: texts, their precomputed vectors, and questions.
 CORPUS = Table("documents", columns(doc_id=LONG, text=STRING))
 CORPUS_VECTORS = Table("embeddings", columns(vec_id=LONG, embedding=VECTOR))

@@ -5,8 +5,9 @@ under `commits/` that lists the folders of every table. Readers see only listed
 job that stops half way leaves no trace, and documents, tasks and messages change together.
 Nothing is ever overwritten, so every earlier version stays readable.
 
-Only changed rows are written. Reading joins them over the older rows; `compact_tables` folds
-them in.
+Only changed rows are written, and reading hides the older rows by a broadcast of the changed keys.
+A commit that would make those too large to broadcast folds all changes into a new base instead,
+so no read ever shuffles the base.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import json
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from hashlib import sha256
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -25,11 +27,13 @@ from pyspark.sql import types as T
 
 from docvec.sources.files import Location
 from docvec.sources.scratch import scratch_path, write_measured
-from docvec.sources.sizes import are_few_keys
+from docvec.sources.sizes import key_bytes, keys_fit_broadcast
 from docvec.sources.tables import BOOLEAN, DELETED, LONG, Part, Table, Write
 
+# A stream of files would otherwise skip those that look much older than the newest.
+NEVER_TOO_OLD = "36500d"
+
 _VERSION = "_version"
-_CHANGES = ("update", "merge")
 
 # HDFS refuses to rename onto an existing file; other file systems rely on this lock.
 _PUBLISHING = threading.Lock()
@@ -67,12 +71,13 @@ class Warehouse:
         return Snapshot(self, version, parts, record["layouts"], marks)
 
     def appends(self, table: Table) -> DataFrame:
-        """A stream of the parts that commits append to a table, from the first commit on."""
+        """A stream of each `folder` that a commit appends to a table, from the first commit on."""
         Location(self.spark, self.commit_folder).make_folder()
         schema = "added array<struct<table: string, kind: string, folder: string, size: long>>"
-        added = self.spark.readStream.json(self.commit_folder, schema).selectExpr("inline(added)")
+        reader = self.spark.readStream.option("maxFileAge", NEVER_TOO_OLD)
+        added = reader.json(self.commit_folder, schema).selectExpr("inline(added)")
         of_table = added.where(F.col("table") == table.name)
-        return of_table.where("kind = 'append' AND size > 0").select(*Part._fields)
+        return of_table.where("kind = 'append' AND size > 0").select("folder")
 
     def commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.commit_folder}/{version:012d}.json")
@@ -123,21 +128,27 @@ class Snapshot:
     def parts_of(self, table: Table) -> list[Part]:
         return self.parts[table.name] if self.has(table) else self.warehouse.input_parts(table)
 
+    def fingerprint(self, table: Table) -> str:
+        """A digest that differs as soon as the table has been written to."""
+        return sha256(" ".join(part.folder for part in self.parts_of(table)).encode()).hexdigest()
+
     def read(self, table: Table) -> DataFrame:
         """The current rows of a table."""
         parts = self.parts_of(table)
         if not parts and not table.starts_empty:
             raise FileNotFoundError(f"there is no table {self.warehouse.input_path(table)}")
-        schema = table.schema or self.table(table.name).schema
-        changed = [part for part in parts if part.kind in _CHANGES]
+        return self._combined(table, parts, table.schema or self.table(table.name).schema)
+
+    def _combined(self, table: Table, parts: list[Part], schema: T.StructType) -> DataFrame:
+        changed = [part for part in parts if part.is_change]
         if not changed:
             return self.warehouse.scan(parts, schema)
 
         stored = T.StructType([*schema]).add(_VERSION, LONG).add(DELETED, BOOLEAN)
-        rows = self.warehouse.scan([part for part in parts if part.kind not in _CHANGES], stored)
+        rows = self.warehouse.scan([part for part in parts if not part.is_change], stored)
         changes = self.warehouse.scan(changed, stored)
         newer = changes.selectExpr(f"{table.key} AS _key", f"{_VERSION} AS _newer")
-        if are_few_keys(self.warehouse.spark, sum(part.size for part in changed)):
+        if self._has_few_changes(parts):
             newer = F.broadcast(newer)
         outdated = F.expr(f"{table.key} = _key AND coalesce({_VERSION}, 0) < _newer")
         kept = rows.join(newer, outdated, "left_anti")
@@ -147,34 +158,54 @@ class Snapshot:
             changes = latest.select(table.key, "latest.*")
         return kept.unionByName(changes.where(f"{DELETED} IS NOT TRUE")).drop(_VERSION, DELETED)
 
+    def _has_few_changes(self, parts: list[Part]) -> bool:
+        return keys_fit_broadcast(self.warehouse.spark, sum(part.key_bytes for part in parts))
+
     def stage(self, write: Write) -> Write:
         """Put rows on disk without committing them, so that a job can read them back first."""
         if write.part:
             return write
-        schema = write.table.schema or write.rows.schema
-        if write.kind in _CHANGES:
+        table, measures, folders = write.table, {"size": F.count("*")}, None
+        part = Part(write.kind, f"data/{table.name}/{uuid4().hex}")
+        schema = table.schema or write.rows.drop(DELETED).schema
+        if part.is_change:
             schema = T.StructType([*schema]).add(DELETED, BOOLEAN)
+            measures["key_bytes"] = key_bytes(table.key)
         rows = write.rows.to(schema).selectExpr("*", f"{self.version + 1}L AS {_VERSION}")
-        part = Part(write.kind, f"data/{write.table.name}/{uuid4().hex}")
-        path = self.warehouse.path(part)
-        written, measured = write_measured(rows, path, write.partition_by, size=F.count("*"))
+        if table.clustering and write.kind == "replace":
+            # Rebalancing splits an oversized folder over several tasks and files.
+            folders = table.clustering[0]
+            rows = rows.hint("rebalance", folders).sortWithinPartitions(*table.clustering)
+        written, measured = write_measured(rows, self.warehouse.path(part), folders, **measures)
         return write._replace(rows=written.drop(_VERSION), part=part._replace(**measured))
 
+    def _stage_or_fold(self, write: Write) -> Write:
+        """Stage a write, and rewrite its table if reads could no longer broadcast the changes."""
+        staged, table = self.stage(write), write.table
+        if not (staged.part.is_change and staged.part.size):
+            return staged
+        parts = [*self.parts_of(table), staged.part]
+        if self._has_few_changes(parts):
+            return staged
+        whole = self._combined(table, parts, staged.rows.drop(DELETED).schema)
+        base = self.stage(table.replace(whole)).part
+        return staged._replace(part=base._replace(kind=write.kind, folded=True))
+
     def commit(self, *writes: Write, marks: dict[str, Any] | None = None) -> Snapshot:
         """Apply at most one write per table and record marks, all of it or none."""
         if len({write.table.name for write in writes}) < len(writes):
             raise ValueError("a commit writes to each table at most once")
-        stage = inheritable_thread_target(self.warehouse.spark)(self.stage)
+        stage = inheritable_thread_target(self.warehouse.spark)(self._stage_or_fold)
         with ThreadPoolExecutor() as pool:
             others = pool.map(stage, writes[1:])
-            staged = [*map(self.stage, writes[:1]), *others]
+            staged = [*map(self._stage_or_fold, writes[:1]), *others]
         added = [{"table": write.table.name, **write.part._asdict()} for write in staged]
 
         with _PUBLISHING:
             latest = self.warehouse.snapshot()
             for write in staged:
                 self._check_still_applies(write, latest)
-            after = latest._extended(staged, marks or {})
+            after = latest._extended(staged, marks or {}, self)
             record = {"parts": after.parts, "layouts": after.layouts, "marks": after.marks}
             text = json.dumps({"added": added, **record})
             if not self.warehouse.commit_file(after.version).publish_text(text):
@@ -193,12 +224,15 @@ class Snapshot:
         if any({kind, write.kind} != {"append", "update"} for kind in kinds):
             raise ConcurrentCommit(f"{name} changed after version {self.version} was read")
 
-    def _extended(self, staged: list[Write], marks: dict[str, Any]) -> Snapshot:
+    def _extended(self, staged: list[Write], marks: dict[str, Any], read: Snapshot) -> Snapshot:
+        """This version with the writes of a job that had `read` it or an earlier one."""
         parts, layouts, version = dict(self.parts), dict(self.layouts), self.version + 1
         for write in staged:
-            table = write.table
+            table, marks = write.table, marks | (write.marks or {})
             earlier = [] if write.kind == "replace" else self.parts_of(table)
-            adds_nothing = earlier and write.part.size == 0
+            if write.part.folded:
+                earlier = earlier[len(read.parts_of(table)) :]
+            adds_nothing = earlier and write.part.size == 0 and not write.part.folded
             parts[table.name] = earlier if adds_nothing else [*earlier, write.part]
             schema = table.schema or write.rows.drop(DELETED).schema
             layouts[table.name] = {"schema": schema.jsonValue(), "key": table.key}

@@ -32,6 +32,9 @@ TIMES = [
     *["2025-03-09T02:30:00.1234567", " 2025-03-09", "2025-03-09\n", "2025-03-09T02:30:00+0200"],
 ]
 
+# Periods that nest, repeat, cover nothing, and begin or end just when requests are made.
+OUTAGE_MINUTES = [(-9, 4), (-5, -4), (-9, 4), (400, 420), (840, 841), (1260, 1260), (1700, 1600)]
+
 ODD_PAYLOADS = [
     *[None, "", " ", "null", "[]", "{}", '"text"', "7", '[{"id": "ab"}]', '{"id": "ab", "repo'],
     '{"id": 12, "repository": "corpus_raw_inputs", "meta": {"track_id": 12}}',
@@ -287,6 +290,15 @@ class _Builder:
             "documents": [{"doc_id": 200 - n, "text": self._prose()} for n in range(120)],
             "embeddings": [{"vec_id": n, "embedding": self.vector()} for n in range(60, 170)],
             "benchmark": [{"item_id": n, "text": self._prose()} for n in range(15)],
+            "model_outages": [
+                {
+                    "outage_id": number,
+                    "started_at": NOW + timedelta(minutes=start),
+                    "ended_at": NOW + timedelta(minutes=end),
+                    "error": ["down", None, ""][number % 3],
+                }
+                for number, (start, end) in enumerate(OUTAGE_MINUTES)
+            ],
         }
 
     def _prose(self):

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from docvec.sources import tables
@@ -102,6 +103,19 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans():
+    """Collect the plan of everything that jobs in the block write, by the folder written."""
+    write, plans = DataFrameWriter.parquet, {}
+
+    def recording(writer, path, **options):
+        plans[path] = plan_of(writer._df)
+        write(writer, path, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
 @contextmanager
 def stopping_at_commit(number, *, after=False):
     """Expect the job in the block to die just before, or just after, its n-th commit."""

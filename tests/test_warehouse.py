@@ -10,6 +10,9 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from docvec.plans import document_writes, upkeep
+from docvec.plans.document_reads import find_single_page
+from docvec.plans.embedding import backfill_embedding
+from docvec.plans.search import vector_topk
 from docvec.sources.literals import local_table
 from docvec.sources.scratch import materialize, materialize_measured, scratch_scope, shared_folder
 from docvec.sources.store_files import IncompatibleStore
@@ -24,7 +27,7 @@ from docvec.sources.tables import (
     columns,
 )
 from docvec.sources.warehouse import ConcurrentCommit, open_tables
-from tests.sequential import with_hex_id
+from tests.sequential import backfilled, known_vectors, with_hex_id
 from tests.support import assert_same, by, committed, plan_of, rows_of, write_rows
 
 COUNTS = Table("counts", columns(name=STRING, count=INT), key="name", starts_empty=True)
@@ -88,17 +91,30 @@ def test_missing_inputs_are_errors_but_missing_stores_are_empty(spark, tmp_path)
         open_tables(spark, str(tmp_path / "misspelt")).read(DOCUMENTS)
 
 
-def test_changes_are_read_without_a_shuffle_and_compacted_away(spark, sample, target):
+def test_few_changes_are_read_without_a_shuffle(spark, sample, target):
     document_writes.apply_document_requests(spark, sample.path, target)
-    layered = open_tables(spark, sample.path, target).read(DOCUMENTS)
-    assert "Exchange hashpartitioning" not in plan_of(layered)
-
-    report = by("table_name", rows_of(upkeep.compact_tables(spark, sample.path, target)))
-    assert report["raw_inputs"]["folders_before"] == 2
-    assert report["raw_inputs"]["n_rows"] == layered.count()
-    compacted = open_tables(spark, sample.path, target).read(DOCUMENTS)
-    assert "Join" not in plan_of(compacted)
-    assert_same(compacted, rows_of(layered))
+    tables = open_tables(spark, sample.path, target)
+    assert len(tables.parts_of(DOCUMENTS)) == 2
+    assert "Exchange hashpartitioning" not in plan_of(tables.read(DOCUMENTS))
+
+
+@pytest.mark.usefixtures("large_plans")
+def test_changes_too_many_to_broadcast_are_folded_in_at_their_commit(spark, awkward, target):
+    backfill_embedding(spark, awkward.path, target)
+    filled = backfilled(awkward.rows("raw_inputs"), known_vectors(awkward))
+    assert_same(committed(spark, awkward, target, DOCUMENTS), filled)
+    for job in (vector_topk, find_single_page):
+        assert "Exchange" not in plan_of(job(spark, awkward.path, target))
+
+
+@pytest.mark.usefixtures("large_plans")
+def test_folding_keeps_rows_that_are_appended_meanwhile(spark, target, rows):
+    shared = open_tables(spark, None, target).commit(COUNTS.append(rows(a=1, b=1)))
+    earlier = shared.commit(COUNTS.append(rows(c=1)))
+    shared.commit(COUNTS.update(rows(a=2, b=None)))
+    latest = earlier.commit(COUNTS.append(rows(d=1)))
+    assert counts_in(latest) == {"a": 2, "c": 1, "d": 1}
+    assert counts_in(latest.commit(COUNTS.update(rows(a=None, c=None, d=None)))) == {}
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_frees_its_own(spark):
