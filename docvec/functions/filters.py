@@ -5,31 +5,26 @@ A filter is a nested list: `[op, column, value]` with op `eq`, `ne`, `gt`, `gte`
 Logic is three-valued, as in SQL. Values only ever become literals.
 """
 
-import json
-import math
 import operator
 import re
+import reprlib
 from collections.abc import Sequence
 from datetime import datetime
 from typing import Any, NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docvec.functions.times import read_iso, time_literal
-from docvec.functions.vectors import vector_literal
-from docvec.sources.tables import DOCUMENT_COLUMNS
+from docvec.functions.deep_json import read_json
+from docvec.functions.times import read_iso
+from docvec.functions.vectors import as_floats
+from docvec.settings import as_utc
+from docvec.sources.tables import DOCUMENT_COLUMNS, STRING
 
 Filter = Sequence[Any] | str | None
 
-_COMPARISONS = {
-    "eq": operator.eq,
-    "ne": operator.ne,
-    "gt": operator.gt,
-    "gte": operator.ge,
-    "lt": operator.lt,
-    "lte": operator.le,
-}
+_COMPARISONS = {"eq": "=", "ne": "!=", "gt": ">", "gte": ">=", "lt": "<", "lte": "<="}
 _OPERAND_COUNTS = {"and": 2, "or": 2, "not": 1, "in": 2} | dict.fromkeys(_COMPARISONS, 2)
 
 # Spark walks expressions recursively. Filters up to this size stay plain AND/OR trees, which
@@ -42,10 +37,10 @@ class InvalidRequest(ValueError):
 
 
 class _Term(NamedTuple):
-    """A comparison, or an `and` or `or` of two terms with the smaller one first."""
+    """A comparison in SQL, or an `and` or `or` of two terms with the smaller one first."""
 
     size: int
-    test: Column | None = None
+    test: str | None = None
     is_or: bool = False
     parts: tuple["_Term", ...] = ()
 
@@ -58,15 +53,29 @@ def matches(where: Filter, embedding_size: int | None, *, negate: bool = False)
     return _column(_without_negation(_decoded(where), negate, embedding_size))
 
 
-def _decoded(where: Filter) -> Any:
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not a JSON value")
+def filter_problem(where_json: Column, embedding_size: int | None) -> Column:
+    """Why each filter of a column is invalid; null for those that are valid."""
+
+    def problem(where: str | None) -> str | None:
+        try:
+            _without_negation(_decoded(where), False, embedding_size)
+        except InvalidRequest as error:
+            return str(error)
+        return None
+
+    @F.arrow_udf(STRING)
+    def problems(filters: pa.Array) -> pa.Array:
+        return pa.array(map(problem, filters.to_pylist()), pa.string())
 
+    return problems(where_json)
+
+
+def _decoded(where: Filter) -> Any:
     if not isinstance(where, str):
         return [] if where is None else where
     try:
-        return json.loads(where, parse_constant=refuse)
-    except (ValueError, RecursionError) as error:
+        return read_json(where)
+    except ValueError as error:
         raise InvalidRequest(f"unreadable filter: {error}") from error
 
 
@@ -82,8 +91,8 @@ def _without_negation(root: Any, negate: bool, embedding_size: int | None) -> _T
             outline.append(_Term(0, is_or=(op == "or") != negated))
             pending += [(operand, negated) for operand in operands]
         else:
-            test = _comparison(op, *operands, embedding_size) if op else F.lit(True)
-            outline.append(_Term(1, ~test if negated else test))
+            test = _comparison(op, *operands, embedding_size) if op else "true"
+            outline.append(_Term(1, f"NOT ({test})" if negated else test))
 
     finished: list[_Term] = []
     for term in reversed(outline):
@@ -102,7 +111,7 @@ def _split(node: Any) -> tuple[str | None, Sequence[Any]]:
         return None, ()
     op, *operands = node
     if not isinstance(op, str) or op not in _OPERAND_COUNTS:
-        raise InvalidRequest(f"unknown filter op {op!r}")
+        raise InvalidRequest(f"unknown filter op {reprlib.repr(op)}")
     if len(operands) < _OPERAND_COUNTS[op]:
         raise InvalidRequest(f"filter op {op!r} lacks an operand")
     return op, operands[: _OPERAND_COUNTS[op]]
@@ -116,43 +125,47 @@ def _column(term: _Term) -> Column:
         decides = _column(small) if term.is_or else ~_column(small).eqNullSafe(True)
         case = (F if case is None else case).when(decides, term.is_or)
         term = large
-    rest = term.test
-    if rest is None:
+    if term.test:
+        rest = F.expr(term.test)
+    else:
         rest = (operator.or_ if term.is_or else operator.and_)(*map(_column, term.parts))
     return rest if case is None else case.otherwise(rest)
 
 
-def _comparison(op: str, name: Any, value: Any, embedding_size: int | None) -> Column:
+def _comparison(op: str, name: Any, value: Any, embedding_size: int | None) -> str:
     if name not in DOCUMENT_COLUMNS:
-        raise InvalidRequest(f"unknown column {name!r}")
-    column = F.col(name)
+        raise InvalidRequest(f"unknown column {reprlib.repr(name)}")
     if op == "in":
         if not isinstance(value, list | tuple):
             raise InvalidRequest("filter op 'in' needs a list of values")
-        literals = [_literal(name, item, embedding_size) for item in value]
-        return column.isin(literals) if literals else F.lit(False)
+        literals = ", ".join(_literal(name, item, embedding_size) for item in value)
+        return f"{name} IN ({literals})" if literals else "false"
+    compared = name
     if name == "embedding" and op not in ("eq", "ne"):
         # A null element ranks above every number, as NaN does; Spark would rank it lowest.
-        column = F.transform(column, lambda x: F.coalesce(x, F.lit(math.nan).cast("float")))
-    return _COMPARISONS[op](column, _literal(name, value, embedding_size))
+        compared = "transform(embedding, x -> coalesce(x, FLOAT('NaN')))"
+    return f"{compared} {_COMPARISONS[op]} {_literal(name, value, embedding_size)}"
 
 
-def _literal(name: str, value: Any, embedding_size: int | None) -> Column:
+def _literal(name: str, value: Any, embedding_size: int | None) -> str:
+    """A checked value in SQL. Texts are written in hex, so nothing in them needs escaping."""
     try:
         match name, value:
-            case (_, None) | ("id", bytes()):
-                return F.lit(value)
+            case _, None:
+                return "NULL"
+            case "id", bytes():
+                return f"X'{value.hex()}'"
             case "id", str() if re.fullmatch("(?:[0-9a-fA-F]{2})+", value):
-                return F.lit(bytes.fromhex(value))
-            case "created", datetime():
-                return time_literal(value)
-            case "created", str():
-                return time_literal(read_iso(value))
+                return f"X'{value}'"
+            case "created", datetime() | str():
+                moment = read_iso(value) if isinstance(value, str) else as_utc(value)
+                return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
             case "embedding", [_, *_] if embedding_size in (None, len(value)):
                 if {type(number) for number in value} <= {int, float}:
-                    return vector_literal(value)
+                    listed = ",".join(map(repr, as_floats(value)))
+                    return f"CAST(split('{listed}', ',') AS ARRAY<FLOAT>)"
             case "text" | "flux_task_id", str():
-                return F.lit(value.encode()).cast("string")
+                return f"STRING(X'{value.encode().hex()}')"
     except (ValueError, OverflowError) as error:
         raise InvalidRequest(f"bad value for {name}: {error}") from error
     raise InvalidRequest(f"bad value for {name}")

@@ -62,12 +62,6 @@ def as_floats(values: Sequence[float]) -> list[float]:
         return np.asarray(values, dtype=np.float32).tolist()
 
 
-def vector_literal(values: Sequence[float]) -> Column:
-    """Numbers as an `array<float>` column."""
-    listed = ",".join(map(repr, as_floats(values)))
-    return F.split(F.lit(listed), ",").cast("array<float>")
-
-
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Vectors of one length as unit rows, and which of them have no direction (and become 0)."""
     flat = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)

@@ -1,9 +1,8 @@
 """Filter, sort, page and project requests against the document store."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 from itertools import batched
 from typing import NamedTuple
 
@@ -16,7 +15,7 @@ from docvec.operators.joins import lookup
 from docvec.operators.ordering import numbered
 from docvec.operators.views import selected_columns
 from docvec.sources.literals import local_table
-from docvec.sources.scratch import materialize
+from docvec.sources.scratch import materialize, union_in_turn
 from docvec.sources.sizes import MIB, estimated_bytes, in_long_tasks
 from docvec.sources.tables import (
     BOOLEAN,
@@ -111,9 +110,14 @@ def find(documents: DataFrame, request: FindRequest, embedding_size: int | None)
     return page.select((position - skipped).alias("position"), *request.shown())
 
 
-def scan_groups(requests: DataFrame) -> list[tuple[Row, ...]]:
-    """Saved requests in groups that each share a scan; one empty group if there are none."""
-    return list(batched(requests.toLocalIterator(), REQUESTS_PER_SCAN)) or [()]
+def scan_groups(requests: DataFrame) -> Iterator[tuple[Row, ...]]:
+    """Saved requests in groups that each share a scan; one empty group if there are none.
+
+    They are fetched a partition at a time, as the groups are needed.
+    """
+    groups = batched(requests.toLocalIterator(), REQUESTS_PER_SCAN)
+    yield next(groups, ())
+    yield from groups
 
 
 def passed_slots(tests: Sequence[Column]) -> Column:
@@ -134,12 +138,36 @@ class Page(NamedTuple):
 
 
 _PAGE_COLUMNS = columns(slot=INT, request_id=LONG, skipped=LONG, last=LONG, shown=STRINGS)
+_REFUSAL_COLUMNS = columns(request_id=LONG, position=LONG, reason=STRING)
+
+
+def find_many(documents: DataFrame, requests: DataFrame, embedding_size: int | None) -> DataFrame:
+    """Rows of `request_id`, `position` and the document columns, null where not selected.
+
+    A request that cannot be run has one row, at position 0, with the `reason`.
+    """
+    probe = None
+    if estimated_bytes(documents) > 4 * PROBE_BYTES:
+        probe = materialize(documents.sample(PROBE_BYTES / estimated_bytes(documents), seed=0))
 
+    def answered(group: Sequence[Row]) -> DataFrame:
+        pages, rejected = _checked(group, embedding_size)
+        pages = [page for page in pages if page.last != page.skipped]
+        if probe is not None:
+            pages = _bounded(pages, probe)
+        ids = _page_ids(documents, pages, scan_once=probe is not None)
+        found = lookup(ids, documents, "id", "inner", row_id="request_id", costly=True)
+        found = found.select("request_id", "position", *selected_columns("shown"))
+        refusals = local_table(documents.sparkSession, rejected, _REFUSAL_COLUMNS).coalesce(1)
+        return found.unionByName(refusals, allowMissingColumns=True)
 
-def check_requests(requests: DataFrame, embedding_size: int | None) -> tuple[list[Page], DataFrame]:
-    """Sort saved requests into pages to fetch and rejected ones with a `reason`."""
+    return union_in_turn(map(answered, scan_groups(requests)))
+
+
+def _checked(group: Sequence[Row], embedding_size: int | None) -> tuple[list[Page], list[tuple]]:
+    """Sort saved requests into pages to fetch and rows for those that are rejected."""
     pages, rejected = [], []
-    for row in requests.toLocalIterator():
+    for row in group:
         request = FindRequest(
             row.select_fields, row.where_json, row.order_fields, row.row_limit, row.row_offset
         )
@@ -147,25 +175,8 @@ def check_requests(requests: DataFrame, embedding_size: int | None) -> tuple[lis
             test, keys = matches(request.where, embedding_size), request.sort_keys()
             pages.append(Page(row.request_id, test, keys, *request.span(), request.shown()))
         except InvalidRequest as error:
-            rejected.append((row.request_id, str(error)))
-    schema = columns(request_id=LONG, reason=STRING)
-    return pages, local_table(requests.sparkSession, rejected, schema).coalesce(1)
-
-
-def find_many(documents: DataFrame, pages: Sequence[Page]) -> DataFrame:
-    """Rows of `request_id`, `position` and the document columns, null where not selected."""
-    groups = list(batched((p for p in pages if p.last != p.skipped), REQUESTS_PER_SCAN)) or [()]
-    if _is_large(documents):
-        probe = materialize(documents.sample(PROBE_BYTES / estimated_bytes(documents), seed=0))
-        groups = [_bounded(group, probe) for group in groups]
-    ids = [_page_ids(documents, group, scan_once=_is_large(documents)) for group in groups]
-    ids = reduce(DataFrame.union, ids)
-    found = lookup(ids, documents, "id", "inner", row_id="request_id", costly=True)
-    return found.select("request_id", "position", *selected_columns("shown"))
-
-
-def _is_large(documents: DataFrame) -> bool:
-    return estimated_bytes(documents) > 4 * PROBE_BYTES
+            rejected.append((row.request_id, 0, str(error)))
+    return pages, rejected
 
 
 def _bounded(pages: Sequence[Page], probe: DataFrame) -> list[Page]:
@@ -238,7 +249,7 @@ def count_matches(
 ) -> DataFrame:
     """For each request's filter: for how many documents it is true, false and unknown."""
     groups = scan_groups(requests.select("request_id", "where_json"))
-    return reduce(DataFrame.union, [_count_group(documents, g, embedding_size) for g in groups])
+    return union_in_turn(_count_group(documents, group, embedding_size) for group in groups)
 
 
 def _count_group(documents: DataFrame, group: Sequence[Row], size: int | None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exact searches by vector: one query, a table of queries, and queries with filters."""
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from docvec.operators.find import FindRequest, passed_slots, scan_groups
 from docvec.operators.nearest import nearest, query_set
 from docvec.operators.views import selected_columns
 from docvec.sources.literals import local_table
+from docvec.sources.scratch import union_in_turn
 from docvec.sources.sizes import in_long_tasks
 from docvec.sources.tables import INT, STRING, columns
 
@@ -90,8 +91,8 @@ def search_requests(queries: DataFrame, documents: DataFrame, size: int | None)
 
     A query with a bad vector or filter gives one `rejected` row and hinders no other.
     """
-    results = []
-    for slotted, tests in by_filter(queries, size):
+
+    def answered(slotted: DataFrame, tests: list[Column]) -> DataFrame:
         runnable = is_valid(F.col("embedding"), size) & F.isnotnull("slot")
         asking = slotted.where(runnable).select(
             F.struct("query_id", "select_fields").alias("query"),
@@ -110,5 +111,6 @@ def search_requests(queries: DataFrame, documents: DataFrame, size: int | None)
         rejected = slotted.where(~runnable).selectExpr(
             "query_id", "0 AS rank", "'rejected' AS status"
         )
-        results.append(found.unionByName(rejected, allowMissingColumns=True))
-    return reduce(DataFrame.union, results)
+        return found.unionByName(rejected, allowMissingColumns=True)
+
+    return union_in_turn(starmap(answered, by_filter(queries, size)))

@@ -52,12 +52,12 @@ def find_documents(
     A bad request gives one `rejected` row; the reason goes to `rejected_find_requests`.
     """
     tables = open_tables(spark, source, target)
-    pages, rejected = find.check_requests(tables.read(FIND_REQUESTS), settings.embedding_size)
+    documents, requests = tables.read(DOCUMENTS), tables.read(FIND_REQUESTS)
+    found = find.find_many(documents, requests, settings.embedding_size)
+    rejected = found.where("reason IS NOT NULL").select("request_id", "reason")
     tables.commit(REJECTED_FINDS.replace(rejected))
-    found = find.find_many(tables.read(DOCUMENTS), pages)
-    found = found.selectExpr("request_id", "position", "'ok' AS status", *DOCUMENT_COLUMNS)
-    refusals = rejected.selectExpr("request_id", "0L AS position", "'rejected' AS status")
-    return found.unionByName(refusals, allowMissingColumns=True)
+    status = "if(reason IS NULL, 'ok', 'rejected') AS status"
+    return found.selectExpr("request_id", "position", status, *DOCUMENT_COLUMNS)
 
 
 def find_single_page(

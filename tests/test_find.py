@@ -100,6 +100,13 @@ def test_filters_nested_beyond_the_recursion_limit(awkward, documents):
         assert {row["id"] for row in rows_of(found)} == expected
 
 
+def test_json_filters_have_no_greatest_depth(documents):
+    where = '["not", ' * 50_001 + '["eq", "text", ""]' + "]" * 50_001
+    assert documents.where(matches(where, 64)).count() == documents.where("text != ''").count()
+    with pytest.raises(InvalidRequest, match="unknown filter op"):
+        matches("[" * 50_000 + "]" * 50_000, 64)
+
+
 def test_a_shallow_page_pushes_its_filter_down_and_needs_no_shuffle(spark, awkward):
     plan = plan_of(document_reads.find_single_page(spark, awkward.path))
     assert "TakeOrderedAndProject" in plan
