@@ -1,114 +1,168 @@
-"""Dividing vectors into cells of similar direction, by spherical k-means.
+"""Dividing vectors into cells of similar direction, by spherical k-means over all of them.
 
 MLlib's k-means compares vectors with centres one pair at a time under the cosine measure. With
 thousands of cells a matrix product per block is many times faster, so its steps are done here:
-tasks sum the vectors of each cell, and Spark adds the sums up.
+tasks sum the vectors of each cell, and a shuffle by cell adds the sums up.
 """
 
 import math
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from docvec.functions.vectors import unit_rows
 from docvec.operators.nearest import GROUPS_PER_SHARD
 from docvec.operators.scoring import tiles
 from docvec.sources.scratch import materialize
+from docvec.sources.sizes import MIB
 
-# Bounds the centres, which every task holds: 64 MiB for vectors of 64 elements.
-MAX_CELLS = 2**18
+# Centres are broadcast in blocks of at most this size, with one pass over the rows for each.
+CENTRE_BLOCK_BYTES = 256 * MIB
 
-# Centres are learned from about this many vectors each. All vectors are then assigned.
-_TRAINING_VECTORS_PER_CELL = 256
-_TRAINING_VECTORS_PER_TASK = 10_000
-_ITERATIONS = 4
+# Learning ends when a step raises the mean similarity by less than this share of it.
+TOLERANCE = 0.005
 
-# Up to this many cells, the starting centres are the most varied of several candidates each.
-_CAREFULLY_SEEDED_CELLS = 1_024
-_CANDIDATES_PER_CELL = 4
+_SEEDING_ROUNDS = 3
+_MISSING_SHARE_ALLOWED = 0.1
 
-_TRIAL_QUERIES = 256
+# Directions closer than this cannot be told apart in single precision.
+_SAME_DIRECTION = 1e-6
 
+_SUMS = "cell int, total array<double>"
 
-class Cells(NamedTuple):
-    """Unit `centres`, and some stored vectors that seeded none, to try the index with."""
 
-    centres: np.ndarray
-    trial_queries: np.ndarray
+def learn_centres(vectors: DataFrame, size: int) -> np.ndarray:
+    """About as many unit centres as the square root of the number of searchable `embedding`s.
 
+    Seeds are drawn in a few rounds, each favouring the vectors far from all centres so far. Cells
+    that lose their vectors are seeded anew, for as long as there are directions left.
+    """
+    vectors = vectors.select("embedding")
+    total, centres = vectors.count(), np.empty((0, size), np.float32)
+    if total == 0:
+        return centres
+    wanted, draws = math.isqrt(total - 1) + 1, count()
+    for rounds_left in range(_SEEDING_ROUNDS, 0, -1):
+        share = math.ceil((wanted - len(centres)) / rounds_left)
+        centres = _with_seeds(vectors, centres, share, next(draws))
 
-def learn_cells(vectors: DataFrame, size: int) -> Cells:
-    """About as many cells as the square root of the number of searchable `embedding`s."""
-    count = vectors.count()
-    if count == 0:
-        return Cells(np.empty((0, size), np.float32), np.empty((0, size)))
-    cells = min(math.isqrt(count - 1) + 1, MAX_CELLS)
-    wanted = cells * (_CANDIDATES_PER_CELL if cells <= _CAREFULLY_SEEDED_CELLS else 1)
-    share = min(cells * _TRAINING_VECTORS_PER_CELL / count, 1.0)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    tasks = min(math.ceil(count * share / _TRAINING_VECTORS_PER_TASK), cores)
-    training = materialize(vectors.select("embedding").sample(share, seed=0).repartition(tasks))
-
-    drawn = _draw_distinct(training, count * share, wanted + _TRIAL_QUERIES)
-    if len(drawn) < cells and share < 1:
-        drawn = _draw_distinct(vectors, count, wanted + _TRIAL_QUERIES)
-    centres = _most_varied(drawn[:wanted], cells) if wanted > cells else drawn[:cells]
-    for _ in range(_ITERATIONS):
-        centres = _recentred(training, centres.astype(np.float32))
-    return Cells(_similar_together(centres).astype(np.float32), drawn[-_TRIAL_QUERIES:])
-
+    before = 0.0
+    while True:
+        occupied, cohesion = _recentred(vectors, centres)
+        missing = wanted - len(occupied)
+        needed = missing if missing > _MISSING_SHARE_ALLOWED * wanted else 0
+        centres = _with_seeds(vectors, occupied, needed, next(draws))
+        if len(centres) == len(occupied) and cohesion - before <= TOLERANCE * cohesion:
+            return _similar_together(centres)
+        before = cohesion
+
+
+def with_nearest_cells(rows: DataFrame, centres: np.ndarray, wanted: Column) -> DataFrame:
+    """Add `cells`: the `wanted` nearest to each `embedding`, each as `cell` and `similarity`."""
+    per_block = max(CENTRE_BLOCK_BYTES // (centres.shape[1] * centres.itemsize), 1)
+    spark = rows.sparkSession
+    rows = rows.withColumn("cells", _nearest_in_block(spark, centres[:per_block], 0, wanted))
+    for first in range(per_block, len(centres), per_block):
+        further = _nearest_in_block(spark, centres[first : first + per_block], first, wanted)
+        merged = F.slice(F.sort_array(F.concat("cells", further)), 1, wanted)
+        rows = materialize(rows).withColumn("cells", merged)
+    return rows
+
+
+def _nearest_in_block(spark: SparkSession, block: np.ndarray, first: int, wanted: Column) -> Column:
+    shared = spark.sparkContext.broadcast(block)
+
+    @F.arrow_udf("array<struct<distance: float, cell: int, similarity: double>>")
+    def nearest(vectors: pa.Array, wanted: pa.Array) -> pa.Array:
+        directions = shared.value / np.linalg.norm(shared.value.astype(float), axis=1)[:, None]
+        units, _ = unit_rows(vectors)
+        wanted, found = np.minimum(wanted.to_numpy(), len(directions)), []
+        for rows in tiles(np.arange(len(units)), max(len(directions), 1)):
+            similarities = (units[rows] @ directions.T).clip(-1, 1)
+            # Comparing in single precision hides rounding noise, so equal directions share a cell.
+            distances = 1 - similarities.astype(np.float32)
+            cells = _least_first(distances, wanted[rows].max())
+            line, place = np.nonzero(np.arange(cells.shape[1]) < wanted[rows, None])
+            cell = cells[line, place]
+            found.append((distances[line, cell], cell + first, similarities[line, cell]))
+        fields = [np.concatenate(field) for field in zip(*found, strict=True)]
+        listed = pa.StructArray.from_arrays(fields, ["distance", "cell", "similarity"])
+        return pa.ListArray.from_arrays(np.append(0, wanted.cumsum()), listed)
+
+    return nearest("embedding", wanted)
+
+
+def _least_first(distances: np.ndarray, most: int) -> np.ndarray:
+    """Per row, the columns of the `most` least distances in order, ties to the lower column."""
+    keys = distances.view(np.int32).astype(np.int64) << 32 | np.arange(distances.shape[1])
+    if most == 1:
+        keys = keys.min(axis=1, keepdims=True)
+    elif most < keys.shape[1]:
+        keys = np.partition(keys, most, axis=1)[:, :most]
+    return np.sort(keys, axis=1).astype(np.int32)
+
+
+def _with_seeds(vectors: DataFrame, centres: np.ndarray, seeds: int, draw: int) -> np.ndarray:
+    """The centres and up to so many more, drawn in proportion to their distance from all of them.
+
+    Vectors are dealt into one lottery per seed, so the draw is a plain aggregate.
+    """
+    if seeds == 0:
+        return centres
+    distance = F.lit(1.0)
+    if len(centres):
+        vectors = with_nearest_cells(vectors, centres, F.lit(1))
+        distance = F.col("cells")[0]["distance"]
+    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(draw), "embedding"), 11) + 1) / 2.0**53
+    ticket = F.when(distance > _SAME_DIRECTION, -F.log(chance) / distance)
+    lottery = F.pmod(F.hash(F.lit(draw), "embedding"), F.lit(seeds)).alias("lottery")
+    winners = vectors.groupBy(lottery).agg(F.min_by("embedding", ticket).alias("embedding"))
+    drawn = winners.toArrow().sort_by("lottery")["embedding"].drop_null()
+    return np.vstack([centres, unit_rows(drawn)[0]], dtype=np.float32) if len(drawn) else centres
 
-def _draw_distinct(vectors: DataFrame, total: float, count: int) -> np.ndarray:
-    """The `count` different vectors with the lowest hashes among about `total`, as unit rows.
 
-    A limit on the hash keeps the final merge small. It is widened while copies leave too few.
-    """
-    lot = F.shiftrightunsigned(F.xxhash64("embedding"), 1) / 2.0**63
-    keyed, limit = vectors.select("embedding", lot.alias("lot")), count / total
-    while True:
-        limit *= 4
-        lowest = keyed.where(F.col("lot") <= limit).dropDuplicates(["lot"]).orderBy("lot")
-        drawn = lowest.limit(count).toArrow()
-        if len(drawn) == count or limit >= 1:
-            return unit_rows(drawn["embedding"])[0]
+def _recentred(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
+    """The mean direction of each cell that has vectors, and their summed similarity to these."""
+    placed = with_nearest_cells(vectors, centres, F.lit(1))
+    placed = placed.selectExpr("cells[0].cell AS cell", "embedding")
+    partial = placed.mapInArrow(_sum_directions, _SUMS)
+    summed = partial.repartition("cell").mapInArrow(_sum_totals, _SUMS).toArrow().sort_by("cell")
+    totals = _matrix(summed["total"])
+    lengths = np.linalg.norm(totals, axis=1, keepdims=True)
+    # Where the vectors of a cell cancel out, its centre stays.
+    moved = centres[summed["cell"].to_numpy()]
+    return np.divide(totals, lengths, out=moved, where=lengths > _SAME_DIRECTION), lengths.sum()
 
 
-def _most_varied(candidates: np.ndarray, count: int) -> np.ndarray:
-    """The candidates that are least like any before them, and no direction twice."""
-    earlier = np.tri(len(candidates), k=-1, dtype=bool)
-    likeness = np.where(earlier, candidates @ candidates.T, -1).max(axis=1)
-    chosen = np.argsort(likeness, kind="stable")[:count]
-    return candidates[chosen[likeness[chosen] < 1 - 1e-9]]
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
-def _closest(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    # Comparing in single precision hides rounding noise, so equal vectors share a cell.
-    scored = ((tile @ centres.T).astype(np.float32) for tile in tiles(units, len(centres)))
-    return np.concatenate([scores.argmax(axis=1) for scores in scored])
+def _sum_directions(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _sum_by_cell((block[0].to_numpy(), unit_rows(block[1])[0]) for block in blocks)
 
 
-def _recentred(training: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Move each centre to the mean direction of its vectors. One without any stays."""
+def _sum_totals(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _sum_by_cell((block[0].to_numpy(), _matrix(block[1])) for block in blocks)
 
-    def partial_sums(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(centres.shape)
-        for block in blocks:
-            units, _ = unit_rows(block["embedding"])
-            np.add.at(sums, _closest(units.astype(np.float32), centres), units)
-        entries = np.flatnonzero(sums)
-        yield pa.record_batch({"entry": entries, "value": sums.flat[entries]})
 
-    partial = training.mapInArrow(partial_sums, "entry long, value double")
-    totals = partial.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
-    sums = np.zeros(centres.shape)
-    sums.flat[totals["entry"].to_numpy()] = totals["value"].to_numpy()
-    lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-    return np.divide(sums, lengths, out=centres.astype(np.float64), where=lengths > 0)
+def _sum_by_cell(blocks: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    cells, totals = np.empty(0, np.int32), None
+    for more_cells, rows in blocks:
+        cells = np.append(cells, more_cells)
+        rows = rows if totals is None else np.vstack([totals, rows])
+        order = np.argsort(cells, kind="stable")
+        cells, starts = np.unique(cells[order], return_index=True)
+        totals = np.add.reduceat(rows[order], starts)
+    if totals is not None:
+        offsets = np.arange(len(cells) + 1) * totals.shape[1]
+        listed = pa.ListArray.from_arrays(offsets, totals.ravel())
+        yield pa.record_batch({"cell": cells, "total": listed})
 
 
 def _similar_together(centres: np.ndarray) -> np.ndarray:
@@ -120,51 +174,3 @@ def _similar_together(centres: np.ndarray) -> np.ndarray:
     axis = np.linalg.svd(centred, full_matrices=False).Vh[0]
     halves = np.split(centres[np.argsort(centred @ axis)], [shards // 2 * GROUPS_PER_SHARD])
     return np.concatenate([_similar_together(half) for half in halves])
-
-
-def nearest_cell(centres: np.ndarray) -> Column:
-    """A struct of the `cell` whose centre is closest to `embedding`, and their `similarity`."""
-
-    @F.arrow_udf(T.StructType().add("cell", "integer").add("similarity", "double"))
-    def assign(vectors: pa.Array) -> pa.Array:
-        directions = centres / np.linalg.norm(centres.astype(np.float64), axis=1, keepdims=True)
-        units, _ = unit_rows(vectors)
-        cells = _closest(units, directions).astype(np.int32)
-        similarities = np.einsum("ij,ij->i", units, directions[cells]).clip(-1, 1)
-        return pa.StructArray.from_arrays([cells, similarities], names=["cell", "similarity"])
-
-    return assign("embedding")
-
-
-def probing_order(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each unit row, the cells from the most similar centre to the least."""
-    return np.argsort(-(units @ centres.T).astype(np.float32), axis=1, kind="stable")
-
-
-def probed_groups(centres: np.ndarray, candidates: np.ndarray, total: int) -> Column:
-    """The groups `slot * cells + cell` that a query of `embedding, k, slot, effort` examines.
-
-    A query takes its nearest cells until it has the share `effort` of all cells, as many
-    candidates as that share of all `total` vectors, and at least `k`. So the narrower its filter,
-    the further it reaches, and it never comes back short.
-
-    Args:
-        candidates: For each filter slot and cell, how many vectors pass the filter.
-    """
-    cells = len(centres)
-
-    @F.arrow_udf(T.ArrayType(T.LongType()))
-    def probe(vectors: pa.Array, k: pa.Array, slots: pa.Array, efforts: pa.Array) -> pa.Array:
-        units, _ = unit_rows(vectors)
-        k, slots, efforts = (column.to_numpy()[:, None] for column in (k, slots, efforts))
-        groups, counts = [], [[0]]
-        for rows in tiles(np.arange(len(units)), max(cells, 1)):
-            order = probing_order(units[rows], centres)
-            held = candidates[slots[rows], order]
-            lacking = held.cumsum(axis=1) - held < np.maximum(efforts[rows] * total, k[rows])
-            taken = (held > 0) & (lacking | (np.arange(cells) < efforts[rows] * cells))
-            groups.append((slots[rows] * cells + order)[taken])
-            counts.append(taken.sum(axis=1))
-        return pa.ListArray.from_arrays(np.concatenate(counts).cumsum(), np.concatenate(groups))
-
-    return probe("embedding", "k", "slot", F.col("effort").cast("double"))

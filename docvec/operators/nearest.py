@@ -11,19 +11,17 @@ one group with it, which is how filters and index cells narrow a search.
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docvec.operators.joins import lookup
 from docvec.operators.ordering import sum_before, with_running
 from docvec.operators.scoring import best_matches
-from docvec.sources.literals import arrow_table
 from docvec.sources.scratch import materialize_measured
 from docvec.sources.sizes import MIB, in_long_tasks, shuffle_partitions
-from docvec.sources.tables import INT, VECTOR, columns
+from docvec.sources.tables import INT, columns
 
 # Queries are broadcast if they and the hits they ask for fit in this much memory.
 BROADCAST_BYTES = 32 * MIB
@@ -44,20 +42,15 @@ class QuerySet:
 
     Attributes:
         rows: `query` (any unique key), `embedding` (valid), `k` and `groups`.
-        local: Those with a positive k as an Arrow table, if they are small enough to broadcast.
+        count: How many of them have a positive k.
+        local: Those as an Arrow table, if they are small enough to broadcast.
     """
 
     rows: DataFrame
+    count: int
     largest_k: int
     local: pa.Table | None
 
-    @classmethod
-    def of_vectors(cls, spark: SparkSession, vectors: np.ndarray, k: int) -> "QuerySet":
-        """A few vectors that are in memory already, keyed by their row numbers."""
-        schema = columns(query=INT, embedding=VECTOR, k=INT, groups=T.ArrayType(INT))
-        local = arrow_table([(row, vector, k, [0]) for row, vector in enumerate(vectors)], schema)
-        return cls(spark.createDataFrame(local, schema), k, local)
-
 
 def _grouped(rows: DataFrame) -> DataFrame:
     return rows if "groups" in rows.columns else rows.withColumn("groups", F.expr("array(0)"))
@@ -68,11 +61,12 @@ def query_set(queries: DataFrame, *, may_broadcast: bool = True) -> QuerySet:
     rows, measured = materialize_measured(
         _grouped(queries).selectExpr("query", "embedding", "CAST(k AS INT) AS k", "groups"),
         bytes=F.expr("sum(4L * (size(embedding) + size(groups)) + 64 * (greatest(k, 0) + 1L))"),
+        count=F.expr("count_if(k > 0)"),
         largest_k=F.max("k"),
     )
     is_small = may_broadcast and (measured["bytes"] or 0) <= BROADCAST_BYTES
     local = rows.where("k > 0").toArrow() if is_small else None
-    return QuerySet(rows, measured["largest_k"] or 0, local)
+    return QuerySet(rows, measured["count"], measured["largest_k"] or 0, local)
 
 
 def nearest(queries: QuerySet, vectors: DataFrame, details: DataFrame | None = None) -> DataFrame:
@@ -82,6 +76,17 @@ def nearest(queries: QuerySet, vectors: DataFrame, details: DataFrame | None = N
         vectors: `id`, `embedding` (valid) and optionally `groups`.
         details: A table keyed by `id` whose columns are fetched for the hits alone.
     """
+    hits = ranked(partial_hits(queries, vectors), queries.largest_k)
+    hits = hits.select("query", "rank", "id", "score")
+    if details is None:
+        return hits
+    if queries.local is None:
+        return lookup(hits, details, "id", "inner", row_id="query", costly=True)
+    return F.broadcast(hits).join(details, "id")
+
+
+def partial_hits(queries: QuerySet, vectors: DataFrame) -> DataFrame:
+    """Rows `query, k, id, score`: the best that each task finds for each query."""
     vectors = _grouped(vectors).select("id", "embedding", "groups")
     schema = columns(
         query=queries.rows.schema["query"].dataType,
@@ -90,18 +95,14 @@ def nearest(queries: QuerySet, vectors: DataFrame, details: DataFrame | None = N
         score=T.DoubleType(),
     )
     if queries.local is None:
-        hits = _ranked(_in_blocks(queries.rows.where("k > 0"), vectors, schema), queries.largest_k)
-        if details is None:
-            return hits
-        return lookup(hits, details, "id", "inner", row_id="query", costly=True)
+        return _in_blocks(queries.rows.where("k > 0"), vectors, schema)
 
     shared = vectors.sparkSession.sparkContext.broadcast(queries.local)
 
     def search(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return best_matches(shared.value, blocks)
 
-    hits = _ranked(in_long_tasks(vectors).mapInArrow(search, schema), queries.largest_k)
-    return hits if details is None else F.broadcast(hits).join(details, "id")
+    return in_long_tasks(vectors).mapInArrow(search, schema)
 
 
 def _by_shard(rows: DataFrame) -> DataFrame:
@@ -148,13 +149,14 @@ def _in_blocks(queries: DataFrame, vectors: DataFrame, schema: T.StructType) ->
     )
 
 
-def _ranked(partial: DataFrame, largest_k: int) -> DataFrame:
-    """Merge the tasks' best rows into each query's best."""
+def ranked(partial: DataFrame, largest_k: int) -> DataFrame:
+    """Merge the tasks' best rows into each query's best, and add their `rank`."""
     partial = partial.withColumn("shortfall", F.expr("coalesce(-score, 2)"))
     if largest_k <= _SMALL_K:
         rank = F.row_number().over(Window.partitionBy("query").orderBy("shortfall", "id"))
     else:
         partial = with_running(partial, ["query"], ["shortfall", "id"], better=sum_before(F.lit(1)))
         rank = F.expr("CAST(better + 1 AS INT)")
-    ranked = partial.withColumn("rank", rank).where("rank <= k")
-    return ranked.select("query", "rank", "id", "score")
+    # Only a literal bound lets Spark trim each task's rows before the shuffle.
+    best = partial.withColumn("rank", rank).where(f"rank <= {largest_k} AND rank <= k")
+    return best.drop("shortfall", "better")

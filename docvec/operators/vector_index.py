@@ -5,6 +5,7 @@ holds whole documents, so it serves any filter and returns texts without a visit
 being columnar, it reads no column that a search does not use.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -16,16 +17,26 @@ from pyspark.sql import functions as F
 
 from docvec.functions.ids import to_hex
 from docvec.functions.vectors import is_searchable
-from docvec.operators.cells import nearest_cell, probed_groups, probing_order
+from docvec.operators.cells import with_nearest_cells
 from docvec.operators.find import passed_slots
 from docvec.operators.joins import lookup
-from docvec.operators.nearest import GROUPS_PER_SHARD, QuerySet, nearest, query_set
-from docvec.operators.search import DEFAULT_TOP_K, by_filter
-from docvec.sources.scratch import materialize
+from docvec.operators.nearest import (
+    GROUPS_PER_SHARD,
+    QuerySet,
+    nearest,
+    partial_hits,
+    query_set,
+    ranked,
+)
+from docvec.operators.search import by_filter
+from docvec.sources.scratch import materialize, materialize_measured, union_in_turn
 from docvec.sources.tables import DELETED, DOCUMENT_COLUMNS
 
-# The measured effort is the least at which trial queries find this share of their neighbours.
-_CALIBRATION_RECALL = 0.98
+# A query that is not settled probes this many times as many cells in the next round.
+_WIDENING = 4
+
+# A query that wants fewer hits is still judged by this many; fewer would settle by chance.
+_LEAST_EVIDENCE = 10
 
 # A longer list of cells would cost Parquet more to check than it saves.
 _LISTED_CELLS = 1_000
@@ -42,21 +53,16 @@ def searchable(rows: DataFrame, size: int | None) -> DataFrame:
 
 def placed_in_cells(documents: DataFrame, centres: np.ndarray, *, added: Column) -> DataFrame:
     """Index rows for searchable documents. `added` marks those that came after the build."""
-    placed = documents.select(*DOCUMENT_COLUMNS, nearest_cell(centres).alias("place"), added)
+    placed = with_nearest_cells(documents.select(*DOCUMENT_COLUMNS, added), centres, F.lit(1))
     return placed.selectExpr(
-        *DOCUMENT_COLUMNS, "place.*", "added", f"INT(place.cell DIV {GROUPS_PER_SHARD}) AS shard"
+        *DOCUMENT_COLUMNS,
+        "cells[0].cell AS cell",
+        "cells[0].similarity AS similarity",
+        "added",
+        f"INT(cells[0].cell DIV {GROUPS_PER_SHARD}) AS shard",
     )
 
 
-def cell_totals(rows: DataFrame, cells: int, slots: int = 1) -> np.ndarray:
-    """Sum `weight` by `slot` and `cell` into a matrix, whose size the number of cells bounds."""
-    summed = rows.groupBy("slot", "cell").agg(F.sum("weight")).toArrow()
-    totals = np.zeros((slots, cells), np.int64)
-    slot, cell, weight = (column.to_numpy() for column in summed.columns)
-    totals[slot, cell] = weight
-    return totals
-
-
 @dataclass(frozen=True)
 class ExactSearch:
     """Stands in for an index by scoring every searchable document."""
@@ -76,15 +82,11 @@ class VectorIndex:
     Attributes:
         rows: The documents with their `cell`, `similarity`, `added` and `shard`.
         centres: One unit vector per cell.
-        sizes: The number of rows in each cell.
-        measured_effort: The share of the index in which stored vectors find their neighbours.
-        effort: The share that searches examine, if the caller has chosen one.
+        effort: The share of the cells that searches examine, if the caller has chosen one.
     """
 
     rows: DataFrame
     centres: np.ndarray
-    sizes: np.ndarray
-    measured_effort: float = 1.0
     effort: float | None = None
 
     def with_effort(self, effort: float | None) -> "VectorIndex":
@@ -93,15 +95,6 @@ class VectorIndex:
             raise ValueError(f"effort is a share above 0 and at most 1, not {effort!r}")
         return replace(self, effort=effort)
 
-    def _default_effort(self) -> Column:
-        """The measured effort, and more for queries that ask for many hits.
-
-        Where stored vectors have near copies, they find them far more easily than an outside query
-        finds its matches. So at least the square root of the number of cells is probed.
-        """
-        least = max(self.measured_effort, max(len(self.centres), 1) ** -0.5)
-        return F.sqrt(F.greatest(F.col("k") / DEFAULT_TOP_K, F.lit(1))) * least
-
     def search(
         self,
         queries: DataFrame,
@@ -110,54 +103,75 @@ class VectorIndex:
         details: tuple[str, ...] = (),
         may_broadcast: bool = True,
     ) -> DataFrame:
-        """Like `nearest`, for rows of `query`, a searchable `embedding`, `k` and maybe `effort`.
+        """Like `nearest`, for rows of `query`, a searchable `embedding` and `k`.
+
+        Each query decides for itself how far it reaches. It probes ever more of its nearest cells
+        until it has its k hits and, unless an effort is set, the farther half of those cells has
+        added none of them. So it never comes back short, however narrow its filter, and a query
+        far from all stored vectors reads more than one that lies amid them.
 
         Args:
             tests: Filters; each query's `slot` then says which of them its hits must pass.
             details: Columns of the index to return with the hits.
         """
-        cells, total = len(self.centres), int(self.sizes.sum())
-        slots, candidates = F.expr("array(0)"), self.sizes[None]
-        if tests:
-            slots = passed_slots(tests)
-            passing = self.rows.withColumns({"slot": F.explode(slots), "weight": F.lit(1)})
-            candidates = cell_totals(passing, cells, len(tests))
-        else:
-            queries = queries.withColumn("slot", F.lit(0))
-        if "effort" not in queries.columns:
-            effort = F.lit(self.effort) if self.effort else self._default_effort()
-            queries = queries.withColumn("effort", effort)
-        queries = queries.withColumn("groups", probed_groups(self.centres, candidates, total))
-        prepared = query_set(queries, may_broadcast=may_broadcast)
-
-        rows = self._probed_rows(prepared)
-        groups = F.transform(slots, lambda slot: slot.cast("long") * cells + F.col("cell"))
-        extra = rows.select("id", *details) if details else None
-        return nearest(prepared, rows.withColumn("groups", groups), extra)
+        cells, found = len(self.centres), []
+        reach = math.ceil(self.effort * cells if self.effort else 2 * math.sqrt(cells))
+        evidence = 1 if self.effort else _LEAST_EVIDENCE
+        unsettled = queries.where("k > 0").selectExpr(
+            "struct(query AS key, k AS wanted) AS query",
+            "embedding",
+            f"greatest(k, {evidence}) AS k",
+            "slot" if tests else "0 AS slot",
+        )
+        while True:
+            unsettled = materialize(unsettled)
+            halves = query_set(self._in_halves(unsettled, reach), may_broadcast=may_broadcast)
+            rows = self.probed_rows(halves, tests)
+            hits = partial_hits(halves, rows).selectExpr("query.*", "k", "id", "score")
+            counts = "true" if self.effort else "NOT is_far"
+            settled = f"{reach >= cells} OR count_if({counts}) OVER (PARTITION BY query) = k"
+            hits, measured = materialize_measured(
+                ranked(hits, halves.largest_k).withColumn("settled", F.expr(settled)),
+                settled=F.expr("count_if(settled AND rank = 1)"),
+            )
+            final = hits.where("settled AND rank <= query.wanted")
+            final = final.selectExpr("query.key AS query", "rank", "id", "score")
+            if details:
+                final = lookup(final, rows.select("id", *details), "id", "inner", row_id="query")
+            found.append(final)
+            if reach >= cells or 2 * measured["settled"] == halves.count:
+                return reduce(DataFrame.union, found)
+            unsettled = unsettled.join(hits.where("settled AND rank = 1"), "query", "left_anti")
+            reach = reach * _WIDENING if 2 * reach * _WIDENING < cells else cells
+
+    def with_groups(self, queries: DataFrame, reach: Column) -> DataFrame:
+        """Add the `groups` of the `reach` cells nearest to each query, under its filter `slot`."""
+        groups = f"transform(cells, near -> slot * {len(self.centres)}L + near.cell)"
+        return with_nearest_cells(queries, self.centres, reach).withColumn("groups", F.expr(groups))
+
+    def _in_halves(self, queries: DataFrame, reach: int) -> DataFrame:
+        """Each query twice: for the nearer half of its cells, and for the half that `is_far`."""
+        half = max(math.ceil(reach / 2), 1)
+        doubled = self.with_groups(queries, F.lit(reach))
+        return doubled.withColumn("is_far", F.explode(F.lit([False, True]))).selectExpr(
+            "struct(query, is_far) AS query",
+            "embedding",
+            "k",
+            f"slice(groups, if(is_far, {half + 1}, 1), {half}) AS groups",
+        )
 
-    def _probed_rows(self, queries: QuerySet) -> DataFrame:
-        """Skip the folders and row groups that no query probes. A large set probes them all."""
+    def probed_rows(self, queries: QuerySet, tests: Sequence[Column] = ()) -> DataFrame:
+        """The rows with their `groups`, less the folders and row groups that no query probes."""
+        cells, slots = len(self.centres), passed_slots(tests) if tests else F.expr("array(0)")
+        groups = F.transform(slots, lambda slot: slot.cast("long") * cells + F.col("cell"))
+        rows = self.rows.withColumn("groups", groups)
         if queries.local is None:
-            return self.rows
-        groups = pc.list_flatten(queries.local["groups"]).to_numpy()
-        cells = np.unique(groups % max(len(self.centres), 1))
-        if not len(cells):
-            return self.rows.limit(0)
-        rows = self.rows.where(_is_among("shard", np.unique(cells // GROUPS_PER_SHARD)))
-        return rows.where(_is_among("cell", cells)) if len(cells) <= _LISTED_CELLS else rows
-
-    def calibrated(self, trial_queries: np.ndarray) -> "VectorIndex":
-        """Measure how much effort these vectors need, since that depends on how they cluster."""
-        if len(trial_queries) < 2:
-            return self
-        queries = QuerySet.of_vectors(self.rows.sparkSession, trial_queries, DEFAULT_TOP_K + 1)
-        # Only the cells of the true neighbours matter. The first hit is the stored vector itself.
-        hits = nearest(queries, self.rows.selectExpr("cell AS id", "embedding"))
-        hits = hits.where("rank > 1").toArrow()
-        places = np.argsort(probing_order(trial_queries, self.centres), axis=1)
-        needed = places[hits["query"].to_numpy(), hits["id"].to_numpy()] + 1
-        enough = np.quantile(needed, _CALIBRATION_RECALL, method="higher")
-        return replace(self, measured_effort=float(enough / len(self.centres)))
+            return rows
+        probed = np.unique(pc.list_flatten(queries.local["groups"]).to_numpy() % max(cells, 1))
+        if not len(probed):
+            return rows.limit(0)
+        rows = rows.where(_is_among("shard", np.unique(probed // GROUPS_PER_SHARD)))
+        return rows.where(_is_among("cell", probed)) if len(probed) <= _LISTED_CELLS else rows
 
     def changes(self, documents: DataFrame) -> DataFrame:
         """The index rows to merge so that the index holds exactly these searchable documents.
@@ -195,11 +209,11 @@ def search_index(index: VectorIndex, queries: DataFrame, top_k: int, *details: s
 
 def search_index_filtered(index: VectorIndex, queries: DataFrame, top_k: int) -> DataFrame:
     """Like `search_index`, among the documents that pass each query's valid filter."""
-    hits = [
+    hits = (
         index.search(slotted.where("slot IS NOT NULL"), tests=tests)
         for slotted, tests in by_filter(_asking(queries, index, top_k), index.centres.shape[1])
-    ]
-    return _shown(reduce(DataFrame.union, hits))
+    )
+    return _shown(union_in_turn(hits))
 
 
 def recall_by_effort(
@@ -208,14 +222,16 @@ def recall_by_effort(
     """Each query's hits at each effort (in percent), beside those of an exact search."""
 
     def id_lists(hits: DataFrame, name: str) -> DataFrame:
-        ranked = F.sort_array(F.collect_list(F.struct("rank", to_hex("id").alias("id"))))
-        return hits.groupBy("query").agg(ranked["id"].alias(name))
+        in_order = F.sort_array(F.collect_list(F.struct("rank", to_hex("id").alias("id"))))
+        return hits.groupBy("query").agg(in_order["id"].alias(name))
 
     asking = _asking(queries, index, top_k)
     trials = asking.withColumn("percent", F.explode(F.lit(list(efforts)))).withColumns(
-        {"query": F.struct("query_id", "percent"), "effort": F.col("percent") / 100}
+        {"query": F.struct("query_id", "percent"), "slot": F.lit(0)}
     )
-    found = id_lists(index.search(trials), "found_ids")
+    reach = F.ceil(F.col("percent") * len(index.centres) / 100).cast("int")
+    probes = query_set(index.with_groups(trials, reach))
+    found = id_lists(nearest(probes, index.probed_rows(probes)), "found_ids")
     exact = id_lists(nearest(query_set(asking), index.rows), "exact_ids")
     return (
         trials.select("query", "query_id", "percent")
@@ -244,8 +260,7 @@ def related(index: VectorIndex, top_k: int) -> DataFrame:
     leading = materialize(leading.where(F.col("copy") <= top_k + 1))
 
     asking = leading.where("copy = 1").withColumn("k", F.lit(top_k + 1))
-    reduced = replace(index, rows=leading, effort=index.effort or index.measured_effort)
-    hits = reduced.search(asking, may_broadcast=False)
+    hits = replace(index, rows=leading).search(asking, may_broadcast=False)
     listed = F.sort_array(F.collect_list(F.struct("rank", "id", "score")))
     neighbours = materialize(hits.groupBy("query").agg(listed.alias("hits")))
     others = F.expr(f"slice(filter(hits, hit -> hit.id != id), 1, {top_k:d})")

@@ -2,9 +2,8 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
-from hashlib import sha256
 
+import numpy as np
 import pyarrow.compute as pc
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docvec.operators import retrieval, vector_index
-from docvec.operators.cells import learn_cells
+from docvec.operators.cells import learn_centres
 from docvec.operators.joins import lookup
 from docvec.operators.search import DEFAULT_TOP_K
-from docvec.operators.vector_index import ExactSearch, VectorIndex, cell_totals, searchable
+from docvec.operators.vector_index import ExactSearch, VectorIndex, searchable
 from docvec.operators.views import with_hex_id
 from docvec.plans.common import embedder_for
 from docvec.plans.document_writes import delete_by_id
@@ -27,7 +26,6 @@ from docvec.sources.tables import (
     BOOLEAN,
     DOCUMENTS,
     INT,
-    LONG,
     SEARCH_REQUESTS,
     VECTOR,
     VECTOR_QUERIES,
@@ -40,8 +38,13 @@ from docvec.sources.warehouse import ConcurrentCommit, Snapshot, open_tables
 logger = logging.getLogger(__name__)
 
 _PLACEMENT = columns(cell=INT, similarity=T.DoubleType(), added=BOOLEAN, shard=INT)
-INDEX_ROWS = Table("vector_index", T.StructType([*DOCUMENTS.schema, *_PLACEMENT]), key="id")
-INDEX_CELLS = Table("vector_index_cells", columns(cell=INT, centre=VECTOR, size=LONG))
+INDEX_ROWS = Table(
+    "vector_index",
+    T.StructType([*DOCUMENTS.schema, *_PLACEMENT]),
+    key="id",
+    clustering=("shard", "cell"),
+)
+INDEX_CELLS = Table("vector_index_cells", columns(cell=INT, centre=VECTOR))
 RETRIEVED = Table("retrieved_from_index")
 
 
@@ -65,46 +68,24 @@ def ensure_index(tables: Snapshot, settings: Settings, *, rebuild: bool = False)
 
     cells = tables.read(INDEX_CELLS).toArrow().sort_by("cell")
     centres = pc.list_flatten(cells["centre"]).to_numpy().reshape(-1, size)
-    sizes = cells["size"].to_numpy()
-    index = VectorIndex(tables.read(INDEX_ROWS), centres, sizes, mark.value["effort"])
-    is_current = mark.value["covers"] == _store_state(tables)
-    return index if is_current else _refresh(tables, index, documents)
-
-
-def _store_state(tables: Snapshot) -> str:
-    return sha256(" ".join(part.folder for part in tables.parts_of(DOCUMENTS)).encode()).hexdigest()
+    index = VectorIndex(tables.read(INDEX_ROWS), centres)
+    if mark.value["covers"] == tables.fingerprint(DOCUMENTS):
+        return index
+    return _commit(tables, centres, INDEX_ROWS.merge(index.changes(documents)))
 
 
 def _build(tables: Snapshot, documents: DataFrame, size: int) -> VectorIndex:
-    centres, trial_queries = learn_cells(documents, size)
+    centres = learn_centres(documents, size)
     rows = vector_index.placed_in_cells(documents, centres, added=F.expr("false AS added"))
-    # Rebalancing splits an oversized shard over several tasks and files.
-    clustered = rows.hint("rebalance", "shard").sortWithinPartitions("shard", "cell")
-    staged = tables.stage(INDEX_ROWS.replace(clustered, partition_by="shard"))
-    sizes = cell_totals(staged.rows.selectExpr("0 AS slot", "cell", "1 AS weight"), len(centres))
-    index = VectorIndex(staged.rows, centres, sizes[0])
-    return _commit(tables, index.calibrated(trial_queries), staged)
-
-
-def _refresh(tables: Snapshot, index: VectorIndex, documents: DataFrame) -> VectorIndex:
-    changes = index.changes(documents)
-    moves = changes.selectExpr("0 AS slot", "stack(2, cell, 1, old_cell, -1) AS (cell, weight)")
-    sizes = index.sizes + cell_totals(moves.where("cell IS NOT NULL"), len(index.centres))[0]
-    return _commit(tables, replace(index, sizes=sizes), INDEX_ROWS.merge(changes))
-
-
-def _commit(tables: Snapshot, index: VectorIndex, rows: Write) -> VectorIndex:
-    count, size = index.centres.shape
-    cells = zip(range(count), index.centres, index.sizes, strict=True)
-    cells = local_table(tables.warehouse.spark, cells, INDEX_CELLS.schema).coalesce(1)
-    note = {
-        "size": size,
-        "cells": count,
-        "effort": index.measured_effort,
-        "covers": _store_state(tables),
-    }
-    after = tables.commit(rows, INDEX_CELLS.replace(cells), marks={INDEX_ROWS.name: note})
-    return replace(index, rows=after.read(INDEX_ROWS))
+    cells = local_table(tables.warehouse.spark, enumerate(centres), INDEX_CELLS.schema).coalesce(1)
+    return _commit(tables, centres, INDEX_ROWS.replace(rows), INDEX_CELLS.replace(cells))
+
+
+def _commit(tables: Snapshot, centres: np.ndarray, *writes: Write) -> VectorIndex:
+    cells, size = centres.shape
+    note = {"cells": cells, "size": size, "covers": tables.fingerprint(DOCUMENTS)}
+    after = tables.commit(*writes, marks={INDEX_ROWS.name: note})
+    return VectorIndex(after.read(INDEX_ROWS), centres)
 
 
 def vector_index_build(
@@ -137,7 +118,7 @@ def vector_ann_search(
 ) -> DataFrame:
     """Answer the saved query vectors from the index. Scores are exact; a few hits may be missed.
 
-    `effort` is the share of the index to examine: 1 is exact, None leaves it to the index.
+    `effort` is the share of the index to examine: 1 is exact, None lets each query decide.
     """
     tables = open_tables(spark, source, target)
     index = ensure_index(tables, settings).with_effort(effort)

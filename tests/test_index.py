@@ -7,13 +7,15 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from docvec import EXAMPLE
+from docvec.operators import cells
 from docvec.plans import index
 from docvec.sources.warehouse import open_tables
 from tests import sequential
 from tests.sequential import is_searchable
-from tests.support import by, plan_of, rows_of, stopping_at_commit, write_tables
+from tests.support import by, rows_of, stopping_at_commit, write_tables, written_plans
 
 
 @pytest.fixture(scope="module")
@@ -60,8 +62,8 @@ def saved_searches(dataset, documents):
     return {query["query_id"]: (query["embedding"], documents, 10) for query in queries}
 
 
-def converged_similarity(units, cells):
-    centres = units[np.random.default_rng(0).choice(len(units), cells, replace=False)]
+def converged_similarity(units, count):
+    centres = units[np.random.default_rng(0).choice(len(units), count, replace=False)]
     for _ in range(100):
         nearest = (units @ centres.T).argmax(axis=1)
         centres = np.array([units[nearest == cell].sum(axis=0) for cell in np.unique(nearest)])
@@ -136,9 +138,10 @@ def text_searches(dataset):
     }
 
 
-def test_text_queries_are_served_from_the_index(dataset, shared):
+def test_text_queries_are_served_from_the_index(dataset, shared, caplog):
     documents = by("id", dataset.rows("raw_inputs"))
     found = rows_of(index.retrieve_indexed(*shared))
+    assert "without an index" not in caplog.text
     assert recall_of(found, "request_id", text_searches(dataset)) >= 0.9
     assert all(row["text"] == documents[bytes.fromhex(row["id"])]["text"] for row in found)
 
@@ -173,33 +176,68 @@ def test_refresh_adds_and_removes_without_new_centres(spark, dataset, target):
     assert all(row["added"] == (row["id"] in late) for row in found)
 
     second = index.ensure_index(open_tables(spark, dataset.path, target), EXAMPLE)
-    cells = [row["cell"] for row in rows_of(second.rows.select("cell"))]
     assert np.array_equal(first.centres, second.centres)
-    assert second.sizes.tolist() == [cells.count(cell) for cell in range(len(second.centres))]
+    assert by("id", rows_of(second.rows)).keys() == by("id", remaining).keys()
 
 
 def test_a_half_built_index_is_ignored_and_a_whole_one_reused(spark, sample, target):
     with stopping_at_commit(1):
         index.vector_index_build(spark, sample.path, target)
     index.vector_index_build(spark, sample.path, target)
-    hits = index.vector_ann_search(spark, sample.path, target)
+    with written_plans() as plans:
+        hits = index.vector_ann_search(spark, sample.path, target)
     assert open_tables(spark, sample.path, target).version == 1
-    assert "PartitionFilters: [shard" in plan_of(hits)
+    assert any("PartitionFilters: [shard" in plan for plan in plans.values())
     searches = saved_searches(sample, searchable(sample.rows("raw_inputs")))
     assert recall_of(rows_of(hits), "query_id", searches) >= 0.9
 
 
+def stored_and_asked(folder, stored, asked):
+    return write_tables(
+        folder,
+        raw_inputs=[{"id": n.to_bytes(2), "embedding": vector} for n, vector in enumerate(stored)],
+        vector_queries=[{"query_id": n, "embedding": vector} for n, vector in enumerate(asked)],
+    )
+
+
+def test_a_quarter_of_the_index_finds_most_neighbours(spark, sample):
+    report = rows_of(index.vector_ann_recall(spark, sample.path, percents=[25]))
+    assert np.mean([row["recall"] for row in report]) >= 0.6
+
+
+def test_queries_far_from_every_topic_probe_as_far_as_they_need(spark, tmp_path):
+    normal = np.random.default_rng(2).normal
+    stored = np.repeat(normal(size=(60, 64)), 100, axis=0) + normal(size=(6000, 64))
+    asked = normal(size=(100, 64))
+    hits = rows_of(index.vector_ann_search(spark, stored_and_asked(tmp_path, stored, asked).path))
+    best = np.argsort(-asked @ (stored.T / np.linalg.norm(stored, axis=1)))[:, :10]
+    assert len(hits) == 1000
+    assert np.mean([int(hit["id"], 16) in best[hit["query_id"]] for hit in hits]) >= 0.9
+
+
+def test_a_flood_of_one_direction_leaves_enough_cells_for_the_rest(spark, tmp_path):
+    random = np.random.default_rng(0)
+    flood = random.normal(size=64) * random.uniform(0.1, 10, (9500, 1))
+    data = stored_and_asked(tmp_path, [*flood, *random.normal(size=(500, 64))], [])
+    assert 50 <= index.vector_index_build(spark, data.path).select("cell").distinct().count() <= 200
+
+
+def test_centres_in_several_blocks_give_the_same_nearest_cells(spark, monkeypatch):
+    centres, vectors = np.random.default_rng(0).normal(size=(2, 25, 4)).astype(np.float32)
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), "id long, embedding array<float>")
+    monkeypatch.setattr(cells, "CENTRE_BLOCK_BYTES", 10 * 4 * 4)
+    placed = cells.with_nearest_cells(rows, centres, F.lit(12)).orderBy("id").select("cells.cell")
+    expected = np.argsort(-vectors @ (centres.T / np.linalg.norm(centres, axis=1)))[:, :12]
+    assert [row.cell for row in placed.collect()] == expected.tolist()
+
+
 def test_near_copies_do_not_talk_the_default_effort_down(spark, tmp_path):
     normal = np.random.default_rng(0).normal
     topics = normal(size=(12, 64))
     originals = np.repeat(topics, 15, axis=0) + normal(size=(180, 64))
     copies = np.repeat(originals, 14, axis=0) + normal(size=(2520, 64)) / 20
     queries = np.repeat(topics, 3, axis=0) + normal(size=(36, 64))
-    data = write_tables(
-        tmp_path,
-        raw_inputs=[{"id": n.to_bytes(2), "embedding": vector} for n, vector in enumerate(copies)],
-        vector_queries=[{"query_id": n, "embedding": vector} for n, vector in enumerate(queries)],
-    )
+    data = stored_and_asked(tmp_path, copies, queries)
     found = rows_of(index.vector_ann_search(spark, data.path))
     assert recall_of(found, "query_id", saved_searches(data, data.rows("raw_inputs"))) >= 0.9
 
