@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from hashlib import md5
+from http.client import HTTPException
 from itertools import batched
 from urllib.error import HTTPError
 
@@ -19,18 +20,25 @@ from pyspark.sql import functions as F
 
 from docvec.functions.text import folded, spelling_id
 from docvec.operators.joins import lookup
-from docvec.sources.tables import STRING, VECTOR, columns
+from docvec.sources.tables import BOOLEAN, STRING, VECTOR, columns
 
 Vector = Sequence[float] | None
 
+_BAD_INPUT_STATUSES = (400, 413, 422)
+_BAD_SETTINGS_STATUSES = (401, 403, 404, 405)
+
 
 class Embedder(ABC):
     """Turns the `text` of rows into vectors."""
 
+    # The length of its vectors, if it is known beforehand.
+    size: int | None = None
+
     @abstractmethod
     def with_replies(self, rows: DataFrame, row_id: str) -> DataFrame:
-        """Add `reply`, the vector as given, and `outage`, why no reply came at all.
+        """Add `reply`, the vector as given, or else `failure`, why none came.
 
+        `outage` tells whether that was because the service is down, so that a later try may work.
         Null texts are not embedded. `row_id` names a column that tells the rows apart.
         """
 
@@ -48,14 +56,31 @@ class TableEmbedder(Embedder):
         return joined.selectExpr(
             "* EXCEPT (_spelling, _entry)",
             "_entry.embedding AS reply",
-            "if(_entry IS NULL, 'the embedder gave no reply', NULL) AS outage",
+            "if(_entry IS NULL, 'the embedder gave no reply', NULL) AS failure",
+            "false AS outage",
         )
 
 
+@dataclass(frozen=True)
+class DownEmbedder(Embedder):
+    """Stands for a service that is known to be down, and spares it the calls."""
+
+    error: str
+
+    def with_replies(self, rows: DataFrame, row_id: str) -> DataFrame:
+        nothing = F.lit(None).cast(VECTOR)
+        answer = {"reply": nothing, "failure": F.lit(self.error), "outage": F.lit(True)}
+        return rows.withColumns(answer)
+
+
 class ServiceUnavailable(RuntimeError):
     """The model could not be reached; the texts themselves are not at fault."""
 
 
+class Misconfigured(RuntimeError):
+    """No call can succeed with these settings, so the job stops and commits nothing."""
+
+
 class ModelEmbedder(Embedder):
     """Base for embedders that run in the executors' Python workers: implement `encode`."""
 
@@ -66,30 +91,34 @@ class ModelEmbedder(Embedder):
         """One vector, or None, for each text."""
 
     def with_replies(self, rows: DataFrame, row_id: str) -> DataFrame:
-        @F.arrow_udf(columns(reply=VECTOR, outage=STRING))
+        @F.arrow_udf(columns(reply=VECTOR, failure=STRING, outage=BOOLEAN))
         def embed(texts: pa.Array) -> pa.Array:
             encoded = texts.dictionary_encode()
             batches = batched(encoded.dictionary.to_pylist(), self.batch_size)
             answers = [answer for batch in batches for answer in self._answers(list(batch))]
             vectors = pa.array([vector for vector, _ in answers], pa.list_(pa.float32()))
-            outages = pa.array([outage for _, outage in answers], pa.string())
-            per_row = [column.take(encoded.indices) for column in (vectors, outages)]
-            return pa.StructArray.from_arrays(per_row, names=["reply", "outage"])
+            errors = [error for _, error in answers]
+            failures = pa.array([e and f"{type(e).__name__}: {e}" for e in errors], pa.string())
+            outages = pa.array([isinstance(e, ServiceUnavailable) for e in errors], pa.bool_())
+            per_row = [column.take(encoded.indices) for column in (vectors, failures, outages)]
+            return pa.StructArray.from_arrays(per_row, names=["reply", "failure", "outage"])
 
         # Marked so that the optimizer never copies the call into a filter and pays for it twice.
         answered = rows.withColumn("_answer", embed.asNondeterministic()("text"))
         return answered.selectExpr("* EXCEPT (_answer)", "_answer.*")
 
-    def _answers(self, texts: list[str]) -> list[tuple[np.ndarray | None, str | None]]:
+    def _answers(self, texts: list[str]) -> list[tuple[np.ndarray | None, Exception | None]]:
         """Encode a batch. One that fails is halved until the texts at fault stand alone."""
         try:
             vectors = [v if v is None else np.asarray(v, np.float32) for v in self.encode(texts)]
             if len(vectors) != len(texts) or any(v is not None and v.ndim != 1 for v in vectors):
                 raise ValueError("expected one vector per text")
             return [(vector, None) for vector in vectors]
+        except Misconfigured:
+            raise
         except Exception as error:
             if len(texts) == 1 or isinstance(error, ServiceUnavailable):
-                return [(None, f"{type(error).__name__}: {error}")] * len(texts)
+                return [(None, error)] * len(texts)
         half = len(texts) // 2
         return self._answers(texts[:half]) + self._answers(texts[half:])
 
@@ -130,6 +159,7 @@ class RemoteEmbedder(ModelEmbedder):
     Attributes:
         token_variable: Environment variable of the executors that holds a bearer token, so that
             the token is never part of a plan or a settings file.
+        size: The length of the model's vectors, from which the store takes its own.
         concurrency: How many requests may be under way at once, however large the cluster.
         attempts: Tries per request while the service is down or busy, with doubling pauses.
     """
@@ -137,6 +167,7 @@ class RemoteEmbedder(ModelEmbedder):
     url: str
     model: str
     token_variable: str | None = None
+    size: int | None = None
     batch_size: int = 64
     concurrency: int = 8
     timeout_seconds: float = 60.0
@@ -155,9 +186,12 @@ class RemoteEmbedder(ModelEmbedder):
 
     def post(self, body: bytes) -> bytes:
         """Send one request and return the body of the response."""
+        if not self.url.startswith(("http://", "https://")):
+            raise Misconfigured(f"{self.url!r} is no HTTP address")
         request = urllib.request.Request(self.url, body, {"Content-Type": "application/json"})
         if self.token_variable:
-            token = os.environ[self.token_variable]
+            if not (token := os.environ.get(self.token_variable)):
+                raise Misconfigured(f"the executors have no token in {self.token_variable}")
             request.add_unredirected_header("Authorization", f"Bearer {token}")
         with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
             return response.read()
@@ -168,8 +202,11 @@ class RemoteEmbedder(ModelEmbedder):
             time.sleep(self.pause_seconds * (2**attempt // 2))
             try:
                 return self.post(body)
-            except OSError as error:
-                if isinstance(error, HTTPError) and error.code in (400, 413, 422):
+            except (OSError, HTTPException) as error:
+                status = error.code if isinstance(error, HTTPError) else None
+                if status in _BAD_INPUT_STATUSES:
                     raise
+                if status in _BAD_SETTINGS_STATUSES:
+                    raise Misconfigured(f"the model service answers: {error}") from error
                 failure = error
         raise ServiceUnavailable(str(failure))

@@ -19,7 +19,7 @@ from docvec.sources.scratch import materialize
 def embed(rows: DataFrame, embedder: Embedder, size: int | None, row_id: str) -> DataFrame:
     """Set `embedding` to the vector of each row's `text`, or null unless the reply is valid.
 
-    Also adds the reply's `verdict`, and `outage` if no reply came.
+    Also adds the reply's `verdict`, and the embedder's `failure` and `outage`.
     """
     replied = embedder.with_replies(rows.drop("embedding"), row_id)
     return (
@@ -35,16 +35,16 @@ def pending(documents: DataFrame) -> DataFrame:
 
 
 def embed_pending(documents: DataFrame, embedder: Embedder, size: int | None) -> DataFrame:
-    """The pending documents after one call each, with `outcome` and `error`.
+    """The pending documents after one call each, with `outcome`, `error` and `outage`.
 
     The outcome is `embedded`, `no_vector`, or `discarded` for a reply of the wrong shape.
     """
     return materialize(
         embed(pending(documents), embedder, size, "id").selectExpr(
-            "* EXCEPT (verdict, outage)",
+            "* EXCEPT (verdict, failure)",
             """CASE verdict WHEN 'ok' THEN 'embedded' WHEN 'no_vector' THEN 'no_vector'
                ELSE 'discarded' END AS outcome""",
-            "coalesce(outage, nullif(verdict, 'ok')) AS error",
+            "coalesce(failure, nullif(verdict, 'ok')) AS error",
         )
     )
 
@@ -90,6 +90,7 @@ def task_items(tasks: DataFrame, settings: Settings) -> DataFrame:
         "id AS task_id",
         "queue_ref AS message_id",
         "payload_ref",
+        "status",
         "attempts",
         "struct(created_at, id) AS turn",
     )
@@ -101,7 +102,7 @@ class WorkDone(NamedTuple):
     Attributes:
         items: The work items with `item` (a number from 1), the stored document's `id`,
             `outcome`, `task_status`, `error`, whether it came of an `outage`, and the `embedding`
-            if this item made it.
+            if this item made it. After an outage the `task_status` is null: the work stays open.
         documents: The documents that got a vector.
     """
 
@@ -136,7 +137,8 @@ def work_off(
     found = lookup(firsts, stored, "id", "inner")
     tried = materialize(embed(found, embedder, settings.embedding_size, "id"))
 
-    attempts = tried.select("id", "first_turn", "had_vector", "embedding", "verdict", "outage")
+    answer = "embedding", "verdict", "failure", "outage"
+    attempts = tried.select("id", "first_turn", "had_vector", *answer)
     outcome = """CASE
         WHEN refusal IS NOT NULL THEN refusal
         WHEN had_vector IS NULL THEN 'not_found'
@@ -147,16 +149,17 @@ def work_off(
     done = (
         lookup(named, attempts, "id", row_id="item")
         .withColumn("outcome", F.expr(outcome))
+        .withColumn("outage", F.expr("outcome = 'no_vector' AND outage IS TRUE"))
+        .withColumn("cause", F.expr("coalesce(failure, nullif(verdict, outcome))"))
         .withColumn("succeeded", F.expr("outcome IN ('embedded', 'already_present')"))
         .selectExpr(
             *carried,
             "item",
             "if(had_vector IS NULL, NULL, id) AS id",
             "outcome",
-            "if(succeeded, 'completed', 'failed') AS task_status",
-            """if(succeeded, NULL,
-                  concat_ws(': ', outcome, coalesce(outage, nullif(verdict, outcome)))) AS error""",
-            "outcome = 'no_vector' AND outage IS NOT NULL AS outage",
+            "if(succeeded, 'completed', if(outage, NULL, 'failed')) AS task_status",
+            "if(succeeded, NULL, concat_ws(': ', outcome, cause)) AS error",
+            "outage",
             "if(outcome = 'embedded', embedding, NULL) AS embedding",
         )
     )

@@ -11,23 +11,47 @@ from docvec.operators.messages import at_tail, new_envelope, new_events
 from docvec.operators.tasks import changed_tasks, summarize_work
 from docvec.settings import Settings
 from docvec.sources.scratch import materialize
-from docvec.sources.tables import MESSAGES, QUEUE_EVENTS, TASKS, TEXT_VECTORS, Table, Write
+from docvec.sources.store_files import IncompatibleStore
+from docvec.sources.tables import (
+    DOCUMENTS,
+    MESSAGES,
+    QUEUE_EVENTS,
+    TASKS,
+    TEXT_VECTORS,
+    Table,
+    Write,
+)
 from docvec.sources.warehouse import Snapshot
 
+_EMBEDDING_SIZE = "embedding_size"
 
-def embedder_for(tables: Snapshot, settings: Settings) -> Embedder:
-    """The configured embedder, or else the table of known vectors."""
+
+def embedder_for(tables: Snapshot, settings: Settings, *, resizing: bool = False) -> Embedder:
+    """The configured embedder, or else the table of known vectors.
+
+    Raises IncompatibleStore if the store was last embedded at another size, unless `resizing`.
+    """
+    size, recorded = settings.embedding_size, tables.marks.get(_EMBEDDING_SIZE)
+    if size and recorded and recorded.value not in (None, size) and not resizing:
+        raise IncompatibleStore(
+            f"the store's vectors have {recorded.value} elements, not {size}; run reembed_store"
+        )
     return settings.embedder or TableEmbedder(tables.read(TEXT_VECTORS))
 
 
+def store_vectors(documents: DataFrame, settings: Settings) -> Write:
+    """The write that updates newly embedded documents and records the size of their vectors."""
+    return DOCUMENTS.update(documents).marking({_EMBEDDING_SIZE: settings.embedding_size})
+
+
 def _ledger(log: Table) -> Table:
     """The numbers and times of the rows of a log that have taken effect."""
     return Table(f"applied_{log.name}", log.schema[:2])
 
 
-def unapplied(tables: Snapshot, log: Table) -> DataFrame:
-    """The rows of a log that no earlier commit has recorded as applied."""
-    rows, ledger = tables.read(log), _ledger(log)
+def unapplied(tables: Snapshot, log: Table, rows: DataFrame | None = None) -> DataFrame:
+    """Those of a log's rows, by default of all, that no earlier commit has recorded as applied."""
+    rows, ledger = tables.read(log) if rows is None else rows, _ledger(log)
     if not tables.has(ledger):
         return rows
     identity = ledger.schema.names
@@ -57,10 +81,12 @@ def create_tasks(tables: Snapshot, tasks: DataFrame, now: datetime) -> list[Writ
 
 def finish_tasks(tables: Snapshot, items: DataFrame, now: datetime) -> Write:
     """The write that gives the tasks of worked-off items their attempts, status and error."""
-    return TASKS.update(changed_tasks(tables.read(TASKS), summarize_work(items, now)))
+    summaries = summarize_work(items.where("task_status IS NOT NULL"), now)
+    return TASKS.update(changed_tasks(tables.read(TASKS), summaries))
 
 
 def acknowledge(tables: Snapshot, items: DataFrame, settings: Settings, now: datetime) -> Write:
     """The write that records a delivery and an ack for the message of each worked-off item."""
     kinds, log = [F.lit("deliver"), F.lit("ack")], tables.read(QUEUE_EVENTS)
-    return QUEUE_EVENTS.append(new_events(items, kinds, log, settings.worker_id, now))
+    finished = items.where("task_status IS NOT NULL")
+    return QUEUE_EVENTS.append(new_events(finished, kinds, log, settings.worker_id, now))

@@ -1,5 +1,8 @@
 """Embedding documents after ingest: from the queue, from the task store, or in one sweep."""
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +10,18 @@ from docvec.functions.ids import to_hex
 from docvec.functions.text import token_count
 from docvec.functions.vectors import is_valid, verdict
 from docvec.operators import deliveries, embedding
-from docvec.operators.embedders import Embedder, RemoteEmbedder, TokenHashEmbedder
+from docvec.operators.embedders import RemoteEmbedder, TokenHashEmbedder
 from docvec.operators.messages import is_due
 from docvec.operators.tasks import embedding_tasks, orphans, unfinished, with_new_task_id
 from docvec.operators.views import with_hex_id
-from docvec.plans.common import acknowledge, create_tasks, embedder_for, finish_tasks, task_id_seed
+from docvec.plans.common import (
+    acknowledge,
+    create_tasks,
+    embedder_for,
+    finish_tasks,
+    store_vectors,
+    task_id_seed,
+)
 from docvec.settings import EXAMPLE, Settings
 from docvec.sources.scratch import materialize
 from docvec.sources.sizes import spread
@@ -35,7 +45,8 @@ def embed_worker_drain(
     """Work off all ready embedding messages, and return the outcome of each.
 
     Vectors, task states and acks are one commit, so a restart takes exactly the messages that
-    are still unacknowledged. A bad message fails its own task and nothing else.
+    are still unacknowledged. A bad message fails its own task and nothing else. One that meets
+    an outage of the model service has no `task_status`, and stays in the queue for the next run.
     """
     tables, now = open_tables(spark, source, target), settings.clock()
     messages = embedding.embedding_messages(tables.read(MESSAGES), settings)
@@ -45,7 +56,7 @@ def embed_worker_drain(
     done = embedding.work_off(items, tables.read(DOCUMENTS), embedder, settings)
     outcomes = done.items.select("message_id", "task_id", "outcome", "task_status", "embedding")
     return tables.commit(
-        DOCUMENTS.update(done.documents),
+        store_vectors(done.documents, settings),
         finish_tasks(tables, done.items, now),
         acknowledge(tables, done.items, settings, now),
         DRAIN_OUTCOMES.replace(outcomes),
@@ -61,13 +72,13 @@ def embed_unfinished_tasks(
     embedder = embedder_for(tables, settings)
     done = embedding.work_off(items, tables.read(DOCUMENTS), embedder, settings)
     finished = finish_tasks(tables, done.items, settings.clock())
-    tables.commit(DOCUMENTS.update(done.documents), finished)
+    tables.commit(store_vectors(done.documents, settings), finished)
     return done.items.select(
         "task_id",
         to_hex("id").alias("doc_id"),
         "outcome",
-        F.col("task_status").alias("status"),
-        F.expr("attempts + 1 AS attempts"),
+        F.coalesce("task_status", "status").alias("status"),
+        F.expr("attempts + if(outage, 0, 1) AS attempts"),
     )
 
 
@@ -79,10 +90,13 @@ def pending_embeddings(
     return with_hex_id(embedding.pending(documents).drop("embedding"))
 
 
-def _sweep(tables: Snapshot, embedder: Embedder, settings: Settings) -> DataFrame:
-    tried = embedding.embed_pending(tables.read(DOCUMENTS), embedder, settings.embedding_size)
-    tables.commit(DOCUMENTS.update(tried.where("embedding IS NOT NULL")))
-    return tried
+def _sweep(
+    tables: Snapshot, documents: DataFrame, settings: Settings
+) -> tuple[Snapshot, DataFrame]:
+    """Commit vectors for the pending among some documents. Returns the new tables and all tries."""
+    embedder = embedder_for(tables, settings)
+    tried = embedding.embed_pending(documents, embedder, settings.embedding_size)
+    return tables.commit(store_vectors(tried.where("embedding IS NOT NULL"), settings)), tried
 
 
 def backfill_embedding(
@@ -93,24 +107,37 @@ def backfill_embedding(
     Returns every document's `outcome` and vector.
     """
     tables = open_tables(spark, source, target)
-    tried = _sweep(tables, embedder_for(tables, settings), settings)
+    _, tried = _sweep(tables, tables.read(DOCUMENTS), settings)
     present = tables.read(DOCUMENTS).where("embedding IS NOT NULL")
     present = present.selectExpr("id", "'already_present' AS outcome", "embedding")
     return with_hex_id(present.union(tried.select(*present.columns)))
 
 
 def embed_with_remote_model(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = EXAMPLE
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    settings: Settings = EXAMPLE,
+    *,
+    slice_rows: int = 200_000,
 ) -> DataFrame:
     """Embed the pending documents through the configured model service and store the vectors.
 
-    Returns each pending document's `outcome` and `error`. Those that failed stay pending, so
-    running the job again retries only them.
+    Calls cost money, so vectors are committed about `slice_rows` at a time, and a lost task repeats
+    only its share of one slice. Returns each pending document's `outcome` and `error`. Those that
+    failed stay pending, so running the job again retries only them.
     """
     if not isinstance(settings.embedder, RemoteEmbedder):
         raise ValueError("the settings name no model service")
-    tried = _sweep(open_tables(spark, source, target), settings.embedder, settings)
-    return with_hex_id(tried.select("id", "outcome", "error", "embedding"))
+    tables, results = open_tables(spark, source, target), []
+    pending = embedding.pending(tables.read(DOCUMENTS))
+    slices = max(math.ceil(pending.count() / slice_rows), 1)
+    pending = pending.withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(slices)))
+    pending = materialize(pending.orderBy("slice"))
+    for number in range(slices):
+        tables, tried = _sweep(tables, pending.where(F.col("slice") == number), settings)
+        results.append(tried.select("id", "outcome", "error", "embedding"))
+    return with_hex_id(reduce(DataFrame.union, results))
 
 
 def reembed_store(
@@ -119,8 +146,9 @@ def reembed_store(
     """Replace or clear the vectors that do not fit the configured size. Valid ones stay."""
     tables, size = open_tables(spark, source, target), settings.embedding_size
     documents, vector = tables.read(DOCUMENTS), F.col("embedding")
-    redone = embedding.embed_misshapen(documents, embedder_for(tables, settings), size)
-    tables.commit(DOCUMENTS.update(redone))
+    embedder = embedder_for(tables, settings, resizing=True)
+    redone = embedding.embed_misshapen(documents, embedder, size)
+    tables.commit(store_vectors(redone, settings))
     untouched = documents.where(vector.isNull() | is_valid(vector, size)).selectExpr(
         "id",
         "array_size(embedding) AS old_size",

@@ -8,7 +8,7 @@ from docvec.functions.payloads import document_payload
 from docvec.operators.embedding import embed_pending
 from docvec.operators.joins import lookup
 from docvec.operators.ordering import numbered
-from docvec.plans.common import acknowledge, embedder_for, finish_tasks
+from docvec.plans.common import acknowledge, embedder_for, finish_tasks, store_vectors
 from docvec.plans.ingest import ingest_texts
 from docvec.plans.search import search_answers
 from docvec.settings import EXAMPLE, Settings
@@ -34,7 +34,7 @@ def _embed_and_settle(tables: Snapshot, settings: Settings) -> None:
     """Embed all pending documents, and end the untried tasks that were queued to do just that."""
     now, embedder = settings.clock(), embedder_for(tables, settings)
     tried = embed_pending(tables.read(DOCUMENTS), embedder, settings.embedding_size)
-    results = tried.select(
+    results = tried.where("outage IS NOT TRUE").select(
         F.col("flux_task_id").alias("task_id"),
         document_payload(to_hex("id"), settings.repository).alias("own_payload"),
         F.expr("if(outcome = 'embedded', 'completed', 'failed') AS task_status"),
@@ -49,7 +49,7 @@ def _embed_and_settle(tables: Snapshot, settings: Settings) -> None:
     linked = lookup(results, untried, "task_id", "inner", row_id="turn")
     items = numbered(linked.where("payload_ref = own_payload"), "item")
     tables.commit(
-        DOCUMENTS.update(tried.where("embedding IS NOT NULL")),
+        store_vectors(tried.where("embedding IS NOT NULL"), settings),
         finish_tasks(tables, items, now),
         acknowledge(tables, items.where("message_id IS NOT NULL"), settings, now),
     )

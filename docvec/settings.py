@@ -5,13 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from hashlib import blake2b
-from typing import TYPE_CHECKING
+from typing import TYPE_CHECKING, Literal
 
 if TYPE_CHECKING:
     from docvec.operators.embedders import Embedder
 
 KeySetting = bytes | bytearray | memoryview | str | list[int]
 
+_USUAL_EMBEDDING_SIZE = 64
+
 
 def key_bytes(key: KeySetting) -> bytes:
     """Read an id key given as hex, as bytes or as a list of byte values."""
@@ -40,7 +42,8 @@ class Settings:
 
     Attributes:
         id_key: Key of the content hash. Changing it changes every id (see `rekey_documents`).
-        embedding_size: Length that stored vectors must have, or None to accept any length.
+        embedding_size: Length that stored vectors must have, or None to accept any length. By
+            default that of the embedder, or 64 if the embedder does not state one.
         plugin_id: Owner of the store; it also names the repository in task payloads.
         embed_hook: The hook that marks a task or message as embedding work.
         worker_id: Name under which embedding jobs record their deliveries.
@@ -49,7 +52,7 @@ class Settings:
     """
 
     id_key: KeySetting = field(default=b"example-key", repr=False)
-    embedding_size: int | None = 64
+    embedding_size: int | Literal["auto"] | None = "auto"
     plugin_id: str = "corpus"
     embed_hook: str = "raw_input_embedder"
     worker_id: str = "docvec"
@@ -58,9 +61,14 @@ class Settings:
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "id_key", key_bytes(self.id_key))
+        stated = self.embedder and self.embedder.size
+        if self.embedding_size == "auto":
+            object.__setattr__(self, "embedding_size", stated or _USUAL_EMBEDDING_SIZE)
         size = self.embedding_size
         if size is not None and (type(size) is not int or size < 1):
             raise ValueError(f"embedding_size must be a positive integer or None, not {size!r}")
+        if size and stated and size != stated:
+            raise ValueError(f"embedding_size is {size}, but the embedder makes {stated} elements")
 
     @property
     def repository(self) -> str:

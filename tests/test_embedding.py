@@ -9,9 +9,17 @@ import numpy as np
 import pytest
 
 from docvec import EXAMPLE
-from docvec.operators.embedders import ModelEmbedder, RemoteEmbedder, ServiceUnavailable
+from docvec.operators.embedders import (
+    Misconfigured,
+    ModelEmbedder,
+    RemoteEmbedder,
+    ServiceUnavailable,
+    TokenHashEmbedder,
+)
 from docvec.plans import embedding, queue
+from docvec.sources.store_files import IncompatibleStore
 from docvec.sources.tables import DOCUMENTS, QUEUE_EVENTS, TASKS
+from docvec.sources.warehouse import open_tables
 from tests import sequential
 from tests.support import assert_same, by, committed, rows_of, stopping_at_commit, write_tables
 from tests.test_ingest import assert_one_task_and_message_each
@@ -148,6 +156,37 @@ def test_the_remote_embedder_waits_out_short_outages_only():
         scripted(*[http_error(503)] * 4).encode(["a"])
     with pytest.raises(HTTPError):
         scripted(http_error(400)).encode(["a"])
+    with pytest.raises(Misconfigured):
+        scripted(http_error(401)).encode(["a"])
+
+
+def test_a_missing_token_stops_the_drain_with_nothing_committed(spark, awkward, target):
+    service = RemoteEmbedder("https://model.invalid", "m", "A_VARIABLE_THAT_IS_NOT_SET")
+    settings = replace(EXAMPLE, embedder=service)
+    with pytest.raises(Exception, match="have no token"):
+        embedding.embed_worker_drain(spark, awkward.path, target, settings)
+    assert open_tables(spark, awkward.path, target).version == 0
+
+
+@pytest.mark.parametrize("job", [embedding.embed_worker_drain, embedding.embed_unfinished_tasks])
+def test_an_outage_leaves_the_work_open_for_the_next_run(spark, awkward, target, job):
+    class Down(ModelEmbedder):
+        def encode(self, texts):
+            raise ServiceUnavailable("made up for the test")
+
+    job(spark, awkward.path, target, replace(EXAMPLE, embedder=Down()))
+    undisturbed = rows_of(job(spark, awkward.path).where("outcome = 'embedded'"))
+    assert undisturbed
+    assert_same(job(spark, awkward.path, target).where("outcome = 'embedded'"), undisturbed)
+
+
+def test_a_store_refuses_another_embedding_size_until_it_is_reembedded(spark, awkward, target):
+    smaller = replace(EXAMPLE, embedder=TokenHashEmbedder(8), embedding_size=8)
+    embedding.backfill_embedding(spark, awkward.path, target)
+    with pytest.raises(IncompatibleStore, match="64 elements, not 8"):
+        embedding.backfill_embedding(spark, awkward.path, target, smaller)
+    embedding.reembed_store(spark, awkward.path, target, smaller)
+    embedding.backfill_embedding(spark, awkward.path, target, smaller)
 
 
 def test_the_remote_embedder_sends_the_token_from_the_environment(monkeypatch):
@@ -170,8 +209,11 @@ def test_pending_documents_are_embedded_by_the_service(spark, awkward, target):
     with pytest.raises(ValueError, match="no model service"):
         embedding.embed_with_remote_model(spark, awkward.path, target)
     settings = replace(EXAMPLE, embedder=Service("https://model.invalid", "m", batch_size=8))
-    embedding.embed_with_remote_model(spark, awkward.path, target, settings)
+    with stopping_at_commit(2):
+        embedding.embed_with_remote_model(spark, awkward.path, target, settings, slice_rows=20)
+    rest = embedding.embed_with_remote_model(spark, awkward.path, target, settings, slice_rows=20)
     stored = awkward.rows("raw_inputs")
+    assert 0 < rest.count() < sum(row["embedding"] is None for row in stored)
     replies = {row["text"]: [float(len(row["text"]))] * 64 for row in stored}
     expected = sequential.backfilled(stored, replies)
     assert_same(committed(spark, awkward, target, DOCUMENTS), expected)

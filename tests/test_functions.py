@@ -3,9 +3,12 @@ import sys
 from datetime import UTC, datetime, timedelta, timezone
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from docvec import Settings
+from docvec.functions.deep_json import read_json
 from docvec.functions.ids import from_hex
 from docvec.functions.payloads import with_payload
 from docvec.functions.text import content_id, normalized, token_count
@@ -122,3 +125,25 @@ def test_the_clock_runs_in_utc_unless_pinned():
     assert abs(Settings().clock().replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=1)
     pinned = datetime(2025, 1, 1, 2, tzinfo=timezone(timedelta(hours=2)))
     assert Settings(now=pinned).clock() == datetime(2025, 1, 1)
+
+
+def test_the_embedding_size_comes_from_the_embedder_and_must_agree_with_it():
+    assert Settings(embedder=TokenHashEmbedder(8)).embedding_size == 8
+    with pytest.raises(ValueError, match="embedder makes 8"):
+        Settings(embedder=TokenHashEmbedder(8), embedding_size=64)
+
+
+JSON_PIECES = [*'[[]]{},,:"\\ 01-', '"a"', '"[\\""', '"a":', "null", "[]", "{}", "[1,[2]]"]
+
+
+@settings(max_examples=2000, deadline=None, database=None)
+@given(st.lists(st.sampled_from(JSON_PIECES), max_size=7).map("".join))
+def test_deep_json_is_read_and_refused_like_any_other(inner):
+    def outcome(read, text):
+        try:
+            return read(text)
+        except ValueError:
+            return ValueError
+
+    for text in (inner, f"[{inner}]", f'{{"k":{inner}}}'):
+        assert outcome(read_json, text) == outcome(json.loads, text)
