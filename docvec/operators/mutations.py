@@ -2,9 +2,12 @@
 
 The outcome equals running the requests one after another, yet no document's requests are ever
 replayed in one task. Of all its writes only three things matter: the last delete, the first
-insert after that, and the last update of each field. All three are plain aggregates.
+insert after that, and the last update of each field. All three are plain aggregates, and kept as
+the document's *history* they put a late request in its true place in any later batch.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from docvec.functions.vectors import is_valid
 from docvec.operators.joins import lookup
 from docvec.operators.ordering import max_before, with_running
 from docvec.operators.views import selected_columns
+from docvec.sources.scratch import materialize, materialize_measured
 from docvec.sources.tables import DELETED
 
 FIELDS = ("text", "created", "embedding", "flux_task_id")
@@ -79,35 +83,140 @@ def _last_updates() -> list[Column]:
     return [last(field) for field in FIELDS]
 
 
-def net_changes(requests: DataFrame, documents: DataFrame) -> DataFrame:
-    """The final row of every document that checked requests touch, flagged if it is gone."""
-    deletes = accepted(requests, "delete").groupBy("id").agg(F.max(_turn()).alias("deleted_at"))
-    inserts = accepted(requests, "insert").dropDuplicates(["request_id"])
-    lasting_inserts = (
-        lookup(inserts, deletes, "id", row_id="request_id")
-        .where(F.isnull("deleted_at") | (_turn() > F.col("deleted_at")))
-        .drop("deleted_at")
-    )
-    effects = (
-        accepted(requests, "update", "delete")
-        .unionByName(lasting_inserts)
-        .groupBy("id")
-        .agg(F.expr("bool_or(op = 'delete') AS deleted"), _first_insert(), *_last_updates())
+class Past(NamedTuple):
+    """What earlier batches of requests have left behind.
+
+    Attributes:
+        history: One row per document that they named, as `Effects.history` gives it.
+        inserts: Their inserts. One that lost can still win if a late delete comes before it.
+    """
+
+    history: DataFrame
+    inserts: DataFrame
+
+
+class Effects(NamedTuple):
+    """What a batch of requests amounts to.
+
+    Attributes:
+        named: One written row per document that the batch names, with its new values.
+        inserts: The batch's inserts that no known delete follows.
+    """
+
+    named: DataFrame
+    inserts: DataFrame
+
+    def changes(self) -> DataFrame:
+        """The rows to merge into the store, flagged if they are gone."""
+        touched = self.named.where(f"stored IS NOT NULL OR NOT {DELETED}")
+        return touched.select("id", *FIELDS, DELETED)
+
+    def history(self) -> DataFrame:
+        """Per `id`: if it `existed` before all requests, and the turns of those that count."""
+        turns = "deleted_at", "inserted_at", "last_insert_at"
+        return self.named.select("id", "existed", *turns, *[f"new_{field}" for field in FIELDS])
+
+
+def effects_of(requests: DataFrame, documents: DataFrame, past: Past | None = None) -> Effects:
+    """Apply checked requests so that the store is what all requests so far give in their order.
+
+    A field is written only if the request that decides it is in this batch, so what other jobs
+    have stored meanwhile stays. If another job has added or removed the document itself, its
+    history starts anew.
+    """
+    writes = accepted(requests, "insert", "update", "delete")
+    per_id = writes.groupBy("id").agg(
+        F.max(F.when(F.col("op") == "delete", _turn())).alias("deleted_at"),
+        F.max(F.when(F.col("op") == "insert", _turn())).alias("last_insert_at"),
+        *_last_updates(),
     )
     stored = documents.select("id", F.struct(*FIELDS).alias("stored"))
-    joined = lookup(effects, stored, "id", costly=True)
-    final_values = [
-        f"""CASE
-            WHEN new_{f} IS NOT NULL AND (survives OR new_{f}.turn > inserted.turn) THEN new_{f}.{f}
-            WHEN survives THEN stored.{f}
-            ELSE inserted.{f}
-        END AS {f}"""
+    named = _with_history(lookup(per_id, stored, "id", costly=True), past)
+    named, measured = materialize_measured(named, reopened=F.count_if("reopened"))
+
+    def after_last_delete(inserts: DataFrame, ids: DataFrame) -> DataFrame:
+        joined = lookup(inserts, ids.select("id", "deleted_at"), "id", "inner", row_id="request_id")
+        lasting = joined.where(F.isnull("deleted_at") | (_turn() > F.col("deleted_at")))
+        return lasting.drop("deleted_at")
+
+    inserts = after_last_delete(accepted(requests, "insert").dropDuplicates(["request_id"]), named)
+    rivals = inserts
+    if measured["reopened"]:
+        rivals = inserts.unionByName(after_last_delete(past.inserts, named.where("reopened")))
+    joined = named.join(rivals.groupBy("id").agg(_first_insert()), "id", "left")
+    return Effects(materialize(_with_new_values(joined)), inserts)
+
+
+def _with_history(named: DataFrame, past: Past | None) -> DataFrame:
+    """Merge the batch's turns with the earlier ones, which stay at hand in the struct `old`.
+
+    A document is `reopened` if a late delete makes room for an earlier insert that had lost.
+    """
+    merged = ["deleted_at", "last_insert_at", *[f"new_{field}" for field in FIELDS]]
+    if past is None:
+        shape = F.expr(f"struct(true AS existed, deleted_at AS inserted_at, {', '.join(merged)})")
+        named = named.withColumn("old", F.when(F.lit(False), shape))
+    else:
+        was_present = "old.existed AND old.deleted_at IS NULL OR old.inserted_at IS NOT NULL"
+        history = past.history.selectExpr("id", "struct(*) AS old")
+        named = lookup(named, history, "id", costly=True).withColumn(
+            "old", F.expr(f"if(({was_present}) = isnotnull(stored), old, NULL)")
+        )
+    return named.withColumns({name: F.greatest(name, f"old.{name}") for name in merged}).selectExpr(
+        "*",
+        "coalesce(old.existed, stored IS NOT NULL) AS existed",
+        "if(old.inserted_at < deleted_at, NULL, old.inserted_at) AS standing_insert",
+        "standing_insert IS NULL AND deleted_at < old.last_insert_at AS reopened",
+    )
+
+
+def _with_new_values(named: DataFrame) -> DataFrame:
+    """A document either `survives` from before all requests or stems from its first insert."""
+    placed = named.selectExpr(
+        "*",
+        "existed AND deleted_at IS NULL AS survives",
+        "if(survives, NULL, least(inserted.turn, standing_insert)) AS inserted_at",
+    ).selectExpr("*", "NOT survives AND NOT inserted_at <=> old.inserted_at AS replaced")
+    updated = [
+        f"""(new_{f} IS NOT NULL AND (survives OR new_{f}.turn > inserted_at)
+            AND (replaced OR NOT new_{f}.turn <=> old.new_{f}.turn)) IS TRUE AS updates_{f}"""
         for f in FIELDS
     ]
+    values = [
+        f"if(updates_{f}, new_{f}.{f}, if(replaced, inserted.{f}, stored.{f})) AS {f}"
+        for f in FIELDS
+    ]
+    gone = f"NOT survives AND inserted_at IS NULL AS {DELETED}"
+    return placed.selectExpr("*", *updated).selectExpr("* EXCEPT (old)", *values, gone)
+
+
+def outdated_vectors(requests: DataFrame, effects: Effects) -> DataFrame:
+    """The `id` and `embedded_text` of documents whose text the batch parts from their vector.
+
+    A vector belongs to the text that its document had when the vector was given, or, if this batch
+    gives none, to the text that was stored with it.
+    """
+    embedded = effects.named.where(f"embedding IS NOT NULL AND NOT {DELETED}").selectExpr(
+        "id",
+        "text",
+        "if(replaced, inserted.text, stored.text) AS first_text",
+        "if(survives, NULL, inserted_at) AS begun_at",
+        "if(updates_embedding, new_embedding.turn, NULL) AS embedded_at",
+    )
+    edits = accepted(requests, "update").where(_gives("text"))
+    edits = edits.select("id", "request_id", "text", _turn().alias("turn"))
+    spans = embedded.select("id", "begun_at", "embedded_at")
+    edited = (
+        lookup(edits, spans, "id", "inner", row_id="request_id")
+        .where("turn <= embedded_at AND (begun_at IS NULL OR turn > begun_at)")
+        .groupBy("id")
+        .agg(F.max_by("text", "turn").alias("edited_text"))
+    )
     return (
-        joined.selectExpr("*", "stored IS NOT NULL AND NOT deleted AS survives")
-        .where("deleted OR survives OR inserted IS NOT NULL")
-        .selectExpr("id", *final_values, f"NOT survives AND inserted IS NULL AS {DELETED}")
+        embedded.join(edited, "id", "left")
+        .withColumn("embedded_text", F.coalesce("edited_text", "first_text"))
+        .where("text != embedded_text")
+        .select("id", "embedded_text")
     )
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from docvec.functions.times import time_literal
 from docvec.operators import mutations
+from docvec.operators.tasks import embedding_tasks, with_new_task_id
 from docvec.operators.views import with_hex_id
-from docvec.plans.common import record_applied, unapplied
+from docvec.plans.common import create_tasks, record_applied, task_id_seed, unapplied
 from docvec.settings import EXAMPLE, Settings
 from docvec.sources.scratch import materialize
 from docvec.sources.tables import DOCUMENT_REQUESTS, DOCUMENTS, Table, Write
@@ -17,6 +18,8 @@ from docvec.sources.warehouse import Snapshot, open_tables
 
 REFUSED_REQUESTS = Table("refused_requests")
 REQUEST_OUTCOMES = Table("request_outcomes")
+REQUEST_HISTORY = Table("document_request_history", key="id")
+PAST_INSERTS = Table("document_inserts")
 
 _DAILY = "daily/"
 
@@ -25,14 +28,25 @@ def _checked_requests(tables: Snapshot, settings: Settings) -> DataFrame:
     return mutations.checked(tables.read(DOCUMENT_REQUESTS), settings.embedding_size)
 
 
+def request_effects(tables: Snapshot, requests: DataFrame) -> tuple[mutations.Effects, list[Write]]:
+    """What checked requests do, and the writes that let any later batch or stream build on it."""
+    past = None
+    if tables.has(REQUEST_HISTORY):
+        past = mutations.Past(tables.read(REQUEST_HISTORY), tables.read(PAST_INSERTS))
+    effects = mutations.effects_of(requests, tables.read(DOCUMENTS), past)
+    return effects, [REQUEST_HISTORY.merge(effects.history()), PAST_INSERTS.append(effects.inserts)]
+
+
+def _receipts(requests: DataFrame) -> list[Write]:
+    """The writes that report the refused among checked requests, and note them all as applied."""
+    refused = REFUSED_REQUESTS.append(mutations.refusals(requests))
+    return [refused, record_applied(DOCUMENT_REQUESTS, requests)]
+
+
 def _apply(tables: Snapshot, log: DataFrame, settings: Settings) -> list[Write]:
-    """The writes that give some requests their effect, report the refused, and note them all."""
     requests = mutations.checked(log, settings.embedding_size)
-    return [
-        DOCUMENTS.merge(mutations.net_changes(requests, tables.read(DOCUMENTS))),
-        REFUSED_REQUESTS.append(mutations.refusals(requests)),
-        record_applied(DOCUMENT_REQUESTS, log),
-    ]
+    effects, records = request_effects(tables, requests)
+    return [DOCUMENTS.merge(effects.changes()), *records, *_receipts(requests)]
 
 
 def apply_document_requests(
@@ -40,13 +54,40 @@ def apply_document_requests(
 ) -> DataFrame:
     """Merge a mixed log of inserts, partial updates and deletes into the store, and return it.
 
-    Refused requests go to `refused_requests`. Requests that an earlier run applied are skipped.
+    Refused requests go to `refused_requests`. Requests that an earlier run applied are skipped,
+    and those that come late take their true place among them.
     """
     tables = open_tables(spark, source, target)
     writes = _apply(tables, unapplied(tables, DOCUMENT_REQUESTS), settings)
     return with_hex_id(tables.commit(*writes).read(DOCUMENTS))
 
 
+def invalidate_stale_vectors(
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings = EXAMPLE
+) -> DataFrame:
+    """Apply a request log, clear each vector whose text it changes, and queue those documents.
+
+    Use it in place of `apply_document_requests`. Edits, cleared vectors, tasks and messages are one
+    commit. Returns the queued documents, each with the `embedded_text` of its old vector.
+    """
+    tables, now = open_tables(spark, source, target), settings.clock()
+    log = unapplied(tables, DOCUMENT_REQUESTS)
+    requests = mutations.checked(log, settings.embedding_size)
+    effects, records = request_effects(tables, requests)
+    changes = effects.changes()
+    outdated = changes.join(mutations.outdated_vectors(requests, effects), "id")
+    queued = materialize(with_new_task_id(outdated.drop("embedding"), task_id_seed(tables, now)))
+    others = changes.join(queued, "id", "left_anti")
+    tables.commit(
+        DOCUMENTS.merge(others.unionByName(queued, allowMissingColumns=True)),
+        *records,
+        *_receipts(requests),
+        *create_tasks(tables, embedding_tasks(queued, settings, now), now),
+    )
+    shown = queued.selectExpr("id", "text", "embedded_text", "flux_task_id AS new_task_id")
+    return with_hex_id(shown)
+
+
 def document_request_outcomes(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = EXAMPLE
 ) -> DataFrame:

@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docvec.operators import mutations
-from docvec.operators.joins import lookup
 from docvec.operators.views import with_hex_id
+from docvec.plans.document_writes import request_effects
 from docvec.settings import EXAMPLE, Settings
-from docvec.sources.tables import DOCUMENT_REQUESTS, DOCUMENTS, Table, Write
+from docvec.sources.tables import DOCUMENT_REQUESTS, DOCUMENTS, Write
 from docvec.sources.warehouse import Snapshot, Warehouse
 from docvec.streaming.runner import UNTIL_CAUGHT_UP, Feed, batch_writer, read_log, run
 
-# Every accepted write so far. A late request may change what any earlier one amounts to.
-JOURNAL = Table("document_request_journal")
-
 
 def stream_document_requests(
     spark: SparkSession,
@@ -25,7 +22,7 @@ def stream_document_requests(
     """Apply inserts, partial updates and deletes as they arrive, and return the store.
 
     After each batch the store is what all requests so far give in their true order, however late
-    some came: the documents that a batch names are worked out again from the journal.
+    some came. Fields that a batch does not decide keep what other jobs have written.
     """
     warehouse = Warehouse(spark, source, target)
     log = read_log(warehouse, DOCUMENT_REQUESTS, feed)
@@ -36,17 +33,5 @@ def stream_document_requests(
 
 
 def _apply_batch(tables: Snapshot, batch: DataFrame) -> list[Write]:
-    documents = tables.read(DOCUMENTS)
-    # A delete without a time comes before everything. It records that an id began as absent, so
-    # that a late, earlier insert can still win over the document that this batch adds.
-    inserted = batch.where("op = 'insert'").select("id").distinct()
-    absent = lookup(inserted, documents.select("id"), "id", "left_anti")
-    entries = batch.unionByName(absent.selectExpr("id", "'delete' AS op"), allowMissingColumns=True)
-    staged = tables.stage(JOURNAL.append(entries))
-
-    history = staged.rows
-    if tables.has(JOURNAL):
-        named = history.select("id").distinct()
-        earlier = lookup(tables.read(JOURNAL), named, "id", "left_semi", row_id="request_id")
-        history = history.unionByName(earlier)
-    return [staged, DOCUMENTS.merge(mutations.net_changes(history, documents))]
+    effects, records = request_effects(tables, batch)
+    return [DOCUMENTS.merge(effects.changes()), *records]

@@ -6,8 +6,9 @@ from docvec.plans import document_writes
 from docvec.plans.document_writes import REFUSED_REQUESTS, REQUEST_OUTCOMES
 from docvec.sources.tables import DOCUMENTS
 from docvec.sources.warehouse import open_tables
-from tests.sequential import replay, with_hex_id
+from tests.sequential import id_bytes, in_order, replay, with_hex_id
 from tests.support import assert_same, by, committed, rows_of, stopping_at_commit, write_tables
+from tests.test_ingest import assert_one_task_and_message_each
 
 
 def test_requests_apply_in_order_and_only_once(spark, dataset, target):
@@ -25,6 +26,42 @@ def test_requests_apply_in_order_and_only_once(spark, dataset, target):
     assert {row["request_id"] for row in outcomes if row["outcome"] == "invalid"} <= refused.keys()
 
 
+def test_any_split_of_a_log_over_runs_equals_one_run(spark, awkward, tmp_path, target):
+    documents, log = awkward.rows("raw_inputs"), awkward.rows("document_requests")
+    for run in range(5):
+        folder = tmp_path / str(run)
+        data = write_tables(folder, raw_inputs=documents, document_requests=log[run::5])
+        result = document_writes.apply_document_requests(spark, data.path, target)
+    assert_same(result, with_hex_id(replay(documents, log)[1]))
+
+
+def test_vectors_of_edited_texts_are_cleared_and_queued_once(spark, dataset, target):
+    store = by("id", dataset.rows("raw_inputs"))
+    embedded = {key: row["text"] for key, row in store.items()}
+    for request in in_order(dataset.rows("document_requests")):
+        key = id_bytes(request["doc_id"])
+        (call,), after = replay([store.pop(key)] if key in store else [], [request])
+        store |= by("id", after)
+        applied = after and call["outcome"] in ("inserted", "applied")
+        if applied and "embedding" in (request["field_names"] or ()):
+            embedded[key] = store[key]["text"]
+    stale = [
+        {"id": key.hex(), "text": row["text"], "embedded_text": embedded[key]}
+        for key, row in store.items()
+        if row["embedding"] is not None and row["text"] != embedded[key]
+    ]
+
+    queued = document_writes.invalidate_stale_vectors(spark, dataset.path, target)
+    assert_same(queued.drop("new_task_id"), stale)
+    assert rows_of(document_writes.invalidate_stale_vectors(spark, dataset.path, target)) == []
+    cleared = [
+        store.pop(id_bytes(row["id"])) | {"embedding": None, "flux_task_id": row["new_task_id"]}
+        for row in rows_of(queued)
+    ]
+    assert_same(committed(spark, dataset, target, DOCUMENTS), [*cleared, *store.values()])
+    assert_one_task_and_message_each(spark, dataset, target, cleared)
+
+
 def test_outcomes_follow_the_order_of_the_log(spark, dataset):
     outcomes, _ = replay(dataset.rows("raw_inputs"), dataset.rows("document_requests"))
     assert_same(document_writes.document_request_outcomes(spark, dataset.path), outcomes)
