@@ -137,10 +137,11 @@ def _send_sums_up(state: DataFrame, values: Sequence[str]) -> DataFrame:
     )
 
 
-def depth_first(nodes: DataFrame) -> DataFrame:
+def depth_first(nodes: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """Rows `ancestor_id, descendant_id, depth, position, label` in each node's depth-first walk.
 
     Nodes have an `id`, a `parent`, an `age` that orders siblings, and a `label` to pass through.
+    With `starts`, a table of `id`s beneath which all nodes lie, only their walks are made.
 
     A child comes one place after its parent and everything under its older siblings. Positions
     are sums of those steps along the path, so no tree is sorted or walked in one task.
@@ -149,26 +150,46 @@ def depth_first(nodes: DataFrame) -> DataFrame:
     in and `used` how many of them a path has passed, which ends paths before they repeat. A path
     that leaves the loop `late`, after the loop's next node, comes after the rest of the circuit.
     """
-    paths, reach = [materialize(_child_steps(nodes))], 1
+    legs = materialize(_child_steps(nodes))
+    if starts is not None:
+        legs = _up_to_nearest(legs, starts).withColumn("legs", F.lit(1))
+    paths, reach = [legs], 1
     while True:
-        uppers = reduce(DataFrame.union, paths).selectExpr(
-            "descendant_id AS via", "struct(ancestor_id, depth, steps, used, room, late) AS upper"
-        )
+        uppers = _as_uppers(reduce(DataFrame.union, paths))
         longest, longer = paths[-1], []
         for hop in range(1, _hops(uppers) + 1):
-            longest = _extended(longest.where(F.col("depth") == hop * reach), uppers)
+            longest = _extended(longest.where(F.col("legs") == hop * reach), uppers)
             longer.append(longest)
         found = reduce(DataFrame.union, longer)
-        found, measured = materialize_measured(found, depth=F.max("depth"))
+        found, measured = materialize_measured(found, legs=F.max("legs"))
         paths.append(found)
         reach *= len(longer) + 1
-        if measured["depth"] != reach:
+        if measured["legs"] != reach:
             break
     position = "steps + if(late, room - used, 0) AS position"
     listed = reduce(DataFrame.union, paths)
     return listed.selectExpr("ancestor_id", "descendant_id", "depth", position, "label")
 
 
+def _up_to_nearest(paths: DataFrame, starts: DataFrame) -> DataFrame:
+    """Extend each node's path to its parent until it ends at one of the `starts`."""
+    ends, finished = starts.selectExpr("id AS ancestor_id", "true AS arrived"), []
+    names = paths.columns
+    while True:
+        marked = lookup(paths, ends, "ancestor_id", row_id="descendant_id", costly=True)
+        marked, measured = materialize_measured(marked, open=F.expr("count_if(arrived IS NULL)"))
+        finished.append(marked.where("arrived").select(*names))
+        if not measured["open"]:
+            return reduce(DataFrame.union, finished)
+        paths = marked.where("arrived IS NULL").select(*names)
+        paths = _extended(paths, _as_uppers(reduce(DataFrame.union, [*finished, paths])))
+
+
+def _as_uppers(paths: DataFrame) -> DataFrame:
+    upper = "struct(ancestor_id, legs, depth, steps, used, room, late) AS upper"
+    return paths.selectExpr("descendant_id AS via", upper)
+
+
 def _extended(paths: DataFrame, uppers: DataFrame) -> DataFrame:
     """Continue paths upward with every path that starts where they end."""
     lower = paths.withColumnRenamed("ancestor_id", "via")
@@ -176,6 +197,7 @@ def _extended(paths: DataFrame, uppers: DataFrame) -> DataFrame:
         "upper.ancestor_id",
         "descendant_id",
         "label",
+        "legs + upper.legs AS legs",
         "depth + upper.depth AS depth",
         "steps + upper.steps AS steps",
         "used + upper.used AS used",
@@ -206,6 +228,7 @@ def _child_steps(nodes: DataFrame) -> DataFrame:
         "parent AS ancestor_id",
         "id AS descendant_id",
         "label",
+        "1 AS legs",
         "1 AS depth",
         "under_older + 1 AS steps",
         "if(loop IS NULL, 0, size) AS used",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from docvec.operators.joins import lookup
 from docvec.operators.ordering import sum_after, sum_before, with_running
 from docvec.operators.parent_links import climb, depth_first, subtree_sums
+from docvec.sources.scratch import materialize
 
 STATUSES = ("pending", "reserved", "completed", "failed", "retry_scheduled")
 
@@ -87,3 +88,30 @@ def descendants(tasks: DataFrame) -> DataFrame:
     """Each task's descendants with their `depth` and depth-first `position`, older ones first."""
     nodes = tasks.selectExpr("id", f"{_PARENT} AS parent", "created_at AS age", "status AS label")
     return depth_first(nodes).withColumnsRenamed({"ancestor_id": "task_id", "label": "status"})
+
+
+def status_of(tasks: DataFrame, ids: DataFrame, *, with_descendants: bool) -> DataFrame:
+    """Each chosen `task_id` with its roll-up at `position` 0, and its descendants depth-first.
+
+    One climb over bare links finds the tasks beneath the chosen ones. Only those are rolled up and
+    listed.
+    """
+    chosen = materialize(ids.toDF("id").where("id IS NOT NULL").distinct())
+    flagged = lookup(tasks.select("id", "parent_id"), chosen.withColumn("top", F.lit(True)), "id")
+    links = flagged.selectExpr("id", f"if(top, NULL, {_PARENT}) AS above", "top")
+    beneath = climb(materialize(links)).where("top").select("id")
+    family = materialize(lookup(beneath, tasks, "id", "inner"))
+
+    described = ["parent_id", "hook", "status", "attempts", "last_error"]
+    counts = ["descendant_count", *[f"{status}_count" for status in STATUSES], "tree_completed"]
+    reports = status_report(family, chosen).join(chosen.toDF("task_id"), "task_id", "left_semi")
+    place = "0L AS position", "0 AS depth", "task_id AS id"
+    own = reports.selectExpr("task_id", *place, *described, *counts)
+    if not with_descendants:
+        return own
+    label = f"struct({', '.join(described)}) AS label"
+    nodes = family.selectExpr("id", f"{_PARENT} AS parent", "created_at AS age", label)
+    listed = depth_first(nodes, chosen).selectExpr(
+        "ancestor_id AS task_id", "position", "depth", "descendant_id AS id", "label.*"
+    )
+    return own.unionByName(listed, allowMissingColumns=True)

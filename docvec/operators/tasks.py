@@ -103,7 +103,7 @@ def enqueue_outcomes(requests: DataFrame, created: DataFrame) -> DataFrame:
 
 
 def known_transitions(transitions: DataFrame) -> DataFrame:
-    """The transitions of a known kind, each once. Works on streams too."""
+    """The transitions of a known kind, each once."""
     return transitions.where(F.col("kind").isin(*STATUS_AFTER)).dropDuplicates(["transition_id"])
 
 
@@ -131,17 +131,40 @@ def summarize_transitions(transitions: DataFrame) -> DataFrame:
     )
 
 
+def with_earlier_turns(summaries: DataFrame, turns: DataFrame) -> DataFrame:
+    """Leave out of transition summaries whatever earlier batches have already overtaken.
+
+    `turns` has each task's `last_turn` and `last_reserved_at` so far; the result has the new ones.
+    """
+    turn = "struct(last.occurred_at, last.transition_id)"
+    return (
+        lookup(summaries, turns, "id", costly=True)
+        .selectExpr(
+            "id",
+            "reserves",
+            f"if({turn} <= last_turn, NULL, last) AS last",
+            "if(reserved_at <= last_reserved_at, NULL, reserved_at) AS reserved_at",
+            f"greatest({turn}, last_turn) AS last_turn",
+            "greatest(reserved_at, last_reserved_at) AS last_reserved_at",
+        )
+        .where("last IS NOT NULL OR reserves > 0")
+    )
+
+
 def changed_tasks(tasks: DataFrame, summaries: DataFrame) -> DataFrame:
-    """The new rows of the stored tasks that have a transition summary."""
-    values = {
+    """The new rows of the stored tasks that have a summary. One without `last` only counts."""
+    from_last = {
         "status": _status_after("last.kind"),
-        "started_at": "coalesce(reserved_at, started_at)",
         "finished_at": "if(last.kind IN ('complete', 'fail'), last.occurred_at, NULL)",
-        "attempts": "CAST(attempts + reserves AS INT)",
         "worker_id": "if(last.kind = 'reserve', last.worker_id, NULL)",
         "reservation_ref": "if(last.kind = 'reserve', last.reservation_ref, NULL)",
         "last_error": "if(last.kind IN ('fail', 'retry'), last.error_msg, NULL)",
     }
+    values = {
+        "started_at": "coalesce(reserved_at, started_at)",
+        "attempts": "CAST(attempts + reserves AS INT)",
+        **{name: f"if(last IS NULL, {name}, {value})" for name, value in from_last.items()},
+    }
     joined = lookup(summaries, tasks, "id", "inner", costly=True)
     return joined.selectExpr(*[f"{values.get(name, name)} AS {name}" for name in tasks.columns])
 

@@ -1,5 +1,7 @@
 """The task store: enqueueing, applying transitions, and reports on tasks and their trees."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,34 @@ from docvec.operators.ordering import numbered
 from docvec.operators.views import with_hex_id
 from docvec.plans.common import create_tasks, record_applied, unapplied
 from docvec.settings import EXAMPLE, Settings
+from docvec.sources.literals import local_table
 from docvec.sources.scratch import materialize
-from docvec.sources.tables import DOCUMENTS, TASK_REQUESTS, TASKS, TRANSITIONS, Table
-from docvec.sources.warehouse import open_tables
+from docvec.sources.tables import (
+    DOCUMENTS,
+    LONG,
+    STRING,
+    TASK_REQUESTS,
+    TASKS,
+    TIME,
+    TRANSITIONS,
+    Table,
+    Write,
+    columns,
+)
+from docvec.sources.warehouse import Snapshot, open_tables
 
 ENQUEUE_OUTCOMES = Table("enqueue_outcomes")
 
+# The newest transition and reservation that each task has seen, so that late ones undo nothing.
+TASK_TURNS = Table(
+    "task_turns",
+    columns(
+        id=STRING, last_turn=columns(occurred_at=TIME, transition_id=LONG), last_reserved_at=TIME
+    ),
+    key="id",
+    starts_empty=True,
+)
+
 
 def enqueue_tasks(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = EXAMPLE
@@ -34,18 +58,33 @@ def enqueue_tasks(
     return tables.commit(*writes, ENQUEUE_OUTCOMES.replace(outcomes)).read(ENQUEUE_OUTCOMES)
 
 
+def transition_writes(tables: Snapshot, transitions: DataFrame) -> list[Write]:
+    """The writes that apply transitions, whichever of them a batch or stream has applied before.
+
+    Only reservations are counted, so only they are remembered one by one. For all else it is
+    enough to know each task's newest turn.
+    """
+    reserves = unapplied(tables, TRANSITIONS, transitions.where("kind = 'reserve'"))
+    others = transitions.where("kind != 'reserve'")
+    summaries = task_ops.summarize_transitions(others.unionByName(reserves))
+    news = materialize(task_ops.with_earlier_turns(summaries, tables.read(TASK_TURNS)))
+    return [
+        TASKS.update(task_ops.changed_tasks(tables.read(TASKS), news)),
+        TASK_TURNS.merge(news),
+        record_applied(TRANSITIONS, reserves),
+    ]
+
+
 def apply_task_transitions(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = EXAMPLE
 ) -> DataFrame:
     """Bring the task store up to date from a transition log, and return every task's state.
 
-    Transitions that an earlier run applied are skipped, so no attempt counts twice.
+    However a log is split over runs, the outcome is that of one run: no attempt counts twice, and
+    a late transition never overrides a newer one.
     """
     tables = open_tables(spark, source, target)
-    transitions = unapplied(tables, TRANSITIONS)
-    summaries = task_ops.summarize_transitions(transitions)
-    changed = task_ops.changed_tasks(tables.read(TASKS), summaries)
-    after = tables.commit(TASKS.update(changed), record_applied(TRANSITIONS, transitions))
+    after = tables.commit(*transition_writes(tables, tables.read(TRANSITIONS)))
     return after.read(TASKS).select("id", *task_ops.STATE_COLUMNS)
 
 
@@ -101,6 +140,28 @@ def task_status_report(
     return task_trees.status_report(tables.read(TASKS), linked_ids)
 
 
+def task_status_lookup(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    settings: Settings = EXAMPLE,
+    *,
+    ids: str | Sequence[str] | DataFrame | None = None,
+    with_descendants: bool = True,
+) -> DataFrame:
+    """Report chosen tasks, such as one import: each with its roll-up, then all beneath it.
+
+    `ids` is one id, a list or a table of one column; by default the parents named in
+    `task_requests`. A task's own row has position 0, and its descendants follow depth-first.
+    """
+    tables = open_tables(spark, source, target)
+    if ids is None:
+        ids = tables.read(TASK_REQUESTS).select("parent_id").where("parent_id != ''")
+    elif not isinstance(ids, DataFrame):
+        ids = local_table(spark, zip([ids] if isinstance(ids, str) else ids), columns(id=STRING))
+    return task_trees.status_of(tables.read(TASKS), ids, with_descendants=with_descendants)
+
+
 def task_tree_progress(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = EXAMPLE
 ) -> DataFrame:

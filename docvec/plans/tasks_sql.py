@@ -111,6 +111,25 @@ SELECT task_id, id IS NOT NULL AS found, root_id, parent_id, plugin_id, hook,
 FROM counts LEFT JOIN flux_tasks ON id = task_id
 """
 
+CHOSEN_TASK_STATUSES = f"""
+WITH chosen AS (SELECT DISTINCT parent_id AS task_id FROM task_requests WHERE parent_id != ''),
+listed AS (
+    SELECT task_id, position, depth, id, parent_id, hook, flux_tasks.status, attempts, last_error
+    FROM ({DESCENDANTS}) SEMI JOIN chosen USING (task_id) JOIN flux_tasks ON id = descendant_id
+),
+counts AS (
+    SELECT task_id, count(id) AS descendant_count,
+        {", ".join(f"count(*) FILTER (status = '{s}') AS {s}_count" for s in _STATUSES)}
+    FROM chosen LEFT JOIN listed USING (task_id) GROUP BY task_id
+)
+SELECT task_id, 0::BIGINT AS position, 0 AS depth, task_id AS id, parent_id, hook,
+    coalesce(status, 'missing') AS status, coalesce(attempts, 0) AS attempts, last_error,
+    counts.* EXCLUDE (task_id),
+    coalesce(status, '') = 'completed' AND completed_count = descendant_count AS tree_completed
+FROM counts LEFT JOIN flux_tasks ON flux_tasks.id = task_id
+UNION ALL BY NAME FROM listed
+"""
+
 TRUE_ROOTS = """
 WITH RECURSIVE chains AS (
     SELECT id, if(coalesce(parent_id, '') = '', 'rooted', 'broken') AS chain,

@@ -48,6 +48,7 @@ RESTATED = {
     tasks.task_descendants: tasks_sql.DESCENDANTS,
     tasks.task_root_audit: tasks_sql.TRUE_ROOTS,
     tasks.task_status_report: tasks_sql.STATUS_REPORT,
+    tasks.task_status_lookup: tasks_sql.CHOSEN_TASK_STATUSES,
     tasks.task_tree_progress: tasks_sql.TREE_PROGRESS,
     tasks.task_attempt_history: tasks_sql.ATTEMPTS,
     tasks.task_failure_summary: tasks_sql.FAILURE_GROUPS,

@@ -8,6 +8,7 @@ import pytest
 
 from docvec.plans import tasks, tasks_sql
 from docvec.sources.tables import MESSAGES, TASKS
+from docvec.streaming.state import stream_task_state
 from tests import sequential
 from tests.support import assert_same, by, committed, rows_of, stopping_at_commit, write_tables
 
@@ -63,6 +64,21 @@ def test_a_log_that_has_grown_adds_only_its_new_attempts(spark, tmp_path, target
         assert task["attempts"] == length
 
 
+def test_any_split_of_a_log_over_runs_and_a_stream_equals_one_run(spark, awkward, tmp_path, target):
+    stored, log = awkward.rows("flux_tasks"), awkward.rows("task_transitions")
+    for run in range(3):
+        data = write_tables(tmp_path / str(run), flux_tasks=stored, task_transitions=log[run::3])
+        states = tasks.apply_task_transitions(spark, data.path, target)
+    assert_same(states, awkward.sql(tasks_sql.TASK_STATES))
+    assert_same(stream_task_state(spark, awkward.path, target), rows_of(states))
+
+
+def test_one_chosen_task_has_the_same_roll_up_without_its_descendants(spark, awkward):
+    found = tasks.task_status_lookup(spark, awkward.path, ids="t0", with_descendants=False)
+    expected = awkward.sql(tasks_sql.CHOSEN_TASK_STATUSES)
+    assert_same(found, [row for row in expected if (row["task_id"], row["position"]) == ("t0", 0)])
+
+
 def test_latency_percentiles_are_latencies_near_their_rank(spark, dataset):
     groups = defaultdict(list)
     for task in dataset.rows("flux_tasks"):
@@ -84,6 +100,7 @@ TREE_JOBS = {
     tasks.task_descendants: tasks_sql.DESCENDANTS,
     tasks.task_root_audit: tasks_sql.TRUE_ROOTS,
     tasks.task_status_report: tasks_sql.STATUS_REPORT,
+    tasks.task_status_lookup: tasks_sql.CHOSEN_TASK_STATUSES,
 }
 
 
@@ -105,5 +122,7 @@ def test_trees_with_long_loops_and_long_tails(spark, tmp_path, job):
         }
         for task_id, parent_id in parents.items()
     ]
-    data = write_tables(tmp_path, flux_tasks=rows, raw_inputs=[])
+    chosen = ["ring07", "ring30", "tail40", "square3", "gone", *choose.sample(sorted(parents), 25)]
+    requests = [{"parent_id": task_id} for task_id in chosen]
+    data = write_tables(tmp_path, flux_tasks=rows, raw_inputs=[], task_requests=requests)
     assert_same(job(spark, data.path), data.sql(TREE_JOBS[job]))
