@@ -74,7 +74,9 @@ def _sources(
     queries = query_set(_query_vectors(requests, embedder, size))
     details = documents.select("id", "text", "created")
     hits = nearest(queries, with_valid_vector(documents, size), details)
-    asked = requests.select(spelling_id("query_text").alias("query"), wanted_count()).distinct()
+    asked = requests.groupBy(spelling_id("query_text").alias("query"), wanted_count()).agg(
+        F.expr("bool_or(return_mode <=> 'WITH_ITEMS') AS with_items")
+    )
     servable = asked.join(queries.rows, "query", "left_semi")
     hits = hits.withColumnRenamed("query", "hit_query").withColumn("id", to_hex("id"))
     return servable.join(hits, F.expr("query = hit_query AND rank <= k"), "left").drop("hit_query")
@@ -107,12 +109,15 @@ def answer(
 ) -> DataFrame:
     """One row per request: `status`, `response`, `used_source_ids` and `source_items`.
 
-    `respond` makes the response from the array of sources (`id, text, created, score`).
+    `respond` makes the response from the array of sources (`id, text, created, score`). The default
+    needs only the best text, so the others are gathered only for requests that want the items.
     """
+    sources = _sources(requests, documents, embedder, size)
+    if respond is best_text:
+        sources = sources.withColumn("text", F.expr("if(rank = 1 OR with_items, text, NULL)"))
     hit = F.expr("if(rank > 0, struct(rank, struct(id, text, created, score) AS source), NULL)")
     answers = (
-        _sources(requests, documents, embedder, size)
-        .groupBy("query", "k")
+        sources.groupBy("query", "k")
         .agg(F.sort_array(F.collect_list(hit))["source"].alias("sources"))
         .withColumn("response", F.when(F.size("sources") > 0, respond(F.col("sources"))))
     )

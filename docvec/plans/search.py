@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docvec.functions.vectors import SCORE_DECIMALS, cosine_to
-from docvec.operators import retrieval, search
+from docvec.operators import refusals, retrieval, search
 from docvec.operators.embedders import TokenHashEmbedder
 from docvec.operators.search import DEFAULT_TOP_K
 from docvec.operators.views import with_hex_id
@@ -16,6 +16,7 @@ from docvec.sources.tables import (
     CORPUS,
     CORPUS_VECTORS,
     DOCUMENTS,
+    OUTAGES,
     QUESTIONS,
     SEARCH_REQUESTS,
     VECTOR_QUERIES,
@@ -25,6 +26,7 @@ from docvec.sources.warehouse import Snapshot, open_tables
 
 RETRIEVED = Table("retrieved_documents")
 ANSWERS = Table("search_answers")
+REFUSED_SEARCHES = Table("refused_searches")
 
 
 def _first_saved_vector(tables: Snapshot, size: int | None) -> list[float] | None:
@@ -153,6 +155,22 @@ def search_answers(
     return tables.save(ANSWERS, answers)
 
 
+def refused_searches(
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings = EXAMPLE
+) -> DataFrame:
+    """Say why each text or vector search that cannot be served is refused, and commit that.
+
+    The `reason` is the first that applies of `outage`, `no_vector`, `wrong_size`, `null_element`
+    and `invalid_filter`; `detail` explains it.
+    """
+    tables, size = open_tables(spark, source, target), settings.embedding_size
+    requests, embedder = tables.read(SEARCH_REQUESTS), embedder_for(tables, settings)
+    texts = refusals.refused_texts(requests, tables.read(OUTAGES), embedder, size)
+    vectors = refusals.refused_vectors(tables.read(VECTOR_QUERIES), size)
+    both = texts.selectExpr("'text' AS source", "*").union(vectors.selectExpr("'vector'", "*"))
+    return tables.save(REFUSED_SEARCHES, both)
+
+
 def corpus_retrieve(
     spark: SparkSession,
     source: str,

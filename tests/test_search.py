@@ -71,6 +71,31 @@ def test_a_task_keeps_the_exact_best_across_blocks_full_of_ties(seed):
     assert_same(found.to_pylist(), expected)
 
 
+def test_every_refused_search_gets_the_first_reason_that_applies(spark, dataset):
+    def refusal(vector):
+        if vector is not None and len(vector) != 64:
+            return "wrong_size", len(vector)
+        return "no_vector" if vector is None else "null_element" if None in vector else None, None
+
+    replies = {row["text"]: row["embedding"] for row in dataset.rows("text_vectors")}
+    periods = [(row["started_at"], row["ended_at"]) for row in dataset.rows("model_outages")]
+    expected = {}
+    for row in dataset.rows("search_requests"):
+        is_down = any(start <= row["requested_at"] < end for start, end in periods)
+        reason = ("outage", None) if is_down else refusal(replies.get(row["query_text"]))
+        expected["text", row["request_id"]] = reason
+    for row in dataset.rows("vector_queries"):
+        reason, size = refusal(row["embedding"])
+        if not reason and sequential.compile_filter(row["where_json"]) is None:
+            reason = "invalid_filter"
+        expected["vector", row["query_id"]] = reason, size
+
+    refused = rows_of(search.refused_searches(spark, dataset.path))
+    assert all(row.pop("detail") for row in refused)
+    found = sorted(tuple(row.values()) for row in refused)
+    assert found == sorted((*key, *why) for key, why in expected.items() if why[0])
+
+
 def test_corpus_retrieval_ranks_each_content_once(spark, dataset):
     contents = {}
     for row in sorted(dataset.rows("documents"), key=lambda row: row["doc_id"]):
