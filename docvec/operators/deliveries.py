@@ -35,12 +35,22 @@ def last_events(events: DataFrame) -> DataFrame:
 
 
 def summarize_events(events: DataFrame) -> DataFrame:
-    """Like `last_events`, with the number of `deliveries`. Works on streams too."""
+    """Like `last_events`, with the number of `deliveries`."""
     distinct = _consumer_events(events).dropDuplicates(["event_id"])
     deliveries = F.expr("count_if(kind = 'deliver') AS deliveries")
     return distinct.groupBy("message_id").agg(*_last_event(), deliveries)
 
 
+def with_earlier_events(summaries: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Combine results of `summarize_events` with those of earlier batches for the same messages."""
+    old = earlier.selectExpr("message_id", "struct(last, state) AS old", "deliveries AS before")
+    return (
+        lookup(summaries, old, "message_id", costly=True)
+        .withColumn("newest", F.expr("greatest(struct(last, state), old)"))
+        .selectExpr("message_id", "newest.*", "deliveries + coalesce(before, 0) AS deliveries")
+    )
+
+
 def state_rows(summarized: DataFrame) -> DataFrame:
     """The state table's rows, from messages that have their event summary joined on."""
     return summarized.select(
@@ -203,33 +213,40 @@ def hourly_depth(messages: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def by_age(messages: DataFrame, events: DataFrame) -> DataFrame:
-    """Each `message_id` with its `age`, 1 for the newest, and whether it `is_waiting`."""
-    touched = _consumer_events(events).selectExpr("message_id", "true AS touched").distinct()
-    ordered = messages.join(touched, "message_id", "left").orderBy(queue_order().desc())
-    return numbered(ordered.selectExpr("message_id", "touched IS NULL AS is_waiting"), "age")
+def among_newest(messages: DataFrame, lengths: Sequence[int]) -> dict[int, Column]:
+    """For each length, a test that the last so many messages pass.
 
+    Counts per hour show where each cut falls, so only that hour's messages are ranked.
+    """
+    hour = F.floor(queue_order()["millis"] * 1000 / _MICROS_PER_HOUR)
+    hours = sorted(messages.groupBy(hour).count().collect(), reverse=True)
+
+    def is_kept(length: int) -> Column:
+        for number, count in hours:
+            if length < count:
+                ranked = messages.where(hour == number).select(queue_order().alias("place"))
+                (edge,) = ranked.orderBy(F.desc("place")).offset(length).first()
+                last_dropped = [F.lit(value).alias(name) for name, value in edge.asDict().items()]
+                return queue_order() > F.struct(*last_dropped)
+            length -= count
+        return F.lit(True)
 
-def newest(messages: DataFrame, aged: DataFrame, length: int) -> DataFrame:
-    """The last `length` messages, picked by a filter so that no envelope is shuffled."""
-    edge = aged.where(F.col("age") == length + 1).select(queue_order()).first()
-    if edge is None:
-        return messages
-    last_dropped = [F.lit(value).alias(name) for name, value in edge[0].asDict().items()]
-    return messages.where(queue_order() > F.struct(*last_dropped))
+    return {length: is_kept(length) for length in lengths}
 
 
-def trim_report(aged: DataFrame, lengths: Sequence[int]) -> DataFrame:
+def trim_report(messages: DataFrame, events: DataFrame, kept: dict[int, Column]) -> DataFrame:
     """Per maximum length: what a trim keeps, drops, and drops before anyone took it."""
+    touched = _consumer_events(events).selectExpr("message_id", "true AS touched").distinct()
     summaries = [
-        f"""struct(
-            {length:d} AS max_len,
-            count_if(age <= {length}) AS kept,
-            count_if(age > {length}) AS dropped,
-            count_if(age > {length} AND is_waiting) AS dropped_waiting,
-            max_by(message_id, age) FILTER (WHERE age <= {length}) AS first_kept_id,
-            min_by(message_id, age) FILTER (WHERE age <= {length}) AS last_kept_id
-        )"""
-        for length in lengths
+        F.struct(
+            F.lit(length).alias("max_len"),
+            F.count_if(is_kept).alias("kept"),
+            F.count_if(~is_kept).alias("dropped"),
+            F.count_if(~is_kept & F.isnull("touched")).alias("dropped_waiting"),
+            F.min(F.when(is_kept, queue_order()))["message_id"].alias("first_kept_id"),
+            F.max(F.when(is_kept, queue_order()))["message_id"].alias("last_kept_id"),
+        )
+        for length, is_kept in kept.items()
     ]
-    return aged.selectExpr(f"array({', '.join(summaries)}) AS rows").selectExpr("inline(rows)")
+    marked = messages.join(touched, "message_id", "left")
+    return marked.agg(F.array(*summaries).alias("rows")).selectExpr("inline(rows)")

@@ -42,9 +42,13 @@ def first_arrivals(submitted: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def with_submitted_text(arrivals: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Fetch the texts of some arrivals. This is the only time that ingest moves a text."""
-    texts = submissions.select("submission_id", "text").dropDuplicates(["submission_id"])
-    return arrivals.join(texts, "submission_id")
+    """Fetch the texts of some arrivals. This is the only time that ingest moves a text.
+
+    The log is filtered where it lies, so only texts that are stored reach the shuffle that drops
+    repeated rows.
+    """
+    texts = submissions.select("submission_id", "text")
+    return lookup(arrivals, texts, "submission_id", "inner").dropDuplicates(["submission_id"])
 
 
 def receipts(submitted: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -183,11 +183,9 @@ def delivery_trim(
     """
     tables = open_tables(spark, source, target)
     queue, lengths = tables.read(MESSAGES), list(dict.fromkeys([max_len, *compare_with]))
-    aged = deliveries.by_age(queue, tables.read(QUEUE_EVENTS))
-    writes = []
-    for length in lengths:
+    kept, writes = deliveries.among_newest(queue, lengths), []
+    for length, is_kept in kept.items():
         table = Table(f"{MESSAGES.name}_last_{length}", MESSAGES.schema)
-        kept = deliveries.newest(queue, aged, length)
-        writes.append((MESSAGES if length == max_len else table).replace(kept))
+        writes.append((MESSAGES if length == max_len else table).replace(queue.where(is_kept)))
     tables.commit(*writes)
-    return deliveries.trim_report(aged, lengths)
+    return deliveries.trim_report(queue, tables.read(QUEUE_EVENTS), kept)

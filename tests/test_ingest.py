@@ -7,7 +7,7 @@ from docvec.plans import ingest, upkeep
 from docvec.sources.tables import DOCUMENTS, MESSAGES, TASKS
 from tests import sequential
 from tests.sequential import content_id
-from tests.support import assert_same, by, committed, rows_of, stopping_at_commit
+from tests.support import assert_same, by, committed, rows_of, stopping_at_commit, written_plans
 
 
 def assert_one_task_and_message_each(spark, dataset, target, documents):
@@ -41,6 +41,13 @@ def test_ingest_stores_each_content_once_across_a_stop_and_a_rerun(spark, datase
     assert_one_task_and_message_each(spark, dataset, target, new)
 
 
+def test_only_texts_that_are_stored_are_shuffled(spark, sample):
+    with written_plans() as plans:
+        ingest.ingest_texts(spark, sample.path)
+    (plan,) = (plan for folder, plan in plans.items() if "data/raw_inputs" in folder)
+    assert "Exchange hashpartitioning" not in plan[plan.index("BroadcastHashJoin") :]
+
+
 def test_duplicate_check_counts_only_stored_ids(spark, dataset):
     stored, expected = {row["id"] for row in dataset.rows("raw_inputs")}, []
     for row in sequential.in_order(dataset.rows("incoming_texts")):

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from docvec.operators.joins import lookup
 from docvec.operators.ordering import max_before, min_after, numbered, sum_before, with_running
-from docvec.plans import document_writes, embedding, tasks
+from docvec.plans import document_writes, embedding, ingest, queue, search, tasks
 from docvec.sources.scratch import materialize
 from docvec.sources.sizes import in_long_tasks
+from tests import sequential
 from tests.support import assert_same, plan_of, rows_of
 from tests.test_against_sql import RESTATED
 
@@ -76,11 +77,24 @@ def test_numbers_follow_the_order_across_ranges(skewed):
     [
         document_writes.patch_merge,
         embedding.embed_worker_drain,
+        queue.delivery_trim,
+        search.retrieve_documents,
+        search.search_answers,
+        tasks.apply_task_transitions,
         tasks.task_attempt_history,
         tasks.task_descendants,
         tasks.task_root_audit,
+        tasks.task_status_report,
     ],
     ids=lambda job: job.__name__,
 )
 def test_jobs_agree_with_their_sql_under_the_plans_for_large_inputs(spark, awkward, job):
     assert_same(job(spark, awkward.path), awkward.sql(RESTATED[job]))
+
+
+@pytest.mark.usefixtures("large_plans")
+def test_ingest_and_requests_are_right_under_the_plans_for_large_inputs(spark, awkward):
+    assert_same(ingest.ingest_texts(spark, awkward.path), sequential.ingest(awkward)[0])
+    _, store = sequential.replay(awkward.rows("raw_inputs"), awkward.rows("document_requests"))
+    applied = document_writes.apply_document_requests(spark, awkward.path)
+    assert_same(applied, sequential.with_hex_id(store))
