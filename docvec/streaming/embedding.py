@@ -1,35 +1,48 @@
 """Embedding workers that consume the queue as a stream."""
 
-import time
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docvec.functions.times import time_literal
 from docvec.operators.deliveries import waiting
+from docvec.operators.embedders import DownEmbedder, Embedder
 from docvec.operators.embedding import embedding_messages, message_items, work_off
 from docvec.operators.joins import lookup
-from docvec.operators.messages import at_tail, due_at, field, is_due, new_events, retry_envelope
+from docvec.operators.messages import at_tail, field, is_due, new_events, retry_envelope
 from docvec.operators.views import with_hex_id
-from docvec.plans.common import embedder_for, finish_tasks
+from docvec.plans.common import embedder_for, finish_tasks, store_vectors
 from docvec.settings import EXAMPLE, Settings
 from docvec.sources.scratch import materialize, materialize_measured
 from docvec.sources.tables import (
     BINARY,
+    DELETED,
     DOCUMENTS,
     INT,
     MESSAGES,
+    OUTAGES,
     QUEUE_EVENTS,
     STRING,
+    STRING_MAP,
     TIME,
     Table,
     Write,
     columns,
 )
 from docvec.sources.warehouse import Snapshot, Warehouse
-from docvec.streaming.runner import UNTIL_CAUGHT_UP, Feed, batch_writer, commit_step, read_log, run
+from docvec.streaming.runner import (
+    UNTIL_CAUGHT_UP,
+    Feed,
+    arrivals,
+    batch_writer,
+    follow,
+    run,
+    run_until,
+)
 
 MESSAGE_OUTCOMES = Table(
     "message_outcomes",
@@ -52,8 +65,16 @@ EMBEDDING_TRIES = Table(
     starts_empty=True,
 )
 
-# The messages that the retrying worker has read but may not take yet.
-DELAYED_MESSAGES = Table("delayed_messages", MESSAGES.schema, starts_empty=True)
+# The messages that the retrying worker has read and not finished with. A retry takes the place of
+# the message that it repeats, under the id of the first.
+INBOX = Table(
+    "embedding_inbox",
+    columns(first_id=STRING, message_id=STRING, envelope=STRING_MAP),
+    key="first_id",
+    starts_empty=True,
+)
+
+_TICKS_PER_DELAY = 10
 
 
 def stream_embed(
@@ -66,68 +87,106 @@ def stream_embed(
 ) -> DataFrame:
     """Embed the documents of all embedding messages, as a new consumer of the whole queue.
 
-    Each message's outcome, with the reason if it failed, goes to `message_outcomes`. Returns the
-    vectors that the stream has stored.
+    That is the input queue and every message that a job commits. Each message's outcome, with the
+    reason if it failed, goes to `message_outcomes`. Returns the vectors that the stream has stored.
     """
     warehouse = Warehouse(spark, source, target)
 
-    def step(tables: Snapshot, messages: DataFrame) -> list[Write]:
-        items, embedder = message_items(messages), embedder_for(tables, settings)
-        done = work_off(items, tables.read(DOCUMENTS), embedder, settings)
-        return [DOCUMENTS.update(done.documents), MESSAGE_OUTCOMES.append(done.items)]
+    def step(tables: Snapshot, batch: DataFrame) -> list[Write]:
+        if (messages := arrivals(warehouse, MESSAGES, batch)) is None:
+            return []
+        items = message_items(embedding_messages(messages, settings))
+        done = work_off(items, tables.read(DOCUMENTS), embedder_for(tables, settings), settings)
+        return [store_vectors(done.documents, settings), MESSAGE_OUTCOMES.append(done.items)]
 
-    messages = embedding_messages(read_log(warehouse, MESSAGES, feed), settings)
-    run(spark, batch_writer(warehouse, "embed", messages, step, feed))
+    run(spark, batch_writer(warehouse, "embed", follow(warehouse, MESSAGES, feed), step, feed))
     tables = warehouse.snapshot()
     embedded = tables.read(MESSAGE_OUTCOMES).where("outcome = 'embedded'").select("id")
     vectors = tables.read(DOCUMENTS).select("id", "embedding")
     return with_hex_id(lookup(embedded, vectors, "id", "inner"))
 
 
+def _fill_inbox(tables: Snapshot, batch: DataFrame, settings: Settings) -> list[Write]:
+    if (messages := arrivals(tables.warehouse, MESSAGES, batch)) is None:
+        return []
+    new = embedding_messages(messages, settings).where(field("try_number").isNull())
+    untouched = waiting(new, tables.read(QUEUE_EVENTS))
+    staged = tables.stage(INBOX.append(untouched.withColumn("first_id", F.col("message_id"))))
+    return [staged] if staged.part.size else []
+
+
 @dataclass(frozen=True)
 class _RetryingWorker:
-    """A stream step that takes the due messages and releases those that meet an outage."""
+    """A stream step that takes the due messages and releases those that meet an outage.
+
+    Attributes:
+        finished: If given, it is set once no message is due and no retry outstanding, and the
+            worker then takes nothing more.
+    """
 
     settings: Settings
     max_tries: int
     retry_seconds: float
-
-    def __call__(self, tables: Snapshot, arrived: DataFrame) -> list[Write]:
-        settings, now, events = self.settings, self.settings.clock(), tables.read(QUEUE_EVENTS)
-        held = waiting(arrived.union(tables.read(DELAYED_MESSAGES)), events)
-        is_early = F.coalesce(due_at() > time_literal(now), F.lit(False))
-        held, measured = materialize_measured(held, due=F.count_if(~is_early))
-        if not measured["due"]:
-            return [DELAYED_MESSAGES.replace(held)]
-
-        items = message_items(held.where(~is_early), "envelope")
-        done = work_off(items, tables.read(DOCUMENTS), embedder_for(tables, settings), settings)
+    finished: Event | None
+
+    def __call__(self, tables: Snapshot, tick: DataFrame) -> list[Write]:
+        if self.finished and self.finished.is_set():
+            return []
+        settings, now, events = self.settings, self._time_of(tick), tables.read(QUEUE_EVENTS)
+        inbox = tables.read(INBOX).withColumn("is_due", is_due(now))
+        in_hand, counts = materialize_measured(
+            inbox.where(F.col("is_due") | field("try_number").isNotNull()),
+            due=F.count_if("is_due"),
+            all=F.count("*"),
+        )
+        if self.finished and not counts["all"]:
+            self.finished.set()
+        if not counts["due"]:
+            return []
+
+        due = in_hand.where("is_due")
+        items = message_items(waiting(due, events), "first_id", "envelope")
+        done = work_off(items, tables.read(DOCUMENTS), self._embedder(tables, now), settings)
         tries = self._with_retries(done.items, now)
 
         next_try = F.expr("CAST(try_number + 1 AS STRING)")
-        again = tries.where("retry_at IS NOT NULL")
-        again = again.select("turn", retry_envelope(F.col("retry_at"), try_number=next_try))
+        envelope = retry_envelope(F.col("retry_at"), try_number=next_try)
+        again = tries.where("retry_at IS NOT NULL").select("first_id", "turn", envelope)
         again = materialize(at_tail(again, ["turn"], tables.read(MESSAGES), now))
+        replaced = due.select("first_id").join(again, "first_id", "left")
         kinds = [F.lit("deliver"), F.expr("if(retry_at IS NULL, 'ack', 'release')")]
         return [
-            DOCUMENTS.update(done.documents),
+            store_vectors(done.documents, settings),
             finish_tasks(tables, tries, now),
             QUEUE_EVENTS.append(new_events(tries, kinds, events, settings.worker_id, now)),
             MESSAGES.append(again),
-            DELAYED_MESSAGES.replace(held.where(is_early).union(again.select(*held.columns))),
+            INBOX.update(replaced.withColumn(DELETED, F.isnull("message_id"))),
             EMBEDDING_TRIES.append(tries),
         ]
 
+    def _time_of(self, tick: DataFrame) -> datetime:
+        if self.settings.now is None:
+            return self.settings.clock()
+        return self.settings.clock() + tick.first().value * timedelta(seconds=self.retry_seconds)
+
+    def _embedder(self, tables: Snapshot, now: datetime) -> Embedder:
+        moment = time_literal(now)
+        under_way = (F.col("started_at") <= moment) & (moment < F.col("ended_at"))
+        if outage := tables.read(OUTAGES).where(under_way).orderBy("outage_id").first():
+            return DownEmbedder(outage.error or "the model service is down")
+        return embedder_for(tables, self.settings)
+
     def _with_retries(self, items: DataFrame, now: datetime) -> DataFrame:
         try_number = F.coalesce(field("try_number").try_cast("int"), F.lit(1))
         pause = F.make_dt_interval(secs=self.retry_seconds * F.pow(2, try_number - 1))
         retries = F.col("outage") & (try_number < self.max_tries)
+        after_outage = F.when(retries, "retry_scheduled").otherwise("failed")
         return items.withColumns(
             {
                 "try_number": try_number,
                 "tried_at": time_literal(now),
                 "retry_at": F.when(retries, time_literal(now) + pause),
-                "task_status": F.when(retries, "retry_scheduled").otherwise(F.col("task_status")),
+                "task_status": F.coalesce("task_status", after_outage),
             }
         )
 
@@ -139,41 +198,32 @@ def stream_embed_with_retries(
     settings: Settings = EXAMPLE,
     *,
     feed: Feed = UNTIL_CAUGHT_UP,
-    max_tries: int = 3,
-    retry_seconds: float = 60,
+    max_tries: int = 6,
+    retry_seconds: float = 300,
 ) -> DataFrame:
     """Keep embedding through outages of the model service. Returns one row per try.
 
-    A message that gets no reply is released and republished with a delay that doubles each time,
-    and fails after `max_tries`. Bad payloads and bad replies fail at once. The job waits for
-    its own retries before it ends, or moves a pinned clock forward. Messages that were published
-    for a later time stay in `delayed_messages` for a later run.
+    A message that meets an outage is released and republished with a delay that doubles each time,
+    and fails after `max_tries`. An outage is a service that does not answer, or a period listed in
+    `model_outages`. Bad payloads and bad replies fail at once.
+
+    One stream follows the queue into `embedding_inbox`. A delay can run out while nothing arrives,
+    so a second one, triggered by time, takes what is due. Unless the feed is endless, the job ends
+    when no retry is outstanding, and messages meant for later stay in the inbox. A pinned clock
+    replays a period: it starts at that time, and each trigger stands for `retry_seconds`.
     """
     warehouse = Warehouse(spark, source, target)
-    worker = _RetryingWorker(settings, max_tries, retry_seconds)
-    catch_up = replace(feed, every_seconds=None)
-    messages = embedding_messages(read_log(warehouse, MESSAGES, catch_up), settings)
-    nothing_new = warehouse.scan([], MESSAGES.schema)
-
-    def take_new_messages() -> None:
-        run(spark, batch_writer(warehouse, "embed_with_retries", messages, worker, catch_up))
-
-    def delayed() -> DataFrame:
-        return warehouse.snapshot().read(DELAYED_MESSAGES)
-
-    # A delay can run out while no file arrives, so the clock has to drive the worker as well.
-    take_new_messages()
-    while feed.every_seconds is not None:
-        time.sleep(feed.every_seconds)
-        take_new_messages()
-        if not delayed().where(is_due(settings.clock())).isEmpty():
-            commit_step(warehouse, worker, nothing_new)
-
-    last_retry = F.max(F.when(field("try_number").isNotNull(), due_at()))
-    while retry_at := delayed().agg(last_retry).first()[0]:
-        if settings.now is None:
-            time.sleep(max((retry_at - settings.clock()).total_seconds(), 0))
-        else:
-            worker = replace(worker, settings=replace(settings, now=retry_at))
-        commit_step(warehouse, worker, nothing_new)
+    fill = partial(_fill_inbox, settings=settings)
+    intake = batch_writer(warehouse, "inbox", follow(warehouse, MESSAGES, feed), fill, feed)
+
+    finished = Event() if feed.every_seconds is None else None
+    step = _RetryingWorker(settings, max_tries, retry_seconds, finished)
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    pace = feed.every_seconds or (0 if settings.now else retry_seconds / _TICKS_PER_DELAY)
+    worker = batch_writer(warehouse, "retries", ticks, step, replace(feed, every_seconds=pace))
+    if finished:
+        run(spark, intake)
+        run_until(spark, worker, finished)
+    else:
+        run(spark, intake, worker)
     return warehouse.snapshot().read(EMBEDDING_TRIES)

@@ -8,7 +8,7 @@ from docvec.operators.identity import first_arrivals, submitted_ids
 from docvec.operators.joins import lookup
 from docvec.operators.tasks import unfinished, with_linked_task
 from docvec.operators.views import with_hex_id
-from docvec.plans.common import acknowledge, embedder_for, finish_tasks
+from docvec.plans.common import acknowledge, embedder_for, finish_tasks, store_vectors
 from docvec.plans.ingest import store_arrivals
 from docvec.settings import EXAMPLE, Settings
 from docvec.sources.scratch import materialize
@@ -18,13 +18,12 @@ from docvec.sources.tables import (
     LONG,
     SUBMISSIONS,
     TASKS,
-    Part,
     Table,
     Write,
     columns,
 )
 from docvec.sources.warehouse import Snapshot, Warehouse
-from docvec.streaming.runner import UNTIL_CAUGHT_UP, Feed, batch_writer, read_log, run
+from docvec.streaming.runner import UNTIL_CAUGHT_UP, Feed, arrivals, batch_writer, read_log, run
 
 # Which submission each document that the stream stored came from.
 INGESTED = Table("ingested_submissions", columns(id=BINARY, submission_id=LONG), starts_empty=True)
@@ -38,8 +37,8 @@ def ingest_writer(warehouse: Warehouse, settings: Settings, feed: Feed) -> DataS
     """
 
     def step(tables: Snapshot, batch: DataFrame) -> list[Write]:
-        arrivals = first_arrivals(submitted_ids(batch, settings.id_key), tables.read(DOCUMENTS))
-        new = materialize(arrivals).where("is_new")
+        firsts = first_arrivals(submitted_ids(batch, settings.id_key), tables.read(DOCUMENTS))
+        new = materialize(firsts).where("is_new")
         return [*store_arrivals(tables, new, batch, settings), INGESTED.append(new)]
 
     return batch_writer(warehouse, "ingest", read_log(warehouse, SUBMISSIONS, feed), step, feed)
@@ -52,17 +51,15 @@ def embedding_writer(warehouse: Warehouse, settings: Settings, feed: Feed) -> Da
     never a half-written folder. Its updates commute with the appends of a running ingest.
     """
 
-    def step(tables: Snapshot, added: DataFrame) -> list[Write]:
-        parts = [Part(*row) for row in added.collect()]
-        if not parts:
+    def step(tables: Snapshot, batch: DataFrame) -> list[Write]:
+        if (added := arrivals(warehouse, TASKS, batch)) is None:
             return []
         still_open = unfinished(tables.read(TASKS)).select("id")
-        new_tasks = lookup(warehouse.scan(parts, TASKS.schema), still_open, "id", "left_semi")
-        items = task_items(new_tasks, settings)
+        items = task_items(lookup(added, still_open, "id", "left_semi"), settings)
         done = work_off(items, tables.read(DOCUMENTS), embedder_for(tables, settings), settings)
         now = settings.clock()
         return [
-            DOCUMENTS.update(done.documents),
+            store_vectors(done.documents, settings),
             finish_tasks(tables, done.items, now),
             acknowledge(tables, done.items, settings, now),
         ]

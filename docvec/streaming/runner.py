@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from threading import Event
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from docvec.sources.files import Location
 from docvec.sources.scratch import materialize, scratch_scope
 from docvec.sources.sizes import MIB, estimated_bytes
-from docvec.sources.tables import Table, Write
-from docvec.sources.warehouse import ConcurrentCommit, Snapshot, Warehouse
+from docvec.sources.tables import Part, Table, Write
+from docvec.sources.warehouse import NEVER_TOO_OLD, ConcurrentCommit, Snapshot, Warehouse
 
 # Turns the latest tables and one micro-batch into the writes to commit.
 Step = Callable[[Snapshot, DataFrame], Sequence[Write]]
 
 _COMMIT_ATTEMPTS = 5
 _REPLAY_FILE_BYTES = 4 * MIB
-_NEVER_TOO_OLD = "36500d"
 
 # Late rows are never dropped, so state grows with the log and cannot live on the heap.
 _STATE_ON_DISK = {
@@ -38,11 +38,13 @@ class Feed:
 
     Attributes:
         batches: In how many micro-batches a stream that stops at the end works off its backlog.
-        every_seconds: Keep running instead, and take all new files this often.
+        every_seconds: Keep running instead, and take new files this often.
+        max_bytes: The most input files' bytes that one micro-batch takes; the rest waits its turn.
     """
 
     batches: int = 3
     every_seconds: float | None = None
+    max_bytes: int = 64 * 1024 * MIB
 
 
 UNTIL_CAUGHT_UP = Feed()
@@ -70,13 +72,37 @@ def read_log(warehouse: Warehouse, table: Table, feed: Feed) -> DataFrame:
     if tables.has(pieces):
         folder = warehouse.path(tables.parts_of(pieces)[0])
 
-    reader = spark.readStream.schema(table.schema).option("maxFileAge", _NEVER_TOO_OLD)
-    backlog = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    if backlog and feed.every_seconds is None:
-        reader = reader.option("maxFilesPerTrigger", math.ceil(backlog / feed.batches))
+    backlog, limit = spark.read.schema(table.schema).parquet(folder), {}
+    if feed.every_seconds is None and estimated_bytes(backlog) <= feed.batches * feed.max_bytes:
+        limit["maxFilesPerTrigger"] = max(math.ceil(len(backlog.inputFiles()) / feed.batches), 1)
+    else:
+        limit["maxBytesPerTrigger"] = feed.max_bytes
+    reader = spark.readStream.schema(table.schema).options(maxFileAge=NEVER_TOO_OLD, **limit)
     return reader.parquet(folder)
 
 
+def follow(warehouse: Warehouse, table: Table, feed: Feed) -> DataFrame:
+    """A stream of all that a table holds or gets: its input log, if any, and what jobs commit.
+
+    A committed folder comes as a single row that names it. `arrivals` turns a batch into rows.
+    """
+    committed = warehouse.appends(table)
+    if not warehouse.input_parts(table):
+        return committed
+    return committed.unionByName(read_log(warehouse, table, feed), allowMissingColumns=True)
+
+
+def arrivals(warehouse: Warehouse, table: Table, batch: DataFrame) -> DataFrame | None:
+    """The table's rows that a batch of `follow` stands for, or None if there are none."""
+    folders = [folder for (folder,) in batch.select("folder").distinct().collect()]
+    if not folders:
+        return None
+    committed = warehouse.scan([Part("append", name) for name in folders if name], table.schema)
+    if None not in folders:
+        return committed
+    return batch.where("folder IS NULL").select(*table.schema.names).union(committed)
+
+
 def _in_pieces(tables: Snapshot, pieces: Table, log: DataFrame, batches: int) -> Write:
     files = batches * math.ceil(estimated_bytes(log) / batches / _REPLAY_FILE_BYTES)
     staged = tables.stage(pieces.replace(log.repartitionByRange(files, log.columns[0])))
@@ -138,9 +164,14 @@ def batch_writer(
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Start a stream with RocksDB state and a partition per core, unless the session chooses."""
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = _STATE_ON_DISK | partitions
+    """Start a stream with RocksDB state, unless the session chooses otherwise.
+
+    A checkpoint fixes the number of state partitions for good. A cluster may grow, so there that
+    is left to `spark.sql.shuffle.partitions`; one machine defaults to a partition per core.
+    """
+    context, defaults = spark.sparkContext, dict(_STATE_ON_DISK)
+    if context.master.partition("[")[0] == "local":
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])
@@ -174,3 +205,10 @@ def run(
                     raise failure
         if follower:
             queries[-1].processAllAvailable()
+
+
+def run_until(spark: SparkSession, writer: DataStreamWriter, finished: Event) -> None:
+    """Run an endless stream until its step reports that it has finished."""
+    with running(spark, writer) as query:
+        while not (finished.is_set() or query.awaitTermination(0.1)):
+            continue

@@ -1,7 +1,7 @@
 """Live state tables: tasks, task trees and queue messages.
 
-Each is the batch fold run as a streaming aggregation. Spark keeps one summary per key, partial
-aggregation absorbs hot keys, and no watermark is set, so no row is ever too late.
+Each batch is reduced to one summary per key, so partial aggregation absorbs hot keys. No watermark
+is set, so no row is ever too late.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,25 +10,34 @@ from pyspark.sql import functions as F
 from docvec.operators import deliveries
 from docvec.operators import tasks as task_ops
 from docvec.operators.joins import lookup
+from docvec.plans.common import record_applied, unapplied
+from docvec.plans.tasks import transition_writes
 from docvec.settings import EXAMPLE, Settings
+from docvec.sources.scratch import materialize
 from docvec.sources.tables import (
+    DELETED,
     LONG,
     MESSAGES,
     QUEUE_EVENTS,
     STRING,
     TASKS,
+    TIME,
     TRANSITIONS,
     Table,
     Write,
     columns,
 )
 from docvec.sources.warehouse import Snapshot, Warehouse
-from docvec.streaming.runner import UNTIL_CAUGHT_UP, Feed, batch_writer, read_log, run
-
-# How many of each task's reservations the task table already includes.
-COUNTED_RESERVES = Table(
-    "counted_reserves", columns(id=STRING, reserves=LONG), key="id", starts_empty=True
+from docvec.streaming.runner import (
+    UNTIL_CAUGHT_UP,
+    Feed,
+    arrivals,
+    batch_writer,
+    follow,
+    read_log,
+    run,
 )
+
 # Each task's tree and the status under which it is counted; `new_status` if the stream set that.
 TREE_MEMBERS = Table(
     "tree_members",
@@ -37,7 +46,28 @@ TREE_MEMBERS = Table(
     starts_empty=True,
 )
 TREE_PROGRESS = Table("tree_progress", key="root_id")
-MESSAGE_STATES = Table("message_states", key="message_id")
+
+MESSAGE_STATES = Table(
+    "message_states",
+    columns(
+        message_id=STRING,
+        task_id=STRING,
+        state=STRING,
+        since=TIME,
+        deliveries=LONG,
+        worker_id=STRING,
+    ),
+    key="message_id",
+    starts_empty=True,
+)
+# The summary of each message's events so far, also for messages that have yet to arrive.
+_EVENT = columns(occurred_at=TIME, event_id=LONG, kind=STRING, worker_id=STRING, retry_at=TIME)
+MESSAGE_EVENTS = Table(
+    "message_event_summaries",
+    columns(message_id=STRING, last=_EVENT, state=STRING, deliveries=LONG),
+    key="message_id",
+    starts_empty=True,
+)
 
 
 def stream_task_state(
@@ -50,20 +80,11 @@ def stream_task_state(
 ) -> DataFrame:
     """Keep the task table current from the stream of transitions, and return every task's state."""
     warehouse = Warehouse(spark, source, target)
-    summaries = task_ops.summarize_transitions(read_log(warehouse, TRANSITIONS, feed))
-    run(spark, batch_writer(warehouse, "task_state", summaries, _update_tasks, feed, stateful=True))
+    transitions = read_log(warehouse, TRANSITIONS, feed)
+    run(spark, batch_writer(warehouse, "task_state", transitions, transition_writes, feed))
     return warehouse.snapshot().read(TASKS).select("id", *task_ops.STATE_COLUMNS)
 
 
-def _update_tasks(tables: Snapshot, summaries: DataFrame) -> list[Write]:
-    counted = tables.read(COUNTED_RESERVES).withColumnRenamed("reserves", "counted")
-    uncounted = lookup(summaries, counted, "id").withColumn(
-        "reserves", F.expr("reserves - coalesce(counted, 0)")
-    )
-    changed = task_ops.changed_tasks(tables.read(TASKS), uncounted)
-    return [TASKS.update(changed), COUNTED_RESERVES.merge(summaries)]
-
-
 def stream_tree_progress(
     spark: SparkSession,
     source: str,
@@ -107,22 +128,50 @@ def stream_delivery_state(
 ) -> DataFrame:
     """Keep the state of every queue message current from the stream of consumer events.
 
-    At each start, the messages that the table does not know yet are entered as waiting.
+    It follows the input log and the events and messages that jobs commit. Of the events, it keeps
+    each message's last and the ids of deliveries, which alone could be counted twice.
     """
     warehouse = Warehouse(spark, source, target)
     tables = warehouse.snapshot()
-    unknown = tables.read(MESSAGES)
-    if tables.has(MESSAGE_STATES):
-        unknown = unknown.join(tables.read(MESSAGE_STATES), "message_id", "left_anti")
-    no_events = warehouse.scan([], QUEUE_EVENTS.schema)
-    tables.commit(MESSAGE_STATES.append(deliveries.message_states(unknown, no_events)))
-
-    folded = deliveries.summarize_events(read_log(warehouse, QUEUE_EVENTS, feed))
-    writer = batch_writer(warehouse, "delivery_state", folded, _update_states, feed, stateful=True)
-    run(spark, writer)
+    tables.commit(_states_after(tables, warehouse.scan([], MESSAGE_EVENTS.schema)))
+
+    published = warehouse.appends(MESSAGES).withColumnRenamed("folder", "published")
+    events = follow(warehouse, QUEUE_EVENTS, feed)
+    both = events.unionByName(published, allowMissingColumns=True)
+    run(spark, batch_writer(warehouse, "delivery_state", both, _update_states, feed))
     return warehouse.snapshot().read(MESSAGE_STATES)
 
 
-def _update_states(tables: Snapshot, summaries: DataFrame) -> list[Write]:
-    known = lookup(summaries, deliveries.owners(tables.read(MESSAGES)), "message_id", "inner")
-    return [MESSAGE_STATES.merge(deliveries.state_rows(known))]
+def _update_states(tables: Snapshot, batch: DataFrame) -> list[Write]:
+    events = arrivals(tables.warehouse, QUEUE_EVENTS, batch.where("published IS NULL"))
+    if events is None:
+        nothing = tables.warehouse.scan([], MESSAGE_EVENTS.schema)
+        return [] if _knows_queue(tables) else [_states_after(tables, nothing)]
+    delivered = unapplied(tables, QUEUE_EVENTS, events.where("kind = 'deliver'"))
+    new = deliveries.summarize_events(events.where("kind != 'deliver'").unionByName(delivered))
+    summaries = materialize(deliveries.with_earlier_events(new, tables.read(MESSAGE_EVENTS)))
+    return [
+        _states_after(tables, summaries),
+        MESSAGE_EVENTS.merge(summaries),
+        record_applied(QUEUE_EVENTS, delivered),
+    ]
+
+
+def _knows_queue(tables: Snapshot) -> bool:
+    mark = tables.marks.get(MESSAGE_STATES.name)
+    return mark is not None and mark.value == tables.fingerprint(MESSAGES)
+
+
+def _states_after(tables: Snapshot, summaries: DataFrame) -> Write:
+    """The states of the summarised messages, and of those that have entered or left the queue."""
+    queue = deliveries.owners(tables.read(MESSAGES))
+    states = deliveries.state_rows(lookup(summaries, queue, "message_id", "inner"))
+    if not _knows_queue(tables):
+        known = tables.read(MESSAGE_STATES).select("message_id")
+        entered = queue.join(known.union(summaries.select("message_id")), "message_id", "left_anti")
+        entered = entered.join(tables.read(MESSAGE_EVENTS), "message_id", "left")
+        left = known.join(queue, "message_id", "left_anti").withColumn(DELETED, F.lit(True))
+        states = states.union(deliveries.state_rows(entered))
+        states = states.unionByName(left, allowMissingColumns=True)
+    marks = {MESSAGE_STATES.name: tables.fingerprint(MESSAGES)}
+    return MESSAGE_STATES.merge(states).marking(marks)

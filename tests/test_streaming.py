@@ -6,13 +6,14 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
-from unittest import mock
 
 import pytest
 
 from docvec import EXAMPLE
 from docvec.operators.embedders import ModelEmbedder, ServiceUnavailable, TokenHashEmbedder
 from docvec.plans import queue, queue_sql, tasks_sql
+from docvec.plans.embedding import backfill_embedding, embed_worker_drain
+from docvec.plans.ingest import ingest_texts
 from docvec.sources.tables import DOCUMENTS, MESSAGES, TASKS, Table
 from docvec.sources.warehouse import Warehouse
 from docvec.streaming import documents, embedding, embedding_sql, ingest, search, state
@@ -114,6 +115,63 @@ def test_answers_over_a_growing_store_are_exact_for_their_version(spark, dataset
         assert_same(given, sequential.answers(asked, store, sequential.known_vectors(dataset)))
 
 
+def test_a_query_finds_what_was_ingested_since_the_one_before(spark, tmp_path, target):
+    def arrive(table, number, **row):
+        write_rows(tmp_path / f"{table}.parquet" / f"{number}.parquet", table, [row])
+
+    arguments = (spark, str(tmp_path), target, replace(EXAMPLE, embedder=TokenHashEmbedder()))
+    arrive("search_requests", 1, request_id=1, requested_at=NOW, query_text="north")
+    search.stream_search(*arguments)
+    arrive("incoming_texts", 1, submission_id=1, received_at=NOW, text="far north")
+    search.stream_search_live_store(*arguments)
+    arrive("search_requests", 2, request_id=2, requested_at=NOW, query_text="north")
+    before, after = rows_of(search.stream_search_live_store(*arguments).orderBy("request_id"))
+    assert (before["status"], after["response"]) == ("NO_RESULTS", "far north")
+    assert before["store_version"] < after["store_version"]
+
+
+def test_a_streamed_update_keeps_the_vector_that_another_job_stored(spark, tmp_path, target):
+    def request(number, op, **values):
+        row = {"request_id": number, "requested_at": NOW, "op": op, "doc_id": "ab"}
+        file = tmp_path / "document_requests.parquet" / f"{number}.parquet"
+        write_rows(file, "document_requests", [row | values | {"field_names": list(values)}])
+        return rows_of(documents.stream_document_requests(*arguments))
+
+    arguments = (spark, str(tmp_path), target, replace(EXAMPLE, embedder=TokenHashEmbedder()))
+    request(1, "insert", text="one")
+    backfill_embedding(*arguments)
+    (stored,) = request(2, "update", flux_task_id="t")
+    assert (stored["text"], stored["flux_task_id"], len(stored["embedding"])) == ("one", "t", 64)
+
+
+@pytest.mark.parametrize("job", [embedding.stream_embed, embedding.stream_embed_with_retries])
+def test_embedding_streams_see_the_messages_that_ingest_publishes(spark, tmp_path, target, job):
+    settings = replace(EXAMPLE, embedder=TokenHashEmbedder())
+    for number, text in enumerate(["one", "two"], start=1):
+        submission = {"submission_id": number, "received_at": NOW, "text": text}
+        data = write_tables(tmp_path / text, incoming_texts=[submission])
+        ingest_texts(spark, data.path, target, settings)
+        assert job(spark, data.path, target, settings).count() == number
+    assert all(row["embedding"] for row in committed(spark, data, target, DOCUMENTS))
+
+
+def test_live_message_states_follow_what_other_jobs_commit(spark, awkward, target):
+    arguments = (spark, awkward.path, target)
+    trim = partial(queue.delivery_trim, max_len=99)
+    for jobs in ([], [ingest_texts, embed_worker_drain], [trim]):
+        for job in jobs:
+            job(*arguments)
+        live = state.stream_delivery_state(*arguments, feed=Feed(batches=1))
+        assert_same(live, rows_of(queue.delivery_state_fold(*arguments)))
+
+
+def test_a_byte_limit_makes_more_batches_and_loses_no_row(spark, awkward, target):
+    feed = Feed(batches=1, max_bytes=1)
+    states = state.stream_task_state(spark, awkward.path, target, feed=feed)
+    assert_same(states, awkward.sql(tasks_sql.TASK_STATES))
+    assert Warehouse(spark, None, target).snapshot().marks["task_state"].value == 2
+
+
 def test_a_followed_folder_takes_late_rows_and_far_apart_copies(spark, tmp_path, target):
     def transition(number, minute, kind):
         occurred_at = NOW + timedelta(minutes=minute)
@@ -179,22 +237,23 @@ def test_ingest_and_embedding_can_each_run_alone(spark, tmp_path, target):
 def test_the_retrying_worker_leaves_only_messages_meant_for_later(spark, dataset, target):
     job = embedding.stream_embed_with_retries
     tries = rows_of(job(spark, dataset.path, target, feed=Feed(batches=2), max_tries=2))
+    assert {row["try_number"] for row in tries if row["outcome"] == "embedded"} == {2} or not tries
     states = by("message_id", rows_of(queue.delivery_state_fold(spark, dataset.path, target)))
     for row in by("message_id", tries).values():
         retried = row["task_status"] == "retry_scheduled"
         assert states[row["message_id"]]["state"] == ("released" if retried else "acked")
-        assert row["retry_at"] == (row["tried_at"] + timedelta(minutes=1) if retried else None)
+        assert row["retry_at"] == (row["tried_at"] + timedelta(minutes=5) if retried else None)
     second_tries = sum(row["try_number"] == 2 for row in tries)
     assert second_tries == sum(row["task_status"] == "retry_scheduled" for row in tries)
     ready = rows_of(queue.ready_backlog(spark, dataset.path, target))
     assert all(row["hook"] != "raw_input_embedder" for row in ready)
     waiting = [
-        row
+        row | {"first_id": row["message_id"]}
         for row in committed(spark, dataset, target, MESSAGES)
         if states[row["message_id"]]["state"] == "waiting"
         and row["envelope"].get("hook") == "raw_input_embedder"
     ]
-    assert_same(committed(spark, dataset, target, embedding.DELAYED_MESSAGES), waiting)
+    assert_same(committed(spark, dataset, target, embedding.INBOX), waiting)
     assert all("try_number" not in row["envelope"] for row in waiting)
 
 
@@ -220,8 +279,8 @@ def test_a_message_is_embedded_once_an_outage_is_over(spark, tmp_path, target, e
     settings = replace(EXAMPLE, embedder=DownOnce(), now=None)
     job = partial(embedding.stream_embed_with_retries, spark, data.path, target, settings)
     if endless:
-        interrupted = mock.Mock(**{"sleep.side_effect": [None, InterruptedError]})
-        with mock.patch.object(embedding, "time", interrupted), pytest.raises(InterruptedError):
+        # The log is noted, the inbox filled, and then come the two tries.
+        with stopping_at_commit(4, after=True):
             job(retry_seconds=0.01, feed=Feed(every_seconds=1))
     else:
         job(retry_seconds=0.5)
