@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from docvec.llm.quality import co_train, fit_logistic
+from docvec.llm.queries import read_table
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import rows_of
 
@@ -78,3 +79,10 @@ def test_logistic_regression_recovers_the_odds_that_made_its_labels():
     labels = random.random(20_000) < 1 / (1 + np.exp(-(features @ [2.0, -1.0] + 0.5)))
     model = fit_logistic(features, labels)
     assert [*model.weights, model.bias] == pytest.approx([2, -1, 0.5], abs=0.1)
+
+
+def test_accuracy_on_withheld_labels_of_the_sample_corpus(spark, sample):
+    docs, labels = (read_table(spark, sample.path, name) for name in ("documents", "labels"))
+    scored = co_train(docs, labels.where("doc_id % 2 = 0")).score(docs)
+    withheld = rows_of(scored.join(labels.where("doc_id % 2 = 1"), "doc_id").drop("text"))
+    assert np.mean([(row["quality_score"] >= 0.5) == row["quality"] for row in withheld]) >= 0.95
