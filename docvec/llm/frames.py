@@ -15,6 +15,7 @@ DOCUMENT_KEY = ["id", "variant"]
 
 _LAST_ID = 2**63 - 1
 _ROW_OVERHEAD_BYTES = 32
+_PARTS_PER_TASK, _MOST_TASKS = 32, 100_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -96,5 +97,10 @@ def part_of(parts: int, *keys: Column | str) -> Column:
 
 
 def by_part(rows: DataFrame, parts: int) -> GroupedData:
-    """Group by the numbers in column `part`, dealing them evenly to tasks rather than by hash."""
-    return rows.repartitionById(min(parts, shuffle_partitions(rows)), "part").groupBy("part")
+    """Group by the numbers in column `part`, dealing them evenly to tasks rather than by hash.
+
+    A task handles one part at a time. There are more tasks than the session asks for if each would
+    otherwise have to sort very many parts.
+    """
+    tasks = max(shuffle_partitions(rows), min(parts // _PARTS_PER_TASK, _MOST_TASKS))
+    return rows.repartitionById(min(parts, tasks), "part").groupBy("part")
