@@ -16,7 +16,7 @@ from docvec.llm.arrays import ranges, runs
 SLOT_WIDTH = 2.5
 MAX_HASHES = 10
 
-_PROBE_GROWTH = 1.5
+_PROBE_GROWTH = 5
 _NORMAL_GRID = np.linspace(-7, 7, 1401)
 _NORMAL_CDF = np.array([(1 + math.erf(z / math.sqrt(2))) / 2 for z in _NORMAL_GRID])
 
@@ -29,18 +29,20 @@ class HashIndex:
         hashes = int(np.clip(0.7 * math.log2(len(vectors)), 1, MAX_HASHES))
         self._directions = random.standard_normal((tables, hashes, vectors.shape[1] + 1))
         self._shifts = random.uniform(0, SLOT_WIDTH, (tables, hashes))
-        self._mixers = random.integers(0, 2**63, (tables, hashes))
-        self._salts = random.integers(0, 2**63, tables)
-        # Each row is one perturbation: the hashes that step over their nearer border.
-        self._steps = np.arange(2**hashes)[:, None] >> np.arange(hashes) & 1
+        # Bucket keys stay far below 2^53, so that floating-point products compute them exactly.
+        self._mixers = random.integers(0, 2**44, (tables, hashes)).astype(float)
+        self._salts = random.integers(0, 2**44, tables).astype(float)
+        # Each column is one perturbation: the hashes that step over their nearer border.
+        self._steps = (np.arange(2**hashes) >> np.arange(hashes)[:, None] & 1).astype(float)
 
         norms = np.linalg.norm(vectors, axis=1)
         self._vectors, self._radius = vectors, norms.max()
         lifted = np.column_stack([vectors, np.sqrt(self._radius**2 - norms**2)]) / self._radius
-        keys = np.empty((tables, len(vectors)), np.int64)
+        self._rough = lifted[:, :-1].astype(np.float32)
+        keys = np.empty((tables, len(vectors)))
         for table in range(tables):
             slots = (lifted @ self._directions[table].T + self._shifts[table]) // SLOT_WIDTH
-            keys[table] = slots.astype(np.int64) @ self._mixers[table] + self._salts[table]
+            keys[table] = slots @ self._mixers[table] + self._salts[table]
         order = np.argsort(keys, axis=None)
         self._starts, self._sizes = runs(keys.ravel()[order])
         self._keys, self._rows = keys.ravel()[order[self._starts]], order % len(vectors)
@@ -61,60 +63,55 @@ class HashIndex:
         projected = self._directions[:, :, :-1] @ (query / length)
         slots, inside = np.divmod(projected + self._shifts, SLOT_WIDTH)
         sides = np.where(inside < SLOT_WIDTH / 2, -1, 1)
-        homes = (slots.astype(np.int64) * self._mixers).sum(axis=1) + self._salts
-        steps = self._steps if recall else self._steps[:1]
-        distances = np.minimum(inside, SLOT_WIDTH - inside) ** 2 @ steps.T
-        probes = np.argsort(distances, axis=None)
+        homes = (slots * self._mixers).sum(axis=1) + self._salts
+        steps = self._steps if recall else self._steps[:, :1]
+        keys = homes[:, None] + (sides * self._mixers) @ steps
+        distances = np.minimum(inside, SLOT_WIDTH - inside) ** 2 @ steps
+        probes = np.argsort(distances.astype(np.float32), axis=None)
 
         unseen = np.ones(len(self._vectors), bool)
         if skip is not None:
             unseen[skip] = False
-        rows, scores, scored = np.empty(0, np.int64), np.empty(0), 0
-        done, upto = 0, len(homes)
-        while True:
-            table, step = np.divmod(probes[:upto], len(steps))
-            if done < len(probes):
-                moves = (sides * self._mixers)[table[done:]] * steps[step[done:]]
-                keys = homes[table[done:]] + moves.sum(axis=1)
-                fresh = np.flatnonzero(self._in_buckets(keys) & unseen)
-            else:
-                fresh = np.flatnonzero(unseen)
+        rows, scored, done, upto = np.empty(0, np.int64), 0, 0, len(homes)
+        while done < upto:
+            met = upto > len(probes) or self._in_buckets(keys.take(probes[done:upto]))
+            fresh = np.flatnonzero(unseen & met)
             unseen[fresh] = False
-            scored += len(fresh)
-            rows, scores = self._reranked(query, fresh, rows, scores, k, floor)
+            scored, done = scored + len(fresh), upto
+            rows, scores = self._reranked(query, np.append(rows, fresh), k, floor)
             floor = scores[-1] if len(scores) == k else floor
-            if not recall or not unseen.any():
-                return rows, scores, scored
-            if floor > -np.inf:
-                cosine = floor / (length * self._radius)
-                stay, move = _log_chances(projected, inside, sides, cosine)
-                chances = np.exp(stay.sum(1)[table] + ((move - stay)[table] * steps[step]).sum(1))
-                if 1 - np.prod(1 - np.bincount(table, chances)) >= recall:
-                    return rows, scores, scored
-            done, upto = upto, math.ceil(upto * _PROBE_GROWTH)
+            if recall and unseen.any():
+                stay, move = _log_chances(projected, inside, sides, floor / length / self._radius)
+                log_chances = stay.sum(axis=1, keepdims=True) + (move - stay) @ steps
+                upto = done * _PROBE_GROWTH
+                # A neighbour that is expected in m of the buckets is in none with chance e^-m.
+                missed = np.exp(-np.exp(log_chances.take(probes[:upto])).cumsum())
+                if floor > -np.inf and missed[-1] < 1 - recall:
+                    upto = np.count_nonzero(missed >= 1 - recall) + 1
+        return rows, scores, scored
 
     def _in_buckets(self, keys: np.ndarray) -> np.ndarray:
         """Whether each row lies in any of these buckets, of whichever table."""
+        keys = np.sort(keys)
         places = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
         places = places[self._keys[places] == keys]
         found = np.zeros(len(self._vectors), bool)
-        found[self._rows[ranges(self._starts[places], self._sizes[places])]] = True
+        found[self._rows.take(ranges(self._starts[places], self._sizes[places]))] = True
         return found
 
     def _reranked(
-        self,
-        query: np.ndarray,
-        fresh: np.ndarray,
-        rows: np.ndarray,
-        scores: np.ndarray,
-        k: int,
-        floor: float,
+        self, query: np.ndarray, rows: np.ndarray, k: int, floor: float
     ) -> tuple[np.ndarray, np.ndarray]:
+        """The best k rows by exact product. Single precision rules out those that clearly lose."""
+        length = np.linalg.norm(query)
+        rough = self._rough.take(rows, axis=0) @ (query / length).astype(np.float32)
+        bar = floor / length / self._radius
+        if len(rows) > k:
+            bar = max(bar, np.partition(rough, -k)[-k])
+        rows = rows[rough >= bar - 2 * (len(query) + 2) * np.finfo(np.float32).eps]
         # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
-        products = np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), query)
-        rows = np.append(rows, fresh[products >= floor])
-        scores = np.append(scores, products[products >= floor])
-        best = np.lexsort((rows, -scores))[:k]
+        scores = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
+        best = np.lexsort((rows, -scores))[: min(k, np.count_nonzero(scores >= floor))]
         return rows[best], scores[best]
 
 
