@@ -16,7 +16,7 @@ from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -107,7 +107,7 @@ def format_chats(
         raise ValueError("an example needs at least one turn")
     rows = turns.select(
         F.col("conv_id").cast("long"),
-        F.expr(f"turn DIV {max_turns}").alias("part"),
+        part_of_turn(max_turns).alias("part"),
         "turn",
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
@@ -117,6 +117,11 @@ def format_chats(
     return ordered.mapInArrow(render, from_arrow_schema(_EXAMPLES))
 
 
+def part_of_turn(max_turns: int) -> Column:
+    """The part of its conversation that a `turn` falls in."""
+    return F.expr(f"turn DIV {max_turns:d}")
+
+
 def locate_turns(template: Template, messages: Sequence[Message]) -> tuple[str, list[Span], bool]:
     """The output for all messages, the spans of their turns, and whether history was rewritten."""
     output, spans, rewritten = "", [], False

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from docvec.llm.chat import TaggedTemplate
+from docvec.llm.chat import MAX_TURNS, TaggedTemplate, format_chats, part_of_turn
+from docvec.llm.frames import saved
 
 _DIGESTS = pa.schema(
     [
@@ -27,16 +28,30 @@ _DIGESTS = pa.schema(
 _DIGESTS_PER_BATCH = 4096
 
 
-def read_back(examples: DataFrame, template: TaggedTemplate) -> DataFrame:
-    """Per conversation, counts and SHA-256 digests taken from the result of `format_chats` alone.
+def formatted_digests(
+    turns: DataFrame, template: TaggedTemplate, max_turns: int = MAX_TURNS
+) -> DataFrame:
+    """Format conversations, and take counts and SHA-256 digests of each from the output alone.
 
     `turns_sha256` covers the role and text of each parsed turn, a line feed after both, and
-    `loss_sha256` the unescaped text under the loss mask. A digest is sequential by nature, so one
-    task streams through the examples of a conversation; it holds one batch of them at a time.
+    `loss_sha256` the unescaped text under the loss mask.
+
+    A conversation of one part is digested by the task that formats it. A digest is sequential by
+    nature, so the examples of a longer one are brought together and streamed a batch at a time.
     """
+    part = part_of_turn(max_turns)
+    is_split = (F.min(part) < F.max(part)) | F.count("turn").between(1, F.count("*") - 1)
+    counted = turns.groupBy("conv_id").agg(is_split.alias("is_split"))
+    split = saved(counted.where("is_split").select("conv_id"))
+    same = turns["conv_id"].eqNullSafe(split["conv_id"])
+    whole, parts = (
+        format_chats(turns.join(split, same, how), template, max_turns=max_turns)
+        for how in ("left_anti", "left_semi")
+    )
     order = "conv_id", F.asc_nulls_last("part"), "piece"
-    ordered = examples.repartition("conv_id").sortWithinPartitions(*order)
-    return ordered.mapInArrow(partial(_digests, template=template), from_arrow_schema(_DIGESTS))
+    gathered = parts.repartition("conv_id").sortWithinPartitions(*order)
+    digest, schema = partial(_digests, template=template), from_arrow_schema(_DIGESTS)
+    return whole.mapInArrow(digest, schema).union(gathered.mapInArrow(digest, schema))
 
 
 def _digests(

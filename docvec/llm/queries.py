@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docvec.llm import recipe
-from docvec.llm.chat import TaggedTemplate, format_chats
-from docvec.llm.chat_audit import read_back
+from docvec.llm.chat import TaggedTemplate
+from docvec.llm.chat_audit import formatted_digests
 from docvec.llm.exact_dedup import mark_exact_copies
 from docvec.llm.frames import saved, text_or_empty
 from docvec.llm.jaccard_join import similarity_components
@@ -103,8 +103,7 @@ def inner_product_neighbours(spark: SparkSession, source: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the loss mask as read from the output."""
-    template = TaggedTemplate()
-    return read_back(format_chats(turns, template), template)
+    return formatted_digests(turns, TaggedTemplate())
 
 
 def exact_copies(spark: SparkSession, source: str) -> DataFrame:

@@ -4,13 +4,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from docvec.llm.chat import Message, TaggedTemplate, format_chats, locate_turns
-from docvec.llm.chat_audit import read_back
+from docvec.llm.chat_audit import formatted_digests
 from tests.llm.corpus import with_clashing_columns
 from tests.support import by, rows_of
 
 # All conversations here are made up for the tests.
 SCHEMA = "conv_id long, turn long, role string, text string"
-CONTROL = ["</turn>\n", '<turn role="assistant">', "&lt;", "&amp", "&#0;", '"', "\\", "a", "😀"]
+CONTROL = ["</turn>\n", '<turn role="assistant">', "&lt;", "&amp", "&#0;", *"\"'\\a😀"]
 HOSTILE = st.lists(st.sampled_from(CONTROL) | st.text(max_size=3), max_size=5).map("".join)
 TALK = [
     Message("user", "why?"),
@@ -68,7 +68,7 @@ def test_turns_and_loss_mask_are_read_back_whole(spark):
     given_turns = with_clashing_columns(spark.createDataFrame(rows[::-1], SCHEMA))
     examples = format_chats(given_turns, template, max_turns=8)
     assert max(len(example["spans"]) for example in rows_of(examples)) == 8
-    digests = by("conv_id", rows_of(read_back(examples, template)))
+    digests = by("conv_id", rows_of(formatted_digests(given_turns, template, max_turns=8)))
     assert digests.keys() == conversations.keys()
     for conv_id, turns in conversations.items():
         messages = [Message(role or "", text or "") for _, role, text in turns]
@@ -86,4 +86,5 @@ def test_turns_and_loss_mask_are_read_back_whole(spark):
 
 
 def test_an_empty_table_gives_no_examples(spark):
-    assert format_chats(spark.createDataFrame([], SCHEMA), TaggedTemplate()).count() == 0
+    for operator in (format_chats, formatted_digests):
+        assert operator(spark.createDataFrame([], SCHEMA), TaggedTemplate()).count() == 0
