@@ -15,8 +15,9 @@ empty table gives an empty result.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docvec.llm.arrays import begins_run, bytes_of, offsets_of, owners, ranges
 from docvec.llm.frames import (
@@ -52,14 +53,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     whose remains `kept_text` shows as U+FFFD.
     """
     rows = enclosed(docs, **document_key()).join(repeated_spans(docs, length), DOCUMENT_KEY, "left")
-    spans = F.coalesce("spans", F.array())
-    rows = rows.withColumns({"removed_spans": spans, "data": text_or_empty("row.text")})
-    gaps = F.zip_with(
-        F.array_prepend("removed_spans.end", F.lit(0).cast("long")),
-        F.array_append("removed_spans.start", F.octet_length("data").cast("long")),
-        lambda start, end: _bytes_at(F.col("data"), start, end - start).cast("string"),
-    )
-    rows = rows.withColumn("kept_bytes", F.array_join(gaps, "").cast("binary"))
+    data, spans = text_or_empty("row.text").cast("binary"), F.coalesce("spans", F.array())
+    kept = F.coalesce(_without_spans(F.when(F.size(spans) > 0, data), spans), data)
+    rows = rows.withColumns({"removed_spans": spans, "kept_bytes": kept})
     rows = rows.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
     return opened(rows, "removed_spans", "kept_bytes", "kept_text")
 
@@ -80,8 +76,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         "id long, variant long, start long, stop long",
     )
     routed = regions.selectExpr(*DOCUMENT_KEY, "start", f"start + length(data) - {length - 1}")
-    edges = F.sort_array(F.flatten(F.collect_list(F.array("start", "stop"))))
-    per_document = firsts.union(routed.distinct()).groupBy(*DOCUMENT_KEY).agg(edges.alias("edges"))
+    runs = firsts.selectExpr("*", "true AS is_first").union(routed.selectExpr("*", "false"))
+    # Repeated rows are routed twice, hence a set.
+    listed = F.collect_set(F.struct("start", "stop", "is_first"))
+    edges = F.sort_array(F.flatten(F.transform(listed, lambda run: F.array(run.start, run.stop))))
+    per_document = runs.groupBy(*DOCUMENT_KEY).agg(edges.alias("edges"))
 
     @F.arrow_udf("array<struct<start: long, end: long>>")
     def spans(edges: pa.Array) -> pa.Array:
@@ -90,8 +89,16 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return saved(per_document.select(*DOCUMENT_KEY, spans("edges").alias("spans")))
 
 
-def _bytes_at(text: Column, start: Column, count: Column) -> Column:
-    return F.substring(text.cast("binary"), (start + 1).cast("int"), count.cast("int"))
+@F.arrow_udf(T.BinaryType())
+def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def kept(text: bytes, removed: list[dict]) -> bytes:
+        starts = [0, *(span["end"] for span in removed)]
+        ends = [*(span["start"] for span in removed), len(text)]
+        return b"".join(text[start:end] for start, end in zip(starts, ends, strict=True))
+
+    rows = zip(texts, spans, strict=True)
+    cut = (kept(text.as_py(), gone.as_py()) if text.is_valid else None for text, gone in rows)
+    return pa.array(cut, pa.binary())
 
 
 def _routed(docs: DataFrame, length: int) -> tuple[DataFrame, int]:
@@ -102,9 +109,9 @@ def _routed(docs: DataFrame, length: int) -> tuple[DataFrame, int]:
     """
     last_start = F.octet_length("text").cast("long") - length
     starts = F.sequence(F.lit(0), last_start, F.lit(PIECE_WINDOWS))
-    piece = _bytes_at(F.col("text"), F.col("start"), F.lit(PIECE_WINDOWS + length - 1))
+    piece = F.substring("text", F.col("start").cast("int") + 1, PIECE_WINDOWS + length - 1)
     pieces = (
-        enclosed(docs, text=text_or_empty(), **document_key())
+        enclosed(docs, text=text_or_empty().cast("binary"), **document_key())
         .withColumn("start", F.explode(F.when(last_start >= 0, starts)))
         .withColumn("data", piece)
     )

@@ -92,3 +92,9 @@ def test_small_pieces_many_shards_and_crowded_anchors_change_nothing(spark, monk
 @pytest.mark.parametrize("rows", [[], [(1, "short")], [(1, prose(1, 200)), (2, prose(2, 200))]])
 def test_a_corpus_without_repeats_stays_as_it_is(spark, rows):
     assert_removes_like_a_scan(spark, rows, 100)
+
+
+def test_a_text_of_megabytes_with_thousands_of_repeats(spark):
+    refrain = prose("refrain", 30)
+    text = "".join(f"{refrain} {prose(number, 30)}\n" for number in range(5000))
+    assert_removes_like_a_scan(spark, [(1, text)], 100)
