@@ -22,6 +22,7 @@ from docvec.llm.quality_features import VIEWS, features_of, matrix_of
 _RIDGE = 0.1
 _TOLERANCE = 1e-9
 _HELD_OUT_ONE_IN = 4
+_BLOCK_ROWS = 2048
 
 
 class Logistic(NamedTuple):
@@ -136,24 +137,31 @@ def co_train(
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray) -> Logistic:
     """Ridge logistic regression, by Newton steps that are halved until they lower the loss."""
-    design = np.column_stack([features, np.ones(len(features))])
-    weights = np.zeros(design.shape[1])
-
-    def loss(weights: np.ndarray) -> float:
-        odds = design @ weights
-        return (np.logaddexp(0, odds) - labels * odds).sum() + _RIDGE / 2 * weights @ weights
-
-    while True:
-        predicted = (1 + np.tanh(design @ weights / 2)) / 2
-        gradient = design.T @ (predicted - labels) + _RIDGE * weights
-        scaled = design * np.sqrt(predicted * (1 - predicted))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + _RIDGE * np.eye(len(weights)), gradient)
-        current = loss(weights)
-        if gradient @ step <= _TOLERANCE * (1 + current):
-            return Logistic(weights[:-1], float(weights[-1]))
-        while loss(weights - step) > current:
+    weights = np.zeros(features.shape[1] + 1)
+    loss, gradient, curvature = _loss_at(weights, features, labels)
+    while gradient @ (step := np.linalg.solve(curvature, gradient)) > _TOLERANCE * (1 + loss):
+        while (trial := _loss_at(weights - step, features, labels))[0] > loss:
             step /= 2
-        weights = weights - step
+        weights, (loss, gradient, curvature) = weights - step, trial
+    return Logistic(weights[:-1], float(weights[-1]))
+
+
+def _loss_at(
+    weights: np.ndarray, features: np.ndarray, labels: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The loss and its two derivatives, summed over blocks so that the sample is never copied."""
+    loss, gradient = _RIDGE / 2 * weights @ weights, _RIDGE * weights
+    curvature = _RIDGE * np.eye(len(weights))
+    for start in range(0, len(features), _BLOCK_ROWS):
+        rows, truth = (values[start : start + _BLOCK_ROWS] for values in (features, labels))
+        design = np.column_stack([rows, np.ones(len(rows))])
+        odds = design @ weights
+        predicted = (1 + np.tanh(odds / 2)) / 2
+        loss += (np.logaddexp(0, odds) - truth * odds).sum()
+        gradient += design.T @ (predicted - truth)
+        design *= np.sqrt(predicted * (1 - predicted))[:, None]
+        curvature += design.T @ design
+    return loss, gradient, curvature
 
 
 def _fit_view(view: str, training: Sequence[pa.Table], held_out: pa.Table) -> View:

@@ -49,7 +49,7 @@ def features_of(categories: Sequence[str]) -> Column:
 
 def matrix_of(column: pa.Array | pa.ChunkedArray, view: str) -> np.ndarray:
     """A column of one view as a matrix with a row per document."""
-    return bytes_of(column)[0].view(np.float16).reshape(-1, WIDTHS[view]).astype(float)
+    return bytes_of(column)[0].view(np.float16).reshape(-1, WIDTHS[view]).astype(np.float32)
 
 
 @F.arrow_udf(_FEATURES)
