@@ -132,16 +132,19 @@ def effects_of(requests: DataFrame, documents: DataFrame, past: Past | None = No
     )
     stored = documents.select("id", F.struct(*FIELDS).alias("stored"))
     named = _with_history(lookup(per_id, stored, "id", costly=True), past)
-    named, measured = materialize_measured(named, reopened=F.count_if("reopened"))
+    deletes, reopened = per_id, 0
+    if past is not None:
+        named, measured = materialize_measured(named, reopened=F.count_if("reopened"))
+        deletes, reopened = named, measured["reopened"]
 
     def after_last_delete(inserts: DataFrame, ids: DataFrame) -> DataFrame:
         joined = lookup(inserts, ids.select("id", "deleted_at"), "id", "inner", row_id="request_id")
         lasting = joined.where(F.isnull("deleted_at") | (_turn() > F.col("deleted_at")))
         return lasting.drop("deleted_at")
 
-    inserts = after_last_delete(accepted(requests, "insert").dropDuplicates(["request_id"]), named)
-    rivals = inserts
-    if measured["reopened"]:
+    distinct = accepted(requests, "insert").dropDuplicates(["request_id"])
+    rivals = inserts = after_last_delete(distinct, deletes)
+    if reopened:
         rivals = inserts.unionByName(after_last_delete(past.inserts, named.where("reopened")))
     joined = named.join(rivals.groupBy("id").agg(_first_insert()), "id", "left")
     return Effects(materialize(_with_new_values(joined)), inserts)
