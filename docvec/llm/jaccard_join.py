@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docvec.llm.components import connected_components
-from docvec.llm.frames import DOCUMENT_KEY, document_key, enclosed, opened, saved, splittable
+from docvec.llm.frames import (
+    DOCUMENT_KEY,
+    document_key,
+    enclosed,
+    opened,
+    saved,
+    saved_measured,
+    splittable,
+)
 from docvec.llm.shingle_sets import shingle_sets
 
 WIDTH, PERCENT = 5, 75
@@ -27,6 +35,9 @@ WIDTH, PERCENT = 5, 75
 # Sets are tried against leaders again while more components than this share one prefix token.
 CROWD = 200
 
+# A set with more candidates than this in one component is first held against it as a whole.
+FEW_CANDIDATES = 16
+
 _LEADERS = 3
 
 # The smaller set is "other". `reach` is the largest partner that a set can have if the token of
@@ -123,8 +134,8 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _postings(sets: DataFrame, percent: int, *carried: str) -> DataFrame:
-    """One row per group and token of its prefix."""
-    groups = sets.select("group", "size", "prefix", *carried).distinct()
+    """One row per group and token of its prefix, with the group's number of `members`."""
+    groups = sets.groupBy("group", "size", "prefix", *carried).agg(F.count("*").alias("members"))
     reach = F.expr(f"rest * {100 + percent} DIV {percent} - size")
     return groups.select("*", F.inline("prefix")).withColumn("reach", reach).drop("prefix", "rest")
 
@@ -202,16 +213,48 @@ def _links_between_components(labelled: DataFrame, percent: int) -> DataFrame:
     """The complete join, except for pairs that have the same label.
 
     A group first meets a summary of each component that shares a token with it, and goes on to
-    the groups of that component only if it is a foreign one.
+    the groups of that component only if it is a foreign one and may hold a similar set.
     """
     sets = labelled.withColumn("group", F.xxhash64("group", "label"))
     postings = _postings(sets, percent, "label")
     indexed = _indexed(postings)
     summaries = indexed.groupBy("token", "other_label").agg(
-        F.min("other_size").alias("least_size"), F.max("other_reach").alias("most_reach")
+        F.min("other_size").alias("least_size"),
+        F.max("other_reach").alias("most_reach"),
+        (F.sum("other_members") > FEW_CANDIDATES).alias("is_large"),
     )
     probes = postings.join(summaries, "token").where(
         "label != other_label AND size <= most_reach AND least_size <= least(size, reach)"
     )
+    probes, measured = saved_measured(probes, large=F.count_if("is_large"))
+    if measured["large"]:
+        promising = _promising(probes.where("is_large"), sets, percent)
+        probes = probes.where("NOT is_large").unionByName(promising)
     pairs = probes.join(indexed, ["token", "other_label"]).where(_MAY_BE_SIMILAR)
     return _verified(_expanded(pairs, sets), percent).drop("jaccard")
+
+
+def _promising(probes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The probes of groups that share enough with the pooled tokens of the component they meet.
+
+    A set shares no more with any member of a component than with all of them together. So one
+    comparison rules out a whole family that has only a line or a passage in common with it.
+    """
+    meeting = ["group", "other_label"]
+    meetings = probes.groupBy(*meeting).agg(F.min("least_size").alias("least_size"))
+    met = splittable(probes.select("other_label").distinct())
+    pooled = (
+        sets.selectExpr("label AS other_label", "map_keys(weights) AS tokens")
+        .join(met, "other_label", "left_semi")
+        .selectExpr("other_label", "explode(tokens) AS token")
+        .distinct()
+    )
+    close = (
+        sets.join(splittable(meetings), "group")
+        .selectExpr(*meeting, "set", "size", "least_size", "explode(weights) AS (token, weight)")
+        .join(splittable(pooled), ["other_label", "token"])
+        .groupBy(*meeting, "set", "size", "least_size")
+        .agg(F.sum("weight").alias("shared"))
+        .where(f"shared * {100 + percent} >= (size + greatest(least_size, shared)) * {percent}")
+    )
+    return probes.join(saved(close.select(*meeting).distinct()), meeting, "left_semi")

@@ -78,6 +78,18 @@ def test_other_settings_and_many_slices_give_exact_components_too(spark, small_s
     assert_same(found, components_by_all_pairs(corpus(), 3, 85)[0])
 
 
+def test_the_bound_for_whole_components_loses_no_link(spark, monkeypatch):
+    to_leaders = jaccard_join._links_to_leaders
+
+    def some_links(*arguments):
+        return to_leaders(*arguments).where("pmod(set ^ other_set, 4) = 0")
+
+    monkeypatch.setattr(jaccard_join, "_links_to_leaders", some_links)
+    monkeypatch.setattr(jaccard_join, "FEW_CANDIDATES", 0)
+    found = similarity_components(documents(spark, corpus()))
+    assert_same(found, components_by_all_pairs(corpus())[0])
+
+
 def test_the_join_lists_every_link_between_different_sets_once(spark, small_steps):
     rows = [row for row in corpus() if row[0] is not None and row[0] < 9000]
     members, links = jaccard_join.jaccard_join(documents(spark, rows))
@@ -101,7 +113,8 @@ def test_one_row_of_each_component_stays(spark):
     assert found == Counter(components_by_all_pairs(corpus())[1])
 
 
-def test_a_large_family_is_not_verified_pair_by_pair(spark, monkeypatch):
+@pytest.fixture
+def verified_counts(monkeypatch):
     verify, counts = jaccard_join._verified, []
 
     def counting(pairs, percent):
@@ -109,10 +122,23 @@ def test_a_large_family_is_not_verified_pair_by_pair(spark, monkeypatch):
         return verify(pairs, percent)
 
     monkeypatch.setattr(jaccard_join, "_verified", counting)
+    return counts
+
+
+def test_a_large_family_is_not_verified_pair_by_pair(spark, verified_counts):
     rows = [(seed, edited(prose("family", 200), seed, 2)) for seed in range(1500)]
     found = rows_of(similarity_components(documents(spark, rows)))
     assert {row["component_id"] for row in found} == {0}
-    assert sum(counts) < 5 * len(rows)
+    assert sum(verified_counts) < 5 * len(rows)
+
+
+def test_families_that_share_only_a_line_are_not_verified_pair_by_pair(spark, verified_counts):
+    bodies, line = [prose("one", 300), prose("other", 300)], prose("line", 12)
+    texts = [edited(bodies[seed % 2], seed, 2) for seed in range(1500)]
+    rows = [(seed, text if seed % 3 else f"{line} {text}") for seed, text in enumerate(texts)]
+    found = rows_of(similarity_components(documents(spark, rows)))
+    assert all(row["component_id"] == row["doc_id"] % 2 for row in found)
+    assert sum(verified_counts) < 5 * len(rows)
 
 
 def test_an_empty_table_has_no_components(spark):
