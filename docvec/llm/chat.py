@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from docvec.llm.frames import text_or_empty
+from docvec.llm.frames import saved, text_or_empty
 
 MAX_TURNS = 128
 
@@ -99,27 +99,51 @@ def format_chats(
     ignored, and an empty table gives an empty result.
 
     Args:
-        max_turns: A longer conversation becomes several examples, in the order of `part` and
-            `piece`, and loses no turn. A part spans this many turn numbers and may have a task of
-            its own; it has further pieces only if numbers repeat.
+        max_turns: A conversation of up to so many turns is one example, however they are numbered.
+            A longer one becomes several, in the order of `part` and `piece`, and loses no turn.
+            Parts are even ranges of its turn numbers and may each have a task of their own; a part
+            has further pieces only where numbers crowd.
     """
+    short, long = format_short_and_long(turns, template, loss_roles, max_turns)
+    return short.union(long)
+
+
+def format_short_and_long(
+    turns: DataFrame,
+    template: Template,
+    loss_roles: Collection[str] = ("assistant",),
+    max_turns: int = MAX_TURNS,
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of `format_chats` for conversations of one example, and for those of several."""
     if max_turns < 1:
         raise ValueError("an example needs at least one turn")
     rows = turns.select(
         F.col("conv_id").cast("long"),
-        part_of_turn(max_turns).alias("part"),
         "turn",
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     )
-    ordered = rows.repartition("conv_id", "part").sortWithinPartitions(*rows.columns)
+    number = F.col("turn").cast("double")
+    extents = rows.groupBy(F.col("conv_id").alias("long_id")).agg(
+        F.count("*").alias("turns"),
+        F.min(number).alias("first"),
+        F.ceil((F.max(number) - F.min(number) + 1) / F.count("*")).alias("spacing"),
+    )
+    long = saved(extents.where(F.col("turns") > max_turns))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     render = partial(_render, template=template, loss_roles=set(loss_roles), max_turns=max_turns)
-    return ordered.mapInArrow(render, from_arrow_schema(_EXAMPLES))
 
+    def rendered(some: DataFrame, part: Column) -> DataFrame:
+        parted = some.select("conv_id", part.cast("long").alias("part"), "turn", "role", "text")
+        order = map(F.asc_nulls_last, parted.columns)
+        ordered = parted.repartition("conv_id", "part").sortWithinPartitions(*order)
+        return ordered.mapInArrow(render, from_arrow_schema(_EXAMPLES))
 
-def part_of_turn(max_turns: int) -> Column:
-    """The part of its conversation that a `turn` falls in."""
-    return F.expr(f"turn DIV {max_turns:d}")
+    part = F.floor((number - F.col("first")) / F.col("spacing") / max_turns)
+    return (
+        rendered(rows.join(long, is_long, "left_anti"), F.lit(0)),
+        rendered(rows.join(long, is_long), part),
+    )
 
 
 def locate_turns(template: Template, messages: Sequence[Message]) -> tuple[str, list[Span], bool]:

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from docvec.llm.chat import MAX_TURNS, TaggedTemplate, format_chats, part_of_turn
-from docvec.llm.frames import saved
+from docvec.llm.chat import MAX_TURNS, TaggedTemplate, format_short_and_long
 
 _DIGESTS = pa.schema(
     [
@@ -39,15 +38,7 @@ def formatted_digests(
     A conversation of one part is digested by the task that formats it. A digest is sequential by
     nature, so the examples of a longer one are brought together and streamed a batch at a time.
     """
-    part = part_of_turn(max_turns)
-    is_split = (F.min(part) < F.max(part)) | F.count("turn").between(1, F.count("*") - 1)
-    counted = turns.groupBy("conv_id").agg(is_split.alias("is_split"))
-    split = saved(counted.where("is_split").select("conv_id"))
-    same = turns["conv_id"].eqNullSafe(split["conv_id"])
-    whole, parts = (
-        format_chats(turns.join(split, same, how), template, max_turns=max_turns)
-        for how in ("left_anti", "left_semi")
-    )
+    whole, parts = format_short_and_long(turns, template, max_turns=max_turns)
     order = "conv_id", F.asc_nulls_last("part"), "piece"
     gathered = parts.repartition("conv_id").sortWithinPartitions(*order)
     digest, schema = partial(_digests, template=template), from_arrow_schema(_DIGESTS)

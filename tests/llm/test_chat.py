@@ -85,6 +85,14 @@ def test_turns_and_loss_mask_are_read_back_whole(spark):
         }
 
 
+def test_gaps_between_turn_numbers_do_not_split_a_conversation(spark):
+    numbers = {1: [6, 7, 8, 9], 2: [-(2**63), 0, 2**63 - 1, None], 3: range(5, 24_000, 1000)}
+    rows = [(conv_id, n, "user", "hi") for conv_id, turns in numbers.items() for n in turns]
+    examples = format_chats(spark.createDataFrame(rows, SCHEMA), TaggedTemplate(), max_turns=8)
+    found = sorted((row["conv_id"], row["part"], len(row["spans"])) for row in rows_of(examples))
+    assert found == [(1, 0, 4), (2, 0, 4), (3, 0, 8), (3, 1, 8), (3, 2, 8)]
+
+
 def test_an_empty_table_gives_no_examples(spark):
     for operator in (format_chats, formatted_digests):
         assert operator(spark.createDataFrame([], SCHEMA), TaggedTemplate()).count() == 0
