@@ -53,6 +53,20 @@ def matches(where: Filter, embedding_size: int | None, *, negate: bool = False)
     return _column(_without_negation(_decoded(where), negate, embedding_size))
 
 
+def listed_ids(where: Filter) -> list[bytes] | None:
+    """The distinct ids that pass a filter of one `eq` or `in` on the id; None for any other."""
+    match _decoded(where):
+        case ["eq", "id", value, *_]:
+            values = [value]
+        case ["in", "id", [*values], *_]:
+            pass
+        case _:
+            return None
+    _comparison("in", "id", values, None)
+    given = [value for value in values if value is not None]
+    return sorted({value if isinstance(value, bytes) else bytes.fromhex(value) for value in given})
+
+
 def filter_problem(where_json: Column, embedding_size: int | None) -> Column:
     """Why each filter of a column is invalid; null for those that are valid."""
 

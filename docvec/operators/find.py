@@ -3,13 +3,15 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from docvec.functions.filters import Filter, InvalidRequest, matches
+from docvec.functions.filters import Filter, InvalidRequest, listed_ids, matches
 from docvec.functions.times import time_literal
 from docvec.operators.joins import lookup
 from docvec.operators.ordering import numbered
@@ -37,6 +39,8 @@ _SHALLOW_PAGE_ROWS = 10_000
 # On larger stores, a sample of about this size first bounds how far each page can reach.
 PROBE_BYTES = 16 * MIB
 
+_SAVED_COLUMNS = ("select_fields", "where_json", "order_fields", "row_limit", "row_offset")
+
 
 class SortKey(NamedTuple):
     """One entry of an order. Nulls come last in both directions."""
@@ -72,6 +76,11 @@ class FindRequest:
     limit: int | None = None
     offset: int | None = None
 
+    @classmethod
+    def saved_as(cls, row: Row | dict) -> "FindRequest":
+        """The request that a row of `find_requests` holds."""
+        return cls(*(row[name] for name in _SAVED_COLUMNS))
+
     def shown(self) -> list[str]:
         known = [name for name in dict.fromkeys(self.select or ()) if name in DOCUMENT_COLUMNS]
         return known or list(DOCUMENT_COLUMNS)
@@ -139,14 +148,31 @@ class Page(NamedTuple):
 
 _PAGE_COLUMNS = columns(slot=INT, request_id=LONG, skipped=LONG, last=LONG, shown=STRINGS)
 _REFUSAL_COLUMNS = columns(request_id=LONG, position=LONG, reason=STRING)
+_ID_PAGE = pa.struct(
+    {
+        "ids": pa.list_(pa.binary()),
+        "keys": pa.list_(pa.struct({"column": pa.string(), "descending": pa.bool_()})),
+        "skipped": pa.int64(),
+        "last": pa.int64(),
+        "shown": pa.list_(pa.string()),
+    }
+)
 
 
 def find_many(documents: DataFrame, requests: DataFrame, embedding_size: int | None) -> DataFrame:
     """Rows of `request_id`, `position` and the document columns, null where not selected.
 
-    A request that cannot be run has one row, at position 0, with the `reason`.
+    A request that cannot be run has one row, at position 0, with the `reason`. If there are more
+    requests than share a scan, those that ask for documents by id are answered by one join instead,
+    however many they are.
     """
-    probe = None
+    by_id, probe = [], None
+    if requests.limit(REQUESTS_PER_SCAN + 1).count() > REQUESTS_PER_SCAN:
+        page = F.arrow_udf(_id_pages, from_arrow_type(_ID_PAGE))(F.struct(*_SAVED_COLUMNS))
+        requests = requests.withColumns({"page": page, "slot": F.monotonically_increasing_id()})
+        requests = materialize(requests)
+        by_id.append(_answered_by_join(documents, requests.select("request_id", "slot", "page.*")))
+        requests = requests.where("page.ids IS NULL")
     if estimated_bytes(documents) > 4 * PROBE_BYTES:
         probe = materialize(documents.sample(PROBE_BYTES / estimated_bytes(documents), seed=0))
 
@@ -161,16 +187,44 @@ def find_many(documents: DataFrame, requests: DataFrame, embedding_size: int | N
         refusals = local_table(documents.sparkSession, rejected, _REFUSAL_COLUMNS).coalesce(1)
         return found.unionByName(refusals, allowMissingColumns=True)
 
-    return union_in_turn(map(answered, scan_groups(requests)))
+    return union_in_turn(chain(by_id, map(answered, scan_groups(requests))))
+
+
+def _id_pages(requests: pa.Array) -> pa.Array:
+    """What each valid request that only lists ids asks for; no ids for all other requests."""
+
+    def page(request: FindRequest) -> tuple | None:
+        try:
+            return listed_ids(request.where), request.sort_keys(), *request.span(), request.shown()
+        except InvalidRequest:
+            return None
+
+    return pa.array([page(FindRequest.saved_as(row)) for row in requests.to_pylist()], _ID_PAGE)
+
+
+def _answered_by_join(documents: DataFrame, pages: DataFrame) -> DataFrame:
+    """Fetch the ids of all pages at once. A page is sorted alone, being as short as its list."""
+    order = []
+    for depth, key in sorted(pages.select(F.posexplode("keys")).distinct().collect()):
+        key, own = SortKey(*key), F.get("keys", depth)
+        is_used = (own["column"] == key.column) & (own["descending"] == key.descending)
+        value = F.when(is_used, key.value())
+        order.append(value.desc_nulls_last() if key.descending else value.asc_nulls_last())
+    wanted = pages.withColumn("id", F.explode("ids")).drop("ids")
+    return (
+        lookup(wanted, documents, "id", "inner", row_id="slot", costly=True)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("slot").orderBy(*order, "id")))
+        .where("rank > skipped AND (last IS NULL OR rank <= last)")
+        .select("request_id", F.expr("rank - skipped AS position"), *selected_columns("shown"))
+        .withColumn("reason", F.lit(None).cast(STRING))
+    )
 
 
 def _checked(group: Sequence[Row], embedding_size: int | None) -> tuple[list[Page], list[tuple]]:
     """Sort saved requests into pages to fetch and rows for those that are rejected."""
     pages, rejected = [], []
     for row in group:
-        request = FindRequest(
-            row.select_fields, row.where_json, row.order_fields, row.row_limit, row.row_offset
-        )
+        request = FindRequest.saved_as(row)
         try:
             test, keys = matches(request.where, embedding_size), request.sort_keys()
             pages.append(Page(row.request_id, test, keys, *request.span(), request.shown()))

@@ -1,4 +1,5 @@
 import json
+import random
 import re
 from collections import Counter
 from unittest import mock
@@ -13,7 +14,7 @@ from docvec.plans.document_reads import REJECTED_FINDS
 from docvec.sources.tables import DOCUMENTS
 from docvec.sources.warehouse import open_tables
 from tests import sequential
-from tests.support import assert_same, committed, plan_of, rows_of
+from tests.support import assert_same, committed, plan_of, rows_of, write_tables
 
 
 @pytest.fixture
@@ -48,6 +49,32 @@ def test_pages_stay_exact_with_bounds_and_several_scans(spark, awkward, monkeypa
     assert bound.call_count > 2
 
 
+def test_any_number_of_requests_by_id_adds_no_scan(spark, awkward, tmp_path):
+    store, draw = awkward.rows("raw_inputs"), random.Random(3)
+    ids = [*(row["id"].hex() for row in store[:40]), store[0]["id"].hex().upper(), "00", None]
+    orders = [None, ["-id"], ["-created", "text"], ["embedding"], ["flux_task_id", "-embedding"]]
+    filters = [
+        *(["eq", "id", draw.choice(ids)] for _ in range(200)),
+        *(["in", "id", draw.choices(ids, k=count % 12)] for count in range(400)),
+        *(["eq", "id", "xyz"], ["in", "id", "ab"], ["in", "id", [7]], ["ne", "id", ids[0]]),
+    ]
+    requests = [
+        {
+            "request_id": number,
+            "where_json": json.dumps(where),
+            "select_fields": draw.choice([None, ["text"], ["id", "title"]]),
+            "order_fields": draw.choice(orders) if number % 50 else ["score"],
+            "row_limit": draw.choice([None, 0, 3]) if number % 70 else -1,
+            "row_offset": draw.choice([None, -1, 2]),
+        }
+        for number, where in enumerate(filters)
+    ]
+    data = write_tables(tmp_path, raw_inputs=store, find_requests=requests)
+    with mock.patch.object(find_operators, "_page_ids", wraps=find_operators._page_ids) as scans:
+        assert_same(document_reads.find_documents(spark, data.path), expected_pages(data))
+    assert scans.call_count == 1
+
+
 def test_filters_count_true_false_and_unknown(spark, dataset):
     store, expected = dataset.rows("raw_inputs"), []
     for request in dataset.rows("find_requests"):
