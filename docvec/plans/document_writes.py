@@ -1,7 +1,6 @@
 """Applying request logs to the document store. Each job commits only the rows it changes."""
 
 from datetime import date, datetime, time, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +11,9 @@ from docvec.operators.tasks import embedding_tasks, with_new_task_id
 from docvec.operators.views import with_hex_id
 from docvec.plans.common import create_tasks, record_applied, task_id_seed, unapplied
 from docvec.settings import EXAMPLE, Settings
+from docvec.sources.literals import local_table
 from docvec.sources.scratch import materialize
-from docvec.sources.tables import DOCUMENT_REQUESTS, DOCUMENTS, Table, Write
+from docvec.sources.tables import DOCUMENT_REQUESTS, DOCUMENTS, INT, STRING, Table, Write, columns
 from docvec.sources.warehouse import Snapshot, open_tables
 
 REFUSED_REQUESTS = Table("refused_requests")
@@ -159,11 +159,11 @@ def snapshot_commit(
 
     daily = [mark for name, mark in tables.marks.items() if name.startswith(_DAILY)]
     before = daily[0].version - 1 if daily else tables.version
-    summaries = [
-        _store_summary(tables.warehouse.snapshot(version).read(DOCUMENTS), number, day)
-        for number, (day, version) in enumerate([(None, before), *daily])
-    ]
-    return reduce(DataFrame.union, summaries)
+    documents = tables.warehouse.read_versions(DOCUMENTS, [before, *(m.version for m in daily)])
+    dated = enumerate([None, *(mark.value for mark in daily)])
+    versions = local_table(spark, dated, columns(version=INT, batch_date=STRING))
+    versions = versions.withColumn("batch_date", F.col("batch_date").cast("date"))
+    return versions.join(_sizes_by_version(documents), "version", "left").fillna(0)
 
 
 def _requests_of(day: date, requests: DataFrame) -> DataFrame:
@@ -172,11 +172,17 @@ def _requests_of(day: date, requests: DataFrame) -> DataFrame:
     return requests.where((moment >= time_literal(start)) & (moment < time_literal(end)))
 
 
-def _store_summary(documents: DataFrame, number: int, day: str | None) -> DataFrame:
-    return documents.agg(
-        F.lit(number).alias("version"),
-        F.lit(day).cast("date").alias("batch_date"),
-        F.count("*").alias("n_documents"),
-        F.count("embedding").alias("n_embedded"),
-        F.expr("coalesce(sum(char_length(text)), 0) AS n_chars"),
+def _sizes_by_version(documents: DataFrame) -> DataFrame:
+    """Sum up the documents that last equally long, and count each sum in all its versions."""
+    sizes = {
+        "n_documents": F.count("*"),
+        "n_embedded": F.count("embedding"),
+        "n_chars": F.sum(F.char_length("text")),
+    }
+    return (
+        documents.groupBy("since", "until")
+        .agg(*(size.alias(name) for name, size in sizes.items()))
+        .withColumn("version", F.explode(F.sequence("since", F.col("until") - 1)))
+        .groupBy("version")
+        .agg(*(F.sum(name).alias(name) for name in sizes))
     )

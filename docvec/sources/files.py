@@ -26,10 +26,6 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def count(self, pattern: str) -> int:
-        """How many entries of this folder match a glob; 0 if the folder is missing."""
-        return len(self._fs.globStatus(self._new_path(self._path, pattern)) or ())
-
     def set_modified(self, epoch_ms: int) -> None:
         self._fs.setTimes(self._path, epoch_ms, -1)
 

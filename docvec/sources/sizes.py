@@ -1,5 +1,7 @@
 """Size checks that choose between a plan for small inputs and one for large inputs."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
 def key_bytes(*keys: str) -> Column:
@@ -34,12 +43,14 @@ def keys_fit_broadcast(spark: SparkSession, size: int) -> bool:
 
     That is worth several times `spark.sql.autoBroadcastJoinThreshold`: 160 MiB at its default.
     """
-    return size <= _KEY_BROADCAST_FACTOR * spark._jconf.autoBroadcastJoinThreshold()
+    return size <= _KEY_BROADCAST_FACTOR * broadcast_threshold(spark)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many partitions a shuffle of these rows is cut."""
-    return rows.sparkSession._jconf.numShufflePartitions()
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame) -> DataFrame:

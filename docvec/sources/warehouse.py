@@ -14,14 +14,16 @@ from __future__ import annotations
 
 import json
 import threading
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 from hashlib import sha256
 from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +52,10 @@ class Mark(NamedTuple):
     version: int
 
 
+def _as_stored(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema]).add(_VERSION, LONG).add(DELETED, BOOLEAN)
+
+
 class Warehouse:
     """The commits under `target`, on top of the input tables `<source>/<name>.parquet`."""
 
@@ -58,11 +64,12 @@ class Warehouse:
         self.source = source
         self.target = str(target or scratch_path(spark))
         self.commit_folder = f"{self.target}/commits"
+        self._last_seen = 0
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as of a version, by default the latest. Version 0 is the input."""
         if version is None:
-            version = Location(self.spark, self.commit_folder).count("*.json")
+            version = self._latest_version()
         if version == 0:
             return Snapshot(self, 0, {}, {}, {})
         record = json.loads(self.commit_file(version).read_text())
@@ -70,11 +77,60 @@ class Warehouse:
         marks = {name: Mark(*mark) for name, mark in record["marks"].items()}
         return Snapshot(self, version, parts, record["layouts"], marks)
 
-    def appends(self, table: Table) -> DataFrame:
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few looks beyond the last one seen spare listing them all."""
+        version, stride = self._last_seen, 1
+        while stride:
+            if self.commit_file(version + stride).exists():
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        self._last_seen = version
+        return version
+
+    def read_versions(self, table: Table, versions: Sequence[int]) -> DataFrame:
+        """The rows of ascending versions. Each belongs to `versions[since:until]`.
+
+        Folders that the versions share are read once, rather than once for each of them.
+        """
+        stretches: list[dict[int, list[Part]]] = []
+        before: list[Part] = []
+        for place, version in enumerate(versions):
+            parts = self.snapshot(version).parts_of(table)
+            if not stretches or parts[: len(before)] != before:
+                stretches, before = [*stretches, {}], []
+            stretches[-1][place], before = parts[len(before) :], parts
+        return reduce(DataFrame.union, (self._with_lifespans(table, added) for added in stretches))
+
+    def _with_lifespans(self, table: Table, added: dict[int, list[Part]]) -> DataFrame:
+        """The rows that consecutive versions add. Each lasts until the next change of its key."""
+
+        def scanned(*, changes: bool) -> DataFrame:
+            scans = []
+            for place, parts in added.items():
+                chosen = [part for part in parts if part.is_change == changes]
+                rows = self.scan(chosen, _as_stored(table.schema))
+                scans.append(rows.withColumn("since", F.lit(place)))
+            return reduce(DataFrame.union, scans).fillna({_VERSION: 0})
+
+        changes = scanned(changes=True)
+        ends = changes.selectExpr(f"{table.key} AS _key", f"{_VERSION} AS _newer", "since AS until")
+        older = F.lag("_newer", default=0).over(Window.partitionBy("_key").orderBy("_newer"))
+        ends = ends.withColumn("_older", older)
+        if keys_fit_broadcast(self.spark, sum(p.key_bytes for ps in added.values() for p in ps)):
+            ends = F.broadcast(ends)
+        is_next = F.expr(f"{table.key} = _key AND _older <= {_VERSION} AND {_VERSION} < _newer")
+        rows = scanned(changes=False).union(changes.where(f"{DELETED} IS NOT TRUE"))
+        spans = rows.join(ends, is_next, "left").fillna({"until": max(added) + 1})
+        return spans.where("since < until").select(*table.schema.names, "since", "until")
+
+    def appends(self, table: Table, commits_per_batch: int) -> DataFrame:
         """A stream of each `folder` that a commit appends to a table, from the first commit on."""
         Location(self.spark, self.commit_folder).make_folder()
         schema = "added array<struct<table: string, kind: string, folder: string, size: long>>"
-        reader = self.spark.readStream.option("maxFileAge", NEVER_TOO_OLD)
+        reader = self.spark.readStream.options(
+            maxFileAge=NEVER_TOO_OLD, maxFilesPerTrigger=commits_per_batch
+        )
         added = reader.json(self.commit_folder, schema).selectExpr("inline(added)")
         of_table = added.where(F.col("table") == table.name)
         return of_table.where("kind = 'append' AND size > 0").select("folder")
@@ -144,7 +200,7 @@ class Snapshot:
         if not changed:
             return self.warehouse.scan(parts, schema)
 
-        stored = T.StructType([*schema]).add(_VERSION, LONG).add(DELETED, BOOLEAN)
+        stored = _as_stored(schema)
         rows = self.warehouse.scan([part for part in parts if not part.is_change], stored)
         changes = self.warehouse.scan(changed, stored)
         newer = changes.selectExpr(f"{table.key} AS _key", f"{_VERSION} AS _newer")

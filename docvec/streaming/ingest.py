@@ -64,7 +64,8 @@ def embedding_writer(warehouse: Warehouse, settings: Settings, feed: Feed) -> Da
             acknowledge(tables, done.items, settings, now),
         ]
 
-    return batch_writer(warehouse, "task_embedding", warehouse.appends(TASKS), step, feed)
+    new_tasks = warehouse.appends(TASKS, feed.max_commits)
+    return batch_writer(warehouse, "task_embedding", new_tasks, step, feed)
 
 
 def following(feed: Feed) -> Feed:

@@ -40,11 +40,13 @@ class Feed:
         batches: In how many micro-batches a stream that stops at the end works off its backlog.
         every_seconds: Keep running instead, and take new files this often.
         max_bytes: The most input files' bytes that one micro-batch takes; the rest waits its turn.
+        max_commits: Likewise, the most commits of other jobs that one micro-batch takes.
     """
 
     batches: int = 3
     every_seconds: float | None = None
     max_bytes: int = 64 * 1024 * MIB
+    max_commits: int = 32
 
 
 UNTIL_CAUGHT_UP = Feed()
@@ -86,7 +88,7 @@ def follow(warehouse: Warehouse, table: Table, feed: Feed) -> DataFrame:
 
     A committed folder comes as a single row that names it. `arrivals` turns a batch into rows.
     """
-    committed = warehouse.appends(table)
+    committed = warehouse.appends(table, feed.max_commits)
     if not warehouse.input_parts(table):
         return committed
     return committed.unionByName(read_log(warehouse, table, feed), allowMissingColumns=True)

@@ -135,7 +135,7 @@ def stream_delivery_state(
     tables = warehouse.snapshot()
     tables.commit(_states_after(tables, warehouse.scan([], MESSAGE_EVENTS.schema)))
 
-    published = warehouse.appends(MESSAGES).withColumnRenamed("folder", "published")
+    published = warehouse.appends(MESSAGES, feed.max_commits).toDF("published")
     events = follow(warehouse, QUEUE_EVENTS, feed)
     both = events.unionByName(published, allowMissingColumns=True)
     run(spark, batch_writer(warehouse, "delivery_state", both, _update_states, feed))

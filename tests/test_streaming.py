@@ -17,7 +17,7 @@ from docvec.plans.ingest import ingest_texts
 from docvec.sources.tables import DOCUMENTS, MESSAGES, TASKS, Table
 from docvec.sources.warehouse import Warehouse
 from docvec.streaming import documents, embedding, embedding_sql, ingest, search, state
-from docvec.streaming.runner import Feed, commit_step, running
+from docvec.streaming.runner import Feed, arrivals, batch_writer, commit_step, follow, run, running
 from tests import sequential
 from tests.support import (
     assert_same,
@@ -172,17 +172,32 @@ def test_a_byte_limit_makes_more_batches_and_loses_no_row(spark, awkward, target
     assert Warehouse(spark, None, target).snapshot().marks["task_state"].value == 2
 
 
+def test_a_backlog_of_commits_is_taken_a_few_at_a_time(spark, target):
+    warehouse, feed, batches = Warehouse(spark, None, target), Feed(max_commits=2), []
+    numbers = Table("numbers", spark.range(0).schema)
+    for number in range(5):
+        warehouse.snapshot().commit(numbers.append(spark.range(number, number + 1)))
+
+    def step(tables, batch):
+        batches.append([row["id"] for row in rows_of(arrivals(warehouse, numbers, batch))])
+        return []
+
+    run(spark, batch_writer(warehouse, "reader", follow(warehouse, numbers, feed), step, feed))
+    assert list(map(len, batches)) == [2, 2, 1]
+    assert sorted(number for batch in batches for number in batch) == list(range(5))
+
+
 def test_a_followed_folder_takes_late_rows_and_far_apart_copies(spark, tmp_path, target):
     def transition(number, minute, kind):
         occurred_at = NOW + timedelta(minutes=minute)
         return {"transition_id": number, "occurred_at": occurred_at, "task_id": "t", "kind": kind}
 
     data = write_tables(tmp_path, flux_tasks=[{"id": "t", "status": "pending", "attempts": 5}])
-    arrivals = [
+    files = [
         ([transition(1, 10, "reserve"), transition(2, 20, "complete")], 6),
         ([transition(1, 10, "reserve"), transition(3, -(10**6), "reserve")], 7),
     ]
-    for number, (rows, attempts) in enumerate(arrivals):
+    for number, (rows, attempts) in enumerate(files):
         file = tmp_path / "task_transitions.parquet" / f"{number}.parquet"
         write_rows(file, "task_transitions", rows)
         (task,) = rows_of(state.stream_task_state(spark, data.path, target))

@@ -15,6 +15,7 @@ from docvec.plans.embedding import backfill_embedding
 from docvec.plans.search import vector_topk
 from docvec.sources.literals import local_table
 from docvec.sources.scratch import materialize, materialize_measured, scratch_scope, shared_folder
+from docvec.sources.sizes import broadcast_threshold
 from docvec.sources.store_files import IncompatibleStore
 from docvec.sources.tables import (
     BOOLEAN,
@@ -172,3 +173,33 @@ def test_a_store_with_the_wrong_embedding_column_is_refused(spark, tmp_path, tar
     with pytest.raises(IncompatibleStore, match="embedding"):
         upkeep.open_document_store(spark, str(tmp_path), target)
     assert open_tables(spark, None, target).version == 0
+
+
+def test_versions_read_together_equal_those_read_one_by_one(spark, target, rows):
+    tables = open_tables(spark, None, target)
+    for write in (
+        COUNTS.append(rows(a=1, b=1, c=1)),
+        COUNTS.merge(rows(a=2, b=None, d=2)),
+        COUNTS.update(rows(a=3, d=None)),
+        COUNTS.append(rows(b=4)),
+        COUNTS.merge(rows(b=5, c=None)),
+        COUNTS.replace(rows(a=6, e=6)),
+        COUNTS.update(rows(a=None, e=None)),
+    ):
+        tables = tables.commit(write)
+    assert open_tables(spark, None, target).version == 7
+    versions = [0, 1, 3, 4, 5, 6, 7]
+    together = rows_of(tables.warehouse.read_versions(COUNTS, versions))
+    assert [row["name"] for row in together].count("c") == 1
+    for place, version in enumerate(versions):
+        current = [(r["name"], r["count"]) for r in together if r["since"] <= place < r["until"]]
+        assert sorted(current) == sorted(counts_in(tables.warehouse.snapshot(version)).items())
+
+
+@pytest.mark.parametrize(("setting", "size"), [("-1", -1), ("7b", 7), ("3MB", 3 << 20)])
+def test_the_broadcast_threshold_is_read_in_any_unit(spark, setting, size):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", setting)
+    try:
+        assert broadcast_threshold(spark) == size
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
