@@ -1,21 +1,21 @@
 """Allow and block lists for URLs, applied by a sort-merge range join.
 
-Written backwards, `blog.example.org` is `org.example.blog.`, so a host and all its subdomains
-form one interval of keys, and intervals either nest or are apart. Pages and rules are sorted
-together, and a sweep keeps the hosts whose intervals are open on a stack. Neither table is
-broadcast; a task holds only the rules of one host and of its parent domains at a time.
+With its host written backwards and its path after it, a rule is a prefix of keys, and so an
+interval; intervals either nest or are apart. An address has such a key for its own host and for
+each parent domain. Keys and rules are sorted together, and a sweep keeps the rules whose intervals
+are open on a stack. That stack is all a task holds, however many rules or pages one host has.
 """
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from docvec.llm.frames import enclosed, opened, text_or_empty
+from docvec.llm.frames import enclosed, opened, saved, saved_measured, text_or_empty
 from docvec.sources.sizes import shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
@@ -23,11 +23,10 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SAMPLES_PER_RANGE = 20
+_FITS = pa.schema(dict.fromkeys(["host", "path", "rule_host", "rule_path", "verdict"], pa.string()))
 
 
-def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = ALLOW, id_column: str = "page_id"
-) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
     """Each page with the `host` and `path` of its `url`, the `rule` that decides and the `verdict`.
 
     The host follows the first `://` and has A-Z lower-cased; the path runs from there to `?` or
@@ -38,109 +37,96 @@ def judge_urls(
     whose host and path together are longest wins, then the one with the longer host, then `block`.
 
     Args:
-        rules: Rows of `host`, `path` and `verdict`. A null path fits every path; a rule without a
-            host, or with a verdict other than `allow` or `block`, is ignored.
+        rules: Rows of `host`, `path` and `verdict`. A null path fits every path. A rule is ignored
+            if its host is missing or holds a slash, or its verdict is neither `allow` nor `block`.
         default: The verdict where no rule fits.
-        id_column: Spreads the pages of a large host over several tasks.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict must be {ALLOW} or {BLOCK}")
-    host = _lower(F.regexp_extract(text_or_empty("url"), _HOST_AND_PATH, 1))
-    probes = enclosed(
+    rows = enclosed(
         pages,
-        host=host,
+        host=_lower(F.regexp_extract(text_or_empty("url"), _HOST_AND_PATH, 1)),
         path=F.regexp_extract(text_or_empty("url"), _HOST_AND_PATH, 2),
-        key=_reversed(host),
-        salt=F.xxhash64(id_column, "url"),
     )
-    intervals = (
-        rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
-        .select(_lower(F.col("host")).alias("host"), text_or_empty("path").alias("path"), "verdict")
-        .withColumn("key", _reversed(F.col("host")))
-    )
-    merged = _sorted_together(probes, intervals).select("row", "host", "path", "verdict", "key")
-    schema = merged.withColumnRenamed("key", "rule").schema.toNullable()
-    judged = merged.mapInArrow(_sweep, schema).fillna(default, "verdict")
+    fits = _longest_fits(rows.select("host", "path").distinct(), rules)
+    rule = F.concat("rule_host", "rule_path").alias("rule")
+    best = F.max(F.struct(F.length(rule), F.length("rule_host"), rule, "verdict")).alias("best")
+    decided = fits.groupBy("host", "path").agg(best)
+    decided = saved(decided.select("host", "path", "best.rule", "best.verdict"))
+    judged = rows.join(decided, ["host", "path"], "left").fillna(default, "verdict")
     return opened(judged, "host", "path", "rule", "verdict")
 
 
-def _lower(host: Column) -> Column:
-    return F.translate(host, _UPPER, _UPPER.lower())
+def _longest_fits(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each address, the fitting rule with the longest path of every domain that it lies in."""
+    labels = F.reverse(F.split("host", r"\."))
 
+    def key(depth: Column) -> Column:
+        return F.concat(F.array_join(F.slice(labels, 1, depth), "."), F.lit("/"), "path")
 
-def _reversed(host: Column) -> Column:
-    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
+    intervals, measured = saved_measured(
+        rules.where(F.col("host").rlike(r"\A[^/]+\z") & F.col("verdict").isin(ALLOW, BLOCK))
+        .groupBy(_lower(F.col("host")).alias("host"), text_or_empty("path").alias("path"))
+        .agg(F.max("verdict").alias("verdict"))
+        .withColumn("key", key(F.size(labels))),
+        depth=F.max(F.size(labels)),
+    )
+    # No rule names a domain of more labels, so a host that has more needs no keys for them.
+    depths = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(measured["depth"] or 1)))
+    probes = saved(addresses).withColumn("depth", F.explode(depths))
+    probes = probes.select("host", "path", key(F.col("depth")).alias("key"))
+    merged = _sorted_together(probes, intervals).select("key", "host", "path", "verdict")
+    return merged.mapInArrow(_sweep, from_arrow_schema(_FITS))
+
+
+def _lower(host: Column) -> Column:
+    return F.translate(host, _UPPER, _UPPER.lower())
 
 
 def _sorted_together(probes: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Pages in even ranges of (key, salt), each with all rules whose intervals reach into it.
+    """Probes in even ranges of (key, host), each after all rules whose intervals reach into it.
 
-    The borders come from a sample of pages. It only balances the tasks and changes no verdict.
+    The borders come from a sample of both. It only balances the tasks and changes no verdict.
     """
-    one_in = max(1, probes.count() // (_SAMPLES_PER_RANGE * shuffle_partitions(probes)))
-    sampled = probes.where(F.pmod(F.xxhash64("salt"), F.lit(one_in)) == 0)
-    sample = sorted(map(tuple, sampled.select("key", "salt").distinct().collect()))
-    borders = sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+    places = probes.select("key", "host").union(intervals.select("key", "host"))
+    one_in = max(1, places.count() // (_SAMPLES_PER_RANGE * shuffle_partitions(places)))
+    sample = places.where(F.pmod(F.xxhash64("key", "host"), F.lit(one_in)) == 0).collect()
+    borders = sorted(map(tuple, sample))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
     @F.arrow_udf(T.IntegerType())
-    def range_of(keys: pa.Array, salts: pa.Array) -> pa.Array:
-        places = zip(keys.to_pylist(), salts.to_pylist(), strict=True)
-        return pa.array([bisect_right(borders, place) for place in places], pa.int32())
+    def range_of(keys: pa.Array, hosts: pa.Array) -> pa.Array:
+        pairs = zip(keys.to_pylist(), hosts.to_pylist(), strict=True)
+        return pa.array([bisect_right(borders, pair) for pair in pairs], pa.int32())
 
-    @F.arrow_udf(T.IntegerType())
-    def range_before(keys: pa.Array) -> pa.Array:
-        return pa.array([bisect_left(borders, (key,)) for key in keys.to_pylist()], pa.int32())
+    def reached_by(prefix: str) -> list[int]:
+        last = bisect_right(borders, prefix, key=lambda border: border[0][: len(prefix)])
+        return list(range(bisect_left(borders, (prefix,)), last + 1))
+
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def ranges_of(prefixes: pa.Array) -> pa.Array:
+        return pa.array(map(reached_by, prefixes.to_pylist()), pa.list_(pa.int32()))
 
-    # "/" follows "." directly, so this is the first key beyond the interval.
-    beyond = F.overlay("key", F.lit("/"), F.length("key"))
-    reached = F.explode(F.sequence(range_before("key"), range_before(beyond)))
+    copied = intervals.withColumn("range", F.explode(ranges_of("key")))
     return (
-        probes.withColumn("range", range_of("key", "salt"))
-        .drop("salt")
-        .unionByName(intervals.withColumn("range", reached), allowMissingColumns=True)
+        probes.withColumn("range", range_of("key", "host"))
+        .unionByName(copied, allowMissingColumns=True)
         .repartitionById(len(borders) + 1, "range")
         .sortWithinPartitions("key", F.asc_nulls_last("verdict"))
     )
 
 
-@dataclass
-class _OpenHost:
-    """A host whose interval the sweep is in, with the verdicts of its rules by path."""
-
-    key: str
-    name: str
-    verdicts: dict[str, str] = field(default_factory=dict)
-    path_lengths: set[int] = field(default_factory=set)
-
-
 def _sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Judge pages that arrive in key order, each after the `allow` and `block` rules of its key."""
-    stack: list[_OpenHost] = []
+    """Pair each probe with the innermost open rule. Rules are the rows that have a verdict."""
+    stack: list[tuple[str, ...]] = []
     for batch in batches:
-        rules, verdicts = [], []
-        columns = (batch[name].to_pylist() for name in ("key", "host", "path", "verdict"))
-        for key, host, path, verdict in zip(*columns, strict=True):
-            while stack and not key.startswith(stack[-1].key):
+        fits = []
+        for row in zip(*batch.to_pydict().values(), strict=True):
+            key, host, path, verdict = row
+            while stack and not key.startswith(stack[-1][0]):
                 stack.pop()
-            if verdict is None:
-                rule, verdict = _longest_fit(stack, path)
-                rules.append(rule)
-                verdicts.append(verdict)
-                continue
-            if not stack or stack[-1].key != key:
-                stack.append(_OpenHost(key, host))
-            stack[-1].verdicts[path] = verdict
-            stack[-1].path_lengths.add(len(path))
-        pages = batch.select(["row", "host", "path"]).filter(batch["verdict"].is_null())
-        judged = pages.append_column("verdict", pa.array(verdicts, pa.string()))
-        yield judged.append_column("rule", pa.array(rules, pa.string()))
-
-
-def _longest_fit(stack: list[_OpenHost], path: str) -> tuple[str | None, str | None]:
-    rule = verdict = None
-    for host in stack:
-        for length in host.path_lengths:
-            prefix = path[:length]
-            if prefix in host.verdicts and len(host.name) + len(prefix) >= len(rule or ""):
-                rule, verdict = host.name + prefix, host.verdicts[prefix]
-    return rule, verdict
+            if verdict:
+                stack.append(row)
+            elif stack:
+                fits.append((host, path, *stack[-1][1:]))
+        if fits:
+            yield pa.record_batch(list(zip(*fits, strict=True)), schema=_FITS)

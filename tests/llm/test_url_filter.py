@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from docvec.llm import url_filter
 from docvec.llm.url_filter import judge_urls
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same
@@ -15,7 +16,10 @@ ODD_URLS = [
     *("x://a.org:80/x", "x://u@a.org/x", "x://.org/", "x://a.org./x", "x://ba.org/x"),
     *("x://b.com/?to=y://a.org/x", "x://É.org/\nx", "x://a.org/" + "x" * 100_000),
 ]
-ODD_RULES = [(None, "/", "block"), ("", "", "block"), ("org", "/", None), ("A.org", None, "block")]
+ODD_RULES = [
+    *((None, "/", "block"), ("", "", "block"), ("org", "/", None), ("A.org", None, "block")),
+    *(("a/.org", "", "allow"), ("b.com", "", "block"), ("b.com", "", "allow")),
+]
 
 
 def judged_against_every_rule(page_id, url, rules, default):
@@ -55,10 +59,18 @@ def test_the_sweep_equals_trying_every_rule(spark, pages, rules):
     assert_same(judged.select("page_id", "host", "path", "rule", "verdict", "key"), expected)
 
 
-def test_one_address_is_spread_over_tasks_that_all_know_its_rule(spark):
-    pages = spark.range(4000).selectExpr("id AS page_id", "'http://a.b.org/x' AS url")
-    rules = spark.createDataFrame([("org", "/", "block")], RULES)
-    judged = judge_urls(pages, rules).selectExpr("spark_partition_id() AS task", "verdict")
-    counts = judged.groupBy("task", "verdict").count().collect()
-    assert {row.verdict for row in counts} == {"block"}
-    assert max(row["count"] for row in counts) < 2000
+def test_the_rules_and_subdomains_of_one_host_are_spread_over_tasks(spark, monkeypatch):
+    sort, loads = url_filter._sorted_together, []
+
+    def measuring(probes, intervals):
+        merged = sort(probes, intervals)
+        loads.extend(row["count"] for row in merged.groupBy("range").count().collect())
+        return merged
+
+    monkeypatch.setattr(url_filter, "_sorted_together", measuring)
+    listed = [("org", "/", "allow"), *(("b.org", f"/{n}/", "block") for n in range(6000))]
+    urls = [(f"http://s{n}.b.org/{n if n % 3 else 'x'}/",) for n in range(3000)]
+    pages = spark.createDataFrame([*urls, *urls[:1] * 3000], "url string")
+    judged = judge_urls(pages, spark.createDataFrame(listed, RULES), default="block")
+    assert dict(judged.groupBy("verdict").count().collect()) == {"allow": 4000, "block": 2000}
+    assert sum(loads) < len(listed) + 2 * len(urls) + 20 and max(loads) < sum(loads) / 2
