@@ -5,7 +5,6 @@ A filter is a nested list: `[op, column, value]` with op `eq`, `ne`, `gt`, `gte`
 Logic is three-valued, as in SQL. Values only ever become literals.
 """
 
-import operator
 import re
 import reprlib
 from collections.abc import Sequence
@@ -24,8 +23,8 @@ from docvec.sources.tables import DOCUMENT_COLUMNS, STRING
 
 Filter = Sequence[Any] | str | None
 
-_COMPARISONS = {"eq": "=", "ne": "!=", "gt": ">", "gte": ">=", "lt": "<", "lte": "<="}
-_OPERAND_COUNTS = {"and": 2, "or": 2, "not": 1, "in": 2} | dict.fromkeys(_COMPARISONS, 2)
+_INEQUALITIES = {"gt": ">", "gte": ">=", "lt": "<", "lte": "<="}
+_OPERAND_COUNTS = {"not": 1} | dict.fromkeys(["and", "or", "eq", "ne", "in", *_INEQUALITIES], 2)
 
 # Spark walks expressions recursively. Filters up to this size stay plain AND/OR trees, which
 # Parquet can evaluate; larger ones are laid out flat.
@@ -36,11 +35,21 @@ class InvalidRequest(ValueError):
     """A filter or find request that cannot be run; the message says why."""
 
 
+class _Test(NamedTuple):
+    """A comparison in SQL, or the start of one, such as `id IN`, and the literals it lists."""
+
+    head: str
+    listed: tuple[str, ...] = ()
+
+    def sql(self) -> str:
+        return f"{self.head} ({', '.join(self.listed)})" if self.listed else self.head
+
+
 class _Term(NamedTuple):
-    """A comparison in SQL, or an `and` or `or` of two terms with the smaller one first."""
+    """A test, or an `and` or `or` of two terms. The size is the number of tests."""
 
     size: int
-    test: str | None = None
+    test: _Test | None = None
     is_or: bool = False
     parts: tuple["_Term", ...] = ()
 
@@ -50,7 +59,7 @@ def matches(where: Filter, embedding_size: int | None, *, negate: bool = False)
 
     `where` is a filter, its JSON text, or None for no filter. Raises InvalidRequest.
     """
-    return _column(_without_negation(_decoded(where), negate, embedding_size))
+    return F.expr(_sql(_without_negation(_decoded(where), negate, embedding_size)))
 
 
 def listed_ids(where: Filter) -> list[bytes] | None:
@@ -105,14 +114,16 @@ def _without_negation(root: Any, negate: bool, embedding_size: int | None) -> _T
             outline.append(_Term(0, is_or=(op == "or") != negated))
             pending += [(operand, negated) for operand in operands]
         else:
-            test = _comparison(op, *operands, embedding_size) if op else "true"
-            outline.append(_Term(1, f"NOT ({test})" if negated else test))
+            if op == "ne":
+                op, negated = "eq", not negated
+            head, listed = _comparison(op, *operands, embedding_size) if op else _Test("true")
+            outline.append(_Term(1, _Test(f"NOT {head}" if negated else head, listed)))
 
     finished: list[_Term] = []
     for term in reversed(outline):
         if term.test is None:
-            small, large = sorted((finished.pop(), finished.pop()), key=lambda part: part.size)
-            term = term._replace(size=small.size + large.size, parts=(small, large))
+            one, other = finished.pop(), finished.pop()
+            term = term._replace(size=one.size + other.size, parts=(one, other))
         finished.append(term)
     return finished[0]
 
@@ -131,34 +142,56 @@ def _split(node: Any) -> tuple[str | None, Sequence[Any]]:
     return op, operands[: _OPERAND_COUNTS[op]]
 
 
-def _column(term: _Term) -> Column:
-    """Large terms become one CASE along their larger side, so nesting stays logarithmic."""
-    case = None
-    while term.size > _PLAIN_TERMS:
-        small, large = term.parts
-        decides = _column(small) if term.is_or else ~_column(small).eqNullSafe(True)
-        case = (F if case is None else case).when(decides, term.is_or)
-        term = large
+def _sql(term: _Term) -> str:
+    """Large terms become one CASE along their largest operands, so nesting stays logarithmic."""
     if term.test:
-        rest = F.expr(term.test)
-    else:
-        rest = (operator.or_ if term.is_or else operator.and_)(*map(_column, term.parts))
-    return rest if case is None else case.otherwise(rest)
+        return term.test.sql()
+    branches, operands = [], _operands(term)
+    while sum(operand.size for operand in operands) > _PLAIN_TERMS:
+        branch = "WHEN {} THEN true" if term.is_or else "WHEN ({}) IS NOT TRUE THEN false"
+        *smaller, term = operands
+        branches += [branch.format(_sql(operand)) for operand in smaller]
+        operands = _operands(term)
+    rest = (" OR " if term.is_or else " AND ").join(map(_sql, operands))
+    return f"CASE {' '.join(dict.fromkeys(branches))} ELSE {rest} END" if branches else f"({rest})"
+
+
+def _operands(term: _Term) -> list[_Term]:
+    """What a chain of `and`s or of `or`s connects, smallest first.
+
+    Clients spell a list as a chain of `eq` under `or`, or of `ne` under `and`. It becomes a single
+    test again, which costs one lookup per row however long it is.
+    """
+    pending, nested, tests, lists = [term], [], [], {}
+    while pending:
+        part = pending.pop()
+        if not part.test and part.is_or == term.is_or:
+            pending += part.parts
+        elif not part.test:
+            nested.append(part)
+        elif part.test.listed and part.test.head.startswith("NOT ") != term.is_or:
+            lists.setdefault(part.test.head, []).extend(part.test.listed)
+        else:
+            tests.append(part.test)
+    tests += [_Test(head, tuple(dict.fromkeys(listed))) for head, listed in lists.items()]
+    nested.sort(key=lambda part: part.size)
+    return [*(_Term(1, test) for test in dict.fromkeys(tests)), *nested]
 
 
-def _comparison(op: str, name: Any, value: Any, embedding_size: int | None) -> str:
+def _comparison(op: str, name: Any, value: Any, embedding_size: int | None) -> _Test:
     if name not in DOCUMENT_COLUMNS:
         raise InvalidRequest(f"unknown column {reprlib.repr(name)}")
-    if op == "in":
-        if not isinstance(value, list | tuple):
+    if op in ("eq", "in"):
+        values = [value] if op == "eq" else value
+        if not isinstance(values, list | tuple):
             raise InvalidRequest("filter op 'in' needs a list of values")
-        literals = ", ".join(_literal(name, item, embedding_size) for item in value)
-        return f"{name} IN ({literals})" if literals else "false"
+        literals = tuple(_literal(name, item, embedding_size) for item in values)
+        return _Test(f"{name} IN", literals) if literals else _Test("false")
     compared = name
-    if name == "embedding" and op not in ("eq", "ne"):
+    if name == "embedding":
         # A null element ranks above every number, as NaN does; Spark would rank it lowest.
         compared = "transform(embedding, x -> coalesce(x, FLOAT('NaN')))"
-    return f"{compared} {_COMPARISONS[op]} {_literal(name, value, embedding_size)}"
+    return _Test(f"{compared} {_INEQUALITIES[op]} {_literal(name, value, embedding_size)}")
 
 
 def _literal(name: str, value: Any, embedding_size: int | None) -> str:

@@ -2,9 +2,11 @@ import json
 import random
 import re
 from collections import Counter
+from itertools import cycle
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from docvec.functions.filters import InvalidRequest, matches
 from docvec.operators import find as find_operators
@@ -134,6 +136,41 @@ def test_json_filters_have_no_greatest_depth(documents):
         matches("[" * 50_000 + "]" * 50_000, 64)
 
 
+def chained(connectives, tests):
+    """The JSON of a filter that is nested as deeply as it has tests."""
+    *outer, innermost = map(json.dumps, tests)
+    opened = (f'["{op}", {test}, ' for op, test in zip(cycle(connectives), outer, strict=False))
+    return "".join(opened) + innermost + "]" * len(outer)
+
+
+@pytest.mark.parametrize(("connective", "op"), [("or", "eq"), ("and", "ne")])
+def test_a_list_spelt_as_a_deep_chain_is_one_lookup(documents, awkward, connective, op):
+    stored = sorted(row["id"] for row in awkward.rows("raw_inputs"))
+    listed = {*stored[::3], *(number.to_bytes(5) for number in range(50_000))}
+    where = chained([connective], [[op, "id", key.hex()] for key in sorted(listed)])
+    found = documents.where(matches(where, 64)).select("id")
+    assert sorted(row["id"] for row in rows_of(found)) == [
+        key for key in stored if (key in listed) == (op == "eq")
+    ]
+    assert "CASE" not in plan_of(found)
+
+
+def test_a_deep_filter_evaluates_repeated_tests_once(documents):
+    tests = [["gt", "text", "a"], ["lt", "created", "2025-03-10"]] * 25_000
+    found = documents.where(matches(chained(["and", "or"], tests), 64))
+    assert found.count() == documents.where("text > 'a' AND created < '2025-03-10'").count() > 0
+
+
+@pytest.mark.parametrize("connective", ["and", "or"])
+@pytest.mark.parametrize(("op", "sign"), [("eq", "="), ("ne", "!=")])
+def test_a_null_in_a_chain_stays_unknown(documents, connective, op, sign):
+    where = chained([connective], [[op, "text", value] for value in ("", None, "other")])
+    plain = F.expr(f" {connective} ".join(f"text {sign} {v}" for v in ("''", "NULL", "'other'")))
+    for negate, expected in ((False, plain), (True, ~plain)):
+        differs = matches(where, 64, negate=negate).eqNullSafe(True) != expected.eqNullSafe(True)
+        assert documents.where(differs).count() == 0
+
+
 def test_a_shallow_page_pushes_its_filter_down_and_needs_no_shuffle(spark, awkward):
     plan = plan_of(document_reads.find_single_page(spark, awkward.path))
     assert "TakeOrderedAndProject" in plan
