@@ -23,6 +23,7 @@ _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
     " score double, ids binary"
 )
+_PLACEMENT = np.dtype([("document", "i8"), ("start", "i8"), ("length", "i8"), ("score", "f8")])
 
 
 def pack_documents(
@@ -100,8 +101,8 @@ def _pack_shard(shard: pa.Table, statistics: Statistics, window: int, query_term
     shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
     ids, lengths = token_arrays(shard["ids"], len(statistics.idf))
     index = InvertedIndex(ids, lengths, statistics)
-    pieces = _fill_windows(index, ids, lengths, window, query_terms)
-    documents, starts, taken, scores = map(np.array, zip(*pieces, strict=True))
+    pieces = np.fromiter(_fill_windows(index, ids, lengths, window, query_terms), _PLACEMENT)
+    documents, starts, taken, scores = (pieces[field] for field in _PLACEMENT.names)
     sequences, offsets = np.divmod(offsets_of(taken)[:-1], window)
     in_order = ids[ranges(offsets_of(lengths)[documents] + starts, taken)]
     return pa.table(
@@ -123,6 +124,7 @@ def _fill_windows(
 ) -> Iterator[tuple[int, int, int, float]]:
     """The document, start, length and score of each piece, in the order of placement."""
     offsets, sizes = offsets_of(lengths), lengths.tolist()
+    least_totals = offsets_of(np.sort(lengths))
     unused = np.ones(len(sizes), bool)
     cut = None
     while cut or unused.any():
@@ -132,12 +134,24 @@ def _fill_windows(
         yield seed, start, taken, np.nan
         cut = (seed, start + taken) if start + taken < sizes[seed] else None
         room = window - taken
-        if room:
-            query = index.query_from(ids[offsets[seed] : offsets[seed + 1]], query_terms)
-            scores = np.where(unused, index.scores(query), -np.inf)
-        while room and unused[neighbour := int(scores.argmax())]:
+        if not room or not unused.any():
+            continue
+        scores = index.scores(index.query_from(ids[offsets[seed] : offsets[seed + 1]], query_terms))
+        candidates = np.flatnonzero(unused)
+        # No more neighbours can be needed than it takes of the shortest documents to fill the room.
+        enough = min(least_totals.searchsorted(room), len(candidates))
+        for neighbour in candidates[_highest_first(scores[candidates], enough)].tolist():
             taken = min(room, sizes[neighbour])
             yield neighbour, 0, taken, scores[neighbour]
-            unused[neighbour], scores[neighbour] = False, -np.inf
+            unused[neighbour] = False
             cut = (neighbour, taken) if taken < sizes[neighbour] else None
             room -= taken
+            if not room:
+                break
+
+
+def _highest_first(scores: np.ndarray, count: int) -> np.ndarray:
+    """The places of the `count` highest scores in order, ties to the earlier place."""
+    lowest = np.partition(scores, -count)[-count]
+    above, tied = np.flatnonzero(scores > lowest), np.flatnonzero(scores == lowest)
+    return np.append(above[np.argsort(-scores[above], kind="stable")], tied[: count - len(above)])

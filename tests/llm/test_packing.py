@@ -101,3 +101,10 @@ def test_the_index_scores_by_the_bm25_formula():
         damping = 1.2 * (0.25 + 0.75 * len(doc) / 3.5)
         terms = [(statistics.idf[term], doc.count(term)) for term in (2, 4)]
         assert math.isclose(score, sum(idf * n * 2.2 / (n + damping) for idf, n in terms))
+
+
+def test_a_flood_of_empty_texts_fills_whole_sequences_in_order(spark):
+    docs = spark.range(100 * 4096).selectExpr("id AS doc_id", "if(id % 2 = 0, '', NULL) AS text")
+    pieces = pack_documents(docs, recipe.vocabulary()).toArrow().sort_by("doc_id")
+    places = pieces["sequence_id"].to_numpy() * 4096 + pieces["offset"].to_numpy()
+    assert np.array_equal(places, np.arange(100 * 4096))
