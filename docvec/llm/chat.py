@@ -41,7 +41,7 @@ _EXAMPLES = pa.schema(
         ("rewrites_history", pa.bool_()),
     ]
 )
-_EXAMPLES_PER_BATCH = 256
+_EXAMPLES_PER_BATCH, _CHARACTERS_PER_BATCH = 256, 4_000_000
 
 
 class Message(NamedTuple):
@@ -187,5 +187,12 @@ def _render(
                 values = conv_id, part, piece, formatted, masked, rewritten
                 yield dict(zip(_EXAMPLES.names, values, strict=True))
 
-    for some in batched(examples(), _EXAMPLES_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(some), _EXAMPLES)
+    held, characters = [], 0
+    for example in examples():
+        held.append(example)
+        characters += len(example["formatted"])
+        if len(held) == _EXAMPLES_PER_BATCH or characters >= _CHARACTERS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(held, _EXAMPLES)
+            held, characters = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, _EXAMPLES)

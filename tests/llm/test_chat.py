@@ -1,8 +1,10 @@
 from hashlib import sha256
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from docvec.llm import chat
 from docvec.llm.chat import Message, TaggedTemplate, format_chats, locate_turns
 from docvec.llm.chat_audit import formatted_digests
 from tests.llm.corpus import with_clashing_columns
@@ -96,3 +98,12 @@ def test_gaps_between_turn_numbers_do_not_split_a_conversation(spark):
 def test_an_empty_table_gives_no_examples(spark):
     for operator in (format_chats, formatted_digests):
         assert operator(spark.createDataFrame([], SCHEMA), TaggedTemplate()).count() == 0
+
+
+def test_very_long_conversations_leave_a_task_a_few_at_a_time():
+    # Chat turns made up for the test.
+    turn = {"part": 0, "turn": 0, "role": "user", "text": "x" * 1_500_000}
+    turns = pa.RecordBatch.from_pylist([turn | {"conv_id": number} for number in range(10)])
+    batches = list(chat._render([turns], TaggedTemplate(), {"assistant"}, chat.MAX_TURNS))
+    assert [len(batch) for batch in batches] == [3, 3, 3, 1]
+    assert pa.Table.from_batches(batches)["conv_id"].to_pylist() == list(range(10))
