@@ -80,6 +80,18 @@ def lookup(
     return joined.drop("_salt")
 
 
+def unseen(log: DataFrame, seen: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """One copy of each row of a log whose `identity` columns are not among those `seen`.
+
+    The first of these columns numbers rows as they arrive, so each file of `seen` covers a narrow
+    range of it. A batch skips those outside its own range, however long the past has grown.
+    """
+    if not fits_broadcast(seen):
+        number = F.col(identity[0])
+        seen = seen.where(number.between(*log.agg(F.min(number), F.max(number)).first()))
+    return lookup(log.dropDuplicates(list(identity)), seen, identity, "left_anti")
+
+
 def _hot_keys(counted: DataFrame, on: list[str]) -> DataFrame | None:
     """The hashes of all hot keys, each with the number of ways to split it.
 

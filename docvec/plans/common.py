@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docvec.operators.embedders import Embedder, TableEmbedder
-from docvec.operators.joins import lookup
+from docvec.operators.joins import unseen
 from docvec.operators.messages import at_tail, new_envelope, new_events
 from docvec.operators.tasks import changed_tasks, summarize_work
 from docvec.settings import Settings
@@ -54,8 +54,7 @@ def unapplied(tables: Snapshot, log: Table, rows: DataFrame | None = None) -> Da
     rows, ledger = tables.read(log) if rows is None else rows, _ledger(log)
     if not tables.has(ledger):
         return rows
-    identity = ledger.schema.names
-    return lookup(rows.dropDuplicates(identity), tables.read(ledger), identity, "left_anti")
+    return unseen(rows, tables.read(ledger), ledger.schema.names)
 
 
 def record_applied(log: Table, rows: DataFrame) -> Write:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from docvec.operators.joins import lookup
+from docvec.operators.joins import unseen
 from docvec.operators.retrieval import answer
 from docvec.plans.common import embedder_for
 from docvec.settings import EXAMPLE, Settings
@@ -37,8 +37,7 @@ def search_writer(warehouse: Warehouse, settings: Settings, feed: Feed) -> DataS
 
     def step(tables: Snapshot, requests: DataFrame) -> list[Write]:
         answered = tables.read(LIVE_ANSWERS).select("request_id")
-        requests = requests.dropDuplicates(["request_id"])
-        new = materialize(lookup(requests, answered, "request_id", "left_anti"))
+        new = materialize(unseen(requests, answered, ["request_id"]))
         embedder = embedder_for(tables, settings)
         answers = answer(new, tables.read(DOCUMENTS), embedder, settings.embedding_size)
         return [LIVE_ANSWERS.append(answers.withColumn("store_version", F.lit(tables.version)))]

@@ -11,9 +11,11 @@ import pytest
 
 from docvec import EXAMPLE
 from docvec.operators.embedders import ModelEmbedder, ServiceUnavailable, TokenHashEmbedder
+from docvec.operators.joins import unseen
 from docvec.plans import queue, queue_sql, tasks_sql
 from docvec.plans.embedding import backfill_embedding, embed_worker_drain
 from docvec.plans.ingest import ingest_texts
+from docvec.sources.scratch import materialize
 from docvec.sources.tables import DOCUMENTS, MESSAGES, TASKS, Table
 from docvec.sources.warehouse import Warehouse
 from docvec.streaming import documents, embedding, embedding_sql, ingest, search, state
@@ -23,6 +25,7 @@ from tests.support import (
     assert_same,
     by,
     committed,
+    plan_of,
     rows_of,
     stopping_at_commit,
     write_rows,
@@ -165,6 +168,16 @@ def test_live_message_states_follow_what_other_jobs_commit(spark, awkward, targe
         assert_same(live, rows_of(queue.delivery_state_fold(*arguments)))
 
 
+def test_a_batch_reads_only_its_own_range_of_a_long_past(spark, large_plans):
+    past = materialize(spark.range(0, 10_000, 2))
+    batch = spark.createDataFrame([(n,) for n in (40, 41, 41, None, 43, 44)], "id long")
+    new = unseen(batch, past, ["id"])
+    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,44)" in plan_of(new)
+    assert_same(new, [{"id": 41}, {"id": 43}, {"id": None}])
+    assert_same(unseen(batch.where("id IS NULL"), past, ["id"]), [{"id": None}])
+    assert_same(unseen(batch.limit(0), past, ["id"]), [])
+
+
 def test_a_byte_limit_makes_more_batches_and_loses_no_row(spark, awkward, target):
     feed = Feed(batches=1, max_bytes=1)
     states = state.stream_task_state(spark, awkward.path, target, feed=feed)
