@@ -3,10 +3,13 @@
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
+from string import ascii_letters
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -23,6 +26,8 @@ TASK_TEXT_BYTES = 512 * MIB
 
 _SLICE_BYTES = MIB
 _WORDS_PER_CALL = 4096
+_WORDS_PER_LINE = 32
+_PLAIN_WORD = r"^\pL*[A-Za-z][.,]?$"
 _WHITE_SPACE_PROBE = " It's\ta  naïve\n\nprobe,\x0b42\x0cwords\r\nlong. "
 
 
@@ -105,11 +110,47 @@ class TextEncoder:
         return np.array(ids, self._dtype), np.array(counts, np.int64)
 
 
+class LineEncoder:
+    """Hands plain words to the tokenizer in lines, which spares its fixed cost for each.
+
+    That needs a vocabulary that marks the token closing a run of letters, a full stop or a comma,
+    so that the ids can be cut apart again. Without one, or if there are more closing tokens than
+    expected, the words are encoded one by one.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, dtype: str) -> None:
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        known = tokenizer.get_vocab() if suffix else {}
+        self._closing = np.array([n for token, n in known.items() if token.endswith(suffix)], int)
+        self._texts = TextEncoder(tokenizer, dtype)
+        probe = [letter + mark for letter in ascii_letters for mark in ".,"]
+        ids, counts = self._texts.encode(pa.array(probe))
+        self._can_cut = (counts == 2).all() and np.isin(ids, self._closing).all()
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, and how many belong to each."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False) & self._can_cut
+        plain = words.filter(is_plain)
+        lines = [" ".join(some) for some in batched(plain.to_numpy(False), _WORDS_PER_LINE)]
+        plain_ids, _ = self._texts.encode(pa.array(lines, pa.string()))
+        ends = np.flatnonzero(np.isin(plain_ids, self._closing)) + 1
+        expected = 1 + pc.match_substring_regex(plain, "[.,]$").to_numpy(False)
+        if len(ends) != expected.sum():
+            return self._texts.encode(words)
+
+        counts = np.empty(len(words), np.int64)
+        counts[is_plain] = np.diff(ends[expected.cumsum() - 1], prepend=0)
+        other_ids, counts[~is_plain] = self._texts.encode(words.filter(~is_plain))
+        ids, of_plain = np.empty(counts.sum(), plain_ids.dtype), np.repeat(is_plain, counts)
+        ids[of_plain], ids[~of_plain] = plain_ids, other_ids
+        return ids, counts
+
+
 class WordEncoder:
     """For tokenizers that drop white space: encodes each word once and recalls it by its hash."""
 
     def __init__(self, tokenizer: Tokenizer, dtype: str) -> None:
-        self._plain, self._dtype = TextEncoder(tokenizer, dtype), dtype
+        self._lines, self._dtype = LineEncoder(tokenizer, dtype), dtype
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +177,7 @@ class WordEncoder:
         new[~new] = self._hashes[places[~new]] != hashes[~new]
         starts, lengths = words.starts[examples[new]], words.lengths[examples[new]]
         spelled = binary_column(words.data[ranges(starts, lengths)], lengths).cast(pa.string())
-        ids, counts = self._plain.encode(spelled)
+        ids, counts = self._lines.encode(spelled)
         kept_at = len(self._ids) + offsets_of(counts)[:-1]
         self._hashes = np.insert(self._hashes, places[new], hashes[new])
         self._starts = np.insert(self._starts, places[new], kept_at)

@@ -93,6 +93,18 @@ def test_recalled_and_forgotten_words_encode_like_whole_texts(monkeypatch):
         assert [part.tolist() for part in found] == [part.tolist() for part in expected]
 
 
+@pytest.mark.parametrize("added", [[], ["split</w>"], ["split"]])
+def test_words_encoded_in_lines_have_their_own_ids(added):
+    tokenizer = Tokenizer.from_file(recipe.vocabulary().path)
+    tokenizer.add_tokens(added)
+    in_lines, alone = tokens.LineEncoder(tokenizer, "<u2"), tokens.TextEncoder(tokenizer, "<u2")
+    mixed = f"Größe, naïve. a., . café İa 汉a unsplittable {' '.join(TRICKY)} {prose(1, 99)}"
+    for words in ([], ["plain"], ["42"], mixed.split()):
+        words = pa.array(words, pa.string())
+        found, expected = in_lines.encode(words), alone.encode(words)
+        assert [part.tolist() for part in found] == [part.tolist() for part in expected]
+
+
 def test_the_index_scores_by_the_bm25_formula():
     docs = [[1, 2, 2, 3], [2, 4], [4, 4, 4, 1, 0], [3]]
     statistics = bm25.Statistics(np.array([0.1, 0.7, 0.9, 1.3, 0.4]), mean_length=3.5)
