@@ -21,6 +21,11 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
+def time_column(moment: datetime | Column) -> Column:
+    """One time for all rows, or each row's own."""
+    return time_literal(moment) if isinstance(moment, datetime) else moment
+
+
 def read_iso(text: str) -> datetime:
     """One ISO time, in UTC. Raises ValueError where `parse_iso` gives null."""
     if not re.fullmatch(_ISO_TIME, text):

@@ -117,7 +117,11 @@ def work_off(
 
     Items are messages or tasks: rows with a `payload_ref` and a unique `turn` to order them by.
     The first item of a document gets the credit; later ones find the vector `already_present`.
+
+    Items may have a column `down`: the error of an outage known to be under way at their turn.
+    Such an item makes no call, and finds a new vector only if an earlier item has made it.
     """
+    down = "down" if "down" in items.columns else "NULL"
     refusal = (
         F.when(F.expr("(repository != '' AND ref_id != '') IS NOT TRUE"), "bad_payload")
         .when(F.col("repository") != settings.repository, "unknown_repository")
@@ -128,29 +132,33 @@ def work_off(
     parsed = with_payload(items, F.col("payload_ref"))
     named = numbered(parsed.select(*carried, refusal, document_id.alias("id")), "item")
 
-    firsts = named.where("id IS NOT NULL").groupBy("id").agg(F.min("turn").alias("first_turn"))
+    first_call = F.expr(f"min(if({down} IS NULL, turn, NULL)) AS first_turn")
+    firsts = named.where("id IS NOT NULL").groupBy("id").agg(first_call)
     stored = documents.selectExpr(
         "* EXCEPT (text, embedding)",
         "embedding IS NOT NULL AS had_vector",
         "if(embedding IS NULL, text, NULL) AS text",
     )
     found = lookup(firsts, stored, "id", "inner")
+    found = found.withColumn("text", F.expr("if(first_turn IS NULL, NULL, text)"))
     tried = materialize(embed(found, embedder, settings.embedding_size, "id"))
 
     answer = "embedding", "verdict", "failure", "outage"
     attempts = tried.select("id", "first_turn", "had_vector", *answer)
-    outcome = """CASE
+    outcome = f"""CASE
         WHEN refusal IS NOT NULL THEN refusal
         WHEN had_vector IS NULL THEN 'not_found'
-        WHEN had_vector OR (embedding IS NOT NULL AND turn != first_turn) THEN 'already_present'
-        WHEN embedding IS NULL THEN 'no_vector'
+        WHEN had_vector OR (embedding IS NOT NULL AND turn > first_turn) THEN 'already_present'
+        WHEN embedding IS NULL OR {down} IS NOT NULL THEN 'no_vector'
         ELSE 'embedded'
     END"""
+    unserved = f"{down} IS NOT NULL OR outage IS TRUE"
+    cause = f"coalesce({down}, failure, nullif(verdict, outcome))"
     done = (
         lookup(named, attempts, "id", row_id="item")
         .withColumn("outcome", F.expr(outcome))
-        .withColumn("outage", F.expr("outcome = 'no_vector' AND outage IS TRUE"))
-        .withColumn("cause", F.expr("coalesce(failure, nullif(verdict, outcome))"))
+        .withColumn("outage", F.expr(f"outcome = 'no_vector' AND ({unserved})"))
+        .withColumn("cause", F.expr(f"if(outcome = 'no_vector', {cause}, NULL)"))
         .withColumn("succeeded", F.expr("outcome IN ('embedded', 'already_present')"))
         .selectExpr(
             *carried,

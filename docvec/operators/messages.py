@@ -7,7 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docvec.functions.payloads import with_payload
-from docvec.functions.times import format_iso, from_epoch_millis, parse_iso, time_literal
+from docvec.functions.times import (
+    format_iso,
+    from_epoch_millis,
+    parse_iso,
+    time_column,
+    time_literal,
+)
+from docvec.operators.ordering import numbered
+from docvec.sources.literals import local_table
+from docvec.sources.tables import LONG, TIME, columns
 
 # The keys of an envelope, and those without which it cannot be read.
 ENVELOPE_KEYS = (
@@ -101,21 +110,48 @@ def retry_envelope(available_at: Column, **extra: Column) -> Column:
 
 
 def at_tail(
-    rows: DataFrame, order: Sequence[Column | str], queue: DataFrame, now: datetime
+    rows: DataFrame, order: Sequence[Column | str], queue: DataFrame, now: datetime | Column
 ) -> DataFrame:
     """Give rows new `message_id`s that rise in `order` and come after all those in `queue`.
 
     Sequence numbers may have gaps, so each range of the sort numbers itself. They are fixed only
-    once the rows are written.
+    once the rows are written. If `now` is a column, it holds one of a few times for each row, and
+    the rows are published time after time.
     """
-    now_millis = (now - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
-    millis = queue.selectExpr(f"greatest(max({_MILLIS}) + 1, {now_millis}L)").scalar()
+    if not isinstance(now, datetime):
+        return _at_tail_over_time(rows.withColumn("_time", now), order, queue)
+    millis = queue.selectExpr(f"greatest(max({_MILLIS}) + 1, {_epoch_millis(now)}L)").scalar()
     message_id = F.concat_ws("-", millis, F.monotonically_increasing_id())
     return rows.orderBy(*order).withColumn("message_id", message_id)
 
 
+def _epoch_millis(moment: datetime) -> int:
+    return (moment - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
+
+
+def _at_tail_over_time(
+    rows: DataFrame, order: Sequence[Column | str], queue: DataFrame
+) -> DataFrame:
+    placed = numbered(rows.orderBy("_time", *order), "_place")
+    (free,), starts = queue.selectExpr(f"coalesce(max({_MILLIS}) + 1, 0)").first(), []
+    for time, first in sorted(placed.groupBy("_time").min("_place").collect()):
+        millis = max(free, _epoch_millis(time))
+        starts.append((time, first, millis))
+        free = millis + 1
+    starts = local_table(rows.sparkSession, starts, columns(_time=TIME, _first=LONG, _millis=LONG))
+    return (
+        placed.join(F.broadcast(starts), "_time")
+        .withColumn("message_id", F.expr("concat_ws('-', _millis, _place - _first)"))
+        .drop("_place", *starts.columns)
+    )
+
+
 def new_events(
-    items: DataFrame, kinds: Sequence[Column], log: DataFrame, worker_id: str, now: datetime
+    items: DataFrame,
+    kinds: Sequence[Column],
+    log: DataFrame,
+    worker_id: str,
+    now: datetime | Column,
 ) -> DataFrame:
     """Consumer events of the given kinds, in that order, for each item's `message_id`.
 
@@ -126,7 +162,7 @@ def new_events(
     retry_at = "retry_at" if "retry_at" in items.columns else "NULL"
     return items.select("*", F.posexplode(F.array(*kinds)).alias("step", "kind")).select(
         (last_id + (F.col("item") - 1) * len(kinds) + F.col("step") + 1).alias("event_id"),
-        time_literal(now).alias("occurred_at"),
+        time_column(now).alias("occurred_at"),
         "message_id",
         "kind",
         F.when(F.col("kind") == "deliver", worker_id).alias("worker_id"),

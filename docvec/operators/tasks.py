@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docvec.functions.ids import derived_uuid, to_hex
 from docvec.functions.payloads import document_payload, payload_json, with_payload
-from docvec.functions.times import micros_between, seconds_between, time_literal
+from docvec.functions.times import micros_between, seconds_between, time_column, time_literal
 from docvec.operators.joins import lookup
 from docvec.operators.ordering import min_after, sum_before, with_running
 from docvec.operators.task_trees import STATUSES, climb
@@ -169,11 +169,11 @@ def changed_tasks(tasks: DataFrame, summaries: DataFrame) -> DataFrame:
     return joined.selectExpr(*[f"{values.get(name, name)} AS {name}" for name in tasks.columns])
 
 
-def summarize_work(items: DataFrame, now: datetime) -> DataFrame:
+def summarize_work(items: DataFrame, now: datetime | Column) -> DataFrame:
     """Transition summaries for worked-off items: an attempt each, and the last one decides."""
     kinds = " ".join(f"WHEN '{status}' THEN '{kind}'" for kind, status in STATUS_AFTER.items())
     last = F.struct(
-        time_literal(now).alias("occurred_at"),
+        time_column(now).alias("occurred_at"),
         F.expr(f"CASE task_status {kinds} END AS kind"),
         F.expr("CAST(NULL AS STRING) AS worker_id"),
         F.expr("CAST(NULL AS STRING) AS reservation_ref"),
@@ -181,7 +181,7 @@ def summarize_work(items: DataFrame, now: datetime) -> DataFrame:
     )
     return items.groupBy(F.col("task_id").alias("id")).agg(
         F.max_by(last, "turn").alias("last"),
-        time_literal(now).alias("reserved_at"),
+        F.max(time_column(now)).alias("reserved_at"),
         F.count("*").alias("reserves"),
     )
 

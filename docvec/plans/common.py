@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docvec.operators.embedders import Embedder, TableEmbedder
@@ -78,7 +78,7 @@ def create_tasks(tables: Snapshot, tasks: DataFrame, now: datetime) -> list[Writ
     return [TASKS.append(stored), MESSAGES.append(messages)]
 
 
-def finish_tasks(tables: Snapshot, items: DataFrame, now: datetime) -> Write:
+def finish_tasks(tables: Snapshot, items: DataFrame, now: datetime | Column) -> Write:
     """The write that gives the tasks of worked-off items their attempts, status and error."""
     summaries = summarize_work(items.where("task_status IS NOT NULL"), now)
     return TASKS.update(changed_tasks(tables.read(TASKS), summaries))

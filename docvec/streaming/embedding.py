@@ -1,25 +1,30 @@
 """Embedding workers that consume the queue as a stream."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import partial
 from threading import Event
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from docvec.functions.times import time_literal
+from docvec.functions.times import micros_between, time_literal
 from docvec.operators.deliveries import waiting
 from docvec.operators.embedders import DownEmbedder, Embedder
 from docvec.operators.embedding import embedding_messages, message_items, work_off
 from docvec.operators.joins import lookup
-from docvec.operators.messages import at_tail, field, is_due, new_events, retry_envelope
+from docvec.operators.messages import at_tail, due_at, field, is_due, new_events, retry_envelope
+from docvec.operators.ordering import numbered
 from docvec.operators.views import with_hex_id
 from docvec.plans.common import embedder_for, finish_tasks, store_vectors
 from docvec.settings import EXAMPLE, Settings
+from docvec.sources.literals import local_table
 from docvec.sources.scratch import materialize, materialize_measured
 from docvec.sources.tables import (
     BINARY,
+    BOOLEAN,
     DELETED,
     DOCUMENTS,
     INT,
@@ -74,6 +79,24 @@ INBOX = Table(
     starts_empty=True,
 )
 
+# A replay takes up to this many ticks in one commit, and those after them in the next.
+TICKS_PER_STEP = 1_024
+
+# The mark that counts the ticks that had no trigger of their own, so that a restart keeps the time.
+_TICKS_AHEAD = "retries/ticks_ahead"
+
+# Messages that fall due at the same tick, for the same try, meet the same listed outages.
+_START = ["due_tick", "due_try"]
+_TIMETABLE = columns(
+    due_tick=INT,
+    due_try=INT,
+    try_number=INT,
+    tried_at=TIME,
+    released_at=T.ArrayType(TIME),
+    down=STRING,
+    is_last=BOOLEAN,
+)
+
 _TICKS_PER_DELAY = 10
 
 
@@ -119,6 +142,9 @@ def _fill_inbox(tables: Snapshot, batch: DataFrame, settings: Settings) -> list[
 class _RetryingWorker:
     """A stream step that takes the due messages and releases those that meet an outage.
 
+    The worker looks into its inbox once per tick. A replay that ends has nothing to wait for, so
+    one step takes all the ticks that are sure to be busy, each try at the time of its own tick.
+
     Attributes:
         finished: If given, it is set once no message is due and no retry outstanding, and the
             worker then takes nothing more.
@@ -129,66 +155,131 @@ class _RetryingWorker:
     retry_seconds: float
     finished: Event | None
 
-    def __call__(self, tables: Snapshot, tick: DataFrame) -> list[Write]:
+    @property
+    def _period(self) -> timedelta:
+        return timedelta(seconds=self.retry_seconds)
+
+    def __call__(self, tables: Snapshot, trigger: DataFrame) -> list[Write]:
         if self.finished and self.finished.is_set():
             return []
-        settings, now, events = self.settings, self._time_of(tick), tables.read(QUEUE_EVENTS)
-        inbox = tables.read(INBOX).withColumn("is_due", is_due(now))
-        in_hand, counts = materialize_measured(
-            inbox.where(F.col("is_due") | field("try_number").isNotNull()),
-            due=F.count_if("is_due"),
-            all=F.count("*"),
-        )
-        if self.finished and not counts["all"]:
+        settings, events = self.settings, tables.read(QUEUE_EVENTS)
+        ahead = tables.marks[_TICKS_AHEAD].value if _TICKS_AHEAD in tables.marks else 0
+        now = self._time_of(trigger, ahead)
+        in_hand, starts = self._in_hand(tables.read(INBOX), now)
+        ticks = self._busy_ticks(starts)
+        if self.finished and not ticks:
             self.finished.set()
-        if not counts["due"]:
+        if not any(start.due_tick < ticks for start in starts):
             return []
 
-        due = in_hand.where("is_due")
-        items = message_items(waiting(due, events), "first_id", "envelope")
-        done = work_off(items, tables.read(DOCUMENTS), self._embedder(tables, now), settings)
-        tries = self._with_retries(done.items, now)
+        times = [now + tick * self._period for tick in range(ticks)]
+        outages = _outages_at(tables, times)
+        timetable = local_table(
+            tables.warehouse.spark, self._timetable(starts, times, outages), _TIMETABLE
+        )
+        due = in_hand.where(F.col("due_tick") < ticks)
+        items = message_items(waiting(due, events), "first_id", "envelope", "entry", *_START)
+        items = items.join(F.broadcast(timetable), _START)
+        # A retry queues behind all that was published before it.
+        items = items.withColumn("turn", F.struct("tried_at", "released_at", "turn"))
+        embedder = DownEmbedder(outages[0]) if all(outages) else embedder_for(tables, settings)
+        done = work_off(items, tables.read(DOCUMENTS), embedder, settings)
+        tries, tried_at = self._with_retries(done.items), F.col("tried_at")
 
-        next_try = F.expr("CAST(try_number + 1 AS STRING)")
-        envelope = retry_envelope(F.col("retry_at"), try_number=next_try)
-        again = tries.where("retry_at IS NOT NULL").select("first_id", "turn", envelope)
-        again = materialize(at_tail(again, ["turn"], tables.read(MESSAGES), now))
-        replaced = due.select("first_id").join(again, "first_id", "left")
+        next_try = F.expr("try_number + 1")
+        envelope = retry_envelope(F.col("retry_at"), try_number=next_try.cast("string"))
+        again = tries.where("retry_at IS NOT NULL").select(
+            "first_id", "entry", next_try.alias("try_number"), "is_last", "turn", tried_at, envelope
+        )
+        again = materialize(at_tail(again, ["turn"], tables.read(MESSAGES), tried_at))
+        retry_ids = again.selectExpr("entry", "try_number", "message_id AS retry_id")
+        tries = tries.join(retry_ids, ["entry", "try_number"], "left")
+        tries = tries.withColumn("message_id", F.coalesce("retry_id", "message_id"))
+        replaced = due.select("first_id").join(again.where("is_last"), "first_id", "left")
+        replaced = replaced.withColumn(DELETED, F.isnull("message_id"))
         kinds = [F.lit("deliver"), F.expr("if(retry_at IS NULL, 'ack', 'release')")]
         return [
             store_vectors(done.documents, settings),
-            finish_tasks(tables, tries, now),
-            QUEUE_EVENTS.append(new_events(tries, kinds, events, settings.worker_id, now)),
+            finish_tasks(tables, tries, tried_at),
+            QUEUE_EVENTS.append(new_events(tries, kinds, events, settings.worker_id, tried_at)),
             MESSAGES.append(again),
-            INBOX.update(replaced.withColumn(DELETED, F.isnull("message_id"))),
+            INBOX.update(replaced).marking({_TICKS_AHEAD: ahead + ticks - 1}),
             EMBEDDING_TRIES.append(tries),
         ]
 
-    def _time_of(self, tick: DataFrame) -> datetime:
+    def _time_of(self, trigger: DataFrame, ahead: int) -> datetime:
         if self.settings.now is None:
             return self.settings.clock()
-        return self.settings.clock() + tick.first().value * timedelta(seconds=self.retry_seconds)
+        return self.settings.clock() + (trigger.first().value + ahead) * self._period
 
-    def _embedder(self, tables: Snapshot, now: datetime) -> Embedder:
-        moment = time_literal(now)
-        under_way = (F.col("started_at") <= moment) & (moment < F.col("ended_at"))
-        if outage := tables.read(OUTAGES).where(under_way).orderBy("outage_id").first():
-            return DownEmbedder(outage.error or "the model service is down")
-        return embedder_for(tables, self.settings)
+    def _horizon(self) -> int:
+        """How many ticks one step may take."""
+        return TICKS_PER_STEP if self.finished and self.settings.now and self._period else 1
 
-    def _with_retries(self, items: DataFrame, now: datetime) -> DataFrame:
-        try_number = F.coalesce(field("try_number").try_cast("int"), F.lit(1))
+    def _in_hand(self, inbox: DataFrame, now: datetime) -> tuple[DataFrame, list[Row]]:
+        """The retries and the messages due within the horizon, and their distinct `_START`s."""
+        horizon, period = self._horizon(), max(self._period // timedelta(microseconds=1), 1)
+        wait = micros_between(time_literal(now), due_at())
+        later = F.least(F.ceil(wait / period), F.lit(horizon))
+        inbox = inbox.withColumns(
+            {
+                "due_tick": F.when(is_due(now), 0).otherwise(later).cast("int"),
+                "due_try": F.coalesce(field("try_number").try_cast("int"), F.lit(1)),
+            }
+        )
+        in_hand, measured = materialize_measured(
+            inbox.where(f"due_tick < {horizon} OR due_try > 1").withColumn(
+                "entry", F.monotonically_increasing_id()
+            ),
+            starts=F.collect_set(F.struct(*_START)),
+        )
+        return in_hand, measured["starts"]
+
+    def _busy_ticks(self, starts: list[Row]) -> int:
+        """For how many ticks in a row some message is due or some retry outstanding."""
+        due = {start.due_tick for start in starts}
+        ticks = max((start.due_tick for start in starts if start.due_try > 1), default=0)
+        while ticks in due:
+            ticks += 1
+        return min(ticks, self._horizon())
+
+    def _timetable(
+        self, starts: list[Row], times: list[datetime], outages: list[str | None]
+    ) -> Iterator[tuple]:
+        """For each start, the tries within `times` up to the first that meets no listed outage."""
+        for start in starts:
+            (tick, number), released_at, is_last = start, [], start.due_tick >= len(times)
+            while not is_last:
+                next_tick = tick + 2 ** (number - 1)
+                is_last = not outages[tick] or number >= self.max_tries or next_tick >= len(times)
+                yield *start, number, times[tick], released_at, outages[tick], is_last
+                tick, number, released_at = next_tick, number + 1, [times[tick], *released_at]
+
+    def _with_retries(self, items: DataFrame) -> DataFrame:
+        """The tries that take place, in order: none follows one that settles its message."""
+        try_number = F.col("try_number")
         pause = F.make_dt_interval(secs=self.retry_seconds * F.pow(2, try_number - 1))
         retries = F.col("outage") & (try_number < self.max_tries)
         after_outage = F.when(retries, "retry_scheduled").otherwise("failed")
-        return items.withColumns(
+        tries = items.drop("embedding").withColumns(
             {
-                "try_number": try_number,
-                "tried_at": time_literal(now),
-                "retry_at": F.when(retries, time_literal(now) + pause),
+                "retry_at": F.when(retries, F.col("tried_at") + pause),
                 "task_status": F.coalesce("task_status", after_outage),
+                "settled_by": F.min(F.when(~retries, try_number)).over(Window.partitionBy("entry")),
             }
         )
+        tries = tries.where("settled_by IS NULL OR try_number <= settled_by")
+        return numbered(tries.orderBy("turn"), "item")
+
+
+def _outages_at(tables: Snapshot, times: list[datetime]) -> list[str | None]:
+    """For each time, the error of the first listed outage that is under way, if there is one."""
+    moments = local_table(tables.warehouse.spark, enumerate(times), columns(tick=INT, moment=TIME))
+    under_way = F.expr("started_at <= moment AND moment < ended_at")
+    met = tables.read(OUTAGES).join(F.broadcast(moments), under_way)
+    errors = met.groupBy("tick").agg(F.min_by("error", "outage_id")).collect()
+    errors = {tick: error or "the model service is down" for tick, error in errors}
+    return [errors.get(tick) for tick in range(len(times))]
 
 
 def stream_embed_with_retries(
@@ -210,7 +301,7 @@ def stream_embed_with_retries(
     One stream follows the queue into `embedding_inbox`. A delay can run out while nothing arrives,
     so a second one, triggered by time, takes what is due. Unless the feed is endless, the job ends
     when no retry is outstanding, and messages meant for later stay in the inbox. A pinned clock
-    replays a period: it starts at that time, and each trigger stands for `retry_seconds`.
+    replays a period: it starts at that time, and each tick stands for `retry_seconds`.
     """
     warehouse = Warehouse(spark, source, target)
     fill = partial(_fill_inbox, settings=settings)

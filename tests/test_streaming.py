@@ -318,3 +318,54 @@ def test_a_message_is_embedded_once_an_outage_is_over(spark, tmp_path, target, e
     assert second["tried_at"] >= first["retry_at"]
     (task,) = committed(spark, data, target, TASKS)
     assert (task["status"], task["attempts"], task["last_error"]) == ("completed", 2, None)
+
+
+def test_a_replay_takes_a_long_run_of_delayed_messages_in_few_commits(spark, tmp_path, target):
+    def minute(number):
+        return NOW + timedelta(minutes=number)
+
+    def message(number, document, due):
+        payload = f'{{"id": "{document:02x}", "repository": "corpus_raw_inputs"}}'
+        envelope = {"task_id": f"t{number}", "hook": "raw_input_embedder", "payload_ref": payload}
+        timing = {"available_at": minute(due).isoformat()}
+        return {"message_id": f"1-{number}", "envelope": envelope | timing}
+
+    # Message 30 meets the second outage after another one has embedded its document.
+    # Message 31 embeds the document that message 2 waits to try again. Message 32 is for later.
+    # Message 33 names no stored document, which has nothing to do with the outage it meets.
+    messages = [message(n, n, 5 * n - 1) for n in range(30)]
+    messages += [message(30, 0, 144), message(31, 2, 19), message(32, 30, 600), message(33, 99, 9)]
+    data = write_tables(
+        tmp_path,
+        raw_inputs=[{"id": bytes([n]), "text": f"text {n}", "created": NOW} for n in range(31)],
+        flux_tasks=[{"id": f"t{n}", "status": "pending", "attempts": 0} for n in range(34)],
+        queue_messages=messages,
+        model_outages=[
+            {"outage_id": 1, "started_at": minute(10), "ended_at": minute(20), "error": "busy"},
+            {"outage_id": 2, "started_at": minute(145), "ended_at": minute(146)},
+        ],
+    )
+    settings = replace(EXAMPLE, embedder=TokenHashEmbedder())
+    job = embedding.stream_embed_with_retries
+    tries = rows_of(job(spark, data.path, target, settings, feed=Feed(batches=1)))
+    assert Warehouse(spark, data.path, target).snapshot().version <= 4
+
+    busy, down = "no_vector: busy", "no_vector: the model service is down"
+    expected = {f"t{n}": [(minute(5 * n), "embedded")] for n in range(30)} | {
+        "t2": [(minute(10), busy), (minute(15), busy), (minute(25), "already_present")],
+        "t3": [(minute(15), busy), (minute(20), "embedded")],
+        "t29": [(minute(145), down), (minute(150), "embedded")],
+        "t30": [(minute(145), "already_present")],
+        "t31": [(minute(20), "embedded")],
+        "t33": [(minute(10), "not_found")],
+    }
+    history = defaultdict(list)
+    for row in sorted(tries, key=lambda row: row["try_number"]):
+        history[row["task_id"]].append((row["tried_at"], row["error"] or row["outcome"]))
+    assert history == expected
+    tasks = by("id", committed(spark, data, target, TASKS))
+    for name, steps in expected.items():
+        assert (tasks[name]["attempts"], tasks[name]["finished_at"]) == (len(steps), steps[-1][0])
+    published = by("message_id", committed(spark, data, target, MESSAGES))
+    assert by("message_id", tries).keys() == published.keys() - {"1-32"}
+    assert [row["first_id"] for row in committed(spark, data, target, embedding.INBOX)] == ["1-32"]
