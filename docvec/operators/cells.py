@@ -64,8 +64,7 @@ def learn_centres(vectors: DataFrame, size: int) -> np.ndarray:
 
 def with_nearest_cells(rows: DataFrame, centres: np.ndarray, wanted: Column) -> DataFrame:
     """Add `cells`: the `wanted` nearest to each `embedding`, each as `cell` and `similarity`."""
-    per_block = max(CENTRE_BLOCK_BYTES // (centres.shape[1] * centres.itemsize), 1)
-    spark = rows.sparkSession
+    per_block, spark = _centres_per_block(centres), rows.sparkSession
     rows = rows.withColumn("cells", _nearest_in_block(spark, centres[:per_block], 0, wanted))
     for first in range(per_block, len(centres), per_block):
         further = _nearest_in_block(spark, centres[first : first + per_block], first, wanted)
@@ -74,18 +73,27 @@ def with_nearest_cells(rows: DataFrame, centres: np.ndarray, wanted: Column) ->
     return rows
 
 
+def _centres_per_block(centres: np.ndarray) -> int:
+    return max(CENTRE_BLOCK_BYTES // (centres.shape[1] * centres.itemsize), 1)
+
+
+def _compared(units: np.ndarray, centres: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Tile by tile: some row numbers, their similarities to all centres, and their distances."""
+    directions = centres / np.linalg.norm(centres.astype(float), axis=1)[:, None]
+    for rows in tiles(np.arange(len(units)), max(len(directions), 1)):
+        similarities = units[rows] @ directions.T
+        similarities.clip(-1, 1, out=similarities)
+        # Comparing in single precision hides rounding noise, so equal directions share a cell.
+        yield rows, similarities, 1 - similarities.astype(np.float32)
+
+
 def _nearest_in_block(spark: SparkSession, block: np.ndarray, first: int, wanted: Column) -> Column:
     shared = spark.sparkContext.broadcast(block)
 
     @F.arrow_udf("array<struct<distance: float, cell: int, similarity: double>>")
     def nearest(vectors: pa.Array, wanted: pa.Array) -> pa.Array:
-        directions = shared.value / np.linalg.norm(shared.value.astype(float), axis=1)[:, None]
-        units, _ = unit_rows(vectors)
-        wanted, found = np.minimum(wanted.to_numpy(), len(directions)), []
-        for rows in tiles(np.arange(len(units)), max(len(directions), 1)):
-            similarities = (units[rows] @ directions.T).clip(-1, 1)
-            # Comparing in single precision hides rounding noise, so equal directions share a cell.
-            distances = 1 - similarities.astype(np.float32)
+        wanted, found = np.minimum(wanted.to_numpy(), len(shared.value)), []
+        for rows, similarities, distances in _compared(unit_rows(vectors)[0], shared.value):
             cells = _least_first(distances, wanted[rows].max())
             line, place = np.nonzero(np.arange(cells.shape[1]) < wanted[rows, None])
             cell = cells[line, place]
@@ -99,10 +107,10 @@ def _nearest_in_block(spark: SparkSession, block: np.ndarray, first: int, wanted
 
 def _least_first(distances: np.ndarray, most: int) -> np.ndarray:
     """Per row, the columns of the `most` least distances in order, ties to the lower column."""
-    keys = distances.view(np.int32).astype(np.int64) << 32 | np.arange(distances.shape[1])
     if most == 1:
-        keys = keys.min(axis=1, keepdims=True)
-    elif most < keys.shape[1]:
+        return distances.argmin(axis=1, keepdims=True).astype(np.int32)
+    keys = distances.view(np.int32).astype(np.int64) << 32 | np.arange(distances.shape[1])
+    if most < keys.shape[1]:
         keys = np.partition(keys, most, axis=1)[:, :most]
     return np.sort(keys, axis=1).astype(np.int32)
 
@@ -128,9 +136,7 @@ def _with_seeds(vectors: DataFrame, centres: np.ndarray, seeds: int, draw: int)
 
 def _recentred(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
     """The mean direction of each cell that has vectors, and their summed similarity to these."""
-    placed = with_nearest_cells(vectors, centres, F.lit(1))
-    placed = placed.selectExpr("cells[0].cell AS cell", "embedding")
-    partial = placed.mapInArrow(_sum_directions, _SUMS)
+    partial = _partial_sums(vectors, centres)
     summed = partial.repartition("cell").mapInArrow(_sum_totals, _SUMS).toArrow().sort_by("cell")
     totals = _matrix(summed["total"])
     lengths = np.linalg.norm(totals, axis=1, keepdims=True)
@@ -139,6 +145,27 @@ def _recentred(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, flo
     return np.divide(totals, lengths, out=moved, where=lengths > _SAME_DIRECTION), lengths.sum()
 
 
+def _partial_sums(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each task's sums of directions by nearest cell.
+
+    Every Python step of a task takes a worker process of its own, which then stays in memory. So
+    vectors are placed and summed in one step, or else in separate passes.
+    """
+    if len(centres) > _centres_per_block(centres):
+        placed = with_nearest_cells(vectors, centres, F.lit(1))
+        placed = materialize(placed.selectExpr("cells[0].cell AS cell", "embedding"))
+        return placed.mapInArrow(_sum_directions, _SUMS)
+
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+
+    def place(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        units, _ = unit_rows(block["embedding"])
+        cells = [_least_first(distances, 1) for *_, distances in _compared(units, shared.value)]
+        return np.concatenate(cells).ravel(), units
+
+    return vectors.mapInArrow(lambda blocks: _sum_by_cell(map(place, blocks)), _SUMS)
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 

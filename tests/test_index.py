@@ -15,7 +15,7 @@ from docvec.plans import index
 from docvec.sources.warehouse import open_tables
 from tests import sequential
 from tests.sequential import is_searchable
-from tests.support import by, rows_of, stopping_at_commit, write_tables, written_plans
+from tests.support import by, plan_of, rows_of, stopping_at_commit, write_tables, written_plans
 
 
 @pytest.fixture(scope="module")
@@ -255,3 +255,20 @@ def test_degenerate_stores_can_be_indexed(spark, tmp_path, vectors):
     data, settings = write_tables(tmp_path, raw_inputs=rows), replace(EXAMPLE, embedding_size=2)
     related = index.related_documents(spark, data.path, settings=settings)
     assert related.count() == len(rows) * min(len(rows) - 1, 10)
+
+
+def test_learning_centres_takes_one_python_worker_per_task(spark, monkeypatch):
+    stored = np.random.default_rng(0).normal(size=(64, 4))
+    vectors = spark.createDataFrame(zip(stored.tolist()), "embedding array<float>").coalesce(2)
+    to_arrow, plans = type(vectors).toArrow, []
+
+    def recording(frame):
+        plans.append(plan_of(frame))
+        return to_arrow(frame)
+
+    monkeypatch.setattr(type(vectors), "toArrow", recording)
+    centres = cells.learn_centres(vectors, 4)
+    monkeypatch.setattr(cells, "CENTRE_BLOCK_BYTES", 5 * 4 * 4)
+    assert cells.learn_centres(vectors, 4) == pytest.approx(centres, abs=1e-6)
+    stages = [stage for plan in plans for stage in plan.split("Exchange")]
+    assert max(stage.count("ArrowEvalPython") + stage.count("MapInArrow") for stage in stages) == 1
