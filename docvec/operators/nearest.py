@@ -8,30 +8,46 @@ Both sides may list `groups`. A query is only compared with vectors that have it
 one group with it, which is how filters and index cells narrow a search.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docvec.operators.joins import lookup
 from docvec.operators.ordering import sum_before, with_running
-from docvec.operators.scoring import best_matches
+from docvec.operators.scoring import as_candidates, best_match_lists, best_matches
+from docvec.sources.literals import local_table
 from docvec.sources.scratch import materialize_measured
-from docvec.sources.sizes import MIB, in_long_tasks, shuffle_partitions
-from docvec.sources.tables import INT, columns
+from docvec.sources.sizes import MIB, in_long_tasks
+from docvec.sources.tables import BOOLEAN, INT, LONG, columns
 
 # Queries are broadcast if they and the hits they ask for fit in this much memory.
 BROADCAST_BYTES = 32 * MIB
 
-# Otherwise a block holds about this many queries and this many vectors of one shard.
+# Otherwise both sides are cut into blocks. Fewer rows than this are not worth a block of their own.
 BLOCK_ROWS = 20_000
 
+# No block is much larger than this. A task holds its block of vectors in memory.
+BLOCK_BYTES = 256 * MIB
+
 # Neighbouring groups form a shard. They travel, and are stored, together.
 GROUPS_PER_SHARD = 16
 
+# Shards are dealt into a few bands, and a query travels once per band, however many shards it
+# probes. There are more bands only if each would otherwise fill over this share of a block.
+_LEAST_BANDS = 4
+_BAND_FILL = 0.85
+
+_HITS_AT_A_TIME = 500_000
+_LISTED_HIT_BYTES = 32
+_ROW_BYTES = "4L * (size(embedding) + size(groups))"
+_GRID = columns(band=LONG, first_square=INT, query_blocks=INT, vector_blocks=INT)
+
 # Up to this k, the partial results of one query are merged by one task.
 _SMALL_K = 1_000
 
@@ -57,10 +73,14 @@ def _grouped(rows: DataFrame) -> DataFrame:
 
 
 def query_set(queries: DataFrame, *, may_broadcast: bool = True) -> QuerySet:
-    """Prepare rows of `query`, `embedding`, `k` and optionally `groups` for `nearest`."""
+    """Prepare rows of `query`, `embedding`, `k` and optionally `groups` for `nearest`.
+
+    If they say how many of their first groups are `near`, `partial_hits` tells if a hit `is_far`.
+    """
+    near = ["near"] if "near" in queries.columns else []
     rows, measured = materialize_measured(
-        _grouped(queries).selectExpr("query", "embedding", "CAST(k AS INT) AS k", "groups"),
-        bytes=F.expr("sum(4L * (size(embedding) + size(groups)) + 64 * (greatest(k, 0) + 1L))"),
+        _grouped(queries).selectExpr("query", "embedding", "CAST(k AS INT) AS k", "groups", *near),
+        bytes=F.expr(f"sum({_ROW_BYTES} + 64 * (greatest(k, 0) + 1L))"),
         count=F.expr("count_if(k > 0)"),
         largest_k=F.max("k"),
     )
@@ -94,6 +114,8 @@ def partial_hits(queries: QuerySet, vectors: DataFrame) -> DataFrame:
         id=vectors.schema["id"].dataType,
         score=T.DoubleType(),
     )
+    if "near" in queries.rows.columns:
+        schema.add("is_far", BOOLEAN)
     if queries.local is None:
         return _in_blocks(queries.rows.where("k > 0"), vectors, schema)
 
@@ -105,48 +127,88 @@ def partial_hits(queries: QuerySet, vectors: DataFrame) -> DataFrame:
     return in_long_tasks(vectors).mapInArrow(search, schema)
 
 
-def _by_shard(rows: DataFrame) -> DataFrame:
-    """One copy of each row per shard that it has groups in, listing only those groups."""
-    shard = f"g DIV {GROUPS_PER_SHARD}"
-    shards = F.expr(f"array_distinct(transform(groups, g -> {shard}))")
-    copies = rows.withColumn("shard", F.explode(shards))
-    return copies.withColumn("groups", F.expr(f"filter(groups, g -> {shard} = shard)"))
+def _by_band(rows: DataFrame, bands: int) -> DataFrame:
+    """One copy of each row per band that it has groups in, listing only those groups."""
+    band = f"pmod(g DIV {GROUPS_PER_SHARD}, {bands})"
+    listed = F.expr(f"array_distinct(transform(groups, g -> {band}))")
+    narrowed = {"groups": F.expr(f"filter(groups, g -> {band} = band)")}
+    if "near" in rows.columns:
+        narrowed["near"] = F.expr(f"size(filter(slice(groups, 1, near), g -> {band} = band))")
+    return rows.withColumn("band", F.explode(listed)).withColumns(narrowed)
 
 
-def _in_blocks(queries: DataFrame, vectors: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cut each shard into a grid of query blocks by vector blocks, so that none is too big."""
-    queries, vectors = _by_shard(queries), _by_shard(vectors)
-    # A query that asks for very many hits counts as several, which bounds a block's output too.
-    weight = F.greatest(F.least("k", F.lit(BLOCK_ROWS)) / 100, F.lit(1))
-    query_blocks = F.ceil(F.sum(weight) / BLOCK_ROWS).alias("query_blocks")
-    vector_blocks = F.ceil(F.count("*") / BLOCK_ROWS).alias("vector_blocks")
-    grid, measured = materialize_measured(
-        queries.groupBy("shard")
-        .agg(query_blocks)
-        .join(vectors.groupBy("shard").agg(vector_blocks), "shard"),
-        squares=F.expr("sum(query_blocks * vector_blocks)"),
+def _grid(queries: DataFrame, vectors: DataFrame) -> tuple[DataFrame, int]:
+    """Per band, into how many blocks each side is cut, and the number of squares in all.
+
+    Each side is copied once per block of the other. So there are only as many blocks as it takes
+    to keep them within BLOCK_BYTES and the cores busy, and the lighter side is copied more often.
+    """
+    # A query that asks for very many hits counts as several.
+    hits = F.least("k", F.lit(BLOCK_ROWS))
+    asking = queries.groupBy("band").agg(
+        F.sum(F.greatest(hits / 100, F.lit(1))).alias("queries"),
+        F.expr(f"sum({_ROW_BYTES}) AS query_bytes"),
+        F.sum(_LISTED_HIT_BYTES * hits).alias("hit_bytes"),
+    )
+    stored = vectors.groupBy("band").agg(
+        F.count("*").alias("vectors"), F.expr(f"sum({_ROW_BYTES}) AS vector_bytes")
     )
-    # A block is little data and much work, so the partitions are not left to be merged by size.
-    partitions = min(max(measured["squares"] or 1, 1) * 2, 16 * shuffle_partitions(vectors))
-    square = ("shard", "query_block", "vector_block")
+    spark, bands, grid, squares = queries.sparkSession, asking.join(stored, "band").collect(), [], 0
+    for band in sorted(bands):
+        tasks = spark.sparkContext.defaultParallelism / len(bands)
+        even = math.sqrt(tasks * band.vector_bytes / (band.query_bytes + band.hit_bytes))
+        vector_blocks = _blocks(band.vectors, band.vector_bytes, math.floor(even))
+        query_blocks = _blocks(band.queries, band.query_bytes, math.ceil(tasks / vector_blocks))
+        grid.append((band.band, squares, query_blocks, vector_blocks))
+        squares += query_blocks * vector_blocks
+    return F.broadcast(local_table(spark, grid, _GRID)), squares
+
+
+def _blocks(rows: float, size: int, wanted: int) -> int:
+    return max(min(math.ceil(rows / BLOCK_ROWS), wanted), math.ceil(size / BLOCK_BYTES), 1)
 
-    def placed(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
-        rows = lookup(rows, grid, "shard", "inner", row_id=key).selectExpr(
-            "* EXCEPT (query_blocks, vector_blocks)",
+
+def _in_blocks(queries: DataFrame, vectors: DataFrame, schema: T.StructType) -> DataFrame:
+    """Cut each band into a grid of query blocks by vector blocks, with one task for each square."""
+    (size,) = vectors.selectExpr("coalesce(sum(4L * size(embedding)), 0)").first()
+    bands = max(_LEAST_BANDS, math.ceil(size / (_BAND_FILL * BLOCK_BYTES)))
+    queries, vectors = _by_band(queries, bands), _by_band(vectors, bands)
+    grid, squares = _grid(queries, vectors)
+
+    def placed(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        copies = rows.join(grid, "band").selectExpr(
+            "*",
             f"pmod(xxhash64({key}), {own}_blocks) AS {own}_block",
-            f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",
+            f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
         )
-        return rows.repartition(partitions, *square).groupBy(*square)
-
-    def search(asking: pa.Table, stored: pa.Table) -> pa.Table:
-        batches = list(best_matches(asking, stored.to_batches()))
-        return pa.Table.from_batches(batches) if batches else pa.table({})
+        square = "INT(first_square + query_block * vector_blocks + vector_block) AS square"
+        return copies.selectExpr(*rows.drop("band").columns, square)
 
-    return (
+    listed = [T.StructField(field.name, T.ArrayType(field.dataType)) for field in schema[2:]]
+    lists = (
         placed(queries, "query", "query", "vector")
-        .cogroup(placed(vectors, "id", "vector", "query"))
-        .applyInArrow(search, schema)
+        .unionByName(placed(vectors, "id", "vector", "query"), allowMissingColumns=True)
+        .repartitionById(max(squares, 1), "square")
+        .sortWithinPartitions(F.isnotnull("k"), F.col("groups")[0])
+        .mapInArrow(_search_square, T.StructType([*schema[:2], *listed]))
     )
+    # Hits are shuffled as lists, and become rows only where they are ranked.
+    hits = F.inline(F.arrays_zip(*schema.names[2:]))
+    return lists.repartition("query").select("query", "k", hits)
+
+
+def _search_square(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold the vectors, which come first, and answer the queries as they stream by."""
+    held, count = [], 0
+    for batch in batches:
+        stored = batch["k"].null_count
+        held += as_candidates([batch.slice(0, stored).select(["id", "embedding", "groups"])])
+        count += stored
+        asking = pa.table(batch.slice(stored))
+        if count and len(asking):
+            step = max(_HITS_AT_A_TIME // min(pc.max(asking["k"]).as_py(), count), 1)
+            for start in range(0, len(asking), step):
+                yield from best_match_lists(asking.slice(start, step), held)
 
 
 def ranked(partial: DataFrame, largest_k: int) -> DataFrame:

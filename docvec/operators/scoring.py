@@ -1,6 +1,7 @@
 """What one task does in a vector search: multiply blocks of vectors and keep the best few."""
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,13 @@ def tiles(rows: np.ndarray, width: int) -> Iterator[np.ndarray]:
 
 
 def _rows_by_group(groups: pa.ChunkedArray) -> dict[int, np.ndarray]:
-    """For each group, the ascending numbers of the rows that list it."""
-    listed = pc.list_flatten(groups).to_numpy()
-    rows = np.repeat(np.arange(len(groups)), pc.list_value_length(groups).to_numpy())
+    """For each group, the ascending numbers of the rows that list it, and its place in each."""
+    listed, sizes = pc.list_flatten(groups).to_numpy(), pc.list_value_length(groups).to_numpy()
     order = np.argsort(listed, kind="stable")
+    rows = np.repeat(np.arange(len(groups), dtype=np.int32), sizes)[order]
+    members = np.stack([rows, order - (sizes.cumsum() - sizes)[rows]], dtype=np.int32)
     distinct, starts = np.unique(listed[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(rows[order], starts[1:]), strict=False))
+    return dict(zip(distinct.tolist(), np.split(members, starts[1:], axis=1), strict=False))
 
 
 def _by_length(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
@@ -37,6 +39,22 @@ def _by_length(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
         yield length, rows if len(distinct) == 1 else rows.filter(pc.equal(lengths, length))
 
 
+class Candidates(NamedTuple):
+    """Vectors of one length, in id order."""
+
+    length: int
+    ids: pa.ChunkedArray
+    vectors: pa.ChunkedArray
+    members: dict[int, np.ndarray]
+
+
+def as_candidates(blocks: Iterable[pa.RecordBatch]) -> Iterator[Candidates]:
+    """Prepare blocks of `id, embedding, groups` to be searched any number of times."""
+    for block in blocks:
+        for length, rows in _by_length(pa.table(block).sort_by("id")):
+            yield Candidates(length, rows["id"], rows["embedding"], _rows_by_group(rows["groups"]))
+
+
 class _Leaders:
     """The best `k` ids so far for each of some queries of one length."""
 
@@ -48,19 +66,27 @@ class _Leaders:
         self.floor = np.full(len(queries), -np.inf)
         self.entries: list[pa.Table] = []
 
-    def offer(self, block: pa.Table) -> None:
-        block = block.sort_by("id")
-        units, undefined = unit_rows(block["embedding"])
-        for group, rows in _rows_by_group(block["groups"]).items():
-            if group not in self.members:
-                continue
+    def offer(self, block: Candidates) -> None:
+        shared = [group for group in block.members if group in self.members]
+        if not shared:
+            return
+        units, undefined = unit_rows(block.vectors)
+        for group in shared:
+            (rows, _), (members, places) = block.members[group], self.members[group]
             candidates = units[rows].T
-            for asking in tiles(self.members[group], len(rows)):
+            for tile in tiles(np.arange(len(members)), len(rows)):
+                asking = members[tile]
                 scores = self.units[asking] @ candidates
                 scores[self.undefined[asking]] = scores[:, undefined[rows]] = _UNDEFINED
-                line, column = np.nonzero(self._contenders(asking, scores))
-                ids, points = block["id"].take(rows[column]), score_points(scores[line, column])
-                self.entries.append(pa.table({"row": asking[line], "points": points, "id": ids}))
+                line, column = divmod(np.flatnonzero(self._contenders(asking, scores)), len(rows))
+                if len(line):
+                    entries = {
+                        "row": asking[line],
+                        "points": score_points(scores[line, column]),
+                        "id": block.ids.take(rows[column]),
+                        "place": places[tile[line]],
+                    }
+                    self.entries.append(pa.table(entries))
             if sum(map(len, self.entries)) > 4 * self.k.sum():
                 self._trim()
 
@@ -68,14 +94,17 @@ class _Leaders:
         """Which scores may still make a top k: at most 2k a query, however many of them tie."""
         keep = scores >= self.floor[asking, None]
         k, width = self.k[asking], scores.shape[1]
-        crowded = np.count_nonzero(keep, axis=1) > 2 * k
+        crowded = np.count_nonzero(keep, axis=1) > k
         for wanted in np.unique(k[crowded]):
             lines = np.flatnonzero(crowded & (k == wanted))
+            contested = scores[lines]
+            last = np.partition(contested, -wanted, axis=1)[:, -wanted]
+            self._raise_floor(asking[lines], score_points(last))
+            keep[lines] = contested >= self.floor[asking[lines], None]
+            tied = lines[np.count_nonzero(keep[lines], axis=1) > 2 * wanted]
             # Columns are in id order, so subtracting the column number breaks ties by id.
-            merit = score_points(scores[lines]) * width - np.arange(width)
-            last = np.partition(merit, -wanted, axis=1)[:, -wanted]
-            keep[lines] = merit >= last[:, None]
-            self._raise_floor(asking[lines], np.ceil(last / width))
+            merit = score_points(scores[tied]) * width - np.arange(width)
+            keep[tied] = merit >= np.partition(merit, -wanted, axis=1)[:, [-wanted]]
         return keep
 
     def _raise_floor(self, rows: np.ndarray, points: np.ndarray) -> None:
@@ -97,15 +126,41 @@ class _Leaders:
         scores = best["points"].to_numpy() / POINTS_PER_UNIT + 0.0
         hits = self.queries.select(["query", "k"]).take(best["row"])
         hits = hits.append_column("id", best["id"])
-        return hits.append_column("score", pa.array(scores, mask=scores == _UNDEFINED)).to_batches()
+        hits = hits.append_column("score", pa.array(scores, mask=scores == _UNDEFINED))
+        if "near" not in self.queries.column_names:
+            return hits.to_batches()
+        is_far = pc.greater_equal(best["place"], self.queries["near"].take(best["row"]))
+        return hits.append_column("is_far", is_far).to_batches()
+
+    def hit_lists(self) -> list[pa.RecordBatch]:
+        if not (batches := self.hits()):
+            return []
+        (hits,) = pa.Table.from_batches(batches).combine_chunks().to_batches()
+        _, starts = np.unique(self.entries[0]["row"].to_numpy(), return_index=True)
+        lists, offsets = hits.select(["query", "k"]).take(starts), np.append(starts, len(hits))
+        for name in hits.column_names[2:]:
+            lists = lists.append_column(name, pa.ListArray.from_arrays(offsets, hits[name]))
+        return [lists]
 
 
-def best_matches(queries: pa.Table, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows `query, k, id, score`: each query's best `k` among a stream of vector blocks."""
+def _contest(queries: pa.Table, blocks: Iterable[Candidates]) -> Iterable[_Leaders]:
     leaders = {length: _Leaders(rows) for length, rows in _by_length(queries)}
     for block in blocks:
-        for length, rows in _by_length(pa.table(block)):
-            if length in leaders:
-                leaders[length].offer(rows)
-    for of_one_length in leaders.values():
-        yield from of_one_length.hits()
+        if block.length in leaders:
+            leaders[block.length].offer(block)
+    return leaders.values()
+
+
+def best_matches(queries: pa.Table, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows `query, k, id, score`: each query's best `k` among a stream of vector blocks.
+
+    If the queries say how many of their first groups are `near`, hits in the others are `is_far`.
+    """
+    for leaders in _contest(queries, as_candidates(blocks)):
+        yield from leaders.hits()
+
+
+def best_match_lists(queries: pa.Table, blocks: Iterable[Candidates]) -> Iterator[pa.RecordBatch]:
+    """Like `best_matches`, but as one row per query with a list for each column of its hits."""
+    for leaders in _contest(queries, blocks):
+        yield from leaders.hit_lists()

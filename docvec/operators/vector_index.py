@@ -127,7 +127,7 @@ class VectorIndex:
             unsettled = materialize(unsettled)
             halves = query_set(self._in_halves(unsettled, reach), may_broadcast=may_broadcast)
             rows = self.probed_rows(halves, tests)
-            hits = partial_hits(halves, rows).selectExpr("query.*", "k", "id", "score")
+            hits = partial_hits(halves, rows)
             counts = "true" if self.effort else "NOT is_far"
             settled = f"{reach >= cells} OR count_if({counts}) OVER (PARTITION BY query) = k"
             hits, measured = materialize_measured(
@@ -139,7 +139,7 @@ class VectorIndex:
             if details:
                 final = lookup(final, rows.select("id", *details), "id", "inner", row_id="query")
             found.append(final)
-            if reach >= cells or 2 * measured["settled"] == halves.count:
+            if reach >= cells or measured["settled"] == halves.count:
                 return reduce(DataFrame.union, found)
             unsettled = unsettled.join(hits.where("settled AND rank = 1"), "query", "left_anti")
             reach = reach * _WIDENING if 2 * reach * _WIDENING < cells else cells
@@ -150,15 +150,9 @@ class VectorIndex:
         return with_nearest_cells(queries, self.centres, reach).withColumn("groups", F.expr(groups))
 
     def _in_halves(self, queries: DataFrame, reach: int) -> DataFrame:
-        """Each query twice: for the nearer half of its cells, and for the half that `is_far`."""
+        """Each query with the `groups` of its cells, of which the first half are `near`."""
         half = max(math.ceil(reach / 2), 1)
-        doubled = self.with_groups(queries, F.lit(reach))
-        return doubled.withColumn("is_far", F.explode(F.lit([False, True]))).selectExpr(
-            "struct(query, is_far) AS query",
-            "embedding",
-            "k",
-            f"slice(groups, if(is_far, {half + 1}, 1), {half}) AS groups",
-        )
+        return self.with_groups(queries, F.lit(reach)).withColumn("near", F.lit(half))
 
     def probed_rows(self, queries: QuerySet, tests: Sequence[Column] = ()) -> DataFrame:
         """The rows with their `groups`, less the folders and row groups that no query probes."""

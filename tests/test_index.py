@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docvec import EXAMPLE
-from docvec.operators import cells
+from docvec.operators import cells, nearest
 from docvec.plans import index
 from docvec.sources.warehouse import open_tables
 from tests import sequential
@@ -257,6 +257,24 @@ def test_degenerate_stores_can_be_indexed(spark, tmp_path, vectors):
     assert related.count() == len(rows) * min(len(rows) - 1, 10)
 
 
+@pytest.mark.parametrize("block_bytes", [None, 4_000], ids=["few bands", "small blocks"])
+def test_a_query_is_not_copied_for_every_shard_that_it_probes(spark, monkeypatch, block_bytes):
+    if block_bytes:
+        monkeypatch.setattr(nearest, "BLOCK_BYTES", block_bytes)
+    groups = 40 * nearest.GROUPS_PER_SHARD
+    stored = np.random.default_rng(0).normal(size=(groups, 8)).astype(np.float32)
+    rows = spark.createDataFrame(enumerate(stored.tolist()), "id long, embedding array<float>")
+    probing = f"sequence(0L, {groups - 1}) AS groups", "300 AS near"
+    asking = rows.where("id < 10").selectExpr("id AS query", "embedding", "3 AS k", *probing)
+    queries = nearest.query_set(asking, may_broadcast=False)
+    hits = nearest.partial_hits(queries, rows.withColumn("groups", F.array("id")))
+    assert block_bytes or hits.count() <= 10 * 3 * 4
+
+    best = np.argsort(-stored[:10] @ (stored.T / np.linalg.norm(stored, axis=1)))[:, :3]
+    found = rows_of(nearest.ranked(hits, 3).orderBy("query", "rank"))
+    assert [(hit["id"], hit["is_far"]) for hit in found] == [(n, n >= 300) for n in best.flat]
+
+
 def test_learning_centres_takes_one_python_worker_per_task(spark, monkeypatch):
     stored = np.random.default_rng(0).normal(size=(64, 4))
     vectors = spark.createDataFrame(zip(stored.tolist()), "embedding array<float>").coalesce(2)
