@@ -23,7 +23,7 @@ from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +56,11 @@ def _as_stored(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema]).add(_VERSION, LONG).add(DELETED, BOOLEAN)
 
 
+def commit_version() -> Column:
+    """In a stream of `Warehouse.appends`, the `version` in which each folder was committed."""
+    return F.expr("CAST(substring_index(_metadata.file_name, '.', 1) AS BIGINT) AS version")
+
+
 class Warehouse:
     """The commits under `target`, on top of the input tables `<source>/<name>.parquet`."""
 
@@ -195,6 +200,15 @@ class Snapshot:
             raise FileNotFoundError(f"there is no table {self.warehouse.input_path(table)}")
         return self._combined(table, parts, table.schema or self.table(table.name).schema)
 
+    def since(self, version: int) -> Snapshot:
+        """The same snapshot, but `read` skips the folders that were there before `version`.
+
+        It then gives the current rows of those that were added or changed from that version on,
+        or all rows if the table has been rewritten since.
+        """
+        before = self.warehouse.snapshot(version - 1)
+        return _Since(self.warehouse, self.version, self.parts, self.layouts, self.marks, before)
+
     def _combined(self, table: Table, parts: list[Part], schema: T.StructType) -> DataFrame:
         changed = [part for part in parts if part.is_change]
         if not changed:
@@ -296,6 +310,16 @@ class Snapshot:
         return Snapshot(self.warehouse, version, parts, layouts, self.marks | noted)
 
 
+@dataclass(frozen=True)
+class _Since(Snapshot):
+    before: Snapshot
+
+    def read(self, table: Table) -> DataFrame:
+        older = set(self.before.parts_of(table))
+        parts = [part for part in self.parts_of(table) if part not in older]
+        return self._combined(table, parts, table.schema or self.table(table.name).schema)
+
+
 def open_tables(spark: SparkSession, source: str | None, target: str | None = None) -> Snapshot:
     """The latest version of the tables under `target`, on top of the inputs in `source`."""
     return Warehouse(spark, source, target).snapshot()

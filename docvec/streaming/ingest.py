@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from docvec.functions.ids import to_hex
+from docvec.functions.payloads import document_payload
 from docvec.operators.embedding import task_items, work_off
 from docvec.operators.identity import first_arrivals, submitted_ids
 from docvec.operators.joins import lookup
@@ -16,18 +18,44 @@ from docvec.sources.tables import (
     BINARY,
     DOCUMENTS,
     LONG,
+    MESSAGES,
+    QUEUE_EVENTS,
     SUBMISSIONS,
     TASKS,
     Table,
     Write,
     columns,
 )
-from docvec.sources.warehouse import Snapshot, Warehouse
+from docvec.sources.warehouse import Snapshot, Warehouse, commit_version
 from docvec.streaming.runner import UNTIL_CAUGHT_UP, Feed, arrivals, batch_writer, read_log, run
 
 # Which submission each document that the stream stored came from.
 INGESTED = Table("ingested_submissions", columns(id=BINARY, submission_id=LONG), starts_empty=True)
 
+_INGEST, _EMBEDDING = "ingest", "task_embedding"
+
+
+def _with_tail_of(log: Table, tables: Snapshot, stream: str) -> Snapshot:
+    """The tables with as much of a log as a stream must read to continue its ids.
+
+    Ids that its last batch appended are above all earlier ones, so those need not be read again.
+    """
+    if (last := tables.marks.get(stream)) is None:
+        return tables
+    before, after = map(tables.warehouse.snapshot, (last.version - 1, last.version))
+    return tables if before.parts_of(log) == after.parts_of(log) else tables.since(last.version)
+
+
+def _documents_for(
+    tasks: DataFrame, recent: Snapshot, tables: Snapshot, settings: Settings
+) -> DataFrame:
+    """The recent documents if each embedding task was made for one of them, or else all."""
+    documents = recent.read(DOCUMENTS)
+    payload = document_payload(to_hex("id"), settings.repository).alias("payload_ref")
+    own_tasks = documents.select(documents["flux_task_id"].alias("task_id"), payload)
+    others = task_items(tasks, settings).join(own_tasks, own_tasks.columns, "left_anti")
+    return tables.read(DOCUMENTS) if others.count() else documents
+
 
 def ingest_writer(warehouse: Warehouse, settings: Settings, feed: Feed) -> DataStreamWriter:
     """Store new contents as they arrive.
@@ -39,9 +67,10 @@ def ingest_writer(warehouse: Warehouse, settings: Settings, feed: Feed) -> DataS
     def step(tables: Snapshot, batch: DataFrame) -> list[Write]:
         firsts = first_arrivals(submitted_ids(batch, settings.id_key), tables.read(DOCUMENTS))
         new = materialize(firsts).where("is_new")
-        return [*store_arrivals(tables, new, batch, settings), INGESTED.append(new)]
+        queue = _with_tail_of(MESSAGES, tables, _INGEST)
+        return [*store_arrivals(queue, new, batch, settings), INGESTED.append(new)]
 
-    return batch_writer(warehouse, "ingest", read_log(warehouse, SUBMISSIONS, feed), step, feed)
+    return batch_writer(warehouse, _INGEST, read_log(warehouse, SUBMISSIONS, feed), step, feed)
 
 
 def embedding_writer(warehouse: Warehouse, settings: Settings, feed: Feed) -> DataStreamWriter:
@@ -49,23 +78,31 @@ def embedding_writer(warehouse: Warehouse, settings: Settings, feed: Feed) -> Da
 
     The stream reads the warehouse's commit files, so it sees tasks once they are committed and
     never a half-written folder. Its updates commute with the appends of a running ingest.
+
+    A batch looks for its tasks, and first for their documents, only in what has been written
+    since its oldest commit.
     """
 
     def step(tables: Snapshot, batch: DataFrame) -> list[Write]:
         if (added := arrivals(warehouse, TASKS, batch)) is None:
             return []
-        still_open = unfinished(tables.read(TASKS)).select("id")
+        recent = tables.since(min(commit.version for commit in batch.collect()))
+        still_open = unfinished(recent.read(TASKS)).select("id")
         items = task_items(lookup(added, still_open, "id", "left_semi"), settings)
-        done = work_off(items, tables.read(DOCUMENTS), embedder_for(tables, settings), settings)
+        documents = _documents_for(added, recent, tables, settings)
+        done = work_off(items, documents, embedder_for(tables, settings), settings)
+        outcomes = materialize(
+            done.items.select("task_id", "message_id", "turn", "item", "task_status", "error")
+        )
         now = settings.clock()
         return [
             store_vectors(done.documents, settings),
-            finish_tasks(tables, done.items, now),
-            acknowledge(tables, done.items, settings, now),
+            finish_tasks(recent, outcomes, now),
+            acknowledge(_with_tail_of(QUEUE_EVENTS, tables, _EMBEDDING), outcomes, settings, now),
         ]
 
-    new_tasks = warehouse.appends(TASKS, feed.max_commits)
-    return batch_writer(warehouse, "task_embedding", new_tasks, step, feed)
+    new_tasks = warehouse.appends(TASKS, feed.max_commits).select("folder", commit_version())
+    return batch_writer(warehouse, _EMBEDDING, new_tasks, step, feed)
 
 
 def following(feed: Feed) -> Feed:
@@ -74,7 +111,8 @@ def following(feed: Feed) -> Feed:
 
 
 def _ingested_documents(tables: Snapshot) -> DataFrame:
-    return lookup(tables.read(INGESTED), tables.read(DOCUMENTS), "id", "inner")
+    """The documents that the stream stored. They were all committed, so the input is not read."""
+    return lookup(tables.read(INGESTED), tables.since(1).read(DOCUMENTS), "id", "inner")
 
 
 def stream_ingest(
@@ -116,5 +154,6 @@ def stream_ingest_embed(
         ingest = ingest_writer(warehouse, settings, feed)
         run(spark, ingest, follower=embedding_writer(warehouse, settings, following(feed)))
     tables = warehouse.snapshot()
-    linked = with_linked_task(_ingested_documents(tables), tables.read(TASKS))
+    documents = _ingested_documents(tables).select("id", "text", "embedding", "flux_task_id")
+    linked = with_linked_task(materialize(documents), tables.read(TASKS))
     return with_hex_id(linked.select("id", "text", "embedding", "task_status"))

@@ -12,11 +12,13 @@ import pytest
 from docvec import EXAMPLE
 from docvec.operators.embedders import ModelEmbedder, ServiceUnavailable, TokenHashEmbedder
 from docvec.operators.joins import unseen
+from docvec.operators.tasks import embedding_tasks, with_new_task_id
 from docvec.plans import queue, queue_sql, tasks_sql
+from docvec.plans.common import create_tasks
 from docvec.plans.embedding import backfill_embedding, embed_worker_drain
 from docvec.plans.ingest import ingest_texts
 from docvec.sources.scratch import materialize
-from docvec.sources.tables import DOCUMENTS, MESSAGES, TASKS, Table
+from docvec.sources.tables import DOCUMENTS, MESSAGES, QUEUE_EVENTS, TASKS, Table
 from docvec.sources.warehouse import Warehouse
 from docvec.streaming import documents, embedding, embedding_sql, ingest, search, state
 from docvec.streaming.runner import Feed, arrivals, batch_writer, commit_step, follow, run, running
@@ -30,6 +32,7 @@ from tests.support import (
     stopping_at_commit,
     write_rows,
     write_tables,
+    written_plans,
 )
 from tests.test_ingest import assert_one_task_and_message_each
 
@@ -262,6 +265,75 @@ def test_ingest_and_embedding_can_each_run_alone(spark, tmp_path, target):
         ingest.stream_ingest(spark, elsewhere.path, target)
 
 
+@pytest.fixture
+def store_in_use(tmp_path):
+    return write_tables(
+        tmp_path / "input",
+        raw_inputs=[{"id": b"old", "text": "old", "created": NOW}],
+        flux_tasks=[{"id": "old", "hook": "other", "status": "pending", "attempts": 0}],
+        queue_messages=[{"message_id": "9000000000000-0", "envelope": {}}],
+        queue_events=[{"event_id": 70, "occurred_at": NOW, "kind": "deliver"}],
+    )
+
+
+def submit(data, number, *texts):
+    """Add a file of submissions, in which every row comes twice."""
+    rows = [
+        {"submission_id": 10 * number + place, "received_at": NOW, "text": text}
+        for place, text in enumerate(texts)
+    ]
+    file = data.folder / "incoming_texts.parquet" / f"{number}.parquet"
+    write_rows(file, "incoming_texts", rows * 2)
+
+
+def test_later_batches_read_the_past_only_to_recognise_repeats(spark, store_in_use, target):
+    data = store_in_use
+    arguments = (spark, data.path, target, replace(EXAMPLE, embedder=TokenHashEmbedder()))
+    submit(data, 1, "one", None)
+    ingest.stream_ingest_embed(*arguments)
+    foreign = spark.createDataFrame([(500, NOW, None, "ack", None, None)], QUEUE_EVENTS.schema)
+    Warehouse(spark, data.path, target).snapshot().commit(QUEUE_EVENTS.append(foreign))
+    submit(data, 2, " ONE", "two", "")
+    with written_plans() as plans:
+        result = ingest.stream_ingest_embed(*arguments)
+
+    statuses = [(row["text"], row["task_status"]) for row in rows_of(result)]
+    assert sorted(statuses) == [("", "failed"), ("one", "completed"), ("two", "completed")]
+    events = by("event_id", committed(spark, data, target, QUEUE_EVENTS))
+    assert sorted(events) == [70, 71, 72, 500, 501, 502, 503, 504]
+    messages = by("message_id", committed(spark, data, target, MESSAGES))
+    assert sorted(int(name.split("-")[0]) - 9 * 10**12 for name in messages) == [0, 1, 2, 2]
+    read, inputs = "".join(plans.values()), (DOCUMENTS, TASKS, MESSAGES, QUEUE_EVENTS)
+    assert [read.count(f"{table.name}.parquet") for table in inputs] == [1, 0, 0, 0]
+    assert "raw_inputs.parquet" not in plan_of(result)
+
+
+def test_message_ids_keep_rising_after_a_batch_without_new_texts(spark, store_in_use, target):
+    for number, texts in enumerate([["one"], ["ONE", None], ["two"]]):
+        submit(store_in_use, number, *texts)
+        ingest.stream_ingest(spark, store_in_use.path, target)
+    messages = by("message_id", committed(spark, store_in_use, target, MESSAGES))
+    assert sorted(messages) == [f"900000000000{number}-0" for number in range(3)]
+
+
+@pytest.mark.parametrize("folding", [False, True])
+def test_a_new_task_for_an_old_document_is_served(spark, store_in_use, target, request, folding):
+    if folding:
+        request.getfixturevalue("large_plans")
+    data, settings = store_in_use, replace(EXAMPLE, embedder=TokenHashEmbedder())
+    tables = Warehouse(spark, data.path, target).snapshot()
+    tasks = embedding_tasks(with_new_task_id(tables.read(DOCUMENTS), "again"), settings, NOW)
+    tables.commit(*create_tasks(tables, tasks, NOW))
+    submit(data, 1, "one")
+    (new,) = rows_of(ingest.stream_ingest_embed(spark, data.path, target, settings))
+
+    assert (new["text"], new["task_status"]) == ("one", "completed")
+    stored = committed(spark, data, target, DOCUMENTS)
+    assert sorted(row["text"] for row in stored if row["embedding"]) == ["old", "one"]
+    states = [(task["status"], task["attempts"]) for task in committed(spark, data, target, TASKS)]
+    assert sorted(states) == [("completed", 1), ("completed", 1), ("pending", 0)]
+
+
 def test_the_retrying_worker_leaves_only_messages_meant_for_later(spark, dataset, target):
     job = embedding.stream_embed_with_retries
     tries = rows_of(job(spark, dataset.path, target, feed=Feed(batches=2), max_tries=2))
