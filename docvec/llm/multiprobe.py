Nearest neighbours: do less work for each query in a shard

Symptom: nearest_by_inner_product took 1,725 CPU seconds a GB, 1,464 of them in Python, mostly in the second search pass.
Evidence: In a profile of one task, fetching candidate vectors anew for every query and sorting all of a query's probes, of which it uses only the first, were the two largest costs.
Fix: Sort probes only as far as a query gets, work out its chances again only when its floor has moved, fetch each candidate once for 32 queries, and build the hits as one batch. The same buckets are probed and the same rows returned.
Effect: at 0.6 GB of input CPU 194 -> 175 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 5078 -> 2634 s, shuffle 2.71 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 43 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 184 -> 175 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -8,6 +8,8 @@ the wanted probability, so hard queries probe further than easy ones.
 """
 
 import math
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 
@@ -16,7 +18,11 @@ from docvec.llm.arrays import ranges, runs
 SLOT_WIDTH = 2.5
 MAX_HASHES = 10
 
+# Gives the single-precision products of one query's direction with some rows of an index.
+Scorer = Callable[[np.ndarray], np.ndarray]
+
 _PROBE_GROWTH = 5
+_QUERIES_AT_A_TIME = 32
 _NORMAL_GRID = np.linspace(-7, 7, 1401)
 _NORMAL_CDF = np.array([(1 + math.erf(z / math.sqrt(2))) / 2 for z in _NORMAL_GRID])
 
@@ -47,8 +53,21 @@ class HashIndex:
         self._starts, self._sizes = runs(keys.ravel()[order])
         self._keys, self._rows = keys.ravel()[order[self._starts]], order % len(vectors)
 
+    def scorers(self, queries: np.ndarray) -> Iterator[Scorer]:
+        """A scorer for each query. Those of consecutive queries share their matrix products."""
+        for start in range(0, len(queries), _QUERIES_AT_A_TIME):
+            together = queries[start : start + _QUERIES_AT_A_TIME]
+            products = _SharedProducts(self._rough, together)
+            yield from (partial(products.of, query) for query in range(len(together)))
+
     def search(
-        self, query: np.ndarray, k: int, recall: float, floor: float, skip: int | None = None
+        self,
+        query: np.ndarray,
+        k: int,
+        recall: float,
+        floor: float,
+        skip: int | None = None,
+        scorer: Scorer | None = None,
     ) -> tuple[np.ndarray, np.ndarray, int]:
         """The best rows found, their exact inner products, and how many rows were scored.
 
@@ -58,36 +77,47 @@ class HashIndex:
         Args:
             floor: A product that the k-th best is known to reach; lesser rows are of no interest.
             skip: A row to leave out.
+            scorer: This query's of `scorers`, which makes searching for many queries cheaper.
         """
+        scorer = scorer or next(self.scorers(query[None]))
         length = np.linalg.norm(query)
         projected = self._directions[:, :, :-1] @ (query / length)
         slots, inside = np.divmod(projected + self._shifts, SLOT_WIDTH)
         sides = np.where(inside < SLOT_WIDTH / 2, -1, 1)
         homes = (slots * self._mixers).sum(axis=1) + self._salts
         steps = self._steps if recall else self._steps[:, :1]
-        keys = homes[:, None] + (sides * self._mixers) @ steps
-        distances = np.minimum(inside, SLOT_WIDTH - inside) ** 2 @ steps
-        probes = np.argsort(distances.astype(np.float32), axis=None)
+        key_changes = (sides * self._mixers) @ steps
+        probes = _ProbeOrder(np.minimum(inside, SLOT_WIDTH - inside) ** 2 @ steps)
 
         unseen = np.ones(len(self._vectors), bool)
         if skip is not None:
             unseen[skip] = False
-        rows, scored, done, upto = np.empty(0, np.int64), 0, 0, len(homes)
+        rows, scored, done, upto, judged_at = np.empty(0, np.int64), 0, 0, len(homes), None
         while done < upto:
-            met = upto > len(probes) or self._in_buckets(keys.take(probes[done:upto]))
-            fresh = np.flatnonzero(unseen & met)
+            if upto > probes.count:
+                fresh = np.flatnonzero(unseen)
+            else:
+                keys = probes.sums(homes, key_changes, done, upto)
+                fresh = np.flatnonzero(unseen & self._in_buckets(keys))
             unseen[fresh] = False
             scored, done = scored + len(fresh), upto
-            rows, scores = self._reranked(query, np.append(rows, fresh), k, floor)
+            rows, scores = self._reranked(query, scorer, np.append(rows, fresh), k, floor)
             floor = scores[-1] if len(scores) == k else floor
-            if recall and unseen.any():
+            if not (recall and unseen.any()):
+                break
+            upto = done * _PROBE_GROWTH
+            if floor == -np.inf:
+                continue
+            if floor != judged_at:
                 stay, move = _log_chances(projected, inside, sides, floor / length / self._radius)
-                log_chances = stay.sum(axis=1, keepdims=True) + (move - stay) @ steps
-                upto = done * _PROBE_GROWTH
+                at_home, changes, judged_at = stay.sum(axis=1), (move - stay) @ steps, floor
+            # Further probes are put in order only if those made so far are not enough.
+            for count in (done, upto):
                 # A neighbour that is expected in m of the buckets is in none with chance e^-m.
-                missed = np.exp(-np.exp(log_chances.take(probes[:upto])).cumsum())
-                if floor > -np.inf and missed[-1] < 1 - recall:
+                missed = np.exp(-np.exp(probes.sums(at_home, changes, 0, count)).cumsum())
+                if missed[-1] < 1 - recall:
                     upto = np.count_nonzero(missed >= 1 - recall) + 1
+                    break
         return rows, scores, scored
 
     def _in_buckets(self, keys: np.ndarray) -> np.ndarray:
@@ -100,14 +130,12 @@ class HashIndex:
         return found
 
     def _reranked(
-        self, query: np.ndarray, rows: np.ndarray, k: int, floor: float
+        self, query: np.ndarray, scorer: Scorer, rows: np.ndarray, k: int, floor: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """The best k rows by exact product. Single precision rules out those that clearly lose."""
-        length = np.linalg.norm(query)
-        rough = self._rough.take(rows, axis=0) @ (query / length).astype(np.float32)
-        bar = floor / length / self._radius
-        if len(rows) > k:
-            bar = max(bar, np.partition(rough, -k)[-k])
+        rough, bar = scorer(rows), floor / np.linalg.norm(query) / self._radius
+        if len(above := rough[rough > bar]) >= k:
+            bar = np.partition(above, -k)[-k]
         rows = rows[rough >= bar - 2 * (len(query) + 2) * np.finfo(np.float32).eps]
         # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
         scores = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
@@ -115,6 +143,56 @@ class HashIndex:
         return rows[best], scores[best]
 
 
+class _SharedProducts:
+    """Products of a few queries with the rows that any of them has met.
+
+    Fetching a row costs more than multiplying it, so each is fetched once for all the queries.
+    """
+
+    def __init__(self, vectors: np.ndarray, queries: np.ndarray) -> None:
+        self._vectors = vectors
+        self._units = (queries / np.linalg.norm(queries, axis=1, keepdims=True)).astype(np.float32)
+        # Rows get their columns in the order in which they are met.
+        self._products = np.empty((len(queries), len(vectors)), np.float32)
+        self._columns, self._met = np.full(len(vectors), -1), 0
+
+    def of(self, query: int, rows: np.ndarray) -> np.ndarray:
+        columns = self._columns.take(rows)
+        if len(new := np.flatnonzero(columns < 0)):
+            start, self._met = self._met, self._met + len(new)
+            fetched = self._vectors.take(rows[new], axis=0)
+            self._products[:, start : self._met] = self._units @ fetched.T
+            columns[new] = self._columns[rows[new]] = np.arange(start, self._met)
+        return self._products[query].take(columns)
+
+
+class _ProbeOrder:
+    """A query's probes, by table and perturbation, sorted by distance only as far as needed."""
+
+    def __init__(self, distances: np.ndarray) -> None:
+        self.count = distances.size
+        self._tables, self._per_table = distances.shape
+        self._distances = distances.astype(np.float32).ravel()
+        self._order = np.arange(self._tables) * self._per_table
+
+    def sums(self, by_table: np.ndarray, by_probe: np.ndarray, start: int, end: int) -> np.ndarray:
+        """For each probe in a stretch of the order, its table's value plus its own."""
+        if len(self._order) < min(end, self.count):
+            self._order = self._nearest(max(end, self._tables * _PROBE_GROWTH**2))
+        probes = self._order[start:end]
+        return by_table.take(probes // self._per_table) + by_probe.take(probes)
+
+    def _nearest(self, count: int) -> np.ndarray:
+        """At least the first `count` probes of the order."""
+        if count < self.count:
+            nearest = np.flatnonzero(self._distances <= np.partition(self._distances, count)[count])
+            nearest = nearest[np.argsort(self._distances[nearest])]
+            # Beyond the own buckets, ties are left to the full sort, so no count changes the order.
+            if np.diff(self._distances[nearest[self._tables - 1 :]]).all():
+                return nearest
+        return np.argsort(self._distances)
+
+
 def _log_chances(
     projected: np.ndarray, inside: np.ndarray, sides: np.ndarray, cosine: float
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -108,12 +108,13 @@ def _search(
         asking, points = _of_length(queries, length)
         index, ids = HashIndex(matrix, tables, seed), stored["id"].to_numpy()
         own_rows = pc.index_in(asking["id"], stored["id"].combine_chunks()).to_pylist()
-        described = asking.select(["id", "floor"]).to_pylist()
-        for query, point, own in zip(described, points, own_rows, strict=True):
-            skip = own if exclude_own_id else None
-            rows, scores, _ = index.search(point, k, recall, query["floor"], skip)
-            columns = [np.full(len(rows), query["id"]), ids[rows], scores]
-            hits.append(pa.record_batch(columns, schema=_HITS))
+        skips = own_rows if exclude_own_id else [None] * len(asking)
+        asked = zip(points, asking["floor"].to_pylist(), skips, index.scorers(points), strict=True)
+        found = [index.search(point, k, recall, *more) for point, *more in asked]
+        rows, scores, _ = zip(*found, strict=True)
+        query_ids = np.repeat(asking["id"].to_numpy(), [len(best) for best in rows])
+        columns = [query_ids, ids[np.concatenate(rows)], np.concatenate(scores)]
+        hits.append(pa.record_batch(columns, schema=_HITS))
     return pa.Table.from_batches(hits, _HITS).combine_chunks()
 
 

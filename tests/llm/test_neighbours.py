@@ -1,10 +1,11 @@
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from docvec.llm import neighbours
-from docvec.llm.multiprobe import HashIndex
+from docvec.llm.multiprobe import HashIndex, _ProbeOrder
 from docvec.llm.neighbours import nearest_by_inner_product
 from tests.llm.corpus import with_clashing_columns
 from tests.support import rows_of
@@ -60,6 +61,37 @@ def test_clustered_vectors_are_found_by_scoring_a_small_share():
     assert met >= 0.9 * 500 and scored <= 0.15 * 50 * len(vectors)
 
 
+def test_an_easy_query_sorts_few_of_its_probes():
+    random = np.random.default_rng(3)
+    vectors = np.repeat(random.standard_normal((100, 32)), 100, axis=0)
+    vectors += 0.25 * random.standard_normal(vectors.shape)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    index = HashIndex(vectors, tables=24, seed=0)
+    with mock.patch.object(np, "argsort", wraps=np.argsort) as argsort:
+        index.search(vectors[0], 10, 0.95, -np.inf)
+    assert sum(call.args[0].size for call in argsort.call_args_list) < 1000
+
+
+@pytest.mark.parametrize("decimals", [2, 12])
+def test_probes_come_in_the_order_of_a_full_sort_even_if_they_tie(decimals):
+    distances = np.random.default_rng(4).uniform(1, 9, (4, 256)).round(decimals)
+    distances[:, 0] = 0
+    expected = np.argsort(distances.astype(np.float32), axis=None)
+    probes, numbers = _ProbeOrder(distances), np.arange(distances.size)
+    for end in (20, 100, 500, 2500):
+        assert list(probes.sums(np.zeros(4), numbers, 4, end)) == list(expected[4:end])
+
+
+@pytest.mark.parametrize("recall", [0, 0.95, 1])
+def test_queries_that_share_products_find_what_each_finds_alone(recall):
+    vectors = np.random.default_rng(5).standard_normal((900, 12))
+    vectors[::3] = vectors[0]
+    index, queries = HashIndex(vectors, tables=6, seed=0), vectors[:70]
+    for own, (query, scorer) in enumerate(zip(queries, index.scorers(queries), strict=True)):
+        arguments = query, 5, recall, -np.inf, own
+        np.testing.assert_equal(index.search(*arguments, scorer), index.search(*arguments))
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     nan, inf = float("nan"), float("inf")
     odd = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [-inf, 1.0]]
