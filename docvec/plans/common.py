@@ -78,10 +78,15 @@ def create_tasks(tables: Snapshot, tasks: DataFrame, now: datetime) -> list[Writ
     return [TASKS.append(stored), MESSAGES.append(messages)]
 
 
-def finish_tasks(tables: Snapshot, items: DataFrame, now: datetime | Column) -> Write:
-    """The write that gives the tasks of worked-off items their attempts, status and error."""
+def finish_tasks(
+    tables: Snapshot, items: DataFrame, now: datetime | Column, tasks: DataFrame | None = None
+) -> Write:
+    """The write that gives the tasks of worked-off items their attempts, status and error.
+
+    A caller that has read those `tasks` already passes them, which spares a scan of the task store.
+    """
     summaries = summarize_work(items.where("task_status IS NOT NULL"), now)
-    return TASKS.update(changed_tasks(tables.read(TASKS), summaries))
+    return TASKS.update(changed_tasks(tables.read(TASKS) if tasks is None else tasks, summaries))
 
 
 def acknowledge(tables: Snapshot, items: DataFrame, settings: Settings, now: datetime) -> Write:

@@ -1,6 +1,6 @@
 """Ingest, embedding and search as one restartable job."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docvec.functions.ids import to_hex
@@ -41,15 +41,18 @@ def _embed_and_settle(tables: Snapshot, settings: Settings) -> None:
         F.col("id").alias("turn"),
         "error",
     )
+    copies = Window.partitionBy("task_id", "own_payload").orderBy("own_payload")
+    results = results.where("task_id IS NOT NULL").withColumn("copy", F.row_number().over(copies))
     untried = (
         tables.read(TASKS)
         .where((F.col("status") == "pending") & (F.col("hook") == settings.embed_hook))
-        .selectExpr("id AS task_id", "payload_ref", "queue_ref AS message_id")
+        .selectExpr("id AS task_id", "payload_ref", "queue_ref AS message_id", "struct(*) AS task")
     )
-    linked = lookup(results, untried, "task_id", "inner", row_id="turn")
+    # Spark joins on the payloads too. They tell documents apart, so a shared link is no hot key.
+    linked = lookup(results, untried, "task_id", "inner")
     items = numbered(linked.where("payload_ref = own_payload"), "item")
     tables.commit(
         store_vectors(tried.where("embedding IS NOT NULL"), settings),
-        finish_tasks(tables, items, now),
+        finish_tasks(tables, items, now, items.where("copy = 1").select("task.*")),
         acknowledge(tables, items.where("message_id IS NOT NULL"), settings, now),
     )

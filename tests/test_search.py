@@ -1,4 +1,6 @@
+import json
 import math
+import re
 from dataclasses import replace
 from datetime import datetime
 
@@ -15,7 +17,15 @@ from docvec.plans.embedding import embed_worker_drain
 from docvec.plans.ingest import ingest_texts
 from docvec.sources.tables import DOCUMENTS, TASKS
 from tests import sequential
-from tests.support import assert_same, by, committed, rows_of, stopping_at_commit, write_tables
+from tests.support import (
+    assert_same,
+    by,
+    committed,
+    rows_of,
+    stopping_at_commit,
+    write_tables,
+    written_plans,
+)
 
 
 def expected_searches(dataset):
@@ -127,6 +137,66 @@ def test_the_whole_flow_survives_a_stop_between_its_stages(spark, dataset, targe
         assert status == ("completed" if new["embedding"] else "failed")
 
 
+@pytest.fixture
+def tangled_store(tmp_path):
+    """Pending documents that come twice, share a task, or link to an unsuitable one or to none."""
+    now = datetime(2025, 4, 1)
+
+    def document(name, text, task_id):
+        return {"id": bytes.fromhex(name), "text": text, "created": now, "flux_task_id": task_id}
+
+    def task(task_id, name, status="pending"):
+        payload = {"id": name, "meta": {"track_id": name}, "repository": EXAMPLE.repository}
+        state = {"status": status, "attempts": 0, "root_id": "root", "hook": EXAMPLE.embed_hook}
+        return {"id": task_id, "payload_ref": name and json.dumps(payload), **state}
+
+    return write_tables(
+        tmp_path / "input",
+        raw_inputs=[
+            *[document("01", "known", "a")] * 2,
+            *[document(f"02{number:02x}", "known", "b") for number in range(30)],
+            document("03", None, "c"),
+            document("04", "known", "d"),
+            document("05", "known", "e"),
+            document("06", "known", None),
+        ],
+        flux_tasks=[
+            task("a", "01"),
+            *[task("b", "0207")] * 2,
+            task("c", "03"),
+            task("d", "04", "reserved"),
+            task("e", None),
+        ],
+        incoming_texts=[],
+        text_vectors=[{"text": "known", "embedding": [1.0] * 64}],
+        search_requests=[{"request_id": 1, "requested_at": now, "query_text": "known"}],
+    )
+
+
+def test_the_whole_flow_ends_its_own_tasks_from_one_scan(spark, tangled_store, target):
+    with written_plans() as plans:
+        full_flow.ingest_embed_search(spark, tangled_store.path, target)
+    tasks = committed(spark, tangled_store, target, TASKS)
+    assert sorted((task["id"], task["status"], task["attempts"]) for task in tasks) == [
+        ("a", "completed", 2),
+        *[("b", "completed", 2)] * 2,
+        ("c", "failed", 1),
+        ("d", "reserved", 0),
+        ("e", "pending", 0),
+    ]
+    assert {task["root_id"] for task in tasks} == {"root"}
+    assert "".join(plans.values()).count("flux_tasks.parquet") == 1
+
+
+@pytest.mark.usefixtures("large_plans")
+def test_documents_that_share_a_task_are_spread_without_salt(spark, tangled_store, target):
+    with written_plans() as plans, stopping_at_commit(2):
+        full_flow.ingest_embed_search(spark, tangled_store.path, target)
+    (linking,) = (plan for plan in plans.values() if re.search("Join .*own_payload", plan))
+    keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", linking)
+    assert len(keys) == 2 and all("payload" in key and "_salt" not in key for key in keys)
+
+
 def test_from_an_empty_store_to_an_answer_with_three_dimensions(spark, tmp_path, target):
     now, settings = datetime(2025, 4, 1), replace(EXAMPLE, embedding_size=3)
     vectors = {"north": [1, 0, 0], "east": [0, 1, 0], "mostly north": [0.9, 0.1, 0]}
